@@ -67,54 +67,64 @@ def _zigzag(n: Column) -> Column:
     return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
 
-def _varint_hex(z: Column) -> Column:
-    """Hex text of the varint of ``z`` (a long read as unsigned)."""
-    nbytes = F.greatest(F.lit(1), F.ceil(F.length(F.bin(z)) / F.lit(7))).cast("int")
-    parts = []
-    for k in range(10):
-        group = F.shiftrightunsigned(z, 7 * k).bitwiseAND(F.lit(127))
-        byte = F.when(F.lit(k) < nbytes - 1, group.bitwiseOR(F.lit(128))).otherwise(group)
-        parts.append(F.when(F.lit(k) < nbytes, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
-    return F.concat(*parts)
-
-
-def _long_hex(n: Column) -> Column:
-    return _varint_hex(_zigzag(n))
-
+def _varint_length(z: Column) -> Column:
+    """Bytes in the varint of ``z`` (a long read as unsigned): one per started 7-bit group."""
+    n = F.lit(1)
+    for k in range(1, 10):
+        n = n + F.when(F.shiftrightunsigned(z, 7 * k) != 0, F.lit(1)).otherwise(F.lit(0))
+    return n
 
-def _string_bytes(s: Column) -> Column:
-    data = F.encode(s, "UTF-8")
-    return F.concat(F.unhex(_long_hex(F.octet_length(data))), data)
 
-
-def _value_bytes(kind: str, c: Column) -> Column:
-    if kind == "string":
-        return _string_bytes(c)
-    return F.unhex(_long_hex(c))
-
-
-def encode_record(fields: list[AvroField], values: dict[str, Column]) -> Column:
-    """Avro binary body of one record. A null in a non-nullable field gives a null body."""
+def _varint_from(z: Column, n: Column) -> Column:
+    """Varint bytes of ``z`` given its length ``n``, packed into longs and written as hex once."""
+    def byte(k: int) -> Column:
+        group = F.shiftrightunsigned(z, 7 * k).bitwiseAND(F.lit(127))
+        return F.when(F.lit(k) < n - 1, group.bitwiseOR(F.lit(128))).otherwise(group)
+
+    def shifted(b: Column, bits: Column) -> Column:
+        return F.call_function("shiftleft", b, bits.cast("int"))
+
+    hi_len = F.least(n, F.lit(8))
+    hi = F.lit(0).cast("long")
+    for k in range(8):
+        hi = hi + F.when(F.lit(k) < hi_len, shifted(byte(k), (hi_len - 1 - k) * 8)).otherwise(F.lit(0))
+    lo = F.lit(0).cast("long")
+    for k in range(8, 10):
+        lo = lo + F.when(F.lit(k) < n, shifted(byte(k), (n - 1 - k) * 8)).otherwise(F.lit(0))
+    text = F.concat(F.lpad(F.hex(hi), (hi_len * 2).cast("int"), "0"),
+                    F.when(n > 8, F.lpad(F.hex(lo), ((n - 8) * 2).cast("int"), "0")).otherwise(F.lit("")))
+    return F.unhex(text)
+
+
+def with_frame(df: DataFrame, name: str, schema_id: int, fields: list[AvroField],
+               values: dict[str, Column]) -> DataFrame:
+    """Add column ``name``: the values framed as one Avro record of ``schema_id``.
+
+    Each varint's zig-zag value and length are columns of their own, so the
+    final expression stays small and compiles to generated code. A null in
+    a non-nullable field gives a null frame.
+    """
+    out = df
     parts = []
-    for f in fields:
+    for i, f in enumerate(fields):
         c = values[f.name]
-        if f.nullable:
-            parts.append(F.when(c.isNull(), F.unhex(F.lit("00")))
-                         .otherwise(F.concat(F.unhex(F.lit("02")), _value_bytes(f.kind, c))))
+        data = None
+        if f.kind == "string":
+            data = F.encode(c, "UTF-8")
+            number = F.octet_length(data)
         else:
-            parts.append(_value_bytes(f.kind, c))
-    return F.concat(*parts)
-
-
-def frame(schema_id: int, body: Column) -> Column:
-    """Prefix a body with the magic byte and the big-endian schema id."""
+            number = c
+        z, n = f"_avro_z{i}", f"_avro_n{i}"
+        out = out.withColumn(z, _zigzag(number)).withColumn(n, _varint_length(F.col(z)))
+        body = _varint_from(F.col(z), F.col(n))
+        if data is not None:
+            body = F.concat(body, data)
+        if f.nullable:
+            body = F.when(c.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), body))
+        parts.append(body)
     header = F.unhex(F.lit(MAGIC_BYTE_HEX + format(schema_id, "08x")))
-    return F.concat(header, body)
-
-
-def encode_frame(schema_id: int, fields: list[AvroField], values: dict[str, Column]) -> Column:
-    """A complete framed record."""
-    return frame(schema_id, encode_record(fields, values))
+    out = out.withColumn(name, F.concat(header, *parts))
+    return out.drop(*[c for c in out.columns if c.startswith("_avro_")])
 
 
 # ---------------------------------------------------------------- decoding
@@ -177,7 +187,7 @@ def _fields_sql(fields: list[AvroField]) -> str:
 
 
 def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]],
-                  prefix: str = "") -> DataFrame:
+                  prefix: str = "", keep: str = "all") -> DataFrame:
     """Decode framed records in column ``value`` with the writer schema named by each frame.
 
     Adds ``schema_id`` (from the frame header, or null), ``decoded`` (true
@@ -185,6 +195,11 @@ def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]]
     one record of it, with no bytes left over) and one column per field of
     any schema (null where absent or undecodable), each name preceded by
     ``prefix``.
+
+    ``keep`` selects rows: ``"all"``, ``"decoded"`` or ``"undecoded"``. The
+    selection is made by a generator over a one-element array rather than a
+    filter, so the optimizer cannot push it below the decoding and run the
+    decoder twice.
     """
     v = F.col(value)
     header_ok = (v.isNotNull() & (F.octet_length(v) >= 5)
@@ -202,6 +217,7 @@ def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]]
     for fields in schemas.values():
         for f in fields:
             kinds.setdefault(f.name, f.kind)
+    decoded_fields = []
     for name, kind in kinds.items():
         choice = None
         for sid, fields in schemas.items():
@@ -210,8 +226,14 @@ def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]]
                 src = F.get(F.col("_avro_state.vals"), idx[0])
                 cond = F.col(sid_col) == F.lit(sid)
                 choice = F.when(cond, src) if choice is None else choice.when(cond, src)
-        out = out.withColumn(f"{prefix}{name}", F.when(F.col(f"{prefix}decoded"), choice).cast(kind))
-    return out.drop("_avro_hx", "_avro_len", "_avro_state")
+        decoded_fields.append(F.when(F.col(f"{prefix}decoded"), choice).cast(kind).alias(f"{prefix}{name}"))
+    passthrough = [c for c in df.columns if c not in {sid_col, f"{prefix}decoded", *(prefix + k for k in kinds)}]
+    result = F.struct(F.col(sid_col).alias(sid_col), F.col(f"{prefix}decoded").alias(f"{prefix}decoded"),
+                      *decoded_fields)
+    if keep == "all":
+        return out.select(*passthrough, result.alias("_avro_result")).select(*passthrough, "_avro_result.*")
+    wanted = {"decoded": lambda r: r[f"{prefix}decoded"], "undecoded": lambda r: ~r[f"{prefix}decoded"]}[keep]
+    return out.select(*passthrough, F.inline(F.filter(F.array(result), wanted)))
 
 
 def registry_schemas(registry: DataFrame, subject: str) -> dict[int, list[AvroField]]:
