@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming forms of the jobs: checkpointed, restartable, exactly-once sinks."""
