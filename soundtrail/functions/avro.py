@@ -201,11 +201,15 @@ def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]]
     filter, so the optimizer cannot push it below the decoding and run the
     decoder twice.
     """
-    v = F.col(value)
+    # The payload enters through a one-row generator. Expressions above it
+    # refer to the generated column, so a later filter on decoded fields is
+    # never rewritten in terms of however ``value`` was computed upstream.
+    df_in = df.select("*", F.inline(F.array(F.struct(F.col(value).alias("_avro_value")))))
+    v = F.col("_avro_value")
     header_ok = (v.isNotNull() & (F.octet_length(v) >= 5)
                  & (F.hex(F.substring(v, 1, 1)) == MAGIC_BYTE_HEX))
     sid_col = f"{prefix}schema_id"
-    out = (df.withColumn(sid_col, F.when(header_ok, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")))
+    out = (df_in.withColumn(sid_col, F.when(header_ok, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")))
            .withColumn("_avro_hx", F.when(header_ok, F.hex(F.substring(v, 6, 2 ** 30))))
            .withColumn("_avro_len", (F.length("_avro_hx") / 2).cast("long")))
     cases = " ".join(f"WHEN `{sid_col}` = {sid} THEN {_fields_sql(fields)}" for sid, fields in schemas.items())

@@ -12,6 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     already arrives in many splits and is returned unchanged, with no
     shuffle; only an input that yields fewer partitions than there are task
     slots (one unsplittable file, for example) is redistributed round-robin.
+    Apply it to a scan (optionally filtered or projected): asking a plan
+    that contains a shuffle for its partition count would run that shuffle.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming:

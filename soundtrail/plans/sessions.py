@@ -27,7 +27,7 @@ WITH e AS (
                 OR ms - lag(ms) OVER (PARTITION BY userId ORDER BY ms) > 1200000 THEN 1 ELSE 0 END AS s
   FROM e
 ), g AS (
-  SELECT userId, ms, sum(s) OVER (PARTITION BY userId ORDER BY ms ROWS UNBOUNDED PRECEDING) AS sid FROM f
+  SELECT userId, ms, sum(s) OVER (PARTITION BY userId ORDER BY ms RANGE UNBOUNDED PRECEDING) AS sid FROM f
 )
 SELECT CAST(userId AS BIGINT) AS userId, CAST(count(*) AS BIGINT) AS "count",
        make_timestamp(min(ms) * 1000) AS start, make_timestamp((max(ms) + 1200000) * 1000) AS "end",
@@ -47,7 +47,7 @@ WITH e AS (
                 OR ms - lag(ms) OVER (PARTITION BY userId ORDER BY ms) > 1200000 THEN 1 ELSE 0 END AS s
   FROM e
 ), g AS (
-  SELECT userId, ms, sum(s) OVER (PARTITION BY userId ORDER BY ms ROWS UNBOUNDED PRECEDING) AS sid FROM f
+  SELECT userId, ms, sum(s) OVER (PARTITION BY userId ORDER BY ms RANGE UNBOUNDED PRECEDING) AS sid FROM f
 )
 SELECT CAST(userId AS BIGINT) AS userId, CAST(count(*) AS BIGINT) AS "count",
        make_timestamp(min(ms) * 1000) AS start, make_timestamp((max(ms) + 1200000) * 1000) AS "end",

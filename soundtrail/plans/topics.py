@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.functions import avro as A
-from soundtrail.functions.jsoncodec import event_json_bytes, parse_event_json
+from soundtrail.functions.jsoncodec import event_json_bytes, with_parsed_events
 from soundtrail.functions.time import millis_to_utc_wallclock, utc_wallclock_to_millis
 from soundtrail.operators import sessions as S
 from soundtrail.operators.replay import arrival_order
@@ -56,7 +56,7 @@ def _song_event_schemas(spark: SparkSession, tables_dir: str) -> dict[int, list[
 def _decode_song_events(spark: SparkSession, tables_dir: str, records: DataFrame, keep: str = "all") -> DataFrame:
     """Records with ``schema_id``, ``decoded`` and the event fields (device null under schema 1)."""
     schemas = _song_event_schemas(spark, tables_dir)
-    out = A.decode_frames(spread(records), "value", schemas, keep=keep)
+    out = A.decode_frames(records, "value", schemas, keep=keep)
     if "device" not in out.columns:
         out = out.withColumn("device", F.lit(None).cast("string"))
     return out
@@ -65,33 +65,37 @@ def _decode_song_events(spark: SparkSession, tables_dir: str, records: DataFrame
 def decoded_avro_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed Avro position once, decoded with the writer schema its frame names.
 
-    Records that do not decode are left out (see ``undecodable_avro_records``).
+    Decoding runs in the scan stage, record by record; copies of a position
+    are identical, so they decode identically and are removed afterwards on
+    the compact typed rows. Records that do not decode are left out (see
+    ``undecodable_avro_records``).
     """
-    records = distinct_positions(read_avro_topic(spark, tables_dir))
+    records = spread(read_avro_topic(spark, tables_dir).select(*POSITION, "value"))
     out = _decode_song_events(spark, tables_dir, records, keep="decoded")
     return out.select("partition", "offset", F.col("schema_id").cast("int").alias("schema_id"),
-                                       "songId", "timestamp", "type", "userId", "device")
+                      "songId", "timestamp", "type", "userId", "device", "topic").distinct().drop("topic")
 
 
 def undecodable_avro_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the Avro landing: positions whose value does not decode, with their bytes."""
-    records = distinct_positions(read_avro_topic(spark, tables_dir))
+    records = spread(read_avro_topic(spark, tables_dir).select(*POSITION, "value"))
     out = _decode_song_events(spark, tables_dir, records, keep="undecoded")
-    return out.select("topic", "partition", "offset", "value")
+    return out.select("topic", "partition", "offset", "value").distinct()
 
 
 def parsed_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed JSON position once, parsed strictly into typed events."""
-    records = distinct_positions(read_json_topic(spark, tables_dir))
-    parsed = records.withColumn("_event", parse_event_json(F.col("value")))
-    return parsed.where(F.col("_event").isNotNull()).select("partition", "offset", "_event.*")
+    records = spread(read_json_topic(spark, tables_dir).select(*POSITION, "value"))
+    parsed = with_parsed_events(records, "value", "_event")
+    return (parsed.where(F.col("_event").isNotNull()).select("topic", "partition", "offset", "_event.*")
+            .distinct().drop("topic"))
 
 
 def unparsable_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of the JSON landing: positions whose value does not parse, with the raw value."""
-    records = distinct_positions(read_json_topic(spark, tables_dir))
-    return (records.where(parse_event_json(F.col("value")).isNull())
-            .select("topic", "partition", "offset", "value"))
+    records = spread(read_json_topic(spark, tables_dir).select(*POSITION, "value"))
+    parsed = with_parsed_events(records, "value", "_event")
+    return parsed.where(F.col("_event").isNull()).select("topic", "partition", "offset", "value").distinct()
 
 
 def json_topic_sessions(spark: SparkSession, tables_dir: str, gap=S.DEFAULT_GAP) -> DataFrame:
@@ -121,12 +125,12 @@ def partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def avro_event_records(events: DataFrame) -> DataFrame:
     """Raw events with ``value``: the event framed as Avro schema 1."""
     values = {f.name: F.col(f.name) for f in A.SONG_EVENT_V1}
-    return A.with_frame(spread(events), "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1, values)
+    return A.with_frame(events, "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1, values)
 
 
 def published_avro_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid raw events with their framed Avro value (schema 1), as published to ``input-avro``."""
-    return avro_event_records(raw_events(spark, tables_dir)).select("songId", "timestamp", "type", "userId", "value")
+    return avro_event_records(spread(raw_events(spark, tables_dir))).select("songId", "timestamp", "type", "userId", "value")
 
 
 def published_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +176,7 @@ def unpublishable_enriched_events(spark: SparkSession, tables_dir: str) -> DataF
 def avro_events_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events encoded as framed Avro and decoded back from the bytes."""
     enc = published_avro_events(spark, tables_dir).select("value")
-    dec = A.decode_frames(spread(enc), "value", {A.SONG_EVENT_SCHEMA_ID: A.SONG_EVENT_V1})
+    dec = A.decode_frames(enc, "value", {A.SONG_EVENT_SCHEMA_ID: A.SONG_EVENT_V1})
     return dec.select("value", "songId", "timestamp", "type", "userId")
 
 
@@ -201,14 +205,15 @@ def enriched_records(rows: DataFrame) -> DataFrame:
     values = {"songId": F.col("songId"), "timestamp": utc_wallclock_to_millis(F.col("timestamp")),
               "type": F.col("type"), "userId": F.col("userId"), "title": F.col("title"),
               "author": F.col("author"), "length": F.col("length")}
-    return A.with_frame(spread(rows), "value", A.ENRICHED_SONG_EVENT_SCHEMA_ID, A.ENRICHED_SONG_EVENT, values)
+    return A.with_frame(rows, "value", A.ENRICHED_SONG_EVENT_SCHEMA_ID, A.ENRICHED_SONG_EVENT, values)
 
 
 def avro_enriched_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The SQL-enriched rows encoded as framed Avro schema 4 and decoded back."""
-    from soundtrail.plans.sql_enrichment import enriched_view
-    enc = enriched_records(enriched_view(spark, tables_dir)).select("value")
-    dec = A.decode_frames(spread(enc), "value", {A.ENRICHED_SONG_EVENT_SCHEMA_ID: A.ENRICHED_SONG_EVENT})
+    from soundtrail.plans.sql_enrichment import ENRICHED_VIEW, register_enrichment
+    register_enrichment(spark, spread(raw_events(spark, tables_dir)), catalog(spark, tables_dir))
+    enc = enriched_records(spark.table(ENRICHED_VIEW)).select("value")
+    dec = A.decode_frames(enc, "value", {A.ENRICHED_SONG_EVENT_SCHEMA_ID: A.ENRICHED_SONG_EVENT})
     return dec.select("value", "songId", millis_to_utc_wallclock(F.col("timestamp")).alias("timestamp"), "type",
                       "userId", "title", "author", "length")
 

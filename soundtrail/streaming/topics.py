@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.functions import avro as A
-from soundtrail.functions.jsoncodec import parse_event_json
+from soundtrail.functions.jsoncodec import with_parsed_events
 from soundtrail.operators.validation import quarantine_events, valid_events
 from soundtrail.sources.tables import read_schema_registry, read_stream
 from soundtrail.sources.topics import POSITION
@@ -74,7 +74,7 @@ def stream_ingest_json(spark: SparkSession, tables_dir: str, window: str = DEFAU
     source = _deduplicated(read_stream(spark, tables_dir, "json_topic"), window)
 
     def decode(batch: DataFrame) -> DataFrame:
-        parsed = batch.withColumn("_event", parse_event_json(F.col("value")))
+        parsed = with_parsed_events(batch, "value", "_event")
         return parsed.select("topic", "partition", "offset", "value", F.col("_event").isNotNull().alias("_ok"),
                              "_event.songId", "_event.timestamp", "_event.type", "_event.userId")
 
