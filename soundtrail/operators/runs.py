@@ -37,7 +37,7 @@ def _segment(df: DataFrame, user: str, song: str, order: list[Column]) -> DataFr
     starts = (F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)).cast("int")
     seg = (df.withColumn("_next_song", F.lead(song).over(w))
            .withColumn("_starts", starts)
-           .withColumn("_run", F.sum("_starts").over(w)))
+           .withColumn("_run", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     in_run = Window.partitionBy(user, "_run")
     in_run_ordered = in_run.orderBy(*order)
     seg = (seg.withColumn("_n", F.count(F.lit(1)).over(in_run))
@@ -46,17 +46,90 @@ def _segment(df: DataFrame, user: str, song: str, order: list[Column]) -> DataFr
         "_term", F.max(F.when(F.col("_pos") == F.col("_n"), F.col("_next_song").isNotNull())).over(in_run))
 
 
+def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
+                              chunk: Column, min_repeats: int, fli: str, lli: str) -> DataFrame:
+    """Next-row matches with each user's rows split into arrival-range chunks.
+
+    Runs are first found within each (user, chunk), one task per chunk, so
+    a user with a very large share of all rows is spread over many tasks.
+    A run fragment that is neither the first nor the last of its chunk is a
+    whole run whose following row is in the same chunk, so its matches are
+    decided locally. The first and last fragments of each chunk (at most two
+    per user and chunk) are joined across chunk edges in a small pass; only
+    their rows are joined back to learn their position in the whole run.
+    """
+    w = Window.partitionBy(user, "_chunk").orderBy(*order)
+    prev_song = F.lag(song).over(w)
+    starts = (F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)).cast("int")
+    rows = (df.withColumn("_chunk", chunk)
+            .withColumn("_next_song", F.lead(song).over(w))
+            .withColumn("_has_next", F.lead(row_id).over(w).isNotNull())
+            .withColumn("_starts", starts)
+            .withColumn("_lrun", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    frag = Window.partitionBy(user, "_chunk", "_lrun")
+    rows = (rows.withColumn("_n", F.count(F.lit(1)).over(frag))
+            .withColumn("_pos", F.row_number().over(frag.orderBy(*order)))
+            .withColumn("_last_id", F.max(row_id).over(frag))
+            .withColumn("_term", F.max(F.when(F.col("_pos") == F.col("_n"),
+                                              F.col("_has_next") & F.col("_next_song").isNotNull())).over(frag))
+            .withColumn("_runs_in_chunk", F.max("_lrun").over(Window.partitionBy(user, "_chunk"))))
+    edge = (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk"))
+
+    local = rows.where(~edge & F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)
+                       & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
+    local = local.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
+
+    edge_rows = rows.where(edge)
+    frags = (edge_rows.groupBy(user, "_chunk", "_lrun")
+             .agg(F.first(song).alias("_song"), F.max("_n").alias("_n"), F.max("_last_id").alias("_last_id"),
+                  F.max("_term").alias("_term"), F.max("_runs_in_chunk").alias("_runs_in_chunk")))
+    seq = Window.partitionBy(user).orderBy("_chunk", "_lrun")
+    is_last = F.col("_lrun") == F.col("_runs_in_chunk")
+    frags = (frags.withColumn("_is_last", is_last)
+             .withColumn("_prev_last", F.lag("_is_last").over(seq))
+             .withColumn("_prev_song", F.lag("_song").over(seq))
+             .withColumn("_next_exists", F.lead("_lrun").over(seq).isNotNull())
+             .withColumn("_next_song2", F.lead("_song").over(seq)))
+    continues = (F.coalesce(F.col("_prev_last"), F.lit(False)) & (F.col("_lrun") == 1)
+                 & F.col("_song").isNotNull() & (F.col("_song") == F.col("_prev_song")))
+    frags = frags.withColumn("_grun", F.sum((~F.coalesce(continues, F.lit(False))).cast("int")).over(seq))
+    in_run = Window.partitionBy(user, "_grun")
+    end_term = F.when(F.col("_is_last"), F.col("_next_exists") & F.col("_next_song2").isNotNull()) \
+        .otherwise(F.col("_term"))
+    frags = (frags.withColumn("_frag_term", end_term)
+             .withColumn("_g_n", F.sum("_n").over(in_run))
+             .withColumn("_g_last", F.max("_last_id").over(in_run))
+             .withColumn("_offset", F.coalesce(F.sum("_n").over(in_run.orderBy("_chunk", "_lrun")
+                                                               .rowsBetween(Window.unboundedPreceding, -1)),
+                                               F.lit(0)))
+             .withColumn("_g_term", F.last("_frag_term").over(in_run.orderBy("_chunk", "_lrun")
+                                                             .rowsBetween(Window.unboundedPreceding,
+                                                                          Window.unboundedFollowing))))
+    info = frags.select(user, "_chunk", "_lrun", "_g_n", "_g_last", "_offset", "_g_term")
+    joined = edge_rows.select(user, song, row_id, "_chunk", "_lrun", "_pos").join(info, [user, "_chunk", "_lrun"])
+    edge_matches = joined.where(F.col(song).isNotNull() & F.col("_g_term") & (F.col("_g_n") >= min_repeats)
+                                & (F.col("_offset") + F.col("_pos") <= F.col("_g_n") - (min_repeats - 1)))
+    edge_matches = edge_matches.select(user, song, F.col(row_id).alias(fli), F.col("_g_last").alias(lli))
+    return local.unionByName(edge_matches)
+
+
 def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order: list[str] | None = None,
                   row_id: str = "listeningid", min_repeats: int = 3, after_match: str = NEXT_ROW,
-                  fli: str = "fli", lli: str = "lli") -> DataFrame:
+                  fli: str = "fli", lli: str = "lli", chunk: Column | None = None) -> DataFrame:
     """Matches of repeated runs: ``user``, ``song``, ``fli``, ``lli``.
 
     ``order`` (default ``[row_id]``) fixes the row order within a user; its
     first key must be ``row_id`` or ordered like it, so the largest id in a
-    run is its last row's.
+    run is its last row's. ``chunk``, a non-decreasing function of that
+    first key (for example an arrival-range number), splits each user's rows
+    over tasks in next-row mode.
     """
     order_cols = [F.col(c) for c in (order or [row_id])]
-    seg = _segment(df.select(user, song, *{row_id, *(order or [row_id])}), user, song, order_cols)
+    columns = list(dict.fromkeys([user, song, row_id, *(order or [row_id])]))
+    if after_match == NEXT_ROW and chunk is not None:
+        return _next_row_matches_chunked(df.select(*columns), user, song, order_cols, row_id, chunk, min_repeats,
+                                         fli, lli)
+    seg = _segment(df.select(*columns), user, song, order_cols)
     run_last = F.max(row_id).over(Window.partitionBy(user, "_run"))
     seg = seg.withColumn("_last_id", run_last)
     matching_run = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)

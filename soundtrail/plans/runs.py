@@ -66,11 +66,18 @@ SELECT userId, songId, ingest_ts AS first_ingest, last_ingest FROM t WHERE n >=
 """
 
 
+# Width of the arrival ranges that split each user's rows across tasks: a
+# range of listening ids, and an hour of arrival time for the raw log.
+LISTEN_ID_CHUNK = 1_000_000
+ARRIVAL_CHUNK_MICROS = 3_600_000_000
+
+
 def listen_repeat_runs(spark: SparkSession, tables_dir: str, after_match: str = NEXT_ROW,
-                       min_repeats: int = 3) -> DataFrame:
+                       min_repeats: int = 3, chunk_width: int = LISTEN_ID_CHUNK) -> DataFrame:
     """Repeated-play matches per user over the play log, in listeningid order."""
+    chunk = F.floor(F.col("listeningid") / F.lit(chunk_width))
     return repeated_runs(read_listens(spark, tables_dir), "userid", "song", ["listeningid"], "listeningid",
-                         min_repeats, after_match)
+                         min_repeats, after_match, chunk=chunk)
 
 
 def listen_repeat_runs_past_last(spark: SparkSession, tables_dir: str, min_repeats: int = 3) -> DataFrame:
@@ -81,8 +88,9 @@ def listen_repeat_runs_past_last(spark: SparkSession, tables_dir: str, min_repea
 def event_repeat_runs(spark: SparkSession, tables_dir: str, min_repeats: int = 3) -> DataFrame:
     """Repeated-play matches over valid raw events in arrival order, the song id as the song."""
     ev = landed_valid_events(spark, tables_dir)
+    chunk = F.floor(F.unix_micros("ingest_ts") / F.lit(ARRIVAL_CHUNK_MICROS))
     return repeated_runs(ev, "userId", "songId", ["ingest_ts", "timestamp", "songId", "type"], "ingest_ts",
-                         min_repeats, NEXT_ROW, fli="first_ingest", lli="last_ingest")
+                         min_repeats, NEXT_ROW, fli="first_ingest", lli="last_ingest", chunk=chunk)
 
 
 def repeat_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
