@@ -46,18 +46,8 @@ def _segment(df: DataFrame, user: str, song: str, order: list[Column]) -> DataFr
         "_term", F.max(F.when(F.col("_pos") == F.col("_n"), F.col("_next_song").isNotNull())).over(in_run))
 
 
-def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
-                              chunk: Column, min_repeats: int, fli: str, lli: str) -> DataFrame:
-    """Next-row matches with each user's rows split into arrival-range chunks.
-
-    Runs are first found within each (user, chunk), one task per chunk, so
-    a user with a very large share of all rows is spread over many tasks.
-    A run fragment that is neither the first nor the last of its chunk is a
-    whole run whose following row is in the same chunk, so its matches are
-    decided locally. The first and last fragments of each chunk (at most two
-    per user and chunk) are joined across chunk edges in a small pass; only
-    their rows are joined back to learn their position in the whole run.
-    """
+def _chunk_rows(df: DataFrame, user: str, song: str, order: list[Column], row_id: str, chunk: Column) -> DataFrame:
+    """Rows with their run fragment within (user, chunk): id, size, position, last id, termination, edge flag."""
     w = Window.partitionBy(user, "_chunk").orderBy(*order)
     prev_song = F.lag(song).over(w)
     starts = (F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)).cast("int")
@@ -73,39 +63,70 @@ def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[C
             .withColumn("_term", F.max(F.when(F.col("_pos") == F.col("_n"),
                                               F.col("_has_next") & F.col("_next_song").isNotNull())).over(frag))
             .withColumn("_runs_in_chunk", F.max("_lrun").over(Window.partitionBy(user, "_chunk"))))
-    edge = (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk"))
+    return rows.withColumn("_edge", (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk")))
+
+
+def _fragments(rows: DataFrame, user: str, song: str, row_id: str) -> DataFrame:
+    """One row per run fragment: song, size, termination and its first, second and last ids."""
+    return (rows.groupBy(user, "_chunk", "_lrun")
+            .agg(F.first(song).alias("_song"), F.max("_n").alias("_n"), F.max("_last_id").alias("_last_id"),
+                 F.max("_term").alias("_term"), F.max("_runs_in_chunk").alias("_runs_in_chunk"),
+                 F.max(F.when(F.col("_pos") == 1, F.col(row_id))).alias("_first_id"),
+                 F.max(F.when(F.col("_pos") == 2, F.col(row_id))).alias("_second_id")))
 
-    local = rows.where(~edge & F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)
-                       & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
-    local = local.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
 
-    edge_rows = rows.where(edge)
-    frags = (edge_rows.groupBy(user, "_chunk", "_lrun")
-             .agg(F.first(song).alias("_song"), F.max("_n").alias("_n"), F.max("_last_id").alias("_last_id"),
-                  F.max("_term").alias("_term"), F.max("_runs_in_chunk").alias("_runs_in_chunk")))
+def _merged_edges(edge_fragments: DataFrame, user: str) -> DataFrame:
+    """Edge fragments with the whole run they belong to: run number, size, offset, last id, termination.
+
+    A chunk's last fragment continues into the next chunk's first fragment
+    when both carry the same non-null song. Only edge fragments (at most two
+    per user and chunk) take part, so this pass is small.
+    """
     seq = Window.partitionBy(user).orderBy("_chunk", "_lrun")
-    is_last = F.col("_lrun") == F.col("_runs_in_chunk")
-    frags = (frags.withColumn("_is_last", is_last)
+    frags = (edge_fragments.withColumn("_is_last", F.col("_lrun") == F.col("_runs_in_chunk"))
              .withColumn("_prev_last", F.lag("_is_last").over(seq))
              .withColumn("_prev_song", F.lag("_song").over(seq))
              .withColumn("_next_exists", F.lead("_lrun").over(seq).isNotNull())
              .withColumn("_next_song2", F.lead("_song").over(seq)))
     continues = (F.coalesce(F.col("_prev_last"), F.lit(False)) & (F.col("_lrun") == 1)
                  & F.col("_song").isNotNull() & (F.col("_song") == F.col("_prev_song")))
-    frags = frags.withColumn("_grun", F.sum((~F.coalesce(continues, F.lit(False))).cast("int")).over(seq))
+    frags = frags.withColumn("_grun", F.sum((~F.coalesce(continues, F.lit(False))).cast("int"))
+                             .over(seq.rowsBetween(Window.unboundedPreceding, 0)))
     in_run = Window.partitionBy(user, "_grun")
+    in_run_ordered = in_run.orderBy("_chunk", "_lrun")
+    whole = in_run_ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     end_term = F.when(F.col("_is_last"), F.col("_next_exists") & F.col("_next_song2").isNotNull()) \
         .otherwise(F.col("_term"))
-    frags = (frags.withColumn("_frag_term", end_term)
-             .withColumn("_g_n", F.sum("_n").over(in_run))
-             .withColumn("_g_last", F.max("_last_id").over(in_run))
-             .withColumn("_offset", F.coalesce(F.sum("_n").over(in_run.orderBy("_chunk", "_lrun")
-                                                               .rowsBetween(Window.unboundedPreceding, -1)),
-                                               F.lit(0)))
-             .withColumn("_g_term", F.last("_frag_term").over(in_run.orderBy("_chunk", "_lrun")
-                                                             .rowsBetween(Window.unboundedPreceding,
-                                                                          Window.unboundedFollowing))))
-    info = frags.select(user, "_chunk", "_lrun", "_g_n", "_g_last", "_offset", "_g_term")
+    return (frags.withColumn("_frag_term", end_term)
+            .withColumn("_g_n", F.sum("_n").over(in_run))
+            .withColumn("_g_last", F.max("_last_id").over(in_run))
+            .withColumn("_offset", F.coalesce(F.sum("_n").over(in_run_ordered.rowsBetween(
+                Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("_g_term", F.last("_frag_term").over(whole))
+            .withColumn("_g_first", F.first("_first_id").over(whole))
+            .withColumn("_g_second", F.when(F.first("_n").over(whole) >= 2, F.first("_second_id").over(whole))
+                        .otherwise(F.nth_value("_first_id", 2).over(whole))))
+
+
+def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
+                              chunk: Column, min_repeats: int, fli: str, lli: str) -> DataFrame:
+    """Next-row matches with each user's rows split into arrival-range chunks.
+
+    Runs are first found within each (user, chunk), one task per chunk, so
+    a user with a very large share of all rows is spread over many tasks.
+    A run fragment that is neither the first nor the last of its chunk is a
+    whole run whose following row is in the same chunk, so its matches are
+    decided locally. The first and last fragments of each chunk (at most two
+    per user and chunk) are joined across chunk edges in a small pass; only
+    their rows are joined back to learn their position in the whole run.
+    """
+    rows = _chunk_rows(df, user, song, order, row_id, chunk)
+    local = rows.where(~F.col("_edge") & F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)
+                       & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
+    local = local.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
+    edge_rows = rows.where("_edge")
+    info = _merged_edges(_fragments(edge_rows, user, song, row_id), user).select(
+        user, "_chunk", "_lrun", "_g_n", "_g_last", "_offset", "_g_term")
     joined = edge_rows.select(user, song, row_id, "_chunk", "_lrun", "_pos").join(info, [user, "_chunk", "_lrun"])
     edge_matches = joined.where(F.col(song).isNotNull() & F.col("_g_term") & (F.col("_g_n") >= min_repeats)
                                 & (F.col("_offset") + F.col("_pos") <= F.col("_g_n") - (min_repeats - 1)))
@@ -113,6 +134,24 @@ def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[C
     return local.unionByName(edge_matches)
 
 
+def _runs_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
+                  chunk: Column) -> DataFrame:
+    """One row per whole run, in each user's order: song, size, termination, first, second and last ids.
+
+    Rows are segmented per (user, chunk) in parallel; runs that cross chunk
+    edges are assembled from their edge fragments.
+    """
+    frags = _fragments(_chunk_rows(df, user, song, order, row_id, chunk), user, song, row_id)
+    edge = (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk"))
+    interior = frags.where(~edge).select(
+        user, "_chunk", "_lrun", F.col("_song").alias(song), "_n", "_term", "_first_id", "_second_id", "_last_id")
+    merged = _merged_edges(frags.where(edge), user).where(F.col("_offset") == 0).select(
+        user, "_chunk", "_lrun", F.col("_song").alias(song), F.col("_g_n").alias("_n"),
+        F.col("_g_term").alias("_term"), F.col("_g_first").alias("_first_id"),
+        F.col("_g_second").alias("_second_id"), F.col("_g_last").alias("_last_id"))
+    return interior.unionByName(merged)
+
+
 def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order: list[str] | None = None,
                   row_id: str = "listeningid", min_repeats: int = 3, after_match: str = NEXT_ROW,
                   fli: str = "fli", lli: str = "lli", chunk: Column | None = None) -> DataFrame:
@@ -122,13 +161,20 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
     first key must be ``row_id`` or ordered like it, so the largest id in a
     run is its last row's. ``chunk``, a non-decreasing function of that
     first key (for example an arrival-range number), splits each user's rows
-    over tasks in next-row mode.
+    over tasks: rows are segmented per chunk, and runs crossing chunk edges
+    are assembled from their edge fragments. Past-last mode then orders
+    whole runs per user, not rows.
     """
     order_cols = [F.col(c) for c in (order or [row_id])]
     columns = list(dict.fromkeys([user, song, row_id, *(order or [row_id])]))
-    if after_match == NEXT_ROW and chunk is not None:
-        return _next_row_matches_chunked(df.select(*columns), user, song, order_cols, row_id, chunk, min_repeats,
-                                         fli, lli)
+    if after_match not in (NEXT_ROW, PAST_LAST):
+        raise ValueError(f"unknown after-match mode {after_match!r}")
+    if chunk is not None:
+        if after_match == NEXT_ROW:
+            return _next_row_matches_chunked(df.select(*columns), user, song, order_cols, row_id, chunk,
+                                             min_repeats, fli, lli)
+        runs = _runs_chunked(df.select(*columns), user, song, order_cols, row_id, chunk)
+        return _past_last_matches(runs, user, song, ["_chunk", "_lrun"], min_repeats, fli, lli)
     seg = _segment(df.select(*columns), user, song, order_cols)
     run_last = F.max(row_id).over(Window.partitionBy(user, "_run"))
     seg = seg.withColumn("_last_id", run_last)
@@ -136,23 +182,31 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
     if after_match == NEXT_ROW:
         out = seg.where(matching_run & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
         return out.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
-    if after_match != PAST_LAST:
-        raise ValueError(f"unknown after-match mode {after_match!r}")
 
-    runs = (seg.groupBy(user, "_run")
+    return _past_last_matches(_runs_of(seg, user, song, row_id), user, song, ["_run"], min_repeats, fli, lli)
+
+
+def _runs_of(seg: DataFrame, user: str, song: str, row_id: str) -> DataFrame:
+    return (seg.groupBy(user, "_run")
             .agg(F.first(song, ignorenulls=False).alias(song), F.max("_n").alias("_n"),
                  F.max("_term").alias("_term"),
                  F.max(F.when(F.col("_pos") == 1, F.col(row_id))).alias("_first_id"),
                  F.max(F.when(F.col("_pos") == 2, F.col(row_id))).alias("_second_id"),
                  F.max("_last_id").alias("_last_id")))
+
+
+def _past_last_matches(runs: DataFrame, user: str, song: str, run_order: list[str], min_repeats: int,
+                       fli: str, lli: str) -> DataFrame:
+    """Past-last matches from whole runs in each user's order (a window over runs, not rows)."""
     exact = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") == min_repeats)
     longer = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") > min_repeats)
-    by_run = Window.partitionBy(user).orderBy("_run")
+    by_run = Window.partitionBy(user).orderBy(*run_order)
     runs = (runs.withColumn("_exact", exact).withColumn("_longer", longer)
-            .withColumn("_island", F.sum((~F.col("_exact")).cast("int")).over(by_run)))
+            .withColumn("_island", F.sum((~F.col("_exact")).cast("int"))
+                        .over(by_run.rowsBetween(Window.unboundedPreceding, 0))))
     island = Window.partitionBy(user, "_island")
     base_matched = F.coalesce(F.max(F.when(~F.col("_exact"), F.col("_longer"))).over(island), F.lit(False))
-    chain_pos = F.sum(F.col("_exact").cast("int")).over(island.orderBy("_run"))
+    chain_pos = F.sum(F.col("_exact").cast("int")).over(island.orderBy(*run_order))
     odd = F.pmod(chain_pos, F.lit(2)) == 1
     matched = F.when(F.col("_exact"), F.when(odd, ~base_matched).otherwise(base_matched)).otherwise(F.col("_longer"))
     runs = runs.withColumn("_matched", matched)

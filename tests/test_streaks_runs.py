@@ -98,17 +98,18 @@ def test_runs_match_row_model(spark, mode):
     assert got == runs_model(rows, past_last=(mode == PAST_LAST))
 
 
+@pytest.mark.parametrize("mode", [NEXT_ROW, PAST_LAST])
 @pytest.mark.parametrize("width", [1, 2, 3, 7, 50, 10_000])
-def test_chunked_next_row_runs_match_row_model(spark, width):
+def test_chunked_runs_match_row_model(spark, width, mode):
     rnd = random.Random(width)
     rows, next_id = [], 1
     for _ in range(600):
         user = rnd.choice([1, 1, 1, 2, 3])
-        song = rnd.choice(["x", "x", "x", "y", None])
+        song = rnd.choice(["x", "x", "x", "y", None] if mode == NEXT_ROW else ["x", "x", "y", "y", "z", None])
         for _ in range(2 if rnd.random() < 0.05 else 1):
             rows.append((user, song, next_id))
         next_id += 1
     df = spark.createDataFrame(rows, "userid int, song string, listeningid long")
     chunk = F.floor(F.col("listeningid") / F.lit(width))
-    got = run_rows(repeated_runs(df, after_match=NEXT_ROW, chunk=chunk))
-    assert got == runs_model(rows)
+    got = run_rows(repeated_runs(df, after_match=mode, chunk=chunk))
+    assert got == runs_model(rows, past_last=(mode == PAST_LAST))
