@@ -158,12 +158,17 @@ def _parse_sql(fields_sql: str) -> str:
     the running state. Single-element ``aggregate`` calls bind a decoded
     varint to a name so it is computed once.
     """
-    fail = lambda a: _state(f"{a}.pos", "false", f"{a}.vals")
+    def fail(a: str) -> str:
+        return _state(f"{a}.pos", "false", f"{a}.vals")
+
     branch = _varint_sql("acc.pos", 5, "s1", "k1")
     value = _varint_sql("a1.pos + br.n", 10, "s2", "k2")
     start = "a2.pos + br.n + x.n"
     text = f"decode(unhex(substring(_avro_hx, 2 * ({start}) + 1, CAST(2 * x.v AS INT))), 'UTF-8')"
-    append = lambda v: f"concat(a2.vals, array({v}))"
+
+    def append(v: str) -> str:
+        return f"concat(a2.vals, array({v}))"
+
     step_value = (
         f"CASE WHEN NOT x.ok THEN {fail('a2')} "
         f"WHEN f.kind = 'string' THEN CASE WHEN x.v < 0 OR {start} + x.v > _avro_len THEN {fail('a2')} "

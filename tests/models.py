@@ -1,4 +1,4 @@
-"""Row-by-row reference models of the order-sensitive operators, used as test oracles."""
+"""Row-by-row models of the order-sensitive operators, used as test oracles."""
 
 from collections import defaultdict
 

@@ -1,4 +1,4 @@
-"""Topic decoding checked against independent pure-Python decoders on the odd tables."""
+"""Topic decoding checked against independent pure-Python decoders on the small and odd tables."""
 
 import json
 
@@ -25,7 +25,7 @@ def _varint(buf, pos, max_bytes):
 
 
 def decode_song_event(value, schemas):
-    """Reference decoder: (schema_id, songId, timestamp, type, userId, device) or None."""
+    """Independent decoder: (schema_id, songId, timestamp, type, userId, device) or None."""
     if value is None or len(value) < 5 or value[0] != 0:
         return None
     sid = int.from_bytes(value[1:5], "big")
@@ -75,7 +75,7 @@ def _registry(tables):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_avro_decoding_matches_reference_decoder(spark, small_tables, odd_tables, which):
+def test_avro_decoding_matches_python_decoder(spark, small_tables, odd_tables, which):
     tables = small_tables if which == "small" else odd_tables
     schemas = _registry(tables)
     expected = set()
@@ -89,7 +89,7 @@ def test_avro_decoding_matches_reference_decoder(spark, small_tables, odd_tables
 
 
 def parse_song_event(value):
-    """Reference strict JSON parse: (songId, timestamp, type, userId) or None."""
+    """Independent strict JSON parse: (songId, timestamp, type, userId) or None."""
     if value is None:
         return None
     try:
@@ -124,7 +124,7 @@ def parse_song_event(value):
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_json_parsing_matches_reference_parser(spark, small_tables, odd_tables, which):
+def test_json_parsing_matches_python_parser(spark, small_tables, odd_tables, which):
     tables = small_tables if which == "small" else odd_tables
     expected = set()
     for r in pq.read_table(f"{tables}/json_topic.parquet").to_pylist():
