@@ -108,3 +108,105 @@ def stream_publish_avro(spark: SparkSession, tables_dir: str, topic: str = "inpu
 
     run_until_drained(start)
     return read_table_of_batches(spark, records_path).select("songId", "timestamp", "type", "userId", "value")
+
+
+def _end_marker_record(spark: SparkSession) -> DataFrame:
+    """One landed record holding a framed event whose far-future time closes every session."""
+    from soundtrail.schemas import TOPIC_RECORD
+    from soundtrail.streaming.bounded import END_OF_INPUT_MS
+    event = spark.createDataFrame([(0, END_OF_INPUT_MS, "PLAY", -2 ** 31)],
+                                  "songId long, timestamp long, type string, userId int")
+    framed = A.with_frame(event, "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1,
+                          {f.name: F.col(f.name) for f in A.SONG_EVENT_V1})
+    record = framed.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("end-of-input").alias("topic"),
+                           F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),
+                           F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    return spark.createDataFrame(record.collect(), TOPIC_RECORD)
+
+
+def _decoded_topic_stream(spark: SparkSession, tables_dir: str, run: StreamRun, watermark: str) -> DataFrame:
+    """Landed Avro records (plus the run's control input) decoded, event-timed and deduplicated by position."""
+    from soundtrail.schemas import TOPIC_RECORD
+    from soundtrail.streaming.bounded import control_stream
+    schemas = A.registry_schemas(read_schema_registry(spark, tables_dir), "SongEventAvro")
+    records = read_stream(spark, tables_dir, "avro_topic").unionByName(control_stream(spark, run, TOPIC_RECORD))
+    decoded = A.decode_frames(records.select(*POSITION, "value"), "value", schemas, keep="decoded")
+    # Copies of a position decode to the same event time, so deduplicating
+    # within the event-time watermark removes them with bounded state.
+    return (decoded.select(*POSITION, "songId", "timestamp", "type", "userId")
+            .withColumn("_ts", F.timestamp_millis("timestamp"))
+            .withWatermark("_ts", watermark)
+            .dropDuplicatesWithinWatermark(list(POSITION)))
+
+
+def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap="20 minutes", watermark: str = "5 minutes",
+                          topic: str = "output-avro", close: bool = True, run_dir: str | None = None) -> DataFrame:
+    """Topic to topic as one stream: decode landed Avro events, sessionise, publish framed statistics.
+
+    Each session is appended once, after it closes, to the run's ``records``
+    landing (key null, value, topic, and the statistics for inspection).
+    The query is checkpointed; a stopped run resumes without losing or
+    repeating sessions. ``close`` appends an end-of-input record that
+    closes the sessions still open.
+    """
+    from soundtrail.functions.durations import interval_text, to_millis
+    from soundtrail.streaming.bounded import write_end_marker
+    run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_topic_sessions")
+    events = _decoded_topic_stream(spark, tables_dir, run, watermark)
+    window = F.session_window("_ts", interval_text(to_millis(gap))).alias("_sw")
+    stats = (events.groupBy("userId", window).agg(F.count(F.lit(1)).alias("count"))
+             .select(F.col("userId").cast("long").alias("userId"), F.col("count").cast("long").alias("count"),
+                     F.col("_sw.start").alias("start"), F.col("_sw.end").alias("end"),
+                     (F.unix_millis("_sw.end") - F.unix_millis("_sw.start")).alias("duration")))
+    values = {"userId": F.col("userId"), "count": F.col("count"), "start": F.unix_millis("start"),
+              "end": F.unix_millis("end"), "duration": F.col("duration")}
+    framed = A.with_frame(stats, "value", A.USER_STATISTICS_SCHEMA_ID, A.USER_STATISTICS, values)
+    records = framed.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
+                            "userId", "count", "start", "end", "duration")
+
+    def start():
+        return (records.writeStream.format("parquet").outputMode("append").option("path", run.output("records"))
+                .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
+
+    run_until_drained(start)
+    if close:
+        write_end_marker(spark, run, _end_marker_record(spark))
+        run_until_drained(start)
+    return spark.read.parquet(run.output("records")).select("userId", "count", "start", "end", "duration", "value")
+
+
+def stream_topic_sql_enrichment(spark: SparkSession, tables_dir: str, topic: str = "output-sql-avro",
+                                watermark: str = "5 minutes", run_dir: str | None = None) -> DataFrame:
+    """The SQL enrichment job as a stream: decoded topic events joined to the catalog in SQL.
+
+    Matched rows are framed as enriched records and land in ``records``;
+    unmatched rows (title null) are kept in ``unmatched``. Both come from
+    one read of the source per micro-batch, written under the batch id so
+    a replayed batch lands once.
+    """
+    from soundtrail.plans.common import catalog
+    from soundtrail.plans.sql_enrichment import ENRICHED_VIEW, register_enrichment
+    from soundtrail.plans.topics import enriched_records
+    run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_topic_sql")
+    events = _decoded_topic_stream(spark, tables_dir, run, watermark).select("songId", "timestamp", "type", "userId")
+    register_enrichment(spark, events, catalog(spark, tables_dir))
+    enriched = spark.table(ENRICHED_VIEW)
+    records_path, unmatched_path = run.output("records"), run.output("unmatched")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            matched = enriched_records(batch.where(F.col("title").isNotNull()))
+            write_batch(matched.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
+                                       *batch.columns), records_path, batch_id)
+            write_batch(batch.where(F.col("title").isNull()), unmatched_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    def start():
+        return (enriched.writeStream.foreachBatch(process).option("checkpointLocation", run.checkpoint())
+                .trigger(availableNow=True).start())
+
+    run_until_drained(start)
+    return read_table_of_batches(spark, records_path).select(
+        "songId", "timestamp", "type", "userId", "title", "author", "length", "value")

@@ -99,3 +99,10 @@ def test_avro_ingest_stream_writes_each_position_once(spark, small_tables, tmp_p
     _land(topic, land, "avro_topic", 2)
     out = stream_topics.stream_ingest_avro(spark, land, run_dir=run_dir)
     assert _tuples(out) == _tuples(topics.decoded_avro_events(spark, small_tables))
+
+
+def test_topic_to_topic_streams_equal_batch(spark, small_tables, tmp_path):
+    sessions_out = stream_topics.stream_topic_sessions(spark, small_tables, run_dir=str(tmp_path / "sessions"))
+    assert _tuples(sessions_out) == _tuples(topics.topic_sessions(spark, small_tables))
+    enriched_out = stream_topics.stream_topic_sql_enrichment(spark, small_tables, run_dir=str(tmp_path / "sql"))
+    assert _tuples(enriched_out) == _tuples(topics.topic_sql_enrichment(spark, small_tables))
