@@ -158,8 +158,9 @@ def enrichment_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     ``output_dir`` it writes four tables there: ``enriched`` (hits as
     enriched events), ``dead_letters`` (misses unchanged, with their message
     line), ``quarantine`` (invalid rows with reasons) and
-    ``catalog_conflicts``. The lookup result is written once and both
-    outputs are read back from it, so the source is scanned a single time.
+    ``catalog_conflicts``; none of them may exist yet. The lookup result is
+    written once and both outputs are read back from it, so the source is
+    scanned a single time.
     Returns every valid event with its song (or null) and ``matched``.
     """
     from soundtrail.operators.catalog import catalog_conflicts
@@ -168,16 +169,16 @@ def enrichment_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     split = E.split_lookup(raw_events(spark, tables_dir), clean_catalog(songs))
     if output_dir is None:
         return split
-    split.write.mode("overwrite").parquet(f"{output_dir}/lookup")
+    split.write.parquet(f"{output_dir}/lookup")
     result = spark.read.parquet(f"{output_dir}/lookup")
-    result.where("matched").select("song", "timestamp", "type", "userId").write.mode("overwrite").parquet(
+    result.where("matched").select("song", "timestamp", "type", "userId").write.parquet(
         f"{output_dir}/enriched")
     (result.where(~F.col("matched"))
      .select("songId", "timestamp", "type", "userId",
              dead_letter_text(F.col("songId"), F.col("timestamp"), F.col("type"), F.col("userId")).alias("line"))
-     .write.mode("overwrite").parquet(f"{output_dir}/dead_letters"))
-    quarantine_events(landed).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    catalog_conflicts(songs).write.mode("overwrite").parquet(f"{output_dir}/catalog_conflicts")
+     .write.parquet(f"{output_dir}/dead_letters"))
+    quarantine_events(landed).write.parquet(f"{output_dir}/quarantine")
+    catalog_conflicts(songs).write.parquet(f"{output_dir}/catalog_conflicts")
     return result
 
 

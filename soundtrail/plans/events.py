@@ -141,9 +141,9 @@ def replay_order(spark: SparkSession, tables_dir: str, delay=replay.DEFAULT_DELA
 
 
 def write_replay(spark: SparkSession, tables_dir: str, output_dir: str, delay=replay.DEFAULT_DELAY) -> None:
-    """Write the events for replay, range-partitioned and sorted by position."""
+    """Write the events for replay to a new folder, range-partitioned and sorted by position."""
     ordered = replay_order(spark, tables_dir, delay)
-    ordered.repartitionByRange("seq").sortWithinPartitions("seq").write.mode("overwrite").parquet(output_dir)
+    ordered.repartitionByRange("seq").sortWithinPartitions("seq").write.parquet(output_dir)
 
 
 def late_rows(spark: SparkSession, tables_dir: str, delay=replay.DEFAULT_DELAY) -> DataFrame:

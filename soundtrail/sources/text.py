@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one text line per row of ``column`` to a folder of text files."""
-    lines.select(column).write.mode("overwrite").text(path)
+    """Write one text line per row of ``column`` to a new folder of text files."""
+    lines.select(column).write.text(path)
 
 
 def print_lines(lines: DataFrame, column: str = "line", limit: int = 20) -> None:

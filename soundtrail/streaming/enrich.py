@@ -27,7 +27,7 @@ def run_enrichment_stream(spark: SparkSession, source: DataFrame, catalog: DataF
     try:
         spark.read.parquet(catalog_path)
     except Exception:
-        catalog.write.mode("overwrite").parquet(catalog_path)
+        catalog.write.parquet(catalog_path)
     enriched_path, dead_path, quarantine_path = (run.output("enriched"), run.output("dead_letters"),
                                                  run.output("quarantine"))
 

@@ -69,11 +69,19 @@ def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str
 
 
 def _staged_replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int) -> str:
-    """Write the valid raw log in arrival order as ``slices`` files, one per micro-batch of a replay."""
+    """Write the valid raw log in arrival order as ``slices`` files, one per micro-batch of a replay.
+
+    A resumed run finds the slices of its first start and reuses them.
+    """
     from soundtrail.plans.common import landed_valid_events
     path = f"{run.root}/replay"
+    try:
+        spark.read.parquet(path)
+        return path
+    except Exception:
+        pass
     ev = landed_valid_events(spark, tables_dir)
-    ev.repartitionByRange(slices, "ingest_ts").sortWithinPartitions("ingest_ts").write.mode("overwrite").parquet(path)
+    ev.repartitionByRange(slices, "ingest_ts").sortWithinPartitions("ingest_ts").write.parquet(path)
     return path
 
 

@@ -106,3 +106,26 @@ def test_topic_to_topic_streams_equal_batch(spark, small_tables, tmp_path):
     assert _tuples(sessions_out) == _tuples(topics.topic_sessions(spark, small_tables))
     enriched_out = stream_topics.stream_topic_sql_enrichment(spark, small_tables, run_dir=str(tmp_path / "sql"))
     assert _tuples(enriched_out) == _tuples(topics.topic_sql_enrichment(spark, small_tables))
+
+
+def test_late_rows_of_closed_sessions_are_dropped(spark, tmp_path):
+    import datetime as dt
+    from soundtrail.schemas import LANDED_EVENT
+
+    def at(h, m):
+        return int(dt.datetime(2012, 2, 10, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    land = tmp_path / "events"
+    batches = [[(1, at(13, 5), "PLAY", 1)], [(1, at(13, 5), "PLAY", 1)],
+               [(1, at(12, 50), "PLAY", 2), (1, at(12, 10), "PLAY", 3)]]
+    run = StreamRun(str(tmp_path / "run"))
+    dropped = 0
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([(*r, None) for r in rows], LANDED_EVENT).coalesce(1).write.parquet(
+            str(land / f"batch={i}"))
+        source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
+        out, d = run_session_stream(spark, source, LANDED_EVENT, run, close=(i == len(batches) - 1))
+        dropped += d
+    users = sorted(r["userId"] for r in out.collect())
+    assert users == [1, 2]
+    assert dropped == 1
