@@ -129,3 +129,26 @@ def test_late_rows_of_closed_sessions_are_dropped(spark, tmp_path):
     users = sorted(r["userId"] for r in out.collect())
     assert users == [1, 2]
     assert dropped == 1
+
+
+def _drain(df, tmp_path, name):
+    path, checkpoint = str(tmp_path / name / "out"), str(tmp_path / name / "checkpoint")
+    query = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return df.sparkSession.read.parquet(path)
+
+
+def test_typed_scan_works_on_a_stream(spark, small_tables, tmp_path):
+    from soundtrail.sources.tables import read_stream
+    streamed = _drain(valid_events(read_stream(spark, small_tables, "song_events")), tmp_path, "scan")
+    assert _tuples(streamed) == _tuples(valid_events(read_table(spark, small_tables, "song_events")))
+
+
+def test_enrich_table_function_works_on_a_stream(spark, small_tables, tmp_path):
+    from soundtrail.plans import sql_enrichment as S
+    from soundtrail.sources.tables import read_stream
+    catalog = clean_catalog(read_table(spark, small_tables, "songs"))
+    S.register_enrichment(spark, valid_events(read_stream(spark, small_tables, "song_events")), catalog)
+    streamed = _drain(spark.sql(S.ENRICH_BY_FUNCTION_SQL), tmp_path, "udtf")
+    assert _tuples(streamed) == _tuples(S.enriched_by_function(spark, small_tables))
