@@ -3,27 +3,26 @@
 from soundtrail.plans import events, sessions, streaks
 
 
-def plan_text(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def final_plan(df, capsys):
+    """The executed plan as printed by ``explain`` after the query has run (adaptive final plan)."""
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-def test_valid_event_filters_reach_the_scan(spark, small_tables):
-    text = plan_text(sessions.raw_log_sessions(spark, small_tables))
+def test_valid_event_filters_reach_the_scan(spark, small_tables, capsys):
+    text = final_plan(sessions.raw_log_sessions(spark, small_tables), capsys)
     assert "PushedFilters: [IsNotNull(songId), IsNotNull(timestamp), IsNotNull(userId), IsNotNull(type), In(type" in text
     assert "ReadSchema: struct<songId:bigint,timestamp:bigint,type:string,userId:int>" in text
 
 
-def test_no_job_moves_all_rows_into_one_partition(spark, small_tables):
+def test_no_job_moves_all_rows_into_one_partition(spark, small_tables, capsys):
     for df in (sessions.raw_log_sessions(spark, small_tables), streaks.enriched_artist_streaks(spark, small_tables),
                events.late_rows(spark, small_tables)):
-        df.collect()
-        text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
         # Only the small per-bucket tables of late_rows may be ordered in one task.
-        assert text.count("SinglePartition") <= 1
+        assert final_plan(df, capsys).count("SinglePartition") <= 1
 
 
-def test_session_fragments_shuffle_once(spark, small_tables):
-    df = sessions.raw_log_sessions(spark, small_tables)
-    df.collect()
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReusedExchange" in text
+def test_session_fragments_shuffle_once(spark, small_tables, capsys):
+    assert "ReusedExchange" in final_plan(sessions.raw_log_sessions(spark, small_tables), capsys)
