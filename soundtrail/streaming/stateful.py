@@ -68,8 +68,8 @@ def streak_state_function(gap_ms: int, threshold: int, expire_singletons: bool):
 
 def run_streak_stream(source: DataFrame, run: StreamRun, artist: str = DEFAULT_ARTIST, gap=DEFAULT_STREAK_GAP,
                       threshold: int = DEFAULT_THRESHOLD, expire_singletons: bool = False,
-                      watermark: str = "5 minutes") -> None:
-    """Drain an enriched-event stream into the run's ``streaks`` table."""
+                      watermark: str = "5 minutes"):
+    """Drain an enriched-event stream into the run's ``streaks`` table; return the finished query."""
     gap_ms = to_millis(gap)
     timed = (source.where(F.col("timestamp").isNotNull() & F.col("song").isNotNull())
              .withColumn("_ts", F.timestamp_millis("timestamp"))
@@ -85,7 +85,7 @@ def run_streak_stream(source: DataFrame, run: StreamRun, artist: str = DEFAULT_A
         return (streaks.writeStream.format("parquet").outputMode("append").option("path", run.output("streaks"))
                 .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
 
-    run_until_drained(start)
+    return run_until_drained(start)
 
 
 def stream_artist_streaks(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST,

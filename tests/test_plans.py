@@ -26,3 +26,9 @@ def test_no_job_moves_all_rows_into_one_partition(spark, small_tables, capsys):
 
 def test_session_fragments_shuffle_once(spark, small_tables, capsys):
     assert "ReusedExchange" in final_plan(sessions.raw_log_sessions(spark, small_tables), capsys)
+
+
+def test_small_catalog_is_broadcast_without_a_hint(spark, small_tables, capsys):
+    from soundtrail.plans import enrichment
+    text = final_plan(enrichment.lookup_songs(spark, small_tables), capsys)
+    assert "BroadcastHashJoin" in text and "LeftOuter" in text

@@ -152,3 +152,25 @@ def test_enrich_table_function_works_on_a_stream(spark, small_tables, tmp_path):
     S.register_enrichment(spark, valid_events(read_stream(spark, small_tables, "song_events")), catalog)
     streamed = _drain(spark.sql(S.ENRICH_BY_FUNCTION_SQL), tmp_path, "udtf")
     assert _tuples(streamed) == _tuples(S.enriched_by_function(spark, small_tables))
+
+
+def test_streak_state_expires_after_the_gap(spark, tmp_path):
+    import datetime as dt
+    from soundtrail.schemas import ENRICHED_EVENT
+
+    def at(h, m):
+        return int(dt.datetime(2020, 2, 10, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    song = (2, 179000, "Paint It Black", "Quiet Meridian")
+    rows = [(song, at(12, 0), "PLAY", 10), (song, at(12, 5), "PLAY", 10), (song, at(12, 1), "PLAY", 20),
+            (song, at(14, 0), "PLAY", 30)]
+    land = str(tmp_path / "enriched")
+    spark.createDataFrame(rows, ENRICHED_EVENT).coalesce(1).write.parquet(land)
+    for strict, remaining in ((False, 2), (True, 1)):
+        source = spark.readStream.schema(ENRICHED_EVENT).parquet(land)
+        query = stateful.run_streak_stream(source, StreamRun(str(tmp_path / f"run{strict}")),
+                                           expire_singletons=strict)
+        states = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        # User 10's streak of two and, in strict mode, user 20's lone event have expired;
+        # user 30's event at 14:00 is within the gap of the watermark (13:55).
+        assert states == remaining
