@@ -152,6 +152,64 @@ def _runs_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_
     return interior.unionByName(merged)
 
 
+def _past_last_matches_chunked(runs: DataFrame, user: str, song: str, min_repeats: int,
+                               fli: str, lli: str) -> DataFrame:
+    """Past-last matches from whole runs ordered by (chunk, run), evaluated per (user, chunk).
+
+    A run of exactly ``min_repeats`` rows matches depending on the parity of
+    its place in the chain of such runs before it and on whether the run
+    before that chain matched. Within a chunk both come from windows; what
+    a chunk inherits from earlier chunks (exact runs since the last other
+    run, and that run's status) comes from a small pass over per-chunk
+    summaries, as does the status of the last run before each chunk.
+    """
+    exact = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") == min_repeats)
+    longer = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") > min_repeats)
+    in_chunk = Window.partitionBy(user, "_chunk").orderBy("_lrun")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
+    runs = (runs.withColumn("_exact", exact).withColumn("_longer", longer)
+            .withColumn("_nx_upto", F.sum((~F.col("_exact")).cast("int")).over(upto))
+            .withColumn("_ex_upto", F.sum(F.col("_exact").cast("int")).over(upto)))
+    last_other = F.max(F.when(~F.col("_exact"), F.struct(F.col("_lrun").alias("lrun"),
+                                                         F.col("_ex_upto").alias("ex"),
+                                                         F.col("_longer").alias("longer"))))
+    runs = runs.withColumn("_lx", last_other.over(upto))
+
+    chunks = (runs.groupBy(user, "_chunk")
+              .agg(F.sum(F.col("_exact").cast("int")).alias("_ex"),
+                   F.max(F.when(~F.col("_exact"), F.struct(F.col("_lrun").alias("lrun"),
+                                                           F.col("_ex_upto").alias("ex"),
+                                                           F.col("_longer").alias("longer")))).alias("_last_other")))
+    prior = Window.partitionBy(user).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_ex_before", F.coalesce(F.sum("_ex").over(prior), F.lit(0)))
+    mark = F.when(F.col("_last_other").isNotNull(), F.struct(
+        F.col("_chunk").alias("chunk"), (F.col("_ex_before") + F.col("_last_other.ex")).alias("ex"),
+        F.col("_last_other.longer").alias("longer")))
+    inherited = F.max(mark).over(prior)
+    chunks = chunks.select(user, "_chunk",
+                           (F.col("_ex_before") - F.coalesce(inherited["ex"], F.lit(0))).alias("_in_chain"),
+                           F.coalesce(inherited["longer"], F.lit(False)).alias("_in_longer"))
+    runs = runs.join(chunks, [user, "_chunk"])
+
+    has_local_base = F.col("_nx_upto") > 0
+    chain_pos = F.when(has_local_base, F.col("_ex_upto") - F.col("_lx.ex")) \
+        .otherwise(F.col("_in_chain") + F.col("_ex_upto"))
+    base_matched = F.when(has_local_base, F.col("_lx.longer")).otherwise(F.col("_in_longer"))
+    odd = F.pmod(chain_pos, F.lit(2)) == 1
+    matched = F.when(F.col("_exact"), F.when(odd, ~base_matched).otherwise(base_matched)).otherwise(F.col("_longer"))
+    runs = runs.withColumn("_matched", matched)
+
+    tails = (runs.groupBy(user, "_chunk")
+             .agg(F.max(F.struct(F.col("_lrun").alias("lrun"), F.col("_matched").alias("m"))).alias("_tail")))
+    tails = tails.select(user, "_chunk", F.lag("_tail.m").over(Window.partitionBy(user).orderBy("_chunk"))
+                         .alias("_before_chunk"))
+    runs = runs.join(tails, [user, "_chunk"])
+    consumed = F.coalesce(F.lag("_matched").over(in_chunk), F.col("_before_chunk"), F.lit(False))
+    return (runs.withColumn("_consumed", consumed).where("_matched")
+            .select(user, song, F.when(F.col("_consumed"), F.col("_second_id")).otherwise(F.col("_first_id"))
+                    .alias(fli), F.col("_last_id").alias(lli)))
+
+
 def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order: list[str] | None = None,
                   row_id: str = "listeningid", min_repeats: int = 3, after_match: str = NEXT_ROW,
                   fli: str = "fli", lli: str = "lli", chunk: Column | None = None) -> DataFrame:
@@ -162,8 +220,9 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
     run is its last row's. ``chunk``, a non-decreasing function of that
     first key (for example an arrival-range number), splits each user's rows
     over tasks: rows are segmented per chunk, and runs crossing chunk edges
-    are assembled from their edge fragments. Past-last mode then orders
-    whole runs per user, not rows.
+    are assembled from their edge fragments; past-last mode then evaluates
+    its chain rule per chunk, carrying state across chunk edges through
+    small per-chunk summaries.
     """
     order_cols = [F.col(c) for c in (order or [row_id])]
     columns = list(dict.fromkeys([user, song, row_id, *(order or [row_id])]))
@@ -174,7 +233,7 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
             return _next_row_matches_chunked(df.select(*columns), user, song, order_cols, row_id, chunk,
                                              min_repeats, fli, lli)
         runs = _runs_chunked(df.select(*columns), user, song, order_cols, row_id, chunk)
-        return _past_last_matches(runs, user, song, ["_chunk", "_lrun"], min_repeats, fli, lli)
+        return _past_last_matches_chunked(runs, user, song, min_repeats, fli, lli)
     seg = _segment(df.select(*columns), user, song, order_cols)
     run_last = F.max(row_id).over(Window.partitionBy(user, "_run"))
     seg = seg.withColumn("_last_id", run_last)

@@ -113,3 +113,15 @@ def test_chunked_runs_match_row_model(spark, width, mode):
     chunk = F.floor(F.col("listeningid") / F.lit(width))
     got = run_rows(repeated_runs(df, after_match=mode, chunk=chunk))
     assert got == runs_model(rows, past_last=(mode == PAST_LAST))
+
+
+@pytest.mark.parametrize("text", ["aaabbbaaabbbaaac", "aaaabbbcccdddeeef", "abbbcccdddeeeffg", "aaab.bbcccdddx"])
+def test_chains_of_exact_runs_across_chunks(spark, text):
+    # "." stands for a listen without a song.
+    rows = [(1, None if ch == "." else ch, i + 1) for i, ch in enumerate(text)]
+    df = spark.createDataFrame(rows, "userid int, song string, listeningid long")
+    for width in (1, 2, 3, 5, 100):
+        chunk = F.floor(F.col("listeningid") / F.lit(width))
+        for mode in (NEXT_ROW, PAST_LAST):
+            got = run_rows(repeated_runs(df, after_match=mode, chunk=chunk))
+            assert got == runs_model(rows, past_last=(mode == PAST_LAST)), (width, mode)
