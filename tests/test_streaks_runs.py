@@ -35,17 +35,19 @@ def test_edge_cases(spark, times, default, strict):
     assert [c for _, c in streak_rows(artist_streaks(ev, expire_singletons=True))] == strict
 
 
+@pytest.mark.parametrize("carry_range", ["1 day", "20 minutes", "3 hours"])
 @pytest.mark.parametrize("strict", [False, True])
-def test_streaks_match_row_model(spark, strict):
+def test_streaks_match_row_model(spark, strict, carry_range):
     rnd = random.Random(11 + strict)
     rows = []
     for user in range(15):
         t = 0
         for _ in range(rnd.randrange(1, 60)):
-            t += rnd.choice([0, 1, 5 * MIN, 15 * MIN, 15 * MIN + 1, 2 * 3_600_000])
+            t += rnd.choice([0, 1, 5 * MIN, 15 * MIN, 15 * MIN + 1, 16 * MIN, 40 * MIN, 2 * 3_600_000])
             rows.append((user, t))
     ev = spark.createDataFrame(rows, "userId int, timestamp long")
-    got = streak_rows(artist_streaks(ev, 15 * MIN, expire_singletons=strict, bucket="1 hour"))
+    got = streak_rows(artist_streaks(ev, 15 * MIN, expire_singletons=strict, bucket="1 hour",
+                                     carry_range=carry_range))
     assert got == streaks_model(rows, 15 * MIN, strict=strict)
 
 
