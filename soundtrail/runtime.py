@@ -26,12 +26,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "soundtrail",
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = 8,
+                  app_name: str = "soundtrail", extra: dict[str, str] | None = None) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect.
+
+    ``master=None`` keeps the master chosen by ``spark-submit``;
+    ``shuffle_partitions=None`` keeps the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
