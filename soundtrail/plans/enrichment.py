@@ -150,9 +150,13 @@ def embedded_song_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("_cid").isNotNull().alias("in_catalog"), "rows"))
 
 
-def enrichment_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def enrichment_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                   catalog_path: str | None = None) -> DataFrame:
     """The whole enrichment job over the landed log.
 
+    ``catalog_path`` points at the song catalog (Parquet); by default it is
+    the ``songs`` table of ``tables_dir``.
+
     Reads the log with its fixed schema, quarantines invalid rows, rejects
     conflicting catalog ids, and looks every valid event up once. With
     ``output_dir`` it writes four tables there: ``enriched`` (hits as
@@ -164,8 +168,9 @@ def enrichment_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     Returns every valid event with its song (or null) and ``matched``.
     """
     from soundtrail.operators.catalog import catalog_conflicts
+    from soundtrail.schemas import SONG
     landed = read_song_events(spark, tables_dir)
-    songs = read_songs(spark, tables_dir)
+    songs = spark.read.schema(SONG).parquet(catalog_path) if catalog_path else read_songs(spark, tables_dir)
     split = E.split_lookup(raw_events(spark, tables_dir), clean_catalog(songs))
     if output_dir is None:
         return split

@@ -174,3 +174,17 @@ def test_streak_state_expires_after_the_gap(spark, tmp_path):
         # User 10's streak of two and, in strict mode, user 20's lone event have expired;
         # user 30's event at 14:00 is within the gap of the watermark (13:55).
         assert states == remaining
+
+
+def test_publish_stream_resumes_without_republishing(spark, small_tables, tmp_path):
+    landed = read_table(spark, small_tables, "song_events")
+    cut = landed.approxQuantile("timestamp", [0.5], 0.0)[0]
+    land = str(tmp_path / "landing")
+    registry = read_table(spark, small_tables, "schema_registry")
+    registry.write.parquet(os.path.join(land, "schema_registry.parquet"))
+    _land(landed.where(F.col("timestamp") <= cut), land, "song_events", 1)
+    run_dir = str(tmp_path / "run")
+    stream_topics.stream_publish_avro(spark, land, run_dir=run_dir)
+    _land(landed.where(~(F.col("timestamp") <= cut) | F.col("timestamp").isNull()), land, "song_events", 2)
+    out = stream_topics.stream_publish_avro(spark, land, run_dir=run_dir)
+    assert _tuples(out) == _tuples(topics.published_avro_events(spark, small_tables))
