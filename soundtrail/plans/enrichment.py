@@ -85,6 +85,34 @@ GROUP BY ALL
 """
 
 
+def _iso_ms(ms: str) -> str:
+    """ISO-8601 UTC text of epoch milliseconds, fraction only when not zero (DuckDB)."""
+    return (f"strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN ({ms}) % 1000 <> 0 THEN printf('.%03d', ({ms}) % 1000) ELSE '' END || 'Z'")
+
+
+def _text(v: str) -> str:
+    return f"coalesce(CAST({v} AS VARCHAR), 'null')"
+
+
+# Dead-letter lines of the lookup misses.
+DEAD_LETTER_LINES_SQL = f"""
+SELECT 'Could not enrich event: SongEvent{{songId=' || songId || ', timestamp=' || {_iso_ms('"timestamp"')} ||
+       ', type=' || type || ', userId=' || userId || '}}' AS line
+FROM ({ENRICH_INVALID_SQL})
+"""
+
+# Enriched events with an event time as printed record lines.
+ENRICHED_EVENT_LINES_SQL = f"""
+SELECT 'EnrichedSongEvent{{song=' ||
+       CASE WHEN song IS NULL THEN 'null' ELSE
+         'Song{{id=' || {_text('song.id')} || ', length=' || {_text('song.length')} || ', name=''' ||
+         {_text('song.name')} || ''', author=''' || {_text('song.author')} || '''}}' END ||
+       ', timestamp=' || {_iso_ms('"timestamp"')} || ', type=' || {_text('type')} || ', userId=' || userId || '}}'
+       AS line
+FROM enriched_events WHERE "timestamp" IS NOT NULL
+"""
+
 def lookup_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid raw event with ``song``: the catalog struct, or null on a miss."""
     return E.lookup(raw_events(spark, tables_dir), catalog(spark, tables_dir))

@@ -72,6 +72,35 @@ LISTEN_ID_CHUNK = 1_000_000
 ARRIVAL_CHUNK_MICROS = 3_600_000_000
 
 
+# Past-last matches on DuckDB by walking each user's rows from the first:
+# at a row that starts three or more equal songs followed by a different,
+# non-null song, emit and jump past that following row; otherwise step on.
+REPEAT_RUNS_PAST_LAST_SQL = """
+WITH RECURSIVE r AS (
+  SELECT userid, song, listeningid, row_number() OVER w AS rn, lag(song) OVER w AS prev_song,
+         lead(song) OVER w AS next_song, lead(listeningid) OVER w AS next_id
+  FROM listens WINDOW w AS (PARTITION BY userid ORDER BY listeningid)
+), s AS (
+  SELECT *, sum(CASE WHEN song IS NULL OR prev_song IS NULL OR song <> prev_song THEN 1 ELSE 0 END)
+            OVER (PARTITION BY userid ORDER BY rn ROWS UNBOUNDED PRECEDING) AS run
+  FROM r
+), c AS (
+  SELECT *, max(rn) OVER (PARTITION BY userid, run) AS e, max(listeningid) OVER (PARTITION BY userid, run) AS last_id
+  FROM s
+), t AS (
+  SELECT c.*, CASE WHEN ends.next_id IS NOT NULL AND ends.next_song IS NOT NULL THEN 1 ELSE 0 END AS term
+  FROM c JOIN c AS ends ON ends.userid = c.userid AND ends.rn = c.e
+), walk(userid, i) AS (
+  SELECT DISTINCT userid, 1 FROM t
+  UNION ALL
+  SELECT w.userid, CASE WHEN t.song IS NOT NULL AND t.term = 1 AND t.e - t.rn + 1 >= 3 THEN t.e + 2 ELSE w.i + 1 END
+  FROM walk w JOIN t ON t.userid = w.userid AND t.rn = w.i
+)
+SELECT t.userid, t.song, t.listeningid AS fli, t.last_id AS lli
+FROM walk w JOIN t ON t.userid = w.userid AND t.rn = w.i
+WHERE t.song IS NOT NULL AND t.term = 1 AND t.e - t.rn + 1 >= 3
+"""
+
 def listen_repeat_runs(spark: SparkSession, tables_dir: str, after_match: str = NEXT_ROW,
                        min_repeats: int = 3, chunk_width: int = LISTEN_ID_CHUNK) -> DataFrame:
     """Repeated-play matches per user over the play log, in listeningid order."""

@@ -56,6 +56,76 @@ FROM g GROUP BY userId, sid
 """
 
 
+_VALID_RAW = """songId IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL
+    AND type IN ('PLAY', 'PAUSE', 'SKIP')"""
+
+
+def _sessions_sql(source: str, measures: str = "") -> str:
+    """Sessions of ``source`` (userId, ms, type) with a 20-minute gap, as DuckDB SQL."""
+    return f"""
+WITH e AS ({source}), f AS (
+  SELECT *, CASE WHEN lag(ms) OVER (PARTITION BY userId ORDER BY ms) IS NULL
+                   OR ms - lag(ms) OVER (PARTITION BY userId ORDER BY ms) > 1200000 THEN 1 ELSE 0 END AS s
+  FROM e
+), g AS (
+  SELECT *, sum(s) OVER (PARTITION BY userId ORDER BY ms RANGE UNBOUNDED PRECEDING) AS sid FROM f
+)
+SELECT CAST(userId AS BIGINT) AS userId, CAST(count(*) AS BIGINT) AS "count",
+       make_timestamp(min(ms) * 1000) AS start, make_timestamp((max(ms) + 1200000) * 1000) AS "end",
+       CAST(max(ms) + 1200000 - min(ms) AS BIGINT) AS duration, min(ms) AS start_ms, max(ms) + 1200000 AS end_ms
+       {measures}
+FROM g GROUP BY userId, sid
+"""
+
+
+_RAW_SOURCE = f'SELECT userId, "timestamp" AS ms, type FROM song_events WHERE {_VALID_RAW}'
+_CATALOG_HIT_SOURCE = f"""
+SELECT userId, "timestamp" AS ms, type FROM song_events
+WHERE {_VALID_RAW}
+  AND songId IN (SELECT id FROM (SELECT DISTINCT id, length, name, author FROM songs) GROUP BY id HAVING count(*) = 1)
+"""
+_TYPE_MEASURES = """, CAST(count(*) FILTER (WHERE type = 'PLAY') AS BIGINT) AS plays,
+       CAST(count(*) FILTER (WHERE type = 'PAUSE') AS BIGINT) AS pauses,
+       CAST(count(*) FILTER (WHERE type = 'SKIP') AS BIGINT) AS skips"""
+
+# Sessions over valid raw events whose song is a clean-catalog id.
+CATALOG_SONG_SESSIONS_SQL = f"""
+SELECT userId, "count", start, "end", duration FROM ({_sessions_sql(_CATALOG_HIT_SOURCE)})
+"""
+
+# Plays, pauses and skips per raw-log session.
+SESSION_TYPES_SQL = f"""
+SELECT userId, start, plays, pauses, skips FROM ({_sessions_sql(_RAW_SOURCE, _TYPE_MEASURES)})
+"""
+
+# Per-user totals over raw-log sessions.
+USER_SESSION_TOTALS_SQL = f"""
+SELECT userId, CAST(count(*) AS BIGINT) AS sessions, CAST(sum("count") AS BIGINT) AS events,
+       CAST(sum(duration) AS BIGINT) AS total_duration, min(start) AS first_start, max("end") AS last_end
+FROM ({_sessions_sql(_RAW_SOURCE)}) GROUP BY userId
+"""
+
+
+def _iso_sql(ms: str) -> str:
+    """ISO-8601 UTC text of epoch milliseconds, fraction only when not zero (DuckDB)."""
+    return (f"strftime(make_timestamp(({ms}) * 1000), '%Y-%m-%dT%H:%M:%S') || "
+            f"CASE WHEN ({ms}) % 1000 <> 0 THEN printf('.%03d', ({ms}) % 1000) ELSE '' END || 'Z'")
+
+
+def _hms_sql(d: str) -> str:
+    """[-]H:MM:SS of a duration in ms (DuckDB)."""
+    return (f"CASE WHEN ({d}) < 0 THEN '-' ELSE '' END || printf('%d:%02d:%02d', abs({d}) // 1000 // 3600, "
+            f"(abs({d}) // 1000 % 3600) // 60, abs({d}) // 1000 % 60)")
+
+
+# Raw-log sessions as report lines.
+SESSION_REPORT_SQL = f"""
+SELECT userId, start, 'UserStatistics{{userId=' || userId || ', count=' || "count" || ', start=' ||
+       {_iso_sql('start_ms')} || ', end=' || {_iso_sql('end_ms')} || ', duration=' || {_hms_sql('duration')} || '}}'
+       AS line
+FROM ({_sessions_sql(_RAW_SOURCE)})
+"""
+
 def enriched_log_sessions(spark: SparkSession, tables_dir: str, gap=S.DEFAULT_GAP) -> DataFrame:
     """Sessions over the enriched event log; every row with an event time counts."""
     return S.session_stats(read_enriched_events(spark, tables_dir), gap)

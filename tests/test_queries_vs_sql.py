@@ -30,6 +30,13 @@ CASES = [
     (sql_enrichment.enriched_by_function, sql_enrichment.ENRICHED_VIEW_SQL),
     (sessions.enriched_log_sessions, sessions.ENRICHED_SESSIONS_SQL),
     (sessions.raw_log_sessions, sessions.RAW_SESSIONS_SQL),
+    (sessions.catalog_song_sessions, sessions.CATALOG_SONG_SESSIONS_SQL),
+    (sessions.session_event_types, sessions.SESSION_TYPES_SQL),
+    (sessions.user_session_totals, sessions.USER_SESSION_TOTALS_SQL),
+    (sessions.session_report_lines, sessions.SESSION_REPORT_SQL),
+    (enrichment.dead_letter_lines, enrichment.DEAD_LETTER_LINES_SQL),
+    (enrichment.enriched_event_lines, enrichment.ENRICHED_EVENT_LINES_SQL),
+    (runs.listen_repeat_runs_past_last, runs.REPEAT_RUNS_PAST_LAST_SQL),
     (streaks.enriched_artist_streaks, streaks.ARTIST_STREAKS_SQL),
     (streaks.strict_artist_streaks, streaks.ARTIST_STREAKS_STRICT_SQL),
     (streaks.raw_log_artist_streaks, streaks.ARTIST_STREAKS_FROM_RAW_SQL),
