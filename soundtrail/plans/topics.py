@@ -49,6 +49,87 @@ WHERE songId IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL AND
 """
 
 
+def _duck_varint_hex(x: str) -> str:
+    """DuckDB hex text of the zig-zag varint of integer expression ``x``."""
+    z = f"(CASE WHEN ({x}) < 0 THEN -2 * ({x})::HUGEINT - 1 ELSE 2 * ({x})::HUGEINT END)"
+    nbytes = "(1 + " + " + ".join(f"CASE WHEN ({z} >> {7 * k}) > 0 THEN 1 ELSE 0 END" for k in range(1, 10)) + ")"
+    group = f"lpad(hex((({z} >> (7 * k)) & 127) | CASE WHEN k < {nbytes} - 1 THEN 128 ELSE 0 END), 2, '0')"
+    return f"array_to_string([{group} FOR k IN range(0, {nbytes})], '')"
+
+
+def _duck_string_hex(s: str) -> str:
+    return f"{_duck_varint_hex(f'octet_length(encode({s}))')} || hex(encode({s}))"
+
+
+# Valid raw events with their framed Avro value (schema id 1), built on DuckDB.
+PUBLISH_EVENTS_AVRO_SQL = f"""
+SELECT songId, "timestamp", type, userId,
+       unhex('0000000001' || {_duck_varint_hex('songId')} || {_duck_varint_hex('"timestamp"')} ||
+             {_duck_string_hex('type')} || {_duck_varint_hex('userId')}) AS value
+FROM song_events
+WHERE songId IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL AND type IN ('PLAY', 'PAUSE', 'SKIP')
+"""
+
+# Publishable enriched events projected to the wire record and framed (schema id 1).
+PUBLISH_ENRICHED_AVRO_SQL = f"""
+WITH e AS (
+  SELECT song.id AS songId, "timestamp", type, userId FROM enriched_events
+  WHERE song.id IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL AND type IN ('PLAY', 'PAUSE', 'SKIP')
+)
+SELECT songId, "timestamp", type, userId,
+       unhex('0000000001' || {_duck_varint_hex('songId')} || {_duck_varint_hex('"timestamp"')} ||
+             {_duck_string_hex('type')} || {_duck_varint_hex('userId')}) AS value
+FROM e
+"""
+
+# Enriched events that cannot be published as raw wire records.
+PUBLISH_QUARANTINE_SQL = """
+SELECT * FROM enriched_events
+WHERE NOT coalesce(song.id IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL
+                   AND type IN ('PLAY', 'PAUSE', 'SKIP'), false)
+"""
+
+# Raw events framed (schema id 1) with the fields decoded back: equal to the source fields.
+AVRO_EVENTS_ROUNDTRIP_SQL = f"""
+SELECT value, songId, "timestamp", type, userId FROM ({PUBLISH_EVENTS_AVRO_SQL})
+"""
+
+
+def _duck_nullable(expr: str, body: str) -> str:
+    return f"CASE WHEN {expr} IS NULL THEN '00' ELSE '02' || {body} END"
+
+
+def _stats_roundtrip_sql() -> str:
+    from soundtrail.plans.sessions import _RAW_SOURCE, _sessions_sql
+    value = ("unhex('0000000002' || " + " || ".join(_duck_varint_hex(c) for c in
+                                                    ("userId", '"count"', "start_ms", "end_ms", "duration")) + ")")
+    return f"""
+SELECT {value} AS value, userId, "count", start, "end", duration FROM ({_sessions_sql(_RAW_SOURCE)})
+"""
+
+
+# Raw-log session statistics framed (schema id 2) and decoded back.
+AVRO_STATS_ROUNDTRIP_SQL = _stats_roundtrip_sql()
+
+# SQL-enriched rows framed (schema id 4, nullable looked-up fields) and decoded back.
+AVRO_ENRICHED_ROUNDTRIP_SQL = f"""
+WITH v AS (
+  SELECT * FROM song_events
+  WHERE songId IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL AND type IN ('PLAY', 'PAUSE', 'SKIP')
+), d AS (SELECT DISTINCT id, length, name, author FROM songs),
+cat AS (SELECT * FROM d WHERE id IN (SELECT id FROM d GROUP BY id HAVING count(*) = 1)),
+j AS (
+  SELECT v.songId, v."timestamp" AS ms, v.type, v.userId, cat.name AS title, cat.author, cat.length
+  FROM v LEFT JOIN cat ON v.songId = cat.id
+)
+SELECT unhex('0000000004' || {_duck_varint_hex('songId')} || {_duck_varint_hex('ms')} || {_duck_string_hex('type')} ||
+             {_duck_varint_hex('userId')} || {_duck_nullable('title', _duck_string_hex('title'))} ||
+             {_duck_nullable('author', _duck_string_hex('author'))} ||
+             {_duck_nullable('length', _duck_varint_hex('length'))}) AS value,
+       songId, CAST(make_timestamp(ms * 1000) AS TIMESTAMP) AS "timestamp", type, userId, title, author, length
+FROM j
+"""
+
 def _song_event_schemas(spark: SparkSession, tables_dir: str) -> dict[int, list[A.AvroField]]:
     return A.registry_schemas(read_schema_registry(spark, tables_dir), SONG_EVENT_SUBJECT)
 

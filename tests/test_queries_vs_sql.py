@@ -47,6 +47,12 @@ CASES = [
     (topics.deduplicated_topic, topics.TOPIC_DEDUP_SQL),
     (topics.partition_progress, topics.TOPIC_PARTITION_PROGRESS_SQL),
     (topics.published_json_events, topics.PUBLISH_EVENTS_JSON_SQL),
+    (topics.published_avro_events, topics.PUBLISH_EVENTS_AVRO_SQL),
+    (topics.publishable_enriched_events, topics.PUBLISH_ENRICHED_AVRO_SQL),
+    (topics.unpublishable_enriched_events, topics.PUBLISH_QUARANTINE_SQL),
+    (topics.avro_events_roundtrip, topics.AVRO_EVENTS_ROUNDTRIP_SQL),
+    (topics.avro_stats_roundtrip, topics.AVRO_STATS_ROUNDTRIP_SQL),
+    (topics.avro_enriched_roundtrip, topics.AVRO_ENRICHED_ROUNDTRIP_SQL),
 ]
 
 
