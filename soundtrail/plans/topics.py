@@ -130,6 +130,123 @@ SELECT unhex('0000000004' || {_duck_varint_hex('songId')} || {_duck_varint_hex('
 FROM j
 """
 
+def _duck_varint_at(pos: str, limit: int) -> tuple[str, str]:
+    """DuckDB (value, bytes) of the varint at hex offset ``pos`` of ``body``; nulls when malformed."""
+    byte = f"('0x' || substr(body, 2 * (({pos}) + k) + 1, 2))::HUGEINT"
+    ends = (f"list_position([CASE WHEN 2 * (({pos}) + k) < length(body) THEN {byte} < 128 END "
+            f"FOR k IN range(0, {limit})], true)")
+    z = f"list_sum([({byte} & 127) << (7 * k) FOR k IN range(0, {ends})])"
+    value = f"CASE WHEN ({z}) % 2 = 0 THEN ({z}) // 2 ELSE -(({z}) // 2) - 1 END"
+    return value, ends
+
+
+def _duck_decode_steps(fields, start: str) -> tuple[list[str], str]:
+    """CTE bodies that walk ``fields`` from relation ``start``; each adds one field and moves ``p``."""
+    steps, prev = [], start
+    for i, (name, kind, nullable) in enumerate(fields):
+        limit = 5 if kind == "int" else 10
+        if nullable:
+            branch, blen = _duck_varint_at("p", 5)
+            steps.append(f"SELECT *, {branch} AS br_{i}, CAST(p + {blen} AS BIGINT) AS p_b{i} FROM {prev} "
+                         f"WHERE {blen} IS NOT NULL")
+            steps[-1] = f"x{i}b AS ({steps[-1]})"
+            prev_b = f"x{i}b"
+            value, vlen = _duck_varint_at(f"p_b{i}", limit)
+            if kind == "string":
+                body = (f"SELECT * EXCLUDE (p), CASE WHEN br_{i} = 0 THEN NULL ELSE "
+                        f"decode(unhex(substr(body, 2 * (p_b{i} + {vlen}) + 1, TRY_CAST(2 * ({value}) AS BIGINT)))) END AS {name}, "
+                        f"CAST(CASE WHEN br_{i} = 0 THEN p_b{i} ELSE p_b{i} + {vlen} + ({value}) END AS BIGINT) AS p "
+                        f"FROM {prev_b} WHERE br_{i} = 0 OR (br_{i} = 1 AND {vlen} IS NOT NULL AND ({value}) >= 0 "
+                        f"AND 2 * (p_b{i} + {vlen} + ({value})) <= length(body))")
+            else:
+                body = (f"SELECT * EXCLUDE (p), CASE WHEN br_{i} = 0 THEN NULL ELSE {value} END AS {name}, "
+                        f"CAST(CASE WHEN br_{i} = 0 THEN p_b{i} ELSE p_b{i} + {vlen} END AS BIGINT) AS p "
+                        f"FROM {prev_b} WHERE br_{i} = 0 OR (br_{i} = 1 AND {vlen} IS NOT NULL)")
+        else:
+            value, vlen = _duck_varint_at("p", limit)
+            if kind == "string":
+                body = (f"SELECT * EXCLUDE (p), decode(unhex(substr(body, 2 * (p + {vlen}) + 1, "
+                        f"TRY_CAST(2 * ({value}) AS BIGINT)))) "
+                        f"AS {name}, CAST(p + {vlen} + ({value}) AS BIGINT) AS p FROM {prev} WHERE {vlen} IS NOT NULL "
+                        f"AND ({value}) >= 0 AND 2 * (p + {vlen} + ({value})) <= length(body)")
+            else:
+                body = (f"SELECT * EXCLUDE (p), {value} AS {name}, CAST(p + {vlen} AS BIGINT) AS p FROM {prev} "
+                        f"WHERE {vlen} IS NOT NULL")
+        steps.append(f"x{i} AS ({body})")
+        prev = f"x{i}"
+    return steps, prev
+
+
+def _duck_decoded_events_sql() -> str:
+    """Decoded SongEventAvro records of the landed topic (ids 1 and 3, as registered), on DuckDB."""
+    v1 = [("songId", "long", False), ("timestamp", "long", False), ("type", "string", False),
+          ("userId", "int", False)]
+    layouts = {1: v1, 3: v1 + [("device", "string", True)]}
+    parts = []
+    for sid, fields in layouts.items():
+        steps, last = _duck_decode_steps(fields, f"s{sid}")
+        cols = ", ".join(f'"{n}"' if n == "timestamp" else n for n, _, _ in fields)
+        device = "" if sid == 3 else ", NULL::VARCHAR AS device"
+        start = f"s{sid} AS (SELECT *, 0 AS p FROM framed WHERE sid = {sid})"
+        parts.append((start, steps, last, cols, device, sid))
+    ctes = ["rec AS (SELECT DISTINCT topic, \"partition\", \"offset\", value FROM avro_topic)",
+            "framed AS (SELECT \"partition\", \"offset\", ('0x' || substr(hex(value), 3, 8))::BIGINT AS sid, "
+            "substr(hex(value), 11) AS body FROM rec WHERE value IS NOT NULL AND octet_length(value) >= 5 "
+            "AND substr(hex(value), 1, 2) = '00')"]
+    selects = []
+    for start, steps, last, cols, device, sid in parts:
+        ctes.append(start)
+        ctes.extend(s.replace("x", f"s{sid}_x", 1).replace(f"FROM x", f"FROM s{sid}_x") for s in steps)
+        fix = last.replace("x", f"s{sid}_x", 1)
+        selects.append(f"SELECT \"partition\", \"offset\", CAST(sid AS INTEGER) AS schema_id, {cols}{device} "
+                       f"FROM {fix} WHERE 2 * p = length(body) AND userId BETWEEN -2147483648 AND 2147483647 "
+                       f"AND songId BETWEEN -9223372036854775808 AND 9223372036854775807 "
+                       f"AND \"timestamp\" BETWEEN -9223372036854775808 AND 9223372036854775807")
+    return ("WITH " + ",\n".join(ctes) + "\nSELECT \"partition\", \"offset\", schema_id, CAST(songId AS BIGINT) AS songId, "
+            "CAST(\"timestamp\" AS BIGINT) AS \"timestamp\", type, CAST(userId AS INTEGER) AS userId, device FROM (\n"
+            + "\nUNION ALL\n".join(selects) + ")")
+
+
+# Landed Avro records decoded by walking each body field by field on DuckDB.
+DECODE_AVRO_EVENTS_SQL = _duck_decoded_events_sql()
+
+def _topic_sessions_sql() -> str:
+    from soundtrail.plans.sessions import _sessions_sql
+    source = f'SELECT userId, "timestamp" AS ms, type FROM ({DECODE_AVRO_EVENTS_SQL})'
+    value = ("unhex('0000000002' || " + " || ".join(_duck_varint_hex(c) for c in
+                                                    ("userId", '"count"', "start_ms", "end_ms", "duration")) + ")")
+    return f"""
+SELECT userId, "count", start, "end", duration, {value} AS value FROM ({_sessions_sql(source)})
+"""
+
+
+# Sessions of the decoded Avro landing, each framed as a statistics record (schema id 2).
+TOPIC_SESSIONS_SQL = _topic_sessions_sql()
+
+# Decoded Avro events left-joined to the clean catalog; matched rows framed (schema id 4).
+TOPIC_SQL_ENRICHMENT_SQL = f"""
+WITH v AS ({DECODE_AVRO_EVENTS_SQL}),
+d AS (SELECT DISTINCT id, length, name, author FROM songs),
+cat AS (SELECT * FROM d WHERE id IN (SELECT id FROM d GROUP BY id HAVING count(*) = 1)),
+j AS (
+  SELECT v.songId, v."timestamp" AS ms, v.type, v.userId, cat.name AS title, cat.author, cat.length
+  FROM v LEFT JOIN cat ON v.songId = cat.id WHERE cat.name IS NOT NULL
+)
+SELECT songId, CAST(make_timestamp(ms * 1000) AS TIMESTAMP) AS "timestamp", type, userId, title, author, length,
+       unhex('0000000004' || {_duck_varint_hex('songId')} || {_duck_varint_hex('ms')} || {_duck_string_hex('type')} ||
+             {_duck_varint_hex('userId')} || {_duck_nullable('title', _duck_string_hex('title'))} ||
+             {_duck_nullable('author', _duck_string_hex('author'))} ||
+             {_duck_nullable('length', _duck_varint_hex('length'))}) AS value
+FROM j
+"""
+
+# Landed Avro positions whose value does not decode, each once.
+AVRO_TOPIC_QUARANTINE_SQL = f"""
+SELECT DISTINCT r.topic, r."partition", r."offset", r.value FROM avro_topic r
+WHERE NOT EXISTS (SELECT 1 FROM ({DECODE_AVRO_EVENTS_SQL}) d
+                  WHERE d."partition" = r."partition" AND d."offset" = r."offset")
+"""
+
 def _song_event_schemas(spark: SparkSession, tables_dir: str) -> dict[int, list[A.AvroField]]:
     return A.registry_schemas(read_schema_registry(spark, tables_dir), SONG_EVENT_SUBJECT)
 

@@ -53,6 +53,10 @@ CASES = [
     (topics.avro_events_roundtrip, topics.AVRO_EVENTS_ROUNDTRIP_SQL),
     (topics.avro_stats_roundtrip, topics.AVRO_STATS_ROUNDTRIP_SQL),
     (topics.avro_enriched_roundtrip, topics.AVRO_ENRICHED_ROUNDTRIP_SQL),
+    (topics.decoded_avro_events, topics.DECODE_AVRO_EVENTS_SQL),
+    (topics.undecodable_avro_records, topics.AVRO_TOPIC_QUARANTINE_SQL),
+    (topics.topic_sessions, topics.TOPIC_SESSIONS_SQL),
+    (topics.topic_sql_enrichment, topics.TOPIC_SQL_ENRICHMENT_SQL),
 ]
 
 
