@@ -247,6 +247,56 @@ WHERE NOT EXISTS (SELECT 1 FROM ({DECODE_AVRO_EVENTS_SQL}) d
                   WHERE d."partition" = r."partition" AND d."offset" = r."offset")
 """
 
+# Landed JSON records that parse strictly: one UTF-8 object without a byte-order mark,
+# integer songId, timestamp and userId (userId within INT), type exactly a wire value.
+INGEST_JSON_EVENTS_SQL = """
+WITH rec AS (SELECT DISTINCT topic, "partition", "offset", value FROM json_topic WHERE value IS NOT NULL),
+t AS (SELECT topic, "partition", "offset", value, TRY(decode(value)) AS txt FROM rec),
+o AS (
+  SELECT * FROM t
+  WHERE txt IS NOT NULL AND NOT starts_with(txt, chr(65279)) AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+    AND json_type(txt, '$.songId') IN ('UBIGINT', 'BIGINT') AND json_type(txt, '$.timestamp') IN ('UBIGINT', 'BIGINT')
+    AND json_type(txt, '$.userId') IN ('UBIGINT', 'BIGINT') AND json_type(txt, '$.type') = 'VARCHAR'
+), p AS (
+  SELECT topic, "partition", "offset", value, CAST(json_extract(txt, '$.songId') AS BIGINT) AS songId,
+         CAST(json_extract(txt, '$.timestamp') AS BIGINT) AS "timestamp", json_extract_string(txt, '$.type') AS type,
+         TRY_CAST(json_extract(txt, '$.userId') AS INTEGER) AS userId
+  FROM o
+)
+SELECT "partition", "offset", songId, "timestamp", type, userId FROM p
+WHERE userId IS NOT NULL AND type IN ('PLAY', 'PAUSE', 'SKIP')
+"""
+
+# Landed JSON positions that do not parse, each once with the raw value.
+JSON_TOPIC_QUARANTINE_SQL = f"""
+SELECT DISTINCT r.topic, r."partition", r."offset", r.value FROM json_topic r
+WHERE NOT EXISTS (SELECT 1 FROM ({INGEST_JSON_EVENTS_SQL}) e
+                  WHERE e."partition" = r."partition" AND e."offset" = r."offset")
+"""
+
+
+def _json_sessions_sql() -> str:
+    from soundtrail.plans.sessions import _sessions_sql
+    source = f'SELECT userId, "timestamp" AS ms, type FROM ({INGEST_JSON_EVENTS_SQL})'
+    return f'SELECT userId, "count", start, "end", duration FROM ({_sessions_sql(source)})'
+
+
+# Sessions over the parsed JSON landing.
+JSON_TOPIC_SESSIONS_SQL = _json_sessions_sql()
+
+# The raw log, the decoded Avro landing and the parsed JSON landing as one replay-ordered feed.
+MERGED_FEEDS_SQL = f"""
+WITH f AS (
+  SELECT 'log' AS source, songId, "timestamp", type, userId FROM song_events
+  WHERE songId IS NOT NULL AND "timestamp" IS NOT NULL AND userId IS NOT NULL AND type IN ('PLAY', 'PAUSE', 'SKIP')
+  UNION ALL SELECT 'avro', songId, "timestamp", type, userId FROM ({DECODE_AVRO_EVENTS_SQL})
+  UNION ALL SELECT 'json', songId, "timestamp", type, userId FROM ({INGEST_JSON_EVENTS_SQL})
+), a AS (SELECT *, "timestamp" + CASE WHEN userId % 2 <> 0 THEN 300000 ELSE 0 END AS arrival_ms FROM f)
+SELECT source, songId, "timestamp", type, userId, make_timestamp(arrival_ms * 1000) AS arrival,
+       row_number() OVER (ORDER BY arrival_ms, userId, "timestamp", songId, type, source) AS seq
+FROM a
+"""
+
 def _song_event_schemas(spark: SparkSession, tables_dir: str) -> dict[int, list[A.AvroField]]:
     return A.registry_schemas(read_schema_registry(spark, tables_dir), SONG_EVENT_SUBJECT)
 

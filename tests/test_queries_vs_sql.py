@@ -57,6 +57,10 @@ CASES = [
     (topics.undecodable_avro_records, topics.AVRO_TOPIC_QUARANTINE_SQL),
     (topics.topic_sessions, topics.TOPIC_SESSIONS_SQL),
     (topics.topic_sql_enrichment, topics.TOPIC_SQL_ENRICHMENT_SQL),
+    (topics.parsed_json_events, topics.INGEST_JSON_EVENTS_SQL),
+    (topics.unparsable_json_records, topics.JSON_TOPIC_QUARANTINE_SQL),
+    (topics.json_topic_sessions, topics.JSON_TOPIC_SESSIONS_SQL),
+    (topics.merged_feeds, topics.MERGED_FEEDS_SQL),
 ]
 
 
