@@ -102,22 +102,18 @@ def stream_late_event_sessions(spark: SparkSession, tables_dir: str, slices: int
         "sessions", F.lit(inputs).cast("long").alias("input_rows"), F.lit(dropped).cast("long").alias("dropped_rows"))
 
 
-def stream_tiered_sessions(spark: SparkSession, tables_dir: str, slices: int = 8, gap=DEFAULT_GAP,
-                           run_dir: str | None = None) -> DataFrame:
-    """Session stream whose watermark follows a per-user rule.
+def run_tiered_session_stream(spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
+                              close: bool = True) -> DataFrame:
+    """Append sessions of ``source`` under the per-user watermark rule to the run's ``sessions`` table.
 
     Odd users' events arrive five minutes late, so one of their events shows
     that time has reached its event time, and an even user's event only that
     it has reached event time minus five minutes. The stream is split into
     the two groups, each with its own watermark delay, and the global
     watermark is the larger of the two (``multipleWatermarkPolicy=max``).
-    The replay is fed in arrival order, one slice per micro-batch.
     """
-    run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_tiered_watermark")
-    path = _staged_replay(spark, tables_dir, run, slices)
-    source = (spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", 1).parquet(path)
-              .unionByName(control_stream(spark, run, LANDED_EVENT)))
-    timed = source.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
+    events = source.unionByName(control_stream(spark, run, schema))
+    timed = events.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
     odd = F.pmod(F.col("userId"), F.lit(2)) != 0
     tiered = (timed.where(odd).withWatermark("_ts", "0 seconds")
               .unionByName(timed.where(~odd | F.col("userId").isNull()).withWatermark("_ts", DEFAULT_WATERMARK)))
@@ -135,8 +131,22 @@ def stream_tiered_sessions(spark: SparkSession, tables_dir: str, slices: int = 8
                     .option("path", run.output("sessions")).option("checkpointLocation", run.checkpoint())
                     .trigger(availableNow=True).start())
         run_until_drained(start)
-        write_end_marker(spark, run, _end_marker_event(spark, LANDED_EVENT))
-        run_until_drained(start)
+        if close:
+            write_end_marker(spark, run, _end_marker_event(spark, schema))
+            run_until_drained(start)
     finally:
         spark.conf.set(policy_key, previous)
     return spark.read.parquet(run.output("sessions"))
+
+
+def stream_tiered_sessions(spark: SparkSession, tables_dir: str, slices: int = 8, gap=DEFAULT_GAP,
+                           run_dir: str | None = None) -> DataFrame:
+    """Session stream of the raw log replayed in arrival order under the per-user watermark rule.
+
+    The replay is fed one arrival-ordered slice per micro-batch (see
+    ``run_tiered_session_stream`` for the rule).
+    """
+    run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_tiered_watermark")
+    path = _staged_replay(spark, tables_dir, run, slices)
+    source = spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", 1).parquet(path)
+    return run_tiered_session_stream(spark, source, LANDED_EVENT, run, gap)

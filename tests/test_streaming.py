@@ -188,3 +188,33 @@ def test_publish_stream_resumes_without_republishing(spark, small_tables, tmp_pa
     _land(landed.where(~(F.col("timestamp") <= cut) | F.col("timestamp").isNull()), land, "song_events", 2)
     out = stream_topics.stream_publish_avro(spark, land, run_dir=run_dir)
     assert _tuples(out) == _tuples(topics.published_avro_events(spark, small_tables))
+
+
+def test_per_user_watermark_rule_is_stricter_for_even_users(spark, tmp_path):
+    import datetime as dt
+    from soundtrail.schemas import LANDED_EVENT
+    from soundtrail.streaming.sessions import run_tiered_session_stream
+
+    def at(h, m):
+        return int(dt.datetime(2012, 2, 10, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+    batches = [[(1, at(13, 0), "PLAY", 1)], [(1, at(12, 38), "PLAY", 4), (1, at(13, 1), "PLAY", 2)]]
+    results = {}
+    for tiered in (False, True):
+        land = tmp_path / f"events{tiered}"
+        run = StreamRun(str(tmp_path / f"run{tiered}"))
+        for i, rows in enumerate(batches):
+            spark.createDataFrame([(*r, None) for r in rows], LANDED_EVENT).coalesce(1).write.parquet(
+                str(land / f"batch={i}"))
+            source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
+            close = i == len(batches) - 1
+            if tiered:
+                out = run_tiered_session_stream(spark, source, LANDED_EVENT, run, close=close)
+            else:
+                out, _ = run_session_stream(spark, source, LANDED_EVENT, run, close=close)
+        results[tiered] = sorted(r["userId"] for r in out.collect())
+    # An odd user's event at 13:00 moves time to 13:00 under the per-user rule. The even user's
+    # event at 12:38 would form a session closing at 12:58: late there, but not under a plain
+    # 5-minute watermark (12:55). An event is late only when its whole session has closed.
+    assert results[False] == [1, 2, 4]
+    assert results[True] == [1, 2]
