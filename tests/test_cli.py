@@ -17,3 +17,15 @@ def test_seconds_text_to_timestamp(spark):
     from pyspark.sql import functions as F
     got = spark.range(1).select(F.unix_millis(seconds_text_to_timestamp(F.lit(1).cast("long")))).first()[0]
     assert got == 1000
+
+
+def test_text_lines_are_written_once(spark, small_tables, tmp_path):
+    import pytest
+    from soundtrail.plans import streaks
+    from soundtrail.sources.text import write_lines
+    lines = streaks.streak_report_lines(spark, small_tables)
+    out = str(tmp_path / "lines")
+    write_lines(lines, out)
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == sorted(r["line"] for r in lines.collect())
+    with pytest.raises(Exception):
+        write_lines(lines, out)
