@@ -41,7 +41,7 @@ def equal_sequences(words: list[bytes], length: int) -> np.ndarray:
 
 def word_windows(length: int = 50) -> Windows:
     """Windows of ``length`` words."""
-    return Windows(length, rare=max(1, length // 4), common=max(1, min(3, length // 4)), split=split_words,
+    return Windows(length, rare=max(1, length // 4), common=max(1, min(3, length // 4)), glue=b" ", split=split_words,
                    equal_windows=lambda units, size: equal_sequences(units.joined.split(), size))
 
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,12 +62,14 @@ class Windows:
     (as the units of ``split``) and returns a number for every unit: equal for
     the starts of equal windows. ``rare`` and ``common`` are the units in a
     minimiser of step 1 and of step 2: longer ones repeat less by chance,
-    shorter ones let more windows travel together.
+    shorter ones let more windows travel together. ``glue`` joins strings so
+    that their units stay apart.
     """
 
     length: int
     rare: int
     common: int
+    glue: bytes
     split: Callable[[list[bytes]], Units]
     equal_windows: Callable[[Units, int], np.ndarray]
 
@@ -128,9 +131,22 @@ def _numbers(column: pa.ChunkedArray, kind=np.int64) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=kind)
 
 
-_KEYS = "place int, known boolean, ids binary, rows binary, keys binary"
-_KEY_TYPES = pa.schema([("place", pa.int32()), ("known", pa.bool_()), ("ids", pa.binary()), ("rows", pa.binary()),
-                        ("keys", pa.binary())])
+_KEYS = "place int, known boolean, rows binary, keys binary"
+_KEY_TYPES = pa.schema([("place", pa.int32()), ("known", pa.bool_()), ("rows", pa.binary()), ("keys", pa.binary())])
+# Minimisers are only compared inside a bucket, whose size does not grow with the table, so 48 bits tell them
+# apart. Two that should happen to agree cost an exact comparison later on and nothing else.
+_KEY_BYTES = 6
+
+
+def _short_keys(keys: np.ndarray) -> bytes:
+    return np.ascontiguousarray(keys, dtype="<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
+
+
+def _read_keys(column: pa.ChunkedArray) -> np.ndarray:
+    short = _numbers(column, np.uint8).reshape(-1, _KEY_BYTES)
+    keys = np.zeros((len(short), 8), dtype=np.uint8)
+    keys[:, :_KEY_BYTES] = short
+    return keys.view("<u8").reshape(-1)
 
 
 def _home(rows: np.ndarray, groups: int) -> np.ndarray:
@@ -164,9 +180,9 @@ def _minimisers(windows: Windows, groups: int):
                 for known, chosen in ((False, alone), (True, shared)):
                     at = np.sort(text[chosen], kind="stable")
                     order = np.argsort(text[chosen], kind="stable")
-                    keys, own_ids, own_rows = key[chosen][order], ids[a:b][at], rows[a:b][at]
+                    keys, own_rows = key[chosen][order], rows[a:b][at]
                     place = _home(own_rows, groups) if known else (keys % np.uint64(groups)).astype(np.int64)
-                    out += [_packed(place=p, known=known, ids=own_ids[i], rows=own_rows[i], keys=keys[i])
+                    out += [_packed(place=p, known=known, rows=own_rows[i], keys=_short_keys(keys[i]))
                             for p, i in _by(place)]
                 yield pa.RecordBatch.from_pylist(out, schema=_KEY_TYPES)
     return find
@@ -177,22 +193,21 @@ def _repeated_minimisers(groups: int):
     def find(table: pa.Table) -> pa.Table:
         if table["known"][0].as_py():
             return table
-        ids, rows = _numbers(table["ids"]), _numbers(table["rows"])
-        keys = _numbers(table["keys"], np.uint64)
+        rows, keys = _numbers(table["rows"]), _read_keys(table["keys"])
         order = np.argsort(keys, kind="stable")
         same = keys[order[1:]] == keys[order[:-1]]
         shared = np.zeros(len(keys), dtype=bool)
         shared[order[1:][same]] = True
         shared[order[:-1][same]] = True
-        ids, rows, keys = ids[shared], rows[shared], keys[shared]
-        return pa.Table.from_pylist([_packed(place=p, known=True, ids=ids[i], rows=rows[i], keys=keys[i])
+        rows, keys = rows[shared], keys[shared]
+        return pa.Table.from_pylist([_packed(place=p, known=True, rows=rows[i], keys=_short_keys(keys[i]))
                                      for p, i in _by(_home(rows, groups))], schema=_KEY_TYPES)
     return find
 
 
-_STRINGS = "place int, done boolean, ids binary, rows binary, firsts binary, counts binary, sizes binary, strings binary"
+_STRINGS = "place int, done boolean, ids binary, rows binary, firsts binary, counts binary, strings binary"
 _STRING_TYPES = pa.schema([("place", pa.int32()), ("done", pa.bool_())] + [
-    (c, pa.binary()) for c in ("ids", "rows", "firsts", "counts", "sizes", "strings")])
+    (c, pa.binary()) for c in ("ids", "rows", "firsts", "counts", "strings")])
 
 
 def _settle_copies(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +226,7 @@ def _window_strings(windows: Windows, groups: int):
             return pa.Table.from_pylist([], schema=_STRING_TYPES)
         ids, rows = (np.asarray(documents[c]) for c in ("id", "row"))
         wanted = defaultdict(list)
-        key_rows, key_values = _numbers(keys["rows"]), _numbers(keys["keys"], np.uint64)
+        key_rows, key_values = _numbers(keys["rows"]), _read_keys(keys["keys"])
         for row, at in _by(key_rows):
             wanted[row] = at
         chosen = [i for i, row in enumerate(rows.tolist()) if row in wanted]
@@ -221,7 +236,7 @@ def _window_strings(windows: Windows, groups: int):
             units = windows.split(texts[a:b])
             text, first, count, key = window_runs(units, windows.length, windows.rare)
             repeats = np.zeros(len(key), dtype=bool)
-            repeats[np.isin(key, key_values[np.concatenate([wanted[rows[i]] for i in chosen[a:b]])])] = True
+            repeats[np.isin(key & np.uint64((1 << 8 * _KEY_BYTES) - 1), key_values[np.concatenate([wanted[rows[i]] for i in chosen[a:b]])])] = True
             marks = np.zeros(len(units.hashes) + 1, dtype=np.int64)
             marks[first[repeats]] += 1
             marks[first[repeats] + count[repeats]] -= 1
@@ -234,6 +249,7 @@ def _window_strings(windows: Windows, groups: int):
         at, first, count, key = (np.concatenate(c) for c in list(zip(*found))[:4])
         strings = [s for part in found for s in part[4]]
         which, least = _settle_copies(strings, ids[at])
+        compress = zstandard.ZstdCompressor(level=1).compress
         done = ids[at] > least[which]
         out = []
         for settled in (False, True):
@@ -241,10 +257,9 @@ def _window_strings(windows: Windows, groups: int):
             place = _home(rows[at[own]], groups) if settled else (key[own] % np.uint64(groups)).astype(np.int64)
             for p, i in _by(place):
                 i = own[i]
-                parts = [] if settled else [strings[k] for k in i]
+                parts = b"" if settled else compress(windows.glue.join([strings[k] for k in i]))
                 out.append(_packed(place=p, done=settled, ids=ids[at[i]], rows=rows[at[i]], firsts=first[i].astype(np.int32),
-                                   counts=(count[i] + (windows.length - 1) * settled).astype(np.int32),
-                                   sizes=np.array([len(s) for s in parts], dtype=np.int32), strings=b"".join(parts)))
+                                   counts=(count[i] + (windows.length - 1) * settled).astype(np.int32), strings=parts))
         return pa.Table.from_pylist(out, schema=_STRING_TYPES)
     return find
 
@@ -259,9 +274,11 @@ def _repeated_windows(windows: Windows, groups: int):
         if table["done"][0].as_py():
             return table.select(_SPAN_TYPES.names)
         ids, rows = _numbers(table["ids"]), _numbers(table["rows"])
-        firsts, counts, sizes = (_numbers(table[c], np.int32).astype(np.int64) for c in ("firsts", "counts", "sizes"))
-        packed, ends = b"".join(table["strings"].to_pylist()), np.cumsum(sizes)
-        strings = [packed[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
+        firsts, counts = (_numbers(table[c], np.int32).astype(np.int64) for c in ("firsts", "counts"))
+        expand = zstandard.ZstdDecompressor().decompress
+        units = windows.split([windows.glue.join(map(expand, table["strings"].to_pylist()))])
+        ends = np.cumsum(counts + windows.length - 1)
+        strings = [units.string(a, b) for a, b in zip([0] + ends.tolist(), ends.tolist())]
         which, least = _settle_copies(strings, ids)
         distinct = [b""] * len(least)
         for number, string in zip(which.tolist(), strings):
