@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from soundtrail.llm.texts import read_documents, text_bytes, text_function
 
 MARK = "▁"
-CACHED_WORDS = 1 << 19
-CACHED_PAIRS = 1 << 20
+CACHED_WORDS = 1 << 18
+CACHED_PAIRS = 1 << 18
 _UNITS = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
 
@@ -134,7 +134,7 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
                  else p.replace(MARK, " ").encode()
                  for i, p in ((i, processor.id_to_piece(i)) for i in range(processor.get_piece_size()))]
         for batch in batches:
-            texts = (None if i.as_py() is None else b"".join(map(table.__getitem__, i.values.to_numpy().tolist()))
+            texts = (b"".join(map(table.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else None
                      for i in batch)
             yield pa.array([None if t is None else t[t.startswith(b" "):].decode("utf-8", "replace") for t in texts],
                            type=pa.string())

@@ -10,13 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.runtime import table_path
 
 # Bytes of text a worker handles at once, whatever the size of an Arrow batch.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def text_function(returns: str, make: Callable[[], Callable[[list[bytes]], pa.Ar
         for batch in batches:
             if isinstance(batch, pa.ChunkedArray):
                 batch = batch.combine_chunks()
-            texts = batch.to_pylist()
-            parts = [function(texts[a:b]) for a, b in slices([len(t) for t in texts])]
+            sizes = compute.binary_length(batch).to_pylist()
+            parts = [function(batch.slice(a, b - a).to_pylist()) for a, b in slices(sizes)]
             yield pa.concat_arrays(parts) if parts else function([])
     return apply
