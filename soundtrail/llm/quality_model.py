@@ -108,8 +108,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, settings: Trainin
     texts = documents.select(documents[id_column].alias("_doc"), text_bytes(documents[text_column]).alias("_text"))
     examples = (texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id"))
                 .select("_order", F.col("_label").cast("int"), "_text"))
-    model = examples.coalesce(1).mapInArrow(_trainer(settings), "weights binary").collect()
-    return np.frombuffer(model[0].weights, dtype=np.float32)
+    model = examples.repartition(1).mapInArrow(_trainer(settings), "weights binary").collect()
+    return np.frombuffer(model[0].weights, dtype=np.float32) if model else train([], settings)
 
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:
