@@ -68,7 +68,7 @@ JOBS = {
     "topic_session_stats": topics.topic_sessions,
     "topic_enrich_sql": topics.topic_sql_enrichment,
     "merge_feeds": topics.merged_feeds,
-    "stream_session_stats": stream_sessions.stream_enriched_sessions,
+    "stream_session_stats": stream_sessions.all_enriched_sessions,
     "stream_enrich_split": stream_enrich.stream_enrichment_split,
     "stream_ingest_avro_topic": stream_topics.stream_ingest_avro,
     "stream_ingest_json_topic": stream_topics.stream_ingest_json,

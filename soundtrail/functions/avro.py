@@ -164,14 +164,15 @@ def _parse_sql(fields_sql: str) -> str:
     branch = _varint_sql("acc.pos", 5, "s1", "k1")
     value = _varint_sql("a1.pos + br.n", 10, "s2", "k2")
     start = "a2.pos + br.n + x.n"
-    text = f"decode(unhex(substring(_avro_hx, 2 * ({start}) + 1, CAST(2 * x.v AS INT))), 'UTF-8')"
+    text = f"CAST(unhex(substring(_avro_hx, 2 * ({start}) + 1, CAST(2 * x.v AS INT))) AS STRING)"
 
     def append(v: str) -> str:
         return f"concat(a2.vals, array({v}))"
 
     step_value = (
         f"CASE WHEN NOT x.ok THEN {fail('a2')} "
-        f"WHEN f.kind = 'string' THEN CASE WHEN x.v < 0 OR {start} + x.v > _avro_len THEN {fail('a2')} "
+        f"WHEN f.kind = 'string' THEN CASE WHEN x.v < 0 OR x.v > _avro_len - ({start}) THEN {fail('a2')} "
+        f"WHEN NOT is_valid_utf8({text}) THEN {fail('a2')} "
         f"ELSE {_state(f'{start} + x.v', 'true', append(text))} END "
         f"WHEN f.kind = 'int' AND (x.n > 5 OR x.v < -2147483648 OR x.v > 2147483647) THEN {fail('a2')} "
         f"ELSE {_state(start, 'true', append('CAST(x.v AS STRING)'))} END")

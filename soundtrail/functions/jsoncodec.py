@@ -61,7 +61,7 @@ def parse_event_json(value: Column) -> Column:
     spellings all give null. For whole tables prefer :func:`with_parsed_events`,
     which parses each payload once.
     """
-    text = F.decode(value, "UTF-8")
+    text = F.try_validate_utf8(value.cast("string"))
     return _event_from_variant(value, text, F.try_parse_json(text))
 
 
@@ -73,7 +73,7 @@ def with_parsed_events(df: DataFrame, value: str = "value", name: str = "event")
     optimizer can neither re-parse per reference nor push a later filter
     on the result down into the parsing.
     """
-    text = F.decode(F.col(value), "UTF-8")
+    text = F.try_validate_utf8(F.col(value).cast("string"))
     staged = df.select("*", F.inline(F.array(F.struct(F.col(value).alias("_json_raw"), text.alias("_json_text"),
                                                       F.try_parse_json(text).alias("_json_v")))))
     parsed = _event_from_variant(F.col("_json_raw"), F.col("_json_text"), F.col("_json_v"))

@@ -1,4 +1,4 @@
-"""Text-line outputs: report lines printed to the console or written as text files."""
+"""Text-line outputs: report lines written as text files."""
 
 from __future__ import annotations
 
@@ -8,8 +8,3 @@ from pyspark.sql import DataFrame
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Write one text line per row of ``column`` to a new folder of text files."""
     lines.select(column).write.text(path)
-
-
-def print_lines(lines: DataFrame, column: str = "line", limit: int = 20) -> None:
-    """Print the first ``limit`` lines to the console, untruncated (a preview, not an export)."""
-    lines.select(column).show(limit, truncate=False)

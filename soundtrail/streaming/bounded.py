@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -59,6 +60,16 @@ def write_end_marker(spark: SparkSession, run: StreamRun, marker: DataFrame) ->
     marker.write.mode("append").parquet(run.control)
 
 
+def refuse_closed(spark: SparkSession, run: StreamRun) -> None:
+    """Raise an error when an end-of-input marker has closed the run."""
+    try:
+        closed = not spark.read.parquet(run.control).isEmpty()
+    except AnalysisException:  # a new run has no control input yet
+        return
+    if closed:
+        raise ValueError(f"the run in {run.root} was closed; start a new one to read more input")
+
+
 def run_until_drained(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     """Start a query built with ``trigger(availableNow=True)`` and wait until it has drained its input."""
     query = start()

@@ -16,7 +16,7 @@ from soundtrail.operators.sessions import DEFAULT_GAP
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
 from soundtrail.sources.tables import read_stream
 from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, dropped_by_watermark,
-                                          run_until_drained, write_end_marker)
+                                          refuse_closed, run_until_drained, write_end_marker)
 
 DEFAULT_WATERMARK = "5 minutes"
 
@@ -44,7 +44,12 @@ def _end_marker_event(spark: SparkSession, schema) -> DataFrame:
 
 def run_session_stream(spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
                        watermark=DEFAULT_WATERMARK, close: bool = True):
-    """Append the sessions of ``source`` to the run's ``sessions`` table; optionally close all at the end."""
+    """Append the sessions of ``source`` to the run's ``sessions`` table; optionally close all at the end.
+
+    Closing ends the run for good: everything that lands later would count as
+    late, so a closed run refuses to go on.
+    """
+    refuse_closed(spark, run)
     events = source.unionByName(control_stream(spark, run, schema))
     sessions = windowed_sessions(events, gap, watermark)
 
@@ -61,13 +66,24 @@ def run_session_stream(spark: SparkSession, source: DataFrame, schema, run: Stre
     return spark.read.parquet(run.output("sessions")), dropped
 
 
-def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Sessions of the enriched log read as a stream, each appended once when it closes."""
+def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
+                             close: bool = False) -> DataFrame:
+    """Sessions of the enriched log read as a stream, each appended once when it closes.
+
+    Sessions still open at the end of the input stay in the run's state for
+    the next call with the same ``run_dir``, unless ``close`` ends the run.
+    """
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_sessions")
-    out, _ = run_session_stream(spark, read_stream(spark, tables_dir, "enriched_events"), ENRICHED_EVENT, run)
+    out, _ = run_session_stream(spark, read_stream(spark, tables_dir, "enriched_events"), ENRICHED_EVENT, run,
+                                close=close)
     return out
 
 
+def all_enriched_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session of the enriched log, by a stream that closes them all at the end of its input."""
+    return stream_enriched_sessions(spark, tables_dir, close=True)
+
+
 def _staged_replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int) -> str:
     """Write the valid raw log in arrival order as ``slices`` files, one per micro-batch of a replay.
 

@@ -1,9 +1,9 @@
 """Streaming topic ingest and publishing.
 
-Ingest reads a landed topic as a stream, drops positions already seen
-(rows landed twice are identical; state for a position is kept while its
-broker time is within the deduplication window), decodes or parses each
+Ingest reads a landed topic as a stream, drops positions already written
+(rows landed twice are identical, whenever they land), decodes or parses each
 value, and writes typed events and a quarantine of undecodable records.
+Jobs on topic events read the typed table that ingest writes.
 Publishing reads the growing raw log as a stream and lands each valid row
 once as a framed Avro record with a null key.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from soundtrail.functions import avro as A
 from soundtrail.functions.jsoncodec import with_parsed_events
@@ -21,20 +22,35 @@ from soundtrail.sources.topics import POSITION
 from soundtrail.streaming.bounded import StreamRun, run_until_drained
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
-DEFAULT_DEDUP_WINDOW = "1 day"
+EVENT_COLUMNS = "songId bigint, timestamp bigint, type string, userId int"
 
 
-def _deduplicated(records: DataFrame, window: str) -> DataFrame:
-    return records.withWatermark("timestamp", window).dropDuplicatesWithinWatermark(list(POSITION))
+def _new_positions(batch: DataFrame, tables: list[str], batch_id: int) -> DataFrame:
+    """Records of a micro-batch at positions that no other micro-batch has written, each position once.
+
+    Only written rows within the batch's range of offsets are read. What an
+    earlier attempt at this same batch has written does not count.
+    """
+    records = batch.dropDuplicates(list(POSITION))
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    for table in tables:
+        try:
+            written = batch.sparkSession.read.schema(
+                "topic string, partition int, offset bigint, batch_id bigint").parquet(table)
+        except AnalysisException:  # nothing written yet
+            continue
+        seen = written.where((F.col("batch_id") != batch_id) & F.col("offset").between(low, high))
+        records = records.join(seen, list(POSITION), "left_anti")
+    return records
 
 
 def _run_ingest(source: DataFrame, run: StreamRun, decode) -> None:
     events_path, quarantine_path = run.output("events"), run.output("quarantine")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
+        decoded = decode(_new_positions(batch, [events_path, quarantine_path], batch_id)).persist()
         try:
-            write_batch(decoded.where("_ok").drop("_ok", "value", "topic"), events_path, batch_id)
+            write_batch(decoded.where("_ok").drop("_ok", "value"), events_path, batch_id)
             write_batch(decoded.where(~F.col("_ok")).select("topic", "partition", "offset", "value"),
                         quarantine_path, batch_id)
         finally:
@@ -47,12 +63,12 @@ def _run_ingest(source: DataFrame, run: StreamRun, decode) -> None:
     run_until_drained(start)
 
 
-def stream_ingest_avro(spark: SparkSession, tables_dir: str, window: str = DEFAULT_DEDUP_WINDOW,
+def stream_ingest_avro(spark: SparkSession, tables_dir: str,
                        run_dir: str | None = None) -> DataFrame:
     """Decode the landed Avro topic as a stream into a typed events table, each position once."""
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_ingest_avro")
     schemas = A.registry_schemas(read_schema_registry(spark, tables_dir), "SongEventAvro")
-    source = _deduplicated(read_stream(spark, tables_dir, "avro_topic"), window)
+    source = read_stream(spark, tables_dir, "avro_topic")
 
     def decode(batch: DataFrame) -> DataFrame:
         out = A.decode_frames(batch.select("topic", "partition", "offset", "value"), "value", schemas)
@@ -67,11 +83,11 @@ def stream_ingest_avro(spark: SparkSession, tables_dir: str, window: str = DEFAU
         "partition", "offset", "schema_id", "songId", "timestamp", "type", "userId", "device")
 
 
-def stream_ingest_json(spark: SparkSession, tables_dir: str, window: str = DEFAULT_DEDUP_WINDOW,
+def stream_ingest_json(spark: SparkSession, tables_dir: str,
                        run_dir: str | None = None) -> DataFrame:
     """Parse the landed JSON topic as a stream into a typed events table, each position once."""
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_ingest_json")
-    source = _deduplicated(read_stream(spark, tables_dir, "json_topic"), window)
+    source = read_stream(spark, tables_dir, "json_topic")
 
     def decode(batch: DataFrame) -> DataFrame:
         parsed = with_parsed_events(batch, "value", "_event")
@@ -110,33 +126,11 @@ def stream_publish_avro(spark: SparkSession, tables_dir: str, topic: str = "inpu
     return read_table_of_batches(spark, records_path).select("songId", "timestamp", "type", "userId", "value")
 
 
-def _end_marker_record(spark: SparkSession) -> DataFrame:
-    """One landed record holding a framed event whose far-future time closes every session."""
-    from soundtrail.schemas import TOPIC_RECORD
-    from soundtrail.streaming.bounded import END_OF_INPUT_MS
-    event = spark.createDataFrame([(0, END_OF_INPUT_MS, "PLAY", -2 ** 31)],
-                                  "songId long, timestamp long, type string, userId int")
-    framed = A.with_frame(event, "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1,
-                          {f.name: F.col(f.name) for f in A.SONG_EVENT_V1})
-    record = framed.select(F.lit(None).cast("binary").alias("key"), "value", F.lit("end-of-input").alias("topic"),
-                           F.lit(-1).alias("partition"), F.lit(-1).cast("long").alias("offset"),
-                           F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
-    return spark.createDataFrame(record.collect(), TOPIC_RECORD)
-
-
-def _decoded_topic_stream(spark: SparkSession, tables_dir: str, run: StreamRun, watermark: str) -> DataFrame:
-    """Landed Avro records (plus the run's control input) decoded, event-timed and deduplicated by position."""
-    from soundtrail.schemas import TOPIC_RECORD
-    from soundtrail.streaming.bounded import control_stream
-    schemas = A.registry_schemas(read_schema_registry(spark, tables_dir), "SongEventAvro")
-    records = read_stream(spark, tables_dir, "avro_topic").unionByName(control_stream(spark, run, TOPIC_RECORD))
-    decoded = A.decode_frames(records.select(*POSITION, "value"), "value", schemas, keep="decoded")
-    # Copies of a position decode to the same event time, so deduplicating
-    # within the event-time watermark removes them with bounded state.
-    return (decoded.select(*POSITION, "songId", "timestamp", "type", "userId")
-            .withColumn("_ts", F.timestamp_millis("timestamp"))
-            .withWatermark("_ts", watermark)
-            .dropDuplicatesWithinWatermark(list(POSITION)))
+def _topic_events(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
+    """Bring the typed events table of the run up to date with the landed topic and read it as a stream."""
+    stream_ingest_avro(spark, tables_dir, run_dir=f"{run.root}/ingest")
+    return (spark.readStream.schema(EVENT_COLUMNS).option("recursiveFileLookup", "true")
+            .parquet(StreamRun(f"{run.root}/ingest").output("events")))
 
 
 def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap="20 minutes", watermark: str = "5 minutes",
@@ -150,9 +144,11 @@ def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap="20 minutes"
     closes the sessions still open.
     """
     from soundtrail.functions.durations import interval_text, to_millis
-    from soundtrail.streaming.bounded import write_end_marker
+    from soundtrail.streaming.bounded import END_OF_INPUT_MS, control_stream, write_end_marker
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_topic_sessions")
-    events = _decoded_topic_stream(spark, tables_dir, run, watermark)
+    marker = spark.createDataFrame([(0, END_OF_INPUT_MS, "PLAY", -2 ** 31)], EVENT_COLUMNS)
+    events = (_topic_events(spark, tables_dir, run).unionByName(control_stream(spark, run, marker.schema))
+              .withColumn("_ts", F.timestamp_millis("timestamp")).withWatermark("_ts", watermark))
     window = F.session_window("_ts", interval_text(to_millis(gap))).alias("_sw")
     stats = (events.groupBy("userId", window).agg(F.count(F.lit(1)).alias("count"))
              .select(F.col("userId").cast("long").alias("userId"), F.col("count").cast("long").alias("count"),
@@ -170,13 +166,13 @@ def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap="20 minutes"
 
     run_until_drained(start)
     if close:
-        write_end_marker(spark, run, _end_marker_record(spark))
+        write_end_marker(spark, run, marker)
         run_until_drained(start)
     return spark.read.parquet(run.output("records")).select("userId", "count", "start", "end", "duration", "value")
 
 
 def stream_topic_sql_enrichment(spark: SparkSession, tables_dir: str, topic: str = "output-sql-avro",
-                                watermark: str = "5 minutes", run_dir: str | None = None) -> DataFrame:
+                                run_dir: str | None = None) -> DataFrame:
     """The SQL enrichment job as a stream: decoded topic events joined to the catalog in SQL.
 
     Matched rows are framed as enriched records and land in ``records``;
@@ -188,7 +184,7 @@ def stream_topic_sql_enrichment(spark: SparkSession, tables_dir: str, topic: str
     from soundtrail.plans.sql_enrichment import ENRICHED_VIEW, register_enrichment
     from soundtrail.plans.topics import enriched_records
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_topic_sql")
-    events = _decoded_topic_stream(spark, tables_dir, run, watermark).select("songId", "timestamp", "type", "userId")
+    events = _topic_events(spark, tables_dir, run)
     register_enrichment(spark, events, catalog(spark, tables_dir))
     enriched = spark.table(ENRICHED_VIEW)
     records_path, unmatched_path = run.output("records"), run.output("unmatched")

@@ -3,6 +3,7 @@ with a stop and restart in between; nothing is lost or written twice."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from soundtrail.operators.catalog import clean_catalog
@@ -218,3 +219,34 @@ def test_per_user_watermark_rule_is_stricter_for_even_users(spark, tmp_path):
     # 5-minute watermark (12:55). An event is late only when its whole session has closed.
     assert results[False] == [1, 2, 4]
     assert results[True] == [1, 2]
+
+
+def test_topic_streams_equal_batch_whichever_half_lands_first(spark, small_tables, tmp_path):
+    topic = read_table(spark, small_tables, "avro_topic")
+    registry = read_table(spark, small_tables, "schema_registry")
+    cut = topic.selectExpr("percentile(unix_millis(timestamp), 0.5)").first()[0]
+    early = F.unix_millis("timestamp") <= cut
+    land, run_dir = str(tmp_path / "landing"), str(tmp_path / "run")
+    registry.write.parquet(os.path.join(land, "schema_registry.parquet"))
+    read_table(spark, small_tables, "songs").write.parquet(os.path.join(land, "songs.parquet"))
+    for part, half in enumerate((~early, early)):
+        _land(topic.where(half), land, "avro_topic", part)
+        out = stream_topics.stream_topic_sql_enrichment(spark, land, run_dir=run_dir)
+    assert _tuples(out) == _tuples(topics.topic_sql_enrichment(spark, small_tables))
+
+
+def test_ingest_restarts_when_the_last_commit_was_lost(spark, small_tables, tmp_path):
+    run_dir = tmp_path / "run"
+    first = _tuples(stream_topics.stream_ingest_json(spark, small_tables, run_dir=str(run_dir)))
+    commits = run_dir / "checkpoints" / "query" / "commits"
+    for file in commits.iterdir():
+        file.unlink()
+    assert _tuples(stream_topics.stream_ingest_json(spark, small_tables, run_dir=str(run_dir))) == first
+
+
+def test_closed_run_refuses_more_input(spark, small_tables, tmp_path):
+    from soundtrail.streaming.sessions import stream_enriched_sessions
+    run_dir = str(tmp_path / "run")
+    stream_enriched_sessions(spark, small_tables, run_dir=run_dir, close=True)
+    with pytest.raises(ValueError, match="closed"):
+        stream_enriched_sessions(spark, small_tables, run_dir=run_dir)

@@ -134,3 +134,29 @@ def test_json_parsing_matches_python_parser(spark, small_tables, odd_tables, whi
     actual = topics.parsed_json_events(spark, tables).collect()
     assert len(actual) == len(expected)
     assert {tuple(r) for r in actual} == expected
+
+
+def _frame(body):
+    return bytes(1) + (1).to_bytes(4, "big") + body
+
+
+def test_malformed_payloads_do_not_decode_and_do_not_fail(spark, small_tables):
+    """Payloads deliberately corrupted for the test: invalid UTF-8, an absurd string length, random bytes."""
+    import random
+
+    from soundtrail.functions.avro import decode_frames, registry_schemas
+    from soundtrail.functions.jsoncodec import with_parsed_events
+    from soundtrail.sources.tables import read_schema_registry
+
+    noise = random.Random(3)
+    huge = b"\xfe" + b"\xff" * 8 + b"\x01"  # zig-zag for a length of 2**63 - 1
+    bodies = [b"\x02\x02" + b"\x02\xff" + b"\x02", b"\x02\x02" + huge + b"PLAY\x02"]
+    bodies += [noise.randbytes(noise.randrange(40)) for _ in range(300)]
+    rows = spark.createDataFrame([(bytearray(_frame(b)),) for b in bodies], "value binary")
+    schemas = registry_schemas(read_schema_registry(spark, small_tables), "SongEventAvro")
+    decoded = decode_frames(rows, "value", schemas).collect()
+    assert len(decoded) == len(bodies)
+    assert not decoded[0].decoded and not decoded[1].decoded
+    texts = spark.createDataFrame([(bytearray(b'{"songId":1,"timestamp":2,"type":"PLAY\xff","userId":3}'),),
+                                   (bytearray(b"\xc3\x28"),)], "value binary")
+    assert [r.event for r in with_parsed_events(texts).collect()] == [None, None]
