@@ -10,6 +10,7 @@ Spark writes and reads the files, so they can lie in any store it knows.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from zlib import crc32
 
@@ -75,7 +76,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], np.ndarray]:
                 known.clear()
             new = list({w for w, i in zip(words, ids) if i is None})
             encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            found = dict(zip(new, (np.array(e.ids, dtype=np.uint32).tobytes() for e in encoded)))
+            found = dict(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
             known.update(found)
             ids = [found[w] if i is None else i for w, i in zip(words, ids)]
         return np.frombuffer(b"".join(ids), dtype=np.uint32)
