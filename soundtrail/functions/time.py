@@ -40,3 +40,25 @@ def utc_wallclock_to_millis(ts_ntz: Column) -> Column:
 def seconds_text_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds rendered as text and parsed back, as in SQL test fixtures."""
     return F.to_timestamp(F.from_unixtime(seconds))
+
+
+DAY_MS = 86_400_000
+# Epoch milliseconds of the first and the last instant of the years 0001 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
+def utc_day(millis: Column) -> Column:
+    """UTC calendar day of epoch milliseconds."""
+    return F.date_from_unix_date(((millis - F.pmod(millis, F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("int"))
+
+
+def nearest_unit(epoch: Column, seen: Column) -> Column:
+    """``'ms'`` or ``'s'``: the unit in which ``epoch`` is nearer to the instant ``seen``, ``'ms'`` when equally near.
+
+    Readings outside the years 0001 to 9999 do not count; null when neither does.
+    """
+    def distance(micros_per_unit: int) -> Column:
+        return F.abs(epoch * F.lit(micros_per_unit) - F.unix_micros(seen))
+    milliseconds, seconds = epoch.between(FIRST_MS, LAST_MS), epoch.between(FIRST_MS // 1000, LAST_MS // 1000)
+    return (F.when(seconds, F.when(distance(1_000_000) < distance(1000), F.lit("s")).otherwise(F.lit("ms")))
+            .when(milliseconds, F.lit("ms")))

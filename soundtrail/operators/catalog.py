@@ -33,3 +33,8 @@ def catalog_conflicts(songs: DataFrame) -> DataFrame:
     versions = (songs.groupBy("id", *SONG_FIELDS).agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("id").agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("copies")))
     return versions.where(F.col("versions") > 1).select("id", "versions", F.col("copies").cast("bigint"))
+
+
+def lengths_from_track_list(tracks: DataFrame) -> DataFrame:
+    """Entries of a track list (id, whole ``minutes`` and ``seconds``) with the song's ``length`` in milliseconds."""
+    return tracks.select("id", "minutes", "seconds", ((F.col("minutes") * 60 + F.col("seconds")) * 1000).alias("length"))

@@ -13,22 +13,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sequence_by(df: DataFrame, bucket: Column, order: list[Column], name: str = "seq") -> DataFrame:
+def sequence_by(df: DataFrame, bucket: Column, order: list[Column], name: str = "seq",
+                within: list[str] | None = None) -> DataFrame:
     """Add ``name``: positions 1..N following ``order``.
 
     ``bucket`` must be a non-decreasing function of the first key of
     ``order`` (rows of a lower bucket come first). Rows equal in every key of
-    ``order`` take consecutive positions in some order.
+    ``order`` take consecutive positions in some order. Columns ``within``,
+    never null, give each of their values positions of its own.
     """
+    keys = ["_seq_bucket", *(within or [])]
     keyed = df.withColumn("_seq_bucket", bucket)
-    counts = keyed.groupBy("_seq_bucket").agg(F.count(F.lit(1)).alias("_seq_n"))
+    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_seq_n"))
     # One row per occupied bucket: bounded by the time span, not the row count.
     offsets = counts.select(
-        "_seq_bucket",
-        (F.sum("_seq_n").over(Window.orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)))
+        *keys,
+        (F.sum("_seq_n").over(Window.partitionBy(*keys[1:]).orderBy("_seq_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_seq_offset"))
-    local = F.row_number().over(Window.partitionBy("_seq_bucket").orderBy(*order))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     numbered = keyed.withColumn("_seq_local", local)
-    return (numbered.join(offsets, "_seq_bucket")
+    return (numbered.join(offsets, keys)
             .withColumn(name, (F.coalesce(F.col("_seq_offset"), F.lit(0)) + F.col("_seq_local")).cast("long"))
             .drop("_seq_bucket", "_seq_local", "_seq_offset"))

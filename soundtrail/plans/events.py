@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.functions.time import instant_to_millis, millis_to_instant, millis_to_utc_wallclock
+from soundtrail.functions.time import instant_to_millis, millis_to_instant, millis_to_utc_wallclock, nearest_unit
 from soundtrail.operators import replay
 from soundtrail.operators.validation import quarantine_events
 from soundtrail.plans.common import catalog, landed_valid_events, raw_events
@@ -97,6 +97,21 @@ SELECT cat.author, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT v.use
 FROM v JOIN cat ON v.songId = cat.id WHERE cat.author IS NOT NULL GROUP BY cat.author
 """
 
+# Event times read in the unit, milliseconds or seconds, that brings them nearer to the arrival.
+REPAIRED_TIMES_SQL = f"""
+WITH v AS (
+  SELECT songId, "timestamp", type, userId, epoch_us(ingest_ts) AS arrived,
+         CASE WHEN "timestamp" BETWEEN -62135596800000 AND 253402300799999 THEN "timestamp" * 1000 END AS ms,
+         CASE WHEN "timestamp" BETWEEN -62135596800 AND 253402300799 THEN "timestamp" * 1000000 END AS s
+  FROM song_events WHERE {_VALID}
+), u AS (
+  SELECT *, CASE WHEN abs(s - arrived) < abs(ms - arrived) THEN 's' WHEN ms IS NOT NULL THEN 'ms' END AS unit FROM v
+)
+SELECT songId, "timestamp", type, userId, unit, make_timestamp(CASE unit WHEN 's' THEN s ELSE ms END) AS event_time,
+       strftime(make_timestamp(CASE unit WHEN 's' THEN s ELSE ms END), '%Y-%m-%d %H:%M:%S') AS event_time_text
+FROM u
+"""
+
 
 def typed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid raw events of the landed log, read with the fixed schema."""
@@ -186,3 +201,12 @@ def approximate_song_listeners(spark: SparkSession, tables_dir: str, relative_sd
     """Approximate distinct listeners per song id (HyperLogLog++ sketches merged across tasks)."""
     ev = raw_events(spark, tables_dir)
     return ev.groupBy("songId").agg(F.approx_count_distinct("userId", relative_sd).alias("listeners"))
+
+
+def repaired_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid events with their true time, whether it was sent in milliseconds or in seconds."""
+    unit = nearest_unit(F.col("timestamp"), F.col("ingest_ts"))
+    millis = F.when(F.col("unit") == "s", F.col("timestamp") * 1000).when(F.col("unit") == "ms", F.col("timestamp"))
+    return (landed_valid_events(spark, tables_dir).withColumn("unit", unit).withColumn("_millis", millis)
+            .select("songId", "timestamp", "type", "userId", "unit", millis_to_instant(F.col("_millis")).alias("event_time"),
+                    F.left(millis_to_utc_wallclock(F.col("_millis")).cast("string"), F.lit(19)).alias("event_time_text")))

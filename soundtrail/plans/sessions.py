@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from soundtrail.functions.render import user_statistics_text
+from soundtrail.functions.time import utc_day
 from soundtrail.operators import sessions as S
 from soundtrail.plans.common import enriched_from_raw, raw_events
 from soundtrail.sources.tables import read_enriched_events
@@ -105,6 +106,13 @@ SELECT userId, CAST(count(*) AS BIGINT) AS sessions, CAST(sum("count") AS BIGINT
 FROM ({_sessions_sql(_RAW_SOURCE)}) GROUP BY userId
 """
 
+# Totals per user and UTC day on which sessions start.
+DAILY_SESSIONS_SQL = f"""
+SELECT userId, CAST(start AS DATE) AS day, count(*) AS sessions, CAST(sum("count") AS BIGINT) AS events,
+       CAST(sum(duration) AS BIGINT) AS total_duration
+FROM ({_sessions_sql(_RAW_SOURCE)}) GROUP BY ALL
+"""
+
 
 def _iso_sql(ms: str) -> str:
     """ISO-8601 UTC text of epoch milliseconds, fraction only when not zero (DuckDB)."""
@@ -163,3 +171,11 @@ def user_session_totals(spark: SparkSession, tables_dir: str, gap=S.DEFAULT_GAP)
 def session_duration_percentiles(spark: SparkSession, tables_dir: str, gap=S.DEFAULT_GAP) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of raw-log session duration."""
     return S.duration_quantiles(raw_log_sessions(spark, tables_dir, gap))
+
+
+def daily_user_sessions(spark: SparkSession, tables_dir: str, gap=S.DEFAULT_GAP) -> DataFrame:
+    """Raw-log sessions, events and listening time per user and UTC day; a session belongs to the day it starts."""
+    return (raw_log_sessions(spark, tables_dir, gap)
+            .groupBy("userId", utc_day(F.unix_millis("start")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("count").alias("events"),
+                 F.sum("duration").alias("total_duration")))

@@ -10,12 +10,14 @@ from soundtrail.functions import avro as A
 from soundtrail.functions.jsoncodec import event_json_bytes, with_parsed_events
 from soundtrail.functions.time import millis_to_utc_wallclock, utc_wallclock_to_millis
 from soundtrail.operators import sessions as S
+from soundtrail.operators.ordering import sequence_by
 from soundtrail.operators.replay import arrival_order
-from soundtrail.operators.validation import EVENT_TYPES
+from soundtrail.operators.validation import EVENT_TYPES, quarantine_events
 from soundtrail.plans.common import catalog, landed_valid_events, raw_events
 from soundtrail.plans.sessions import raw_log_sessions
+from soundtrail.runtime import new_run_dir, table_path
 from soundtrail.sources.tables import (read_avro_topic, read_enriched_events, read_json_topic,
-                                       read_schema_registry)
+                                       read_schema_registry, read_song_events)
 from soundtrail.sources.topics import POSITION, distinct_positions
 from soundtrail.operators.partitioning import spread
 
@@ -400,6 +402,27 @@ def publish_landed_log(spark: SparkSession, tables_dir: str, topic: str = "input
     write_topic(ordered.select("value"), topic, bootstrap_servers, landing_path)
 
 
+def event_topic_records(landed: DataFrame, topic: str = "input-avro", partitions: int = 10) -> DataFrame:
+    """Valid landed events as records of a topic: framed Avro values with partition, offset and broker time.
+
+    Offsets count from zero without gaps in each partition, in order of arrival.
+    """
+    placed = landed.withColumn("partition", F.pmod(F.xxhash64("songId", "timestamp", "userId", "ingest_ts"),
+                                                   F.lit(partitions)).cast("int"))
+    numbered = sequence_by(placed, F.date_trunc("minute", "ingest_ts"), [F.col("ingest_ts")], within=["partition"])
+    return avro_event_records(numbered).select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
+        (F.col("seq") - 1).alias("offset"), F.col("ingest_ts").alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def landed_event_topic(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the valid raw log as table ``avro_topic`` of a new folder, invalid rows as ``quarantine``; read it back."""
+    folder = output_dir or new_run_dir(spark, "event_topic")
+    event_topic_records(landed_valid_events(spark, tables_dir)).write.parquet(table_path(folder, "avro_topic"))
+    quarantine_events(read_song_events(spark, tables_dir)).write.parquet(table_path(folder, "quarantine"))
+    return read_avro_topic(spark, folder)
+
+
 def publishable_enriched_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events projected to the raw wire record and framed as Avro schema 1.
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from soundtrail.plans import catalog, enrichment, events, runs, sessions, sql_enrichment, streaks, topics
+from soundtrail.plans import catalog, enrichment, events, listening, runs, sessions, sql_enrichment, streaks, topics
 from sqlcheck import assert_same, duck
 
 CASES = [
@@ -61,6 +61,11 @@ CASES = [
     (topics.unparsable_json_records, topics.JSON_TOPIC_QUARANTINE_SQL),
     (topics.json_topic_sessions, topics.JSON_TOPIC_SESSIONS_SQL),
     (topics.merged_feeds, topics.MERGED_FEEDS_SQL),
+    (listening.song_listening_time, listening.LISTENING_TIME_SQL),
+    (listening.daily_song_chart, listening.DAILY_CHART_SQL),
+    (listening.song_transitions, listening.SONG_TRANSITIONS_SQL),
+    (sessions.daily_user_sessions, sessions.DAILY_SESSIONS_SQL),
+    (events.repaired_event_times, events.REPAIRED_TIMES_SQL),
 ]
 
 
