@@ -8,6 +8,8 @@ where it left off; a replay closes its last sessions with an end marker.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
 from soundtrail.sources.tables import read_stream
 from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, dropped_by_watermark,
                                           refuse_closed, run_until_drained, write_end_marker)
+from soundtrail.streaming.sinks import write_batch
 
 DEFAULT_WATERMARK = "5 minutes"
 
@@ -84,38 +87,58 @@ def all_enriched_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_enriched_sessions(spark, tables_dir, close=True)
 
 
-def _staged_replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int) -> str:
-    """Write the valid raw log in arrival order as ``slices`` files, one per micro-batch of a replay.
+def land_by_arrival(landed: DataFrame, path: str, slices: int) -> Iterator[bool]:
+    """Land events in ``slices`` equal stretches of arrival time, one at each step; true for the last.
 
-    A resumed run finds the slices of its first start and reuses them.
+    Each slice is read by its range of ``ingest_ts``, which a log written in
+    order of arrival finds in few of its files.
+    """
+    low, high = landed.agg(F.min(F.unix_micros("ingest_ts")), F.max(F.unix_micros("ingest_ts"))).first()
+    low, high = low or 0, high or 0
+    edges = [F.timestamp_micros(F.lit(low + (high - low) * i // slices)) for i in range(slices)]
+    for i, start in enumerate(edges):
+        part = landed.where(F.col("ingest_ts") >= start)
+        if i + 1 < slices:
+            part = part.where(F.col("ingest_ts") < edges[i + 1])
+        write_batch(part, path, i)
+        yield i + 1 == slices
+
+
+def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int,
+            read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Replay the valid raw log in order of arrival: land a slice, let ``read`` drain it, land the next.
+
+    Events dated later than their own arrival would move the watermark past
+    all others, so they go to the run's ``future_events`` instead.
     """
     from soundtrail.plans.common import landed_valid_events
+    landed = landed_valid_events(spark, tables_dir)
+    dated_ahead = F.col("timestamp") > F.unix_millis("ingest_ts")
+    write_batch(landed.where(dated_ahead), run.output("future_events"), 0)
     path = f"{run.root}/replay"
-    try:
-        spark.read.parquet(path)
-        return path
-    except Exception:
-        pass
-    ev = landed_valid_events(spark, tables_dir)
-    ev.repartitionByRange(slices, "ingest_ts").sortWithinPartitions("ingest_ts").write.parquet(path)
-    return path
+    for last in land_by_arrival(landed.where(~dated_ahead), path, slices):
+        source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(path)
+        sessions = read(source, last)
+    return sessions
 
 
 def stream_late_event_sessions(spark: SparkSession, tables_dir: str, slices: int = 8,
                                run_dir: str | None = None) -> DataFrame:
     """Replay the raw log in arrival order, one slice per micro-batch, as a session stream.
 
-    Events that arrive after the watermark has closed their session are
-    dropped, as a windowed stream does by default. Returns one row:
-    sessions emitted, input rows and rows dropped by the watermark.
+    Events that arrive after the watermark has passed them are dropped, as a
+    windowed stream does by default. Returns one row: sessions emitted, input
+    rows, rows set aside because they are dated later than their arrival, and
+    rows dropped, which are all others that no session counts.
     """
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_late_events")
-    path = _staged_replay(spark, tables_dir, run, slices)
-    source = spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", 1).parquet(path)
-    out, dropped = run_session_stream(spark, source, LANDED_EVENT, run)
-    inputs = spark.read.parquet(path).count()
-    return out.agg(F.count(F.lit(1)).alias("sessions")).select(
-        "sessions", F.lit(inputs).cast("long").alias("input_rows"), F.lit(dropped).cast("long").alias("dropped_rows"))
+    sessions = _replay(spark, tables_dir, run, slices, lambda source, last: run_session_stream(
+        spark, source, LANDED_EVENT, run, close=last)[0])
+    replayed = spark.read.schema(LANDED_EVENT).parquet(f"{run.root}/replay").count()
+    ahead = spark.read.schema(LANDED_EVENT).parquet(run.output("future_events")).count()
+    return sessions.agg(F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("count"), F.lit(0)).alias("_kept")).select(
+        "sessions", F.lit(replayed + ahead).cast("long").alias("input_rows"), F.lit(ahead).cast("long").alias("future_rows"),
+        (F.lit(replayed).cast("long") - F.col("_kept")).alias("dropped_rows"))
 
 
 def run_tiered_session_stream(spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
@@ -128,6 +151,7 @@ def run_tiered_session_stream(spark: SparkSession, source: DataFrame, schema, ru
     the two groups, each with its own watermark delay, and the global
     watermark is the larger of the two (``multipleWatermarkPolicy=max``).
     """
+    refuse_closed(spark, run)
     events = source.unionByName(control_stream(spark, run, schema))
     timed = events.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
     odd = F.pmod(F.col("userId"), F.lit(2)) != 0
@@ -163,6 +187,19 @@ def stream_tiered_sessions(spark: SparkSession, tables_dir: str, slices: int = 8
     ``run_tiered_session_stream`` for the rule).
     """
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_tiered_watermark")
-    path = _staged_replay(spark, tables_dir, run, slices)
-    source = spark.readStream.schema(LANDED_EVENT).option("maxFilesPerTrigger", 1).parquet(path)
-    return run_tiered_session_stream(spark, source, LANDED_EVENT, run, gap)
+    return _replay(spark, tables_dir, run, slices, lambda source, last: run_tiered_session_stream(
+        spark, source, LANDED_EVENT, run, gap, close=last))
+
+
+def corrections(published: DataFrame, complete: DataFrame) -> DataFrame:
+    """Sessions to ``retract`` from the published ones and to ``add`` to them, to arrive at the complete ones."""
+    sides = (published.select("*", F.lit(1).alias("_side")).unionByName(complete.select("*", F.lit(-1).alias("_side")))
+             .groupBy("userId", "count", "start", "end", "duration").agg(F.sum("_side").alias("_side")))
+    action = F.when(F.col("_side") > 0, F.lit("retract")).otherwise(F.lit("add"))
+    return sides.where("_side != 0").select(action.alias("action"), "userId", "count", "start", "end", "duration")
+
+
+def late_session_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to retract from and add to the sessions of the per-user watermark stream once late events are in."""
+    from soundtrail.plans.sessions import raw_log_sessions
+    return corrections(stream_tiered_sessions(spark, tables_dir), raw_log_sessions(spark, tables_dir))
