@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import signature
 
-from soundtrail.plans import catalog, enrichment, events, runs, sessions, sql_enrichment, streaks, topics
+from soundtrail.plans import catalog, enrichment, events, listening, runs, sessions, sql_enrichment, streaks, topics
 from soundtrail.streaming import enrich as stream_enrich
 from soundtrail.streaming import sessions as stream_sessions
 from soundtrail.streaming import stateful
@@ -78,6 +79,16 @@ JOBS = {
     "stream_artist_streaks": stateful.stream_artist_streaks,
     "stream_artist_streaks_strict": stateful.stream_artist_streaks_strict,
     "stream_repeat_runs": stateful.stream_repeat_runs,
+    "stream_late_events": stream_sessions.stream_late_event_sessions,
+    "stream_tiered_watermark": stream_sessions.stream_tiered_sessions,
+    "session_corrections": stream_sessions.late_session_corrections,
+    "stream_open_sessions": stream_sessions.stream_enriched_sessions,
+    "song_listening_time": listening.song_listening_time,
+    "daily_song_chart": listening.daily_song_chart,
+    "song_transitions": listening.song_transitions,
+    "session_stats_raw_by_day": sessions.daily_user_sessions,
+    "repair_event_times": events.repaired_event_times,
+    "land_event_topic": topics.landed_event_topic,
 }
 
 
@@ -89,6 +100,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None, help="Spark master when not submitted")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--run-dir", default=None, help="stream jobs: folder of the run to start or resume")
     args = parser.parse_args(argv)
     if args.list:
         for name, fn in sorted(JOBS.items()):
@@ -96,9 +108,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not (args.job and args.tables_dir and args.output) or args.job not in JOBS:
         parser.error("give a known job, a tables folder and an output folder")
+    job, options = JOBS[args.job], {}
+    if args.run_dir:
+        if "run_dir" not in signature(job).parameters:
+            parser.error(f"{args.job} keeps no run folder")
+        options["run_dir"] = args.run_dir
     from soundtrail.runtime import build_session
     spark = build_session(args.master, shuffle_partitions=None)
-    JOBS[args.job](spark, args.tables_dir).write.format(args.format).save(args.output)
+    job(spark, args.tables_dir, **options).write.format(args.format).save(args.output)
     return 0
 
 
