@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from soundtrail.llm.components import connected_components
 from soundtrail.llm.passage_dedup import equal_sequences, remove_repeated_passages
 from soundtrail.llm.simhash import deletion_masks, near_duplicate_groups
-from soundtrail.llm.suffix_dedup import equal_strings, remove_repeated_strings, suffix_array
+from soundtrail.llm.suffix_dedup import equal_strings, remove_repeated_strings, sort_suffixes
 
 
 def repeated_units(rows, split, length):
@@ -49,10 +49,11 @@ def test_no_documents(no_documents):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.binary(min_size=1, max_size=80) | st.text("ab", min_size=1, max_size=80).map(str.encode), st.integers(1, 9))
+@given(st.binary(min_size=1, max_size=80) | st.text("ab", min_size=1, max_size=80).map(str.encode)
+       | st.text("a\0", min_size=1, max_size=80).map(str.encode), st.integers(1, 20))
 def test_equal_strings(text, length):
     data = np.frombuffer(text, dtype=np.uint8)
-    assert suffix_array(data).tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    assert sort_suffixes(data, len(text))[0].tolist() == sorted(range(len(text)), key=lambda i: text[i:])
     windows = {i: text[i:i + length] for i in range(len(text) - length + 1)}
     numbers = equal_strings(data, length)
     words = [bytes([b]) for b in text]
