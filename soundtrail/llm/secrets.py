@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from soundtrail.llm.texts import read_documents
 
-# Runs of twelve or more token characters with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z+/_.-]*+[0-9])[A-Za-z0-9+/_.-]{11,}+(?<=[A-Za-z0-9+/_-])={0,2}"
+# Runs of eleven or more token characters with a digit among them. Full stops count inside a run, not around it.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-]\.{0,3})(?=[A-Za-z+/_.-]*+[0-9])(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{9,}[A-Za-z0-9+/_-])"
+             r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+={0,2}")
 CONTEXT = 40  # characters before a candidate that features look at
 
 # Words common in names of files, settings and services.
