@@ -1,7 +1,8 @@
 """Secret scan: candidate strings by pattern, false positives removed by a random forest.
 
 Any long run of letters and digits may be a credential, or a file name, a
-checksum or a version. A forest over the candidate's length, its character
+checksum or a version; so may any value that is assigned to a password or the
+like, whatever it is made of, or it is only a placeholder. A forest over the candidate's length, its character
 transitions, how much of it is dictionary words, whether it is a path, and the
 words around it tells them apart. The trained trees become plain column
 expressions, so a scan is one pass over the texts without a join.
@@ -18,9 +19,6 @@ from pyspark.sql import functions as F
 
 from soundtrail.llm.texts import read_documents
 
-# Runs of eleven or more token characters with a digit among them. Full stops count inside a run, not around it.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-]\.{0,3})(?=[A-Za-z+/_.-]*+[0-9])(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{9,}[A-Za-z0-9+/_-])"
-             r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+={0,2}")
 CONTEXT = 40  # characters before a candidate that features look at
 
 # Words common in names of files, settings and services.
@@ -41,9 +39,25 @@ DICTIONARY = (
     "table target team template test text theme time title token tool type update upload user util value version "
     "video view web week widget window windows word work world year your").split()
 COMMON_PAIRS = "th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|is|it|al|ar|st|le|se|co|me|de|io|ro|ic|ne|ea|ra|ce|li|ch|ll"
-SECRET_CUES = "pass(word|wd|phrase)?|pwd|secret|token|api.?key|access.?key|private.?key|credential|auth|bearer"
+SECRET_CUES = "pass(word|wd|phrase)?|pwd|secret(.?key)?|token|api.?key|access.?key|private.?key|credential|auth|bearer"
 HARMLESS_CUES = "commit|sha[0-9]*|md5|checksum|digest|hash|revision|version|uuid|guid|order|isbn|serial|file|page|call|card"
 
+# Runs of eleven or more token characters with a digit among them. Full stops count inside a run, not around it.
+TOKEN = (r"(?<![A-Za-z0-9+/_-]\.{0,3})(?=[A-Za-z+/_.-]*+[0-9])(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{9,}[A-Za-z0-9+/_-])"
+         r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+={0,2}")
+# The whole value after a secret's name and an equals sign or colon: up to the closing quote, or else up to white
+# space, the next parameter of an address or a closing tag, without the punctuation that follows it.
+ASSIGNED = (r"""(?<=[=:>"' \t])(?<=[=:>][ \t]{0,3}["']?)"""
+            rf"""(?<=(?i:{SECRET_CUES})[0-9_]{{0,4}}["'\]]{{0,2}}[ \t]{{0,3}}[=:>]{{1,3}}[ \t]{{0,3}}["']?)(?![\s"'=:>])"""
+            r"""(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')"""
+            r"""|(?:(?![.,;:)\]}>"']{0,9}+(?:\s|\z))(?!&\w{1,40}=|</)\S)++)""")
+CANDIDATE = f"{ASSIGNED}|{TOKEN}"
+# Values that stand for a secret or fetch one: masks, placeholders, variables, calls and type names.
+STAND_IN = (r"^(.)\1*$|^[<{\[%].*[>}\]%]?$|^\$[{(]?[A-Za-z_]+[})]?$|^[A-Za-z_][A-Za-z_.]{2,}[(\[]"
+            r"|^(?i:self|this|os|process|config|env|settings|request|args|options|params)[.]"
+            r"|^(?i:none|null|nil|true|false|undefined|string|str|text|bytes|int|optional|required|empty|hidden|changeme"
+            r"|(your|my|the|some|example)[ _-].*)$")
+
 
 def _features(value: Column, before: Column) -> dict[str, Column]:
     lower, size = F.lower(value), F.length(value)
@@ -58,11 +72,14 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "digits": share("[0-9]"),
         "upper": share("[A-Z]"),
         "separators": share("[/_.-]"),
+        "symbols": share("[^A-Za-z0-9+/_.=-]"),
+        "stand_in": value.rlike(STAND_IN).cast("double"),
         "variety": F.size(F.array_distinct(F.split(value, ""))) / size,
         "dictionary": 1 - F.length(F.regexp_replace(lower, "|".join(sorted(DICTIONARY, key=len, reverse=True)), "")) / size,
         "common_pairs": F.regexp_count(lower, F.lit(COMMON_PAIRS)) / size,
         "path": (value.rlike(r"/.*/|^/|\.[a-z]{1,4}$") | before.rlike(r"(://|\\|/)$")).cast("double"),
         "assigned": before.rlike(r"""[=:]\s*["']?$""").cast("double"),
+        "equals": before.rlike(r"""=["']?$|["']$""").cast("double"),
         "secret_cue": before.rlike(f"(?i)({SECRET_CUES})[^a-z]*$").cast("double"),
         "harmless_cue": before.rlike(f"(?i)({HARMLESS_CUES})[^a-z]*$").cast("double"),
     }
@@ -75,6 +92,7 @@ def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
     with different characters and surroundings.
     """
     # Expressions over: h, pseudo-random lower-case hexadecimal digits, and m, pseudo-random mixed characters.
+    named = "array('password=', 'pwd: ', 'secret = \"', 'passwd=\"', 'token: ', 'password: ', 'api_key=')"
     kinds = [
         (1, "concat('AKIA', upper(substr(m, 1, 16)))", "array('key ', 'with ', '', 'and the ', 'AWS ')"),
         (1, "substr(h, 1, 18)", "array('password=', 'pwd: ', 'secret=', 'passwd = \"')"),
@@ -91,16 +109,33 @@ def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
         (0, "concat_ws('-', w1, w2, cast(id % 90 as string), w3)", "array('read ', 'the ', 'example.com/', 'see ')"),
         (0, "concat(w1, '_', w2, '_', cast(id % 900 as string))", "array('set ', 'the ', 'name=', 'a ')"),
         (0, "concat('src/', w1, '/', w2, cast(id % 9 as string), '/', w3, '.py')", "array('in ', 'file ', 'open ', '')"),
-        (0, "concat(w1, w2, cast(2000 + id % 30 as string))", "array('on ', 'the ', 'host=', 'password=')"),
+        (0, "concat(w1, w2, cast(2000 + id % 30 as string))", "array('on ', 'the ', 'host=', 'name=')"),
         (0, "concat(repeat('x', cast(8 + id % 9 as int)), '1234')", "array('password=', 'token = ', 'api_key=', 'use ')"),
         (0, "concat_ws('.', w1, w2, 'v1', cast(id % 20 as string), '0')", "array('version ', 'install ', 'the ', '')"),
         (0, "concat('20', substr(translate(h, 'abcdef', '012012'), 1, 2), '-05-17T10.30.00')", "array('at ', 'time=', 'on ')"),
+        # Values after a secret's name: passwords of every make, then placeholders, code and prose.
+        (1, "concat(w1, cast(id % 90 as string))", named),
+        (1, "concat(w1, w2, cast(2000 + id % 30 as string))", named),
+        (1, "concat(initcap(w1), initcap(w2), initcap(w3))", named),
+        (1, "concat(w1, w2)", "array('password=', 'pwd=\"', 'secret = \"', 'passwd=')"),
+        (1, "concat(substr(m, 1, 4), element_at(array('!', '@', '#', '$', '&'), cast(1 + id % 5 as int)), substr(m, 5, 3))", named),
+        (1, "concat(initcap(w1), element_at(array('!', '@', '#', '*', '?'), cast(1 + id % 5 as int)), id % 90, '!')", named),
+        (1, "concat_ws(' ', w1, w2, w3, w4)", "array('password=\"', 'passphrase: \"', 'secret = \"')"),
+        (1, "substr(m, 1, cast(6 + id % 5 as int))", named),
+        (0, "element_at(array('none', 'null', 'None', 'true', 'False', 'string', 'str', 'required', 'your_password', "
+            "'undefined', '********', 'xxxxxx', '...'), cast(1 + id % 13 as int))", named),
+        (0, "element_at(array(concat('${', upper(w1), '}'), concat('$', upper(w1)), concat('<', w1, '>'), "
+            "concat('get_', w1, '('), concat('config.', w1), concat('{{', w1, '}}'), concat(w1, '.', w2, '(')), "
+            "cast(1 + id % 7 as int))", named),
+        (0, "w1", "array('password: ', 'secret: ', 'token: ', 'auth: ', 'token = ')"),
+        (0, "element_at(array('the', 'a', 'you', 'it', 'never', 'please', 'how', 'use', 'I', 'We', 'must', 'at'), "
+            "cast(1 + id % 12 as int))", "array('password: ', 'secret: ', 'token: ', 'credentials: ')"),
     ]
     rows = spark.range(copies, numPartitions=1).selectExpr(
         "id", "concat(sha2(cast(id as string), 256), sha2(concat('b', id), 256)) as h",
         "regexp_replace(base64(unhex(concat(sha2(concat('c', id), 256), sha2(concat('d', id), 256)))), '[+/=]', '7') as m",
         *[f"element_at(split('{' '.join(DICTIONARY)}', ' '), cast(1 + pmod(hash(id, {k}), {len(DICTIONARY)}) as int)) as w{k}"
-          for k in (1, 2, 3)])
+          for k in (1, 2, 3, 4)])
     return reduce(DataFrame.unionAll, [
         rows.selectExpr(f"{value} as value", f"element_at({before}, cast(1 + id % size({before}) as int)) as before",
                         f"cast({label} as double) as label") for label, value, before in kinds])
