@@ -16,6 +16,9 @@ smaller id. Four steps keep every task small:
 Copies inside one group of documents are settled before anything travels: only
 the copy with the smallest id goes on, so a passage that fills a third of all
 documents reaches its bucket once for each group, not once for each document.
+Where such a passage ends, every document goes on differently, and all those
+strings share its minimisers. Windows of minimisers that would fill a bucket
+therefore travel one by one, each to the bucket of its own hash.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from soundtrail.llm.texts import slices, text_bytes
+from soundtrail.runtime import work_dir
 
 SLICE_BYTES = 4 << 20
 NO_ID = (1 << 63) - 1  # stands for a missing id, which counts as larger than every other
@@ -219,47 +223,107 @@ def _settle_copies(strings: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, n
     return which, least
 
 
-def _window_strings(windows: Windows, groups: int):
+def _travelling(windows: Windows, documents: pa.Table, keys: pa.Table, heavy: np.ndarray) -> tuple | None:
+    """Strings of windows that may repeat: document, first unit, number of windows, key, string.
+
+    The key is the minimiser, or under a ``heavy`` minimiser the hash of the one window in the string.
+    """
+    if not documents.num_rows or not keys.num_rows:
+        return None
+    rows = np.asarray(documents["row"])
+    wanted = defaultdict(list)
+    key_rows, key_values = _numbers(keys["rows"]), _read_keys(keys["keys"])
+    for row, at in _by(key_rows):
+        wanted[row] = at
+    chosen = [i for i, row in enumerate(rows.tolist()) if row in wanted]
+    texts = documents["text"].take(pa.array(chosen, pa.int64())).to_pylist()
+    found = []
+    for a, b in slices([len(t) for t in texts], SLICE_BYTES):
+        units = windows.split(texts[a:b])
+        text, first, count, key = window_runs(units, windows.length, windows.rare)
+        repeats = np.zeros(len(key), dtype=bool)
+        repeats[np.isin(key & np.uint64((1 << 8 * _KEY_BYTES) - 1), key_values[np.concatenate([wanted[rows[i]] for i in chosen[a:b]])])] = True
+        marks = np.zeros(len(units.hashes) + 1, dtype=np.int64)
+        marks[first[repeats]] += 1
+        marks[first[repeats] + count[repeats]] -= 1
+        text, first, count, key = window_runs(units, windows.length, windows.common, np.cumsum(marks[:-1]) > 0)
+        split = np.isin(key, heavy)
+        if split.any():
+            times = np.where(split, count, 1)
+            run = np.repeat(np.arange(len(key)), times)
+            first = first[run] + np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times)
+            text, split = text[run], split[run]
+            count, key = np.where(split, 1, count[run]), key[run]
+            key[split] = _run_hashes(units.hashes, windows.length)[first[split]]
+        strings = [units.string(f, f + n + windows.length - 1) for f, n in zip(first.tolist(), count.tolist())]
+        at = np.array(chosen[a:b], dtype=np.int64)[text]
+        found.append((at, first - units.bounds[text], count, key, strings))
+    if not found:
+        return None
+    return *(np.concatenate(c) for c in list(zip(*found))[:4]), [s for part in found for s in part[4]]
+
+
+_SIZE_TYPES = pa.schema([("key", pa.int64()), ("size", pa.int64())])
+
+
+def _string_sizes(windows: Windows):
+    """Bytes that a group of documents would send under each minimiser."""
+    def find(documents: pa.Table, keys: pa.Table) -> pa.Table:
+        found = _travelling(windows, documents, keys, np.zeros(0, dtype=np.uint64))
+        if found is None:
+            return pa.Table.from_pylist([], schema=_SIZE_TYPES)
+        at, _, _, key, strings = found
+        ids = np.asarray(documents["id"])[at]
+        which, least = _settle_copies(strings, ids)
+        sent = ids == least[which]
+        distinct, number = np.unique(key[sent], return_inverse=True)
+        sizes = np.bincount(number, np.array([len(s) for s in strings])[sent], len(distinct))
+        return pa.table([distinct.view(np.int64), sizes.astype(np.int64)], schema=_SIZE_TYPES)
+    return find
+
+
+def heavy_minimisers(placed: DataFrame, keys: DataFrame, windows: Windows, groups: int, limit: int) -> np.ndarray:
+    """Minimisers with more than about ``limit`` bytes of strings, judged by one in 64 groups of documents.
+
+    The choice only settles where windows meet, never whether, so an estimate will do.
+    """
+    if groups == 1:
+        return np.zeros(0, dtype=np.uint64)
+    looked_at = len(range(0, groups, 64))
+    some = [t.where(F.col("place") % 64 == 0).groupBy("place") for t in (placed, keys)]
+    sizes = some[0].cogroup(some[1]).applyInArrow(_string_sizes(windows), "key bigint, size bigint")
+    heavy = sizes.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > limit * looked_at / groups)
+    return np.array([r.key for r in heavy.select("key").collect()], dtype=np.int64).view(np.uint64)
+
+
+def _window_strings(windows: Windows, groups: int, heavy: np.ndarray):
     """Step 2: strings of windows that may repeat, to their buckets; settled copies, back to their documents."""
     def find(documents: pa.Table, keys: pa.Table) -> pa.Table:
-        if not documents.num_rows or not keys.num_rows:
+        found = _travelling(windows, documents, keys, heavy)
+        if found is None:
             return pa.Table.from_pylist([], schema=_STRING_TYPES)
+        at, first, count, key, strings = found
         ids, rows = (np.asarray(documents[c]) for c in ("id", "row"))
-        wanted = defaultdict(list)
-        key_rows, key_values = _numbers(keys["rows"]), _read_keys(keys["keys"])
-        for row, at in _by(key_rows):
-            wanted[row] = at
-        chosen = [i for i, row in enumerate(rows.tolist()) if row in wanted]
-        texts = documents["text"].take(pa.array(chosen, pa.int64())).to_pylist()
-        found = []
-        for a, b in slices([len(t) for t in texts], SLICE_BYTES):
-            units = windows.split(texts[a:b])
-            text, first, count, key = window_runs(units, windows.length, windows.rare)
-            repeats = np.zeros(len(key), dtype=bool)
-            repeats[np.isin(key & np.uint64((1 << 8 * _KEY_BYTES) - 1), key_values[np.concatenate([wanted[rows[i]] for i in chosen[a:b]])])] = True
-            marks = np.zeros(len(units.hashes) + 1, dtype=np.int64)
-            marks[first[repeats]] += 1
-            marks[first[repeats] + count[repeats]] -= 1
-            text, first, count, key = window_runs(units, windows.length, windows.common, np.cumsum(marks[:-1]) > 0)
-            strings = [units.string(f, f + n + windows.length - 1) for f, n in zip(first.tolist(), count.tolist())]
-            at = np.array(chosen[a:b], dtype=np.int64)[text]
-            found.append((at, first - units.bounds[text], count, key, strings))
-        if not found:
-            return pa.Table.from_pylist([], schema=_STRING_TYPES)
-        at, first, count, key = (np.concatenate(c) for c in list(zip(*found))[:4])
-        strings = [s for part in found for s in part[4]]
         which, least = _settle_copies(strings, ids[at])
         compress = zstandard.ZstdCompressor(level=1).compress
         done = ids[at] > least[which]
         out = []
         for settled in (False, True):
             own = np.flatnonzero(done == settled)
+            size = count[own] + (windows.length - 1) * settled
+            if settled and len(own):
+                # Stretches of one document that touch become one.
+                new = np.ones(len(own), dtype=bool)
+                new[1:] = (at[own[1:]] != at[own[:-1]]) | (first[own[1:]] > first[own[:-1]] + size[:-1])
+                last = np.append(np.flatnonzero(new)[1:], len(own)) - 1
+                size = first[own[last]] + size[last] - first[own[new]]
+                own = own[new]
             place = _home(rows[at[own]], groups) if settled else (key[own] % np.uint64(groups)).astype(np.int64)
-            for p, i in _by(place):
-                i = own[i]
-                parts = b"" if settled else compress(windows.glue.join([strings[k] for k in i]))
+            for p, k in _by(place):
+                i = own[k]
+                parts = b"" if settled else compress(windows.glue.join([strings[s] for s in i]))
                 out.append(_packed(place=p, done=settled, ids=ids[at[i]], rows=rows[at[i]], firsts=first[i].astype(np.int32),
-                                   counts=(count[i] + (windows.length - 1) * settled).astype(np.int32), strings=parts))
+                                   counts=size[k].astype(np.int32), strings=parts))
         return pa.Table.from_pylist(out, schema=_STRING_TYPES)
     return find
 
@@ -350,7 +414,12 @@ def without_repeats(documents: DataFrame, windows: Windows, finish: Callable[[by
     placed = texts.withColumn("place", F.pmod("row", F.lit(groups)).cast("int"))
     keys = (texts.select("id", "row", "text").mapInArrow(_minimisers(windows, groups), _KEYS)
             .groupBy("known", "place").applyInArrow(_repeated_minimisers(groups), _KEYS))
-    strings = placed.groupBy("place").cogroup(keys.groupBy("place")).applyInArrow(_window_strings(windows, groups), _STRINGS)
+    if groups > 1:
+        work_dir(documents.sparkSession)  # makes sure that a checkpoint folder is set
+        keys = keys.checkpoint()
+    heavy = heavy_minimisers(placed, keys, windows, groups, group_bytes // 4)
+    strings = placed.groupBy("place").cogroup(keys.groupBy("place")).applyInArrow(
+        _window_strings(windows, groups, heavy), _STRINGS)
     spans = strings.groupBy("done", "place").applyInArrow(_repeated_windows(windows, groups), _SPANS)
     return placed.groupBy("place").cogroup(spans.groupBy("place")).applyInArrow(
         _finish(windows, finish, types), f"doc_id bigint, {returns}")

@@ -1,14 +1,19 @@
 """Passage and near-duplicate removal against brute force."""
 
+from hashlib import sha256
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from soundtrail.llm import repeats
 from soundtrail.llm.components import connected_components
 from soundtrail.llm.passage_dedup import equal_sequences, remove_repeated_passages
+from soundtrail.llm.repeats import without_repeats
 from soundtrail.llm.simhash import deletion_masks, near_duplicate_groups
-from soundtrail.llm.suffix_dedup import equal_strings, remove_repeated_strings, sort_suffixes
+from soundtrail.llm.suffix_dedup import byte_windows, equal_strings, remove_repeated_strings, sort_suffixes
 
 
 def repeated_units(rows, split, length):
@@ -42,6 +47,21 @@ def test_strings_and_passages_match_brute_force(documents, length):
     assert got == want
 
 
+def test_contexts_of_a_common_line_spread_over_buckets(spark, monkeypatch):
+    line = "Licensed to everyone under the terms of the common licence."
+    rows = [(i, f"{sha256(b'a%d' % i).hexdigest()} {line} {sha256(b'b%d' % (i // 2)).hexdigest()}") for i in range(600)]
+    chosen = []
+    choose = repeats.heavy_minimisers
+    monkeypatch.setattr(repeats, "heavy_minimisers", lambda *a: chosen.append(choose(*a)) or chosen[-1])
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in without_repeats(
+        texts, byte_windows(50), lambda text, units, gone: {"kept": bytes(b for b, g in zip(text, gone) if not g)},
+        "kept binary", pa.schema([("doc_id", pa.int64()), ("kept", pa.binary())]), group_bytes=20_000).collect()}
+    assert len(chosen[0])
+    assert got == {i: bytes(u for u, gone in zip(units, mask) if not gone)
+                   for (i, _), (units, mask) in zip(rows, repeated_units(rows, list, 50))}
+
+
 def test_no_documents(no_documents):
     assert remove_repeated_strings(no_documents).count() == 0
     assert remove_repeated_passages(no_documents).count() == 0
