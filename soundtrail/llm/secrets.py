@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from soundtrail.llm.texts import read_documents
 
-CONTEXT = 40  # characters before a candidate that features look at
+CONTEXT = 40  # characters before and after a candidate that features look at
 
 # Words common in names of files, settings and services.
 DICTIONARY = (
@@ -44,7 +44,7 @@ HARMLESS_CUES = "commit|sha[0-9]*|md5|checksum|digest|hash|revision|version|uuid
 
 # Runs of eleven or more token characters with a digit among them. Full stops count inside a run, not around it.
 TOKEN = (r"(?<![A-Za-z0-9+/_-]\.{0,3})(?=[A-Za-z+/_.-]*+[0-9])(?=[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{9,}[A-Za-z0-9+/_-])"
-         r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+={0,2}")
+         r"[A-Za-z0-9+/_-]++(?:\.++[A-Za-z0-9+/_-]++)*+(?:={1,2}(?![A-Za-z0-9+/_.=\"'$<{-]))?")
 # The whole value after a secret's name and an equals sign or colon: up to the closing quote, or else up to white
 # space, the next parameter of an address or a closing tag, without the punctuation that follows it.
 ASSIGNED = (r"""(?<=[=:>"' \t])(?<=[=:>][ \t]{0,3}["']?)"""
@@ -52,14 +52,15 @@ ASSIGNED = (r"""(?<=[=:>"' \t])(?<=[=:>][ \t]{0,3}["']?)"""
             r"""(?:(?<=")(?:\\.|[^"\\\n])++(?=")|(?<=')(?:\\.|[^'\\\n])++(?=')"""
             r"""|(?:(?![.,;:)\]}>"']{0,9}+(?:\s|\z))(?!&\w{1,40}=|</)\S)++)""")
 CANDIDATE = f"{ASSIGNED}|{TOKEN}"
+LINK = "[\"']?,? \\(?((is|was|as|for|of|the|this|our|my|your|an?) ){0,4}"  # between a value and what it is said to be
 # Values that stand for a secret or fetch one: masks, placeholders, variables, calls and type names.
-STAND_IN = (r"^(.)\1*$|^[<{\[%].*[>}\]%]?$|^\$[{(]?[A-Za-z_]+[})]?$|^[A-Za-z_][A-Za-z_.]{2,}[(\[]"
+STAND_IN = (r"^(.)\1*$|^[<{\[%]+[A-Za-z_ .-]+[>}\]%]*$|^\$[{(]?[A-Za-z_]+[})]?$|^[A-Za-z_][A-Za-z_.]{2,}[(\[]"
             r"|^(?i:self|this|os|process|config|env|settings|request|args|options|params)[.]"
             r"|^(?i:none|null|nil|true|false|undefined|string|str|text|bytes|int|optional|required|empty|hidden|changeme"
             r"|(your|my|the|some|example)[ _-].*)$")
 
 
-def _features(value: Column, before: Column) -> dict[str, Column]:
+def _features(value: Column, before: Column, after: Column) -> dict[str, Column]:
     lower, size = F.lower(value), F.length(value)
 
     def share(pattern: str) -> Column:
@@ -82,11 +83,13 @@ def _features(value: Column, before: Column) -> dict[str, Column]:
         "equals": before.rlike(r"""=["']?$|["']$""").cast("double"),
         "secret_cue": before.rlike(f"(?i)({SECRET_CUES})[^a-z]*$").cast("double"),
         "harmless_cue": before.rlike(f"(?i)({HARMLESS_CUES})[^a-z]*$").cast("double"),
+        "secret_after": after.rlike(f"(?i)^{LINK}({SECRET_CUES})").cast("double"),
+        "harmless_after": after.rlike(f"(?i)^{LINK}({HARMLESS_CUES})").cast("double"),
     }
 
 
 def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
-    """Labelled findings ``(value, before, label)`` to train on, all made up by rule.
+    """Labelled findings ``(value, before, after, label)`` to train on, all made up by rule.
 
     Every kind of credential and of harmless string occurs ``copies`` times
     with different characters and surroundings.
@@ -116,6 +119,7 @@ def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
         # Values after a secret's name: passwords of every make, then placeholders, code and prose.
         (1, "concat(w1, cast(id % 90 as string))", named),
         (1, "concat(w1, w2, cast(2000 + id % 30 as string))", named),
+        (1, "concat(w1, element_at(array('!', '@', '#', '_', '-'), cast(1 + id % 5 as int)), id % 90)", named),
         (1, "concat(initcap(w1), initcap(w2), initcap(w3))", named),
         (1, "concat(w1, w2)", "array('password=', 'pwd=\"', 'secret = \"', 'passwd=')"),
         (1, "concat(substr(m, 1, 4), element_at(array('!', '@', '#', '$', '&'), cast(1 + id % 5 as int)), substr(m, 5, 3))", named),
@@ -131,6 +135,13 @@ def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
         (0, "element_at(array('the', 'a', 'you', 'it', 'never', 'please', 'how', 'use', 'I', 'We', 'must', 'at'), "
             "cast(1 + id % 12 as int))", "array('password: ', 'secret: ', 'token: ', 'credentials: ')"),
     ]
+    after = ["array('', '.', ' and more', '', ' is the checksum', ' was the commit', ' is the order number', ' (revision)')",
+             "array('', '.', ' and more', '', ' is the password', ' is our api key', ' as token', ', the secret of it')"]
+    # Strings that only the words after them tell apart.
+    told = [(label, value, "array('', 'the ', 'see ', 'use ')", array) for value in ("substr(h, 1, 40)", "substr(h, 1, 32)")
+            for label, array in enumerate((
+                "array(' is the checksum', ' was the commit', ' is its hash', ' (revision)')",
+                "array(' is the password', ' is our api key', ' as token', ', the secret of it')"))]
     rows = spark.range(copies, numPartitions=1).selectExpr(
         "id", "concat(sha2(cast(id as string), 256), sha2(concat('b', id), 256)) as h",
         "regexp_replace(base64(unhex(concat(sha2(concat('c', id), 256), sha2(concat('d', id), 256)))), '[+/=]', '7') as m",
@@ -138,12 +149,14 @@ def labelled_findings(spark: SparkSession, copies: int = 60) -> DataFrame:
           for k in (1, 2, 3, 4)])
     return reduce(DataFrame.unionAll, [
         rows.selectExpr(f"{value} as value", f"element_at({before}, cast(1 + id % size({before}) as int)) as before",
-                        f"cast({label} as double) as label") for label, value, before in kinds])
+                        f"element_at({after}, cast(1 + pmod(hash(id, {k}), size({after})) as int)) as after",
+                        f"cast({label} as double) as label") for k, (label, value, before, after) in enumerate(
+                            [(*kind, after[kind[0]]) for kind in kinds] + told)])
 
 
 def train_forest(findings: DataFrame, trees: int = 25, depth: int = 6) -> RandomForestClassificationModel:
-    """Fit the forest to labelled findings: ``value``, the text ``before`` it, and ``label`` 1 for a secret."""
-    named = _features(F.col("value"), F.col("before"))
+    """Fit the forest to labelled findings: ``value``, the text ``before`` and ``after`` it, and ``label`` 1 for a secret."""
+    named = _features(F.col("value"), F.col("before"), F.col("after"))
     table = findings.select("label", *[c.alias(n) for n, c in named.items()])
     rows = VectorAssembler(inputCols=list(named), outputCol="features").transform(table)
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="onethird").fit(rows)
@@ -174,28 +187,38 @@ def with_secrets(documents: DataFrame, forest: RandomForestClassificationModel,
     found = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     held = documents.withColumn("__found", found).withColumn(
         "__gaps", F.when(F.size("__found") > 0, F.split(text, CANDIDATE, -1)))
-    scored = held.withColumn("__features", F.transform("__found", lambda value, i: F.struct(*[
-        c.alias(n) for n, c in _features(value, F.right(F.get("__gaps", i), F.lit(CONTEXT))).items()])))
-    names = list(_features(F.lit(""), F.lit("")))
-    scored = scored.withColumn("__scores", F.transform(
-        "__features", lambda f: forest_probability(forest, [f[n] for n in names])))
-    starts = F.aggregate(
+    # Where each candidate starts and the text before it, earlier candidates included.
+    places = F.aggregate(
         F.arrays_zip(F.col("__gaps").alias("gap"), F.col("__found").alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"),
+                 F.array().cast("array<struct<start:int,before:string>>").alias("places")),
         lambda done, part: F.struct(
             (done["at"] + F.length(part["gap"]) + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
-            F.array_append(done["starts"], done["at"] + F.length(part["gap"])).alias("starts")))["starts"]
+            F.right(F.concat(done["tail"], part["gap"], F.coalesce(part["value"], F.lit(""))), F.lit(CONTEXT)).alias("tail"),
+            F.array_append(done["places"], F.struct(
+                (done["at"] + F.length(part["gap"])).alias("start"),
+                F.right(F.concat(done["tail"], part["gap"]), F.lit(CONTEXT)).alias("before"))).alias("places")))["places"]
+    held = held.withColumn("__places", F.when(F.size("__found") > 0, places))
+
+    def after(i: Column) -> Column:
+        parts = (F.get("__gaps", i + 1), F.get("__found", i + 1), F.get("__gaps", i + 2))
+        return F.left(F.concat(*[F.coalesce(p, F.lit("")) for p in parts]), F.lit(CONTEXT))
+    scored = held.withColumn("__features", F.transform("__found", lambda value, i: F.struct(*[
+        c.alias(n) for n, c in _features(value, F.get("__places", i)["before"], after(i)).items()])))
+    names = list(_features(F.lit(""), F.lit(""), F.lit("")))
+    scored = scored.withColumn("__scores", F.transform(
+        "__features", lambda f: forest_probability(forest, [f[n] for n in names])))
     secrets = F.filter(
         F.transform("__found", lambda value, i: F.struct(
-            F.get("__starts", i).alias("start"), value.alias("value"), F.get("__scores", i).alias("probability"))),
+            F.get("__places", i)["start"].alias("start"), value.alias("value"), F.get("__scores", i).alias("probability"))),
         lambda s: s["probability"] >= threshold)
-    result = scored.withColumn("__starts", F.when(F.size("__found") > 0, starts)).withColumn(
+    result = scored.withColumn(
         secrets_column, F.coalesce(secrets, F.array().cast("array<struct<start:int,value:string,probability:double>>")))
     if redacted_column:
         redacted = F.array_join(F.transform("__gaps", lambda gap, i: F.concat(gap, F.coalesce(
             F.when(F.get("__scores", i) >= threshold, F.lit("[secret]")), F.get("__found", i), F.lit("")))), "")
         result = result.withColumn(redacted_column, F.when(F.size(secrets_column) > 0, redacted).otherwise(text))
-    return result.drop("__found", "__gaps", "__features", "__scores", "__starts")
+    return result.drop("__found", "__gaps", "__features", "__scores", "__places")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
