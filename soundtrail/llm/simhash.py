@@ -24,6 +24,7 @@ from soundtrail.llm.texts import read_documents, text_bytes, text_function
 from soundtrail.runtime import work_dir
 
 SEED = 42
+BLOCK = 4096  # fingerprints under one key that a task compares with as many others at most
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -64,37 +65,36 @@ def deletion_masks(max_distance: int) -> list[tuple[int, int]]:
 def _close_pairs(keys: np.ndarray, values: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all close values under equal sorted keys: each value to the least it is connected to."""
     root = np.arange(len(keys))
-    left, step, pairs = np.arange(len(keys)), 1, []
+    left, step = np.arange(len(keys)), 1
     while True:
         left = left[left + step < len(keys)]
         left = left[(keys[left] == keys[left + step]).all(axis=1)]
         if not len(left):
             break
-        close = left[np.bitwise_count((values[left] ^ values[left + step]).view(np.uint64)) <= max_distance]
-        pairs.append((close, close + step))
-        step += 1
-    if pairs:
-        a, b = (np.concatenate(side) for side in zip(*pairs))
+        a = left[np.bitwise_count((values[left] ^ values[left + step]).view(np.uint64)) <= max_distance]
+        a = a[root[a] != root[a + step]]
+        b = a + step
         while len(a):
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
             apart = root[a] != root[b]
             a, b = a[apart], b[apart]
+        step += 1
     linked = np.flatnonzero(root != np.arange(len(keys)))
     return values[linked], values[root[linked]]
 
 
 def _linker(max_distance: int):
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.zeros((0, 2), dtype=np.int64), np.zeros(0, dtype=np.int64)
+        keys, values = np.zeros((0, 3), dtype=np.int64), np.zeros(0, dtype=np.int64)
 
         def links(a, b):
             return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
         for batch in batches:
             columns = [np.asarray(c) for c in batch.columns]
-            keys = np.concatenate([keys, np.stack(columns[:2], axis=1)])
-            values = np.concatenate([values, columns[2]])
+            keys = np.concatenate([keys, np.stack(columns[:3], axis=1)])
+            values = np.concatenate([values, columns[3]])
             # The last key may go on in the next batch.
             whole = len(keys) - int((keys == keys[-1]).all(axis=1)[::-1].argmin()) if (keys != keys[-1]).any() else 0
             if whole:
@@ -104,7 +104,22 @@ def _linker(max_distance: int):
     return link
 
 
-def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
+def _in_blocks(keyed: DataFrame, block: int) -> DataFrame:
+    """``keyed`` with ``pair``, the two blocks of a key that are compared together.
+
+    A key with up to ``block`` fingerprints is one block. In a larger one every
+    block meets every other, each pair of blocks in a group of its own.
+    """
+    large = (keyed.groupBy("bit", "rest").count().where(F.col("count") > block)
+             .select(F.col("bit").alias("_bit"), F.col("rest").alias("_rest"), F.ceil(F.col("count") / block).alias("blocks")))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+                        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
+    return (keyed.join(large, (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")), "left")
+            .select("bit", "rest", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"), "fingerprint"))
+
+
+def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4, block: int = BLOCK) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct values of ``fingerprint`` within ``max_distance`` bits.
 
     A dense group gets links to its smallest members instead of all its pairs.
@@ -113,7 +128,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int = 4) -> DataFr
                          for bit, mask in deletion_masks(max_distance)])
     keyed = (fingerprints.select("fingerprint", F.explode(variants).alias("v"))
              .select("v.bit", F.col("fingerprint").bitwiseAND(F.col("v.mask")).alias("rest"), "fingerprint"))
-    return (keyed.repartition("bit", "rest").sortWithinPartitions("bit", "rest")
+    return (_in_blocks(keyed, block).repartition("bit", "rest", "pair").sortWithinPartitions("bit", "rest", "pair")
             .mapInArrow(_linker(max_distance), "a bigint, b bigint").distinct())
 
 

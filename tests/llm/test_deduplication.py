@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from soundtrail.llm import repeats
+from soundtrail.llm import repeats, simhash
 from soundtrail.llm.components import connected_components
 from soundtrail.llm.passage_dedup import equal_sequences, remove_repeated_passages
 from soundtrail.llm.repeats import without_repeats
-from soundtrail.llm.simhash import deletion_masks, near_duplicate_groups
+from soundtrail.llm.simhash import close_fingerprints, deletion_masks, near_duplicate_groups
 from soundtrail.llm.suffix_dedup import byte_windows, equal_strings, remove_repeated_strings, sort_suffixes
 
 
@@ -95,6 +95,24 @@ def test_groups_match_brute_force(documents):
     assert {r.fingerprint for r in rows if r.doc_id in (3, 4, 5)} == {0}
 
 
+def test_large_keys_are_compared_block_by_block(spark):
+    # All values differ in their low 16 bits only, so they share the keys of the other segments.
+    values = sorted({int(v) for v in np.random.default_rng(3).integers(0, 1 << 16, 300)})
+    rows = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    links = close_fingerprints(rows, 2, block=50).collect()
+
+    def groups(pairs):
+        root = {v: v for v in values}
+        for a, b in pairs:
+            low, high = sorted((root[a], root[b]))
+            root = {v: low if g == high else g for v, g in root.items()}
+        return root
+    assert groups(links) == groups((a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 2)
+    keyed = rows.selectExpr("1L as bit", "0L as rest", "fingerprint")
+    sizes = [r["count"] for r in simhash._in_blocks(keyed, 50).groupBy("pair").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 150
+
+
 @given(st.integers(0, (1 << 64) - 1), st.sets(st.integers(0, 63), max_size=4))
 def test_close_fingerprints_share_a_variant(value, flipped):
     other = value
