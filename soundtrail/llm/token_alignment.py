@@ -32,6 +32,7 @@ from soundtrail.runtime import new_run_dir
 # How byte-level tokenizers cut a text into words before they merge bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_SPACE = re.compile(r"\s{10000}")  # the faster library can't match white space of a million characters
+PART_TOKENS = 1 << 19
 
 ALIGNED_SCHEMA = "doc_id bigint, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 REPORT_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
@@ -148,6 +149,13 @@ def aligned_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes
                             text_bytes(documents[text_column]).alias("text")).mapInArrow(align, ALIGNED_SCHEMA)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of the batches, about half a million tokens at once."""
+    for batch in batches:
+        for start, end in slices(np.diff(batch["a"].offsets.to_numpy()).tolist(), PART_TOKENS):
+            yield batch.slice(start, end - start)
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
     """Values of the list columns of a batch, and where each row's begin and the last one's end."""
     values, starts = {}, {}
@@ -168,7 +176,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of tokens is linked in all texts: ``(a, b, count)``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _parts(batches):
             new, new_counts = np.unique(_links(_flat(batch)[0]), return_counts=True)
             merged, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             pairs, total = merged, np.zeros(len(merged), np.int64)
@@ -198,7 +206,7 @@ def alignment_report(aligned: DataFrame) -> DataFrame:
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, best = shared.value
         written: list[str] = []  # each id before a comma, a bar and a semicolon
-        for batch in batches:
+        for batch in _parts(batches):
             values, starts = _flat(batch)
             (a, b), (a_sizes, b_sizes) = (values["a"], values["b"]), (values["a_sizes"], values["b_sizes"])
             highest = int(max(a.max(initial=0), b.max(initial=0)))
