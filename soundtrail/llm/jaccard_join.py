@@ -103,7 +103,7 @@ def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     Sets that other links already join get none of their own.
     """
     sizes, root, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
-    bands = np.floor(np.log(sizes) / (1.001 * np.log(100 / share))) if share < 100 else sizes
+    bands = np.floor(np.log(sizes) / _band_width(share)) if share < 100 else sizes
     regions = [np.flatnonzero((bands == b) | (bands == b + 1)) for b in np.unique(bands)]
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)
     codes = np.split(codes, np.cumsum(sizes)[:-1])
@@ -131,6 +131,26 @@ def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     return links
 
 
+def _regions(nodes: DataFrame, share: int) -> DataFrame:
+    """``(region, node)``: which sets may be close to which others.
+
+    Close sets share a key and lie in the same or in neighbouring bands of size. The
+    smallest node with a key in two such bands names their region.
+    """
+    band = F.floor(F.log("n_shingles") / _band_width(share)) if share < 100 else F.col("n_shingles")
+    keyed = nodes.select("node", band.cast("int").alias("band"), F.explode("keys").alias("key"))
+    repeated = keyed.groupBy("key").count().where("count > 1").select("key")
+    banded = (keyed.join(repeated, "key", "left_semi").checkpoint()
+              .select("node", "key", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band")))
+    regions = (banded.groupBy("key", "band").agg(F.min("node").alias("region"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    return banded.join(regions, ["key", "band"]).select("region", "node").distinct()
+
+
+def _band_width(share: int) -> float:
+    """Greatest difference between the logarithms of the sizes of two close sets, and a little more."""
+    return 1.001 * float(np.log(100 / share))
+
+
 def _in_blocks(members: DataFrame, block: int) -> DataFrame:
     """``members`` with ``pair``, the two blocks of a region that are compared together.
 
@@ -181,10 +201,8 @@ def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_co
     marked = _marked(texts, words, share).checkpoint()
     nodes = (marked.where("doc_id is not null and n_shingles > 0").groupBy("shingles", "n_shingles")
              .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))).checkpoint()
-    keyed = nodes.select("shingles", "n_shingles", "node", F.explode("keys").alias("key"))
-    regions = (keyed.groupBy("key").agg(F.min("node").alias("region"), F.count(F.lit(1)).alias("n")).where("n > 1")
-               .select(F.col("key").alias("_key"), "region"))
-    members = keyed.join(regions, F.col("key") == F.col("_key")).select("region", "node", "n_shingles", "shingles").distinct()
+    members = (_regions(nodes, share)
+               .join(nodes.select(F.col("node").alias("_node"), "n_shingles", "shingles"), F.col("node") == F.col("_node")))
     links = (_in_blocks(members, block).join(texts, F.col("node") == F.col("doc_id"))
              .select("region", "pair", "node", "shingles", "text").repartition("region", "pair")
              .sortWithinPartitions("region", "pair").mapInArrow(_linker(words, share), "a bigint, b bigint"))
