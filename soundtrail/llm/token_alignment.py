@@ -18,6 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from hashlib import sha256
 
@@ -78,42 +79,50 @@ class TokenizerPair:
              else self._fast.encode_ordinary(spaced))
         b = self._pieces.encode(text, num_threads=1)
         whole = spaced.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != whole or b"".join(map(self.b_bytes.__getitem__, b)) != whole:
+        if b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return none, none
-        return np.array(a, np.int32), np.array(b, np.int32)
+        a = np.array(a, np.int32)
+        # Byte-level tokens are stretches of the text itself: they are whole if their lengths add up.
+        return (a, np.array(b, np.int32)) if self._a_lengths[a].sum() == len(whole) else (none, none)
 
     def align(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a text in both, and how many of each make up every group."""
         a, b = self.encode(text)
-        return a, b, *group_sizes(np.cumsum(self._a_lengths[a]).tolist(), np.cumsum(self._b_lengths[b]).tolist())
+        return a, b, *group_sizes(np.cumsum(self._a_lengths[a]), np.cumsum(self._b_lengths[b]))
 
 
-def group_sizes(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def group_sizes(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Numbers of ends of ``a`` and of ``b`` up to each common end; both rise and stop at the same end."""
-    i, j, parts_a, parts_b = 0, 0, [], []
-    while i < len(a):
-        if a[i] == b[j]:
-            passed, step = 1, 1
-            while i + passed < len(a) and a[i + passed:i + passed + step] == b[j + passed:j + passed + step]:
-                passed, step = passed + step, 2 * step
-            while step > 1:
+    one = np.ones(1, "<i4").tobytes()
+    packed_a, packed_b = np.asarray(a, "<i8").tobytes(), np.asarray(b, "<i8").tobytes()
+    ends_a, ends_b = memoryview(packed_a).cast("q"), memoryview(packed_b).cast("q")
+    i, j, count, parts_a, parts_b = 0, 0, len(ends_a), [], []
+    while i < count:
+        if ends_a[i] == ends_b[j]:
+            # Double the stretch compared at this shift while it is equal, then halve it to find where that ends.
+            x, y, step = 8 * i + 8, 8 * j + 8, 8
+            while x < 8 * count and packed_a[x:x + step] == packed_b[y:y + step]:
+                x, y, step = x + step, y + step, 2 * step
+            while step > 8:
                 step //= 2
-                if a[i + passed:i + passed + step] == b[j + passed:j + passed + step]:
-                    passed += step
-            passed = min(passed, len(a) - i)
-            parts_a.append(b"\x01\0\0\0" * passed)
+                if packed_a[x:x + step] == packed_b[y:y + step]:
+                    x, y = x + step, y + step
+            passed = min(x // 8, count) - i
+            parts_a.append(one * passed)
             parts_b.append(parts_a[-1])
             i, j = i + passed, j + passed
         else:
-            x, y = i, j
-            while a[x] != b[y]:
-                if a[x] < b[y]:
-                    x += 1
+            first_a, first_b, end_a, end_b = i, j, ends_a[i], ends_b[j]
+            while end_a != end_b:
+                if end_a < end_b:
+                    i += 1
+                    end_a = ends_a[i]
                 else:
-                    y += 1
-            parts_a.append((x + 1 - i).to_bytes(4, "little"))
-            parts_b.append((y + 1 - j).to_bytes(4, "little"))
-            i, j = x + 1, y + 1
+                    j += 1
+                    end_b = ends_b[j]
+            i, j = i + 1, j + 1
+            parts_a.append((i - first_a).to_bytes(4, "little"))
+            parts_b.append((j - first_b).to_bytes(4, "little"))
     return np.frombuffer(b"".join(parts_a), "<i4"), np.frombuffer(b"".join(parts_b), "<i4")
 
 
@@ -234,6 +243,18 @@ def alignment_report(aligned: DataFrame) -> DataFrame:
     return aligned.mapInArrow(report, REPORT_SCHEMA)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
+    """Batches of at most ``size`` for Python while jobs run in this block: lists of tokens make long rows."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Align the tokens of every document in a byte-level vocabulary and in a SentencePiece model."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -241,6 +262,9 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         tokenizer_json = file.read()
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         piece_model = file.read()
-    path = new_run_dir(spark, "aligned-tokens")  # read twice: for the counts and for the report
-    aligned_tokens(read_documents(spark, tables_dir), tokenizer_json, piece_model).write.parquet(path)
-    return alignment_report(spark.read.parquet(path))
+    path = new_run_dir(spark, "aligned-tokens")
+    with arrow_batches(spark, "8m"):
+        aligned_tokens(read_documents(spark, tables_dir), tokenizer_json, piece_model).write.parquet(f"{path}/tokens")
+        # Read twice: for the counts and for the report.
+        alignment_report(spark.read.parquet(f"{path}/tokens")).write.parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/report")
