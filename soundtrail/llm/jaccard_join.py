@@ -27,9 +27,10 @@ from xxhash import xxh3_128_digest, xxh64_intdigest
 
 from soundtrail.llm.components import connected_components
 from soundtrail.llm.texts import read_documents, slices, text_bytes
-from soundtrail.runtime import work_dir
+from soundtrail.runtime import new_run_dir
 
 PIVOTS = 8
+SKETCHED = 8  # one in so many shingles is in the sketch of a set
 BLOCK_SHINGLES = 2_000_000  # shingles of a region that a task compares with as many others at most
 COUNTED_BYTES = 16 << 20  # texts whose shingles are counted together
 COMMON = 1000  # a shingle in more than one of so many texts is common
@@ -74,7 +75,7 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _marked(texts: DataFrame, words: int, share: int) -> DataFrame:
-    """For each text the size of its set, a digest of it, and the shingles one of which every similar set has too."""
+    """For each text the size, a digest and a sketch of its set, and the shingles one of which every similar set has too."""
     common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
 
     def first(shingles):
@@ -92,9 +93,35 @@ def _marked(texts: DataFrame, words: int, share: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
-                names=["doc_id", "n_shingles", "shingles", "keys"])
-    return texts.mapInArrow(mark, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>")
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
+                 pa.array([_sketch(s) for s in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "shingles", "keys", "sketch"])
+    return texts.mapInArrow(mark, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, sketch binary")
+
+
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Half of the hash of every shingle whose other half is divisible by ``SKETCHED``."""
+    return np.unique((shingles[shingles % np.uint64(SKETCHED) == 0] >> np.uint64(32)).astype("<u4")).tobytes()
+
+
+def may_have_partner(sketches: list[np.ndarray], sizes: np.ndarray, share: int) -> np.ndarray:
+    """Which sets may be close to another one, judged by their sketches.
+
+    Sketches of two sets never differ in more shingles than the sets do, so no close pair is lost.
+    """
+    universe, codes = np.unique(np.concatenate(sketches), return_inverse=True)
+    lengths, found = np.array([len(s) for s in sketches]), np.zeros(len(sketches), bool)
+    edges = np.concatenate([[0], np.cumsum(lengths)])
+    for i in range(len(sketches)):
+        if not found[i]:
+            marks = np.zeros(len(universe), bool)
+            marks[codes[edges[i]:edges[i + 1]]] = True
+            common = np.diff(np.concatenate([[0], np.cumsum(marks[codes])])[edges])
+            close = (100 + share) * (lengths + lengths[i] - 2 * common) <= (100 - share) * (sizes + sizes[i])
+            close[i] = False
+            found |= close
+            found[i] = close.any()
+    return found
 
 
 def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
@@ -152,7 +179,7 @@ def _band_width(share: int) -> float:
 
 
 def _in_blocks(members: DataFrame, block: int) -> DataFrame:
-    """``members`` with ``pair``, the two blocks of a region that are compared together.
+    """``members`` by region and ``pair``, the two blocks of a region that are compared together.
 
     A region of up to ``block`` shingles is one block. In a larger one every block
     meets every other, each pair of blocks in a group of its own.
@@ -163,28 +190,52 @@ def _in_blocks(members: DataFrame, block: int) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     return (members.join(large, F.col("region") == F.col("_region"), "left")
-            .select("region", "node", "shingles", F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair")))
+            .select(F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"), *members.columns))
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows of each pair of blocks, without the two columns that name it."""
+    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+    for _, group in groupby(rows, key=lambda row: row[:2]):
+        yield [row[2:] for row in group]
 
 
-def _linker(words: int, share: int):
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
-        found = []
-        for _, group in groupby(rows, key=lambda row: row[:2]):
+def _in_groups(rows: DataFrame, function, schema: str) -> DataFrame:
+    return rows.repartition("region", "pair").sortWithinPartitions("region", "pair").mapInArrow(function, schema)
+
+
+def _with_possible_partners(members: DataFrame, share: int, block: int) -> DataFrame:
+    """The members whose sketches leave it open whether another one of their region is close."""
+    def filtered(batches):
+        for group in _groups(batches):
+            regions, nodes, sizes, digests, sketches = zip(*group)
+            kept = np.flatnonzero(may_have_partner([np.frombuffer(s, "<u4") for s in sketches], np.array(sizes), share))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([column[i] for i in kept], kind) for column, kind in
+                 zip((regions, nodes, sizes, digests), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
+                names=["region", "node", "n_shingles", "shingles"])
+    rows = _in_blocks(members, SKETCHED * block).select("region", "pair", F.col("region").alias("_region"), "node", "n_shingles",
+                                                        "shingles", "sketch")
+    return _in_groups(rows, filtered, "region bigint, node bigint, n_shingles bigint, shingles binary").distinct()
+
+
+def _links(members: DataFrame, texts: DataFrame, words: int, share: int, block: int) -> DataFrame:
+    """Links ``(a, b)`` that join all close sets of each region."""
+    def link(batches):
+        for group in _groups(batches):
             nodes, sets = [], []
-            for _, _, node, digest, text in group:
+            for node, digest, text in group:
                 shingles = shingle_set(text, words)
                 if xxh3_128_digest(shingles.tobytes()) == digest:  # else another text with the same id
                     nodes.append(node)
                     sets.append(shingles)
-            if len(sets) > 1:
-                found += [(nodes[a], nodes[b]) for a, b in close_sets(sets, share)]
-            if len(found) > 100_000:
-                yield pa.RecordBatch.from_pylist([{"a": a, "b": b} for a, b in found])
-                found = []
-        a, b = zip(*found) if found else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-    return link
+            found = close_sets(sets, share) if len(sets) > 1 else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[side]] for pair in found], pa.int64()) for side in (0, 1)],
+                                                 names=["a", "b"])
+    rows = (_in_blocks(members, block).join(texts, F.col("node") == F.col("doc_id"))
+            .select("region", "pair", "node", "shingles", "text"))
+    return _in_groups(rows, link, "a bigint, b bigint")
 
 
 def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_column: str = "doc_id",
@@ -196,20 +247,20 @@ def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_co
     words, or null ones, are linked with nothing. Rows without an id have a class
     of null and link no others; texts of equal ids may share a class.
     """
-    work_dir(documents.sparkSession)  # makes sure that a checkpoint folder is set
+    spark, folder = documents.sparkSession, new_run_dir(documents.sparkSession, "jaccard")
     texts = documents.select(documents[id_column].cast("long").alias("doc_id"), text_bytes(documents[text_column]).alias("text"))
-    marked = _marked(texts, words, share).checkpoint()
+    _marked(texts, words, share).write.parquet(f"{folder}/marked")
+    marked = spark.read.parquet(f"{folder}/marked")
     nodes = (marked.where("doc_id is not null and n_shingles > 0").groupBy("shingles", "n_shingles")
-             .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"))).checkpoint()
-    members = (_regions(nodes, share)
-               .join(nodes.select(F.col("node").alias("_node"), "n_shingles", "shingles"), F.col("node") == F.col("_node")))
-    links = (_in_blocks(members, block).join(texts, F.col("node") == F.col("doc_id"))
-             .select("region", "pair", "node", "shingles", "text").repartition("region", "pair")
-             .sortWithinPartitions("region", "pair").mapInArrow(_linker(words, share), "a bigint, b bigint"))
+             .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))).checkpoint()
+    members = _regions(nodes, share).join(nodes.drop("keys"), "node")
+    # Read back as a table, few members have a known size, and Spark can do without shuffling all texts.
+    _with_possible_partners(members, share, block).write.parquet(f"{folder}/members")
+    links = _links(spark.read.parquet(f"{folder}/members"), texts, words, share, block)
     roots = connected_components(links).select(F.col("node").alias("_node"), "root")
     classes = (nodes.join(roots, F.col("node") == F.col("_node"), "left")
                .select(F.col("shingles").alias("_shingles"), F.coalesce("root", "node").alias("class")))
-    return (marked.join(classes, F.col("shingles") == F.col("_shingles"), "left")
+    return (marked.select("doc_id", "n_shingles", "shingles").join(classes, F.col("shingles") == F.col("_shingles"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("class", "doc_id")).alias("component_id")))
 
 

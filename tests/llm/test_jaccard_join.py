@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from soundtrail.llm.jaccard_join import close_sets, jaccard_classes
+from soundtrail.llm.jaccard_join import _sketch, close_sets, jaccard_classes, may_have_partner, shingle_set
 
 
 def shingles(text, words=3):
@@ -54,6 +54,18 @@ def test_close_sets_equal_all_pairs(share):
     assert root == classes(sets, share)
 
 
+def test_sketches_lose_no_close_pair():
+    rng = random.Random(8)
+    sets = [shingle_set(t.encode(), 3) for t in varied(rng, 20, 6, 6)]
+    possible = may_have_partner([np.frombuffer(_sketch(s), "<u4") for s in sets], np.array([len(s) for s in sets]), 90)
+    for i, a in enumerate(sets):
+        for b in sets[:i]:
+            common = len(np.intersect1d(a, b))
+            if 100 * common >= 90 * (len(a) + len(b) - common):
+                assert possible[i]
+    assert not possible.all()
+
+
 @pytest.mark.parametrize("block", [500, 2_000_000])
 def test_classes_equal_all_pairs(spark, block):
     texts = varied(random.Random(1), 25, 14, 4) + [None, "", " \n", "Two words", "two\tWORDS", "É x y", "é x y"]
