@@ -24,6 +24,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,8 @@ WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 LONG_SPACE = re.compile(r"\s{10000}")  # the faster library can't match white space of a million characters
 PART_TOKENS = 1 << 19
 
-ALIGNED_SCHEMA = "doc_id bigint, a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
+# Lists of 32-bit integers travel and are stored as bytes; see unpack().
+ALIGNED_SCHEMA = "doc_id bigint, a binary, b binary, a_sizes binary, b_sizes binary"
 REPORT_SCHEMA = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
                  "count_sum bigint, groups_sha256 string")
 
@@ -131,16 +133,16 @@ def _pair(tokenizer_json: str, piece_model: bytes) -> TokenizerPair:
     return TokenizerPair(tokenizer_json, piece_model)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0] + [len(a) for a in arrays]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *arrays])))
+def unpack(packed: bytes) -> np.ndarray:
+    """The integers of a column of :func:`aligned_tokens`."""
+    return np.frombuffer(packed, "<i4")
 
 
 def aligned_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes, id_column: str = "doc_id",
                    text_column: str = "text") -> DataFrame:
     """Ids of every text in both tokenizers (``a``, ``b``) and the sizes of its groups (``a_sizes``, ``b_sizes``).
 
-    A text that is null or empty, or whose bytes a tokenizer does not give back, has
+    All four are packed integers. A text that is null or empty, or whose bytes a tokenizer does not give back, has
     none. Every row counts, also those with equal ids or without one; texts of any
     length are aligned whole.
     """
@@ -152,7 +154,7 @@ def aligned_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes
             for start, end in slices([len(t.as_buffer()) for t in batch["text"]]):
                 part = batch.slice(start, end - start)
                 found = [pair.align(t.as_py().decode("utf-8", "replace")) for t in part["text"]]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *([_lists(list(c)) for c in zip(*found)])],
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *[pa.array([v.tobytes() for v in column], pa.binary()) for column in zip(*found)]],
                                                  names=["doc_id", "a", "b", "a_sizes", "b_sizes"])
     return documents.select(documents[id_column].cast("long").alias("doc_id"),
                             text_bytes(documents[text_column]).alias("text")).mapInArrow(align, ALIGNED_SCHEMA)
@@ -161,17 +163,19 @@ def aligned_tokens(documents: DataFrame, tokenizer_json: str, piece_model: bytes
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of the batches, about half a million tokens at once."""
     for batch in batches:
-        for start, end in slices(np.diff(batch["a"].offsets.to_numpy()).tolist(), PART_TOKENS):
+        for start, end in slices(compute.binary_length(batch["a"]).to_pylist(), 4 * PART_TOKENS):
             yield batch.slice(start, end - start)
 
 
 def _flat(batch: pa.RecordBatch) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
-    """Values of the list columns of a batch, and where each row's begin and the last one's end."""
+    """Integers of the packed columns of a batch, and where each row's begin and the last one's end."""
     values, starts = {}, {}
     for name in ("a", "b", "a_sizes", "b_sizes"):
         column = batch[name]
-        starts[name] = column.offsets.to_numpy() - column.offsets[0].as_py()
-        values[name] = column.flatten().to_numpy()
+        _, ends, packed = column.buffers()
+        ends = np.frombuffer(ends, "<i4")[column.offset:column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int32)
+        values[name] = np.frombuffer(packed, np.uint8)[ends[0]:ends[-1]].view("<i4") if ends[-1] else np.zeros(0, "<i4")
+        starts[name] = (ends - ends[0]) // 4
     return values, starts
 
 
@@ -264,7 +268,7 @@ def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
         piece_model = file.read()
     path = new_run_dir(spark, "aligned-tokens")
     with arrow_batches(spark, "8m"):
-        aligned_tokens(read_documents(spark, tables_dir), tokenizer_json, piece_model).write.parquet(f"{path}/tokens")
+        aligned_tokens(read_documents(spark, tables_dir), tokenizer_json, piece_model).write.option("compression", "zstd").parquet(f"{path}/tokens")
         # Read twice: for the counts and for the report.
         alignment_report(spark.read.parquet(f"{path}/tokens")).write.parquet(f"{path}/report")
     return spark.read.parquet(f"{path}/report")
