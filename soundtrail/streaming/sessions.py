@@ -12,61 +12,89 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from soundtrail.functions.durations import interval_text, to_millis
 from soundtrail.operators.sessions import DEFAULT_GAP
-from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
+from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT, RAW_EVENT, SESSION_STATS
 from soundtrail.sources.tables import read_stream
-from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, dropped_by_watermark,
-                                          refuse_closed, run_until_drained, write_end_marker)
-from soundtrail.streaming.sinks import write_batch
+from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, refuse_closed,
+                                          run_until_drained, write_end_marker)
+from soundtrail.streaming.session_state import EVENT_FIELDS, ROCKS_DB, keep_sessions, session_rows, settings
+from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
 DEFAULT_WATERMARK = "5 minutes"
+LATE_EVENT = RAW_EVENT
 
 
-def windowed_sessions(events: DataFrame, gap=DEFAULT_GAP, watermark=DEFAULT_WATERMARK,
-                      with_watermark: bool = True) -> DataFrame:
-    """Session statistics of an event stream (userId, timestamp in epoch ms)."""
-    gap_ms = to_millis(gap)
-    timed = events.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
-    if with_watermark:
-        timed = timed.withWatermark("_ts", interval_text(to_millis(watermark)))
-    window = F.session_window("_ts", interval_text(gap_ms)).alias("_sw")
-    agg = timed.groupBy("userId", window).agg(F.count(F.lit(1)).alias("count"))
-    start, end = F.col("_sw.start"), F.col("_sw.end")
-    return agg.select(F.col("userId").cast("long").alias("userId"), F.col("count").cast("long").alias("count"),
-                      start.alias("start"), end.alias("end"),
-                      (F.unix_millis(end) - F.unix_millis(start)).alias("duration"))
+def plain_watermark(events: DataFrame, delay=DEFAULT_WATERMARK) -> DataFrame:
+    """Events with event time ``_ts``, which may arrive ``delay`` behind the latest one."""
+    return events.withColumn("_ts", F.timestamp_millis("timestamp")).withWatermark("_ts", interval_text(to_millis(delay)))
 
 
-def _end_marker_event(spark: SparkSession, schema) -> DataFrame:
-    values = {"timestamp": END_OF_INPUT_MS, "type": "PLAY", "userId": -2 ** 31}
-    row = tuple(values.get(f.name) for f in schema.fields)
-    return spark.createDataFrame([row], schema)
+def user_watermark(events: DataFrame) -> DataFrame:
+    """Events with a watermark by user.
+
+    Odd users' events arrive five minutes late, so one of their events shows
+    that time has reached its event time, and an even user's event only that
+    it has reached event time minus five minutes. The stream is split into
+    the two groups, each with its own delay; the larger of the two watermarks
+    holds for both (``multipleWatermarkPolicy=max``).
+    """
+    odd = F.pmod(F.col("userId"), F.lit(2)) != 0
+    return (plain_watermark(events.where(odd), "0 seconds")
+            .unionByName(plain_watermark(events.where(~odd | F.col("userId").isNull()))))
 
 
-def run_session_stream(spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
-                       watermark=DEFAULT_WATERMARK, close: bool = True):
-    """Append the sessions of ``source`` to the run's ``sessions`` table; optionally close all at the end.
+class SessionStream:
+    """A stream that appends closed sessions to the run's ``sessions`` table and late events to ``late_events``.
 
-    Closing ends the run for good: everything that lands later would count as
-    late, so a closed run refuses to go on.
+    Open sessions stay in the run's state, so a run goes on where it stopped.
+    Closing ends it for good: everything that lands later would count as late,
+    so a closed run refuses to go on.
     """
-    refuse_closed(spark, run)
-    events = source.unionByName(control_stream(spark, run, schema))
-    sessions = windowed_sessions(events, gap, watermark)
 
-    def start():
-        return (sessions.writeStream.format("parquet").outputMode("append")
-                .option("path", run.output("sessions")).option("checkpointLocation", run.checkpoint())
-                .trigger(availableNow=True).start())
+    def __init__(self, spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
+                 timed: Callable[[DataFrame], DataFrame] = plain_watermark):
+        refuse_closed(spark, run)
+        self.spark, self.schema, self.run, self.gap_ms = spark, schema, run, to_millis(gap)
+        events = source.unionByName(control_stream(spark, run, schema)).where(F.col("timestamp").isNotNull())
+        song = F.col("songId") if "songId" in events.columns else F.col("song.id")
+        self._kept = keep_sessions(timed(events.select(song.alias("songId"), "timestamp", "type", "userId")), self.gap_ms)
+
+    def start(self, **trigger) -> StreamingQuery:
+        def process(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                write_batch(session_rows(batch, self.gap_ms), self.run.output("sessions"), batch_id)
+                write_batch(batch.where("late").select(*EVENT_FIELDS), self.run.output("late_events"), batch_id)
+            finally:
+                batch.unpersist()
+        with settings(self.spark, stateStore__providerClass=ROCKS_DB, multipleWatermarkPolicy="max"):
+            writer = self._kept.writeStream.foreachBatch(process).option("checkpointLocation", self.run.checkpoint())
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def mark_end(self) -> None:
+        """Let all open sessions close."""
+        write_end_marker(self.spark, self.run, _end_marker_event(self.spark, self.schema))
+
+    def drain(self, close: bool) -> None:
+        """Process what has landed, and close the run if asked to."""
+        run_until_drained(lambda: self.start(availableNow=True))
+        if close:
+            self.mark_end()
+            run_until_drained(lambda: self.start(availableNow=True))
 
-    first = run_until_drained(start)
-    dropped = dropped_by_watermark(first)
-    if close:
-        write_end_marker(spark, run, _end_marker_event(spark, schema))
-        dropped += dropped_by_watermark(run_until_drained(start))
-    return spark.read.parquet(run.output("sessions")), dropped
+    def results(self) -> tuple[DataFrame, DataFrame]:
+        """Sessions closed and late events met so far."""
+        return (read_table_of_batches(self.spark, self.run.output("sessions"), SESSION_STATS),
+                read_table_of_batches(self.spark, self.run.output("late_events"), LATE_EVENT))
+
+
+def _end_marker_event(spark: SparkSession, schema) -> DataFrame:
+    values = {"timestamp": END_OF_INPUT_MS, "type": "PLAY", "userId": -2 ** 31}
+    row = tuple(values.get(f.name) for f in schema.fields)
+    return spark.createDataFrame([row], schema)
 
 
 def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
@@ -77,9 +105,9 @@ def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str
     the next call with the same ``run_dir``, unless ``close`` ends the run.
     """
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_sessions")
-    out, _ = run_session_stream(spark, read_stream(spark, tables_dir, "enriched_events"), ENRICHED_EVENT, run,
-                                close=close)
-    return out
+    stream = SessionStream(spark, read_stream(spark, tables_dir, "enriched_events"), ENRICHED_EVENT, run)
+    stream.drain(close)
+    return stream.results()[0]
 
 
 def all_enriched_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,9 +132,9 @@ def land_by_arrival(landed: DataFrame, path: str, slices: int) -> Iterator[bool]
         yield i + 1 == slices
 
 
-def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int,
-            read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Replay the valid raw log in order of arrival: land a slice, let ``read`` drain it, land the next.
+def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int, gap,
+            timed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Replay the valid raw log in order of arrival: one stream meets a slice, processes it, and meets the next.
 
     Events dated later than their own arrival would move the watermark past
     all others, so they go to the run's ``future_events`` instead.
@@ -115,80 +143,41 @@ def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int,
     landed = landed_valid_events(spark, tables_dir)
     dated_ahead = F.col("timestamp") > F.unix_millis("ingest_ts")
     write_batch(landed.where(dated_ahead), run.output("future_events"), 0)
-    path = f"{run.root}/replay"
-    for last in land_by_arrival(landed.where(~dated_ahead), path, slices):
-        source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(path)
-        sessions = read(source, last)
-    return sessions
+    path, query = f"{run.root}/replay", None
+    for _ in land_by_arrival(landed.where(~dated_ahead), path, slices):
+        if query is None:
+            source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(path)
+            stream = SessionStream(spark, source, LANDED_EVENT, run, gap, timed)
+            query = stream.start()
+        query.processAllAvailable()
+    stream.mark_end()
+    query.processAllAvailable()
+    query.stop()
+    return stream.results()
 
 
 def stream_late_event_sessions(spark: SparkSession, tables_dir: str, slices: int = 8,
                                run_dir: str | None = None) -> DataFrame:
-    """Replay the raw log in arrival order, one slice per micro-batch, as a session stream.
+    """Replay the raw log in arrival order, slice by slice, as a session stream, and count what is late.
 
-    Events that arrive after the watermark has passed them are dropped, as a
-    windowed stream does by default. Returns one row: sessions emitted, input
-    rows, rows set aside because they are dated later than their arrival, and
-    rows dropped, which are all others that no session counts.
+    Returns one row: sessions emitted, input rows, rows set aside because they
+    are dated later than their arrival, and rows dropped because the session
+    that they would join had closed. The run's ``late_events`` holds the last.
     """
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_late_events")
-    sessions = _replay(spark, tables_dir, run, slices, lambda source, last: run_session_stream(
-        spark, source, LANDED_EVENT, run, close=last)[0])
+    sessions, late = _replay(spark, tables_dir, run, slices, DEFAULT_GAP, plain_watermark)
     replayed = spark.read.schema(LANDED_EVENT).parquet(f"{run.root}/replay").count()
     ahead = spark.read.schema(LANDED_EVENT).parquet(run.output("future_events")).count()
-    return sessions.agg(F.count(F.lit(1)).alias("sessions"), F.coalesce(F.sum("count"), F.lit(0)).alias("_kept")).select(
+    return sessions.agg(F.count(F.lit(1)).alias("sessions")).select(
         "sessions", F.lit(replayed + ahead).cast("long").alias("input_rows"), F.lit(ahead).cast("long").alias("future_rows"),
-        (F.lit(replayed).cast("long") - F.col("_kept")).alias("dropped_rows"))
-
-
-def run_tiered_session_stream(spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
-                              close: bool = True) -> DataFrame:
-    """Append sessions of ``source`` under the per-user watermark rule to the run's ``sessions`` table.
-
-    Odd users' events arrive five minutes late, so one of their events shows
-    that time has reached its event time, and an even user's event only that
-    it has reached event time minus five minutes. The stream is split into
-    the two groups, each with its own watermark delay, and the global
-    watermark is the larger of the two (``multipleWatermarkPolicy=max``).
-    """
-    refuse_closed(spark, run)
-    events = source.unionByName(control_stream(spark, run, schema))
-    timed = events.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
-    odd = F.pmod(F.col("userId"), F.lit(2)) != 0
-    tiered = (timed.where(odd).withWatermark("_ts", "0 seconds")
-              .unionByName(timed.where(~odd | F.col("userId").isNull()).withWatermark("_ts", DEFAULT_WATERMARK)))
-    window = F.session_window("_ts", interval_text(to_millis(gap))).alias("_sw")
-    sessions = (tiered.groupBy("userId", window).agg(F.count(F.lit(1)).alias("count"))
-                .select(F.col("userId").cast("long").alias("userId"), F.col("count").cast("long").alias("count"),
-                        F.col("_sw.start").alias("start"), F.col("_sw.end").alias("end"),
-                        (F.unix_millis("_sw.end") - F.unix_millis("_sw.start")).alias("duration")))
-    policy_key = "spark.sql.streaming.multipleWatermarkPolicy"
-    previous = spark.conf.get(policy_key, "min")
-    spark.conf.set(policy_key, "max")
-    try:
-        def start():
-            return (sessions.writeStream.format("parquet").outputMode("append")
-                    .option("path", run.output("sessions")).option("checkpointLocation", run.checkpoint())
-                    .trigger(availableNow=True).start())
-        run_until_drained(start)
-        if close:
-            write_end_marker(spark, run, _end_marker_event(spark, schema))
-            run_until_drained(start)
-    finally:
-        spark.conf.set(policy_key, previous)
-    return spark.read.parquet(run.output("sessions"))
+        F.lit(late.count()).cast("long").alias("dropped_rows"))
 
 
 def stream_tiered_sessions(spark: SparkSession, tables_dir: str, slices: int = 8, gap=DEFAULT_GAP,
                            run_dir: str | None = None) -> DataFrame:
-    """Session stream of the raw log replayed in arrival order under the per-user watermark rule.
-
-    The replay is fed one arrival-ordered slice per micro-batch (see
-    ``run_tiered_session_stream`` for the rule).
-    """
+    """Session stream of the raw log replayed in arrival order under the per-user rule of :func:`user_watermark`."""
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_tiered_watermark")
-    return _replay(spark, tables_dir, run, slices, lambda source, last: run_tiered_session_stream(
-        spark, source, LANDED_EVENT, run, gap, close=last))
+    return _replay(spark, tables_dir, run, slices, gap, user_watermark)[0]
 
 
 def corrections(published: DataFrame, complete: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from soundtrail.streaming import stateful
 from soundtrail.streaming import topics as stream_topics
 from soundtrail.streaming.bounded import StreamRun
 from soundtrail.streaming.enrich import run_enrichment_stream
-from soundtrail.streaming.sessions import run_session_stream
-from soundtrail.schemas import ENRICHED_EVENT
+from soundtrail.streaming.sessions import SessionStream, plain_watermark, user_watermark
+from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
 
 
 def _tuples(df):
@@ -38,9 +38,11 @@ def test_sessions_stream_resumes_and_equals_batch(spark, small_tables, tmp_path)
     _land(ev.where(F.col("timestamp") <= cut), land, "enriched_events", 1)
     source = spark.readStream.schema(ENRICHED_EVENT).option("recursiveFileLookup", "true").parquet(
         os.path.join(land, "enriched_events.parquet"))
-    run_session_stream(spark, source, ENRICHED_EVENT, run, close=False)
+    SessionStream(spark, source, ENRICHED_EVENT, run).drain(close=False)
     _land(ev.where(F.col("timestamp") > cut), land, "enriched_events", 2)
-    out, _ = run_session_stream(spark, source, ENRICHED_EVENT, run, close=True)
+    stream = SessionStream(spark, source, ENRICHED_EVENT, run)
+    stream.drain(close=True)
+    out, _ = stream.results()
     assert _tuples(out) == _tuples(session_stats(ev))
 
 
@@ -120,16 +122,16 @@ def test_late_rows_of_closed_sessions_are_dropped(spark, tmp_path):
     batches = [[(1, at(13, 5), "PLAY", 1)], [(1, at(13, 5), "PLAY", 1)],
                [(1, at(12, 50), "PLAY", 2), (1, at(12, 10), "PLAY", 3)]]
     run = StreamRun(str(tmp_path / "run"))
-    dropped = 0
     for i, rows in enumerate(batches):
         spark.createDataFrame([(*r, None) for r in rows], LANDED_EVENT).coalesce(1).write.parquet(
             str(land / f"batch={i}"))
         source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
-        out, d = run_session_stream(spark, source, LANDED_EVENT, run, close=(i == len(batches) - 1))
-        dropped += d
+        stream = SessionStream(spark, source, LANDED_EVENT, run)
+        stream.drain(close=(i == len(batches) - 1))
+    out, late = stream.results()
     users = sorted(r["userId"] for r in out.collect())
     assert users == [1, 2]
-    assert dropped == 1
+    assert _tuples(late) == [batches[2][1]]
 
 
 def _drain(df, tmp_path, name):
@@ -157,7 +159,7 @@ def test_enrich_table_function_works_on_a_stream(spark, small_tables, tmp_path):
 
 def test_streak_state_expires_after_the_gap(spark, tmp_path):
     import datetime as dt
-    from soundtrail.schemas import ENRICHED_EVENT
+    from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
 
     def at(h, m):
         return int(dt.datetime(2020, 2, 10, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -194,7 +196,6 @@ def test_publish_stream_resumes_without_republishing(spark, small_tables, tmp_pa
 def test_per_user_watermark_rule_is_stricter_for_even_users(spark, tmp_path):
     import datetime as dt
     from soundtrail.schemas import LANDED_EVENT
-    from soundtrail.streaming.sessions import run_tiered_session_stream
 
     def at(h, m):
         return int(dt.datetime(2012, 2, 10, h, m, tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -209,10 +210,9 @@ def test_per_user_watermark_rule_is_stricter_for_even_users(spark, tmp_path):
                 str(land / f"batch={i}"))
             source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
             close = i == len(batches) - 1
-            if tiered:
-                out = run_tiered_session_stream(spark, source, LANDED_EVENT, run, close=close)
-            else:
-                out, _ = run_session_stream(spark, source, LANDED_EVENT, run, close=close)
+            stream = SessionStream(spark, source, LANDED_EVENT, run, timed=user_watermark if tiered else plain_watermark)
+            stream.drain(close=close)
+            out, _ = stream.results()
         results[tiered] = sorted(r["userId"] for r in out.collect())
     # An odd user's event at 13:00 moves time to 13:00 under the per-user rule. The even user's
     # event at 12:38 would form a session closing at 12:58: late there, but not under a plain
@@ -250,3 +250,21 @@ def test_closed_run_refuses_more_input(spark, small_tables, tmp_path):
     stream_enriched_sessions(spark, small_tables, run_dir=run_dir, close=True)
     with pytest.raises(ValueError, match="closed"):
         stream_enriched_sessions(spark, small_tables, run_dir=run_dir)
+
+
+def test_an_event_joins_a_session_that_is_still_open_behind_the_watermark(spark, tmp_path):
+    """Three batches; the event at minute 1 has no time left of its own, but the session around it is open."""
+    def event(minute, user):
+        return (1, minute * 60_000, "PLAY", user, None)
+
+    land, run = tmp_path / "events", StreamRun(str(tmp_path / "run"))
+    batches = [[event(15, 2), event(32, 1)], [event(1, 2), event(1, 3), event(34, 1)], [event(50, 3), event(33, 2)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, LANDED_EVENT).coalesce(1).write.parquet(str(land / f"batch={i}"))
+        source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
+        stream = SessionStream(spark, source, LANDED_EVENT, run)
+        stream.drain(close=i == 2)
+    sessions, late = stream.results()
+    found = sorted((r["userId"], r["count"], r["duration"] // 60_000) for r in sessions.collect())
+    assert found == [(1, 2, 22), (2, 3, 52), (3, 1, 20)]
+    assert _tuples(late) == [event(1, 3)[:4]]
