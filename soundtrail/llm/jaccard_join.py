@@ -32,8 +32,9 @@ from soundtrail.runtime import new_run_dir
 PIVOTS = 8
 SKETCHED = 8  # one in so many shingles is in the sketch of a set
 BLOCK_SHINGLES = 2_000_000  # shingles of a region that a task compares with as many others at most
-COUNTED_BYTES = 16 << 20  # texts whose shingles are counted together
-COMMON = 1000  # a shingle in more than one of so many texts is common
+HANDLED_BYTES = 16 << 20  # texts handled at once
+COUNTED_SHINGLES = 12_000_000  # shingles counted together, of some 20,000 texts
+COMMON = 5000  # a shingle in more than one of so many texts is common
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -52,9 +53,9 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int, limit: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
-        for start, end in slices([len(t.as_buffer()) for t in batch["text"]], limit):
+        for start, end in slices([len(t.as_buffer()) for t in batch["text"]], HANDLED_BYTES):
             part = batch.slice(start, end - start)
             yield part, [shingle_set(t, words) for t in part["text"].to_pylist()]
 
@@ -65,11 +66,20 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     At most ``COMMON`` times as many as a text has on average. They come last in
     the order of shingles, which keeps regions small; results don't depend on them.
     """
+    def often(sets):
+        found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        kept = times > max(2, len(sets) // COMMON)
+        return pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), pa.array(times[kept])], names=["s", "n"])
+
     def count(batches):
-        for _, sets in _sets(batches, words, COUNTED_BYTES):
-            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = times > max(2, len(sets) // COMMON)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["s", "n"])
+        held, size = [], 0
+        for _, sets in _sets(batches, words):
+            held += sets
+            size += sum(map(len, sets))
+            if size > COUNTED_SHINGLES:
+                yield often(held)
+                held, size = [], 0
+        yield often(held)
     counts = texts.select("text").mapInArrow(count, "s bigint, n bigint").groupBy("s").agg(F.sum("n").alias("n"))
     return np.sort(counts.where(F.col("n") > texts.count() / COMMON).select("s").toArrow()["s"].to_numpy().view(np.uint64))
 
@@ -87,7 +97,7 @@ def _marked(texts: DataFrame, words: int, share: int) -> DataFrame:
         return np.concatenate([shingles[~late], shingles[late]])[:kept if len(shingles) else 0].view(np.int64)
 
     def mark(batches):
-        for part, sets in _sets(batches, words, COUNTED_BYTES):
+        for part, sets in _sets(batches, words):
             keys = [first(s) for s in sets]
             ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -219,8 +229,8 @@ def _with_possible_partners(members: DataFrame, share: int, block: int) -> DataF
     return _in_groups(rows, filtered, "region bigint, node bigint, n_shingles bigint, shingles binary").distinct()
 
 
-def _links(members: DataFrame, texts: DataFrame, words: int, share: int, block: int) -> DataFrame:
-    """Links ``(a, b)`` that join all close sets of each region."""
+def _links(blocks: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
+    """Links ``(a, b)`` that join all close sets of each region, whose members come in ``blocks``."""
     def link(batches):
         for group in _groups(batches):
             nodes, sets = [], []
@@ -233,8 +243,7 @@ def _links(members: DataFrame, texts: DataFrame, words: int, share: int, block:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[side]] for pair in found], pa.int64()) for side in (0, 1)],
                                                  names=["a", "b"])
-    rows = (_in_blocks(members, block).join(texts, F.col("node") == F.col("doc_id"))
-            .select("region", "pair", "node", "shingles", "text"))
+    rows = blocks.join(texts, F.col("node") == F.col("doc_id")).select("region", "pair", "node", "shingles", "text")
     return _in_groups(rows, link, "a bigint, b bigint")
 
 
@@ -254,9 +263,10 @@ def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_co
     nodes = (marked.where("doc_id is not null and n_shingles > 0").groupBy("shingles", "n_shingles")
              .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))).checkpoint()
     members = _regions(nodes, share).join(nodes.drop("keys"), "node")
-    # Read back as a table, few members have a known size, and Spark can do without shuffling all texts.
     _with_possible_partners(members, share, block).write.parquet(f"{folder}/members")
-    links = _links(spark.read.parquet(f"{folder}/members"), texts, words, share, block)
+    # Read back as a table, few members have a known size, and Spark can do without shuffling all texts.
+    _in_blocks(spark.read.parquet(f"{folder}/members"), block).write.parquet(f"{folder}/blocks")
+    links = _links(spark.read.parquet(f"{folder}/blocks"), texts, words, share)
     roots = connected_components(links).select(F.col("node").alias("_node"), "root")
     classes = (nodes.join(roots, F.col("node") == F.col("_node"), "left")
                .select(F.col("shingles").alias("_shingles"), F.coalesce("root", "node").alias("class")))
