@@ -1,11 +1,11 @@
 """Exact Jaccard join of texts by their word shingles.
 
 One minus the Jaccard similarity of two sets is a metric, so distances to a few
-pivots tell which sets can be close at all. Sets without a common shingle are at
-distance one from each other, where the triangle inequality separates nothing.
-The first regions therefore form around documents: two sets that are similar
-enough share one of the first shingles of both, in one order for all texts, and
-meet in the region of the smallest document with that shingle.
+pivots tell which sets can be close at all. Most texts are at distance one from each
+other, though, where the triangle inequality separates nothing. The first regions
+therefore form around documents: the shingles of a set are dealt to one part more than
+the number in which it may differ from a close one, so two close sets have an equal
+part, and they meet in the region of the smallest document with that part.
 
 A region chooses pivots among its sets. Each set belongs to its nearest pivot, and
 also to every other one whose distance is greater by no more than twice the
@@ -21,7 +21,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest, xxh64_intdigest
 
@@ -30,11 +30,9 @@ from soundtrail.llm.texts import read_documents, slices, text_bytes
 from soundtrail.runtime import new_run_dir
 
 PIVOTS = 8
-SKETCHED = 8  # one in so many shingles is in the sketch of a set
+BAND = 1.5  # greatest size in a band of sizes over the least
 BLOCK_SHINGLES = 2_000_000  # shingles of a region that a task compares with as many others at most
 HANDLED_BYTES = 16 << 20  # texts handled at once
-COUNTED_SHINGLES = 12_000_000  # shingles counted together, of some 20,000 texts
-COMMON = 5000  # a shingle in more than one of so many texts is common
 
 
 def shingle_set(text: bytes, words: int) -> np.ndarray:
@@ -60,78 +58,40 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Re
             yield part, [shingle_set(t, words) for t in part["text"].to_pylist()]
 
 
-def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Hashes of shingles that more than one in ``COMMON`` texts has.
+def part_keys(shingles: np.ndarray, share: int) -> np.ndarray:
+    """Hashes of the parts of a set, one of which it has in common with every close set.
 
-    At most ``COMMON`` times as many as a text has on average. They come last in
-    the order of shingles, which keeps regions small; results don't depend on them.
+    The number of parts depends on the band of sizes. A set that may be close to
+    larger ones of the next band has keys for that band too.
     """
-    def often(sets):
-        found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-        kept = times > max(2, len(sets) // COMMON)
-        return pa.RecordBatch.from_arrays([pa.array(found[kept].view(np.int64)), pa.array(times[kept])], names=["s", "n"])
-
-    def count(batches):
-        held, size = [], 0
-        for _, sets in _sets(batches, words):
-            held += sets
-            size += sum(map(len, sets))
-            if size > COUNTED_SHINGLES:
-                yield often(held)
-                held, size = [], 0
-        yield often(held)
-    counts = texts.select("text").mapInArrow(count, "s bigint, n bigint").groupBy("s").agg(F.sum("n").alias("n"))
-    return np.sort(counts.where(F.col("n") > texts.count() / COMMON).select("s").toArrow()["s"].to_numpy().view(np.uint64))
+    size, growth, keys = len(shingles), max(BAND, 100 / share), []
+    band = int(np.log(size) / np.log(growth)) if size else 0
+    for low in (band - 1, band, band + 1):  # the logarithm may be off by one at an edge
+        least, most = (int(np.ceil(growth ** edge)) for edge in (low, low + 1))
+        if size and share * least <= 100 * size and size < most:
+            parts = 2 * (most - 1) * (100 - share) // (100 + share) + 1
+            part = shingles % np.uint64(parts)
+            sums = np.arange(parts, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(most)
+            np.add.at(sums, part, shingles)
+            keys.append(sums)
+    return np.concatenate(keys).view(np.int64) if keys else np.zeros(0, np.int64)
 
 
 def _marked(texts: DataFrame, words: int, share: int) -> DataFrame:
-    """For each text the size, a digest and a sketch of its set, and the shingles one of which every similar set has too."""
-    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
-
-    def first(shingles):
-        kept = len(shingles) + 1 - -(-share * len(shingles) // 100)
-        known = common.value
-        late = np.zeros(len(shingles), bool)
-        if len(known):
-            late = known[np.minimum(np.searchsorted(known, shingles), len(known) - 1)] == shingles
-        return np.concatenate([shingles[~late], shingles[late]])[:kept if len(shingles) else 0].view(np.int64)
-
+    """For each text the size and a digest of its set, and the keys of its parts."""
     def mark(batches):
-        for part, sets in _sets(batches, words):
-            keys = [first(s) for s in sets]
-            ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
-                 pa.array([_sketch(s) for s in sets], pa.binary())],
-                names=["doc_id", "n_shingles", "shingles", "keys", "sketch"])
-    return texts.mapInArrow(mark, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>, sketch binary")
-
-
-def _sketch(shingles: np.ndarray) -> bytes:
-    """Half of the hash of every shingle whose other half is divisible by ``SKETCHED``."""
-    return np.unique((shingles[shingles % np.uint64(SKETCHED) == 0] >> np.uint64(32)).astype("<u4")).tobytes()
-
-
-def may_have_partner(sketches: list[np.ndarray], sizes: np.ndarray, share: int) -> np.ndarray:
-    """Which sets may be close to another one, judged by their sketches.
-
-    Sketches of two sets never differ in more shingles than the sets do, so no close pair is lost.
-    """
-    universe, codes = np.unique(np.concatenate(sketches), return_inverse=True)
-    lengths, found = np.array([len(s) for s in sketches]), np.zeros(len(sketches), bool)
-    edges = np.concatenate([[0], np.cumsum(lengths)])
-    for i in range(len(sketches)):
-        if not found[i]:
-            marks = np.zeros(len(universe), bool)
-            marks[codes[edges[i]:edges[i + 1]]] = True
-            common = np.diff(np.concatenate([[0], np.cumsum(marks[codes])])[edges])
-            close = (100 + share) * (lengths + lengths[i] - 2 * common) <= (100 - share) * (sizes + sizes[i])
-            close[i] = False
-            found |= close
-            found[i] = close.any()
-    return found
+        for batch in batches:
+            for start, end in slices([len(t.as_buffer()) for t in batch["text"]], HANDLED_BYTES):
+                part = batch.slice(start, end - start)
+                sets = [shingle_set(t, words) for t in part["text"].to_pylist()]
+                keys = [part_keys(s, share) for s in sets]
+                ends = np.cumsum([0] + [len(k) for k in keys]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                     pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int64), *keys])))],
+                    names=["doc_id", "n_shingles", "shingles", "keys"])
+    return texts.mapInArrow(mark, "doc_id bigint, n_shingles bigint, shingles binary, keys array<bigint>")
 
 
 def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
@@ -140,7 +100,7 @@ def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     Sets that other links already join get none of their own.
     """
     sizes, root, links = np.array([len(s) for s in sets]), np.arange(len(sets)), []
-    bands = np.floor(np.log(sizes) / _band_width(share)) if share < 100 else sizes
+    bands = np.floor(np.log(sizes) / (1.001 * np.log(100 / share))) if share < 100 else sizes
     regions = [np.flatnonzero((bands == b) | (bands == b + 1)) for b in np.unique(bands)]
     universe, codes = np.unique(np.concatenate(sets), return_inverse=True)
     codes = np.split(codes, np.cumsum(sizes)[:-1])
@@ -168,24 +128,11 @@ def close_sets(sets: list[np.ndarray], share: int) -> list[tuple[int, int]]:
     return links
 
 
-def _regions(nodes: DataFrame, share: int) -> DataFrame:
-    """``(region, node)``: which sets may be close to which others.
-
-    Close sets share a key and lie in the same or in neighbouring bands of size. The
-    smallest node with a key in two such bands names their region.
-    """
-    band = F.floor(F.log("n_shingles") / _band_width(share)) if share < 100 else F.col("n_shingles")
-    keyed = nodes.select("node", band.cast("int").alias("band"), F.explode("keys").alias("key"))
-    repeated = keyed.groupBy("key").count().where("count > 1").select("key")
-    banded = (keyed.join(repeated, "key", "left_semi").checkpoint()
-              .select("node", "key", F.explode(F.array(F.col("band"), F.col("band") + 1)).alias("band")))
-    regions = (banded.groupBy("key", "band").agg(F.min("node").alias("region"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    return banded.join(regions, ["key", "band"]).select("region", "node").distinct()
-
-
-def _band_width(share: int) -> float:
-    """Greatest difference between the logarithms of the sizes of two close sets, and a little more."""
-    return 1.001 * float(np.log(100 / share))
+def _regions(keyed: DataFrame) -> DataFrame:
+    """``(region, node)``: the sets of ``keyed(node, key)`` that share a key, and the smallest node with it."""
+    same = Window.partitionBy("key")
+    return (keyed.select("node", F.min("node").over(same).alias("region"), F.max("node").over(same).alias("last"))
+            .where("region < last").select("region", "node").distinct())
 
 
 def _in_blocks(members: DataFrame, block: int) -> DataFrame:
@@ -203,48 +150,24 @@ def _in_blocks(members: DataFrame, block: int) -> DataFrame:
             .select(F.explode(F.coalesce(pairs, F.array(F.lit(0).cast("long")))).alias("pair"), *members.columns))
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Rows of each pair of blocks, without the two columns that name it."""
-    rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
-    for _, group in groupby(rows, key=lambda row: row[:2]):
-        yield [row[2:] for row in group]
-
-
-def _in_groups(rows: DataFrame, function, schema: str) -> DataFrame:
-    return rows.repartition("region", "pair").sortWithinPartitions("region", "pair").mapInArrow(function, schema)
-
-
-def _with_possible_partners(members: DataFrame, share: int, block: int) -> DataFrame:
-    """The members whose sketches leave it open whether another one of their region is close."""
-    def filtered(batches):
-        for group in _groups(batches):
-            regions, nodes, sizes, digests, sketches = zip(*group)
-            kept = np.flatnonzero(may_have_partner([np.frombuffer(s, "<u4") for s in sketches], np.array(sizes), share))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([column[i] for i in kept], kind) for column, kind in
-                 zip((regions, nodes, sizes, digests), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["region", "node", "n_shingles", "shingles"])
-    rows = _in_blocks(members, SKETCHED * block).select("region", "pair", F.col("region").alias("_region"), "node", "n_shingles",
-                                                        "shingles", "sketch")
-    return _in_groups(rows, filtered, "region bigint, node bigint, n_shingles bigint, shingles binary").distinct()
-
-
 def _links(blocks: DataFrame, texts: DataFrame, words: int, share: int) -> DataFrame:
     """Links ``(a, b)`` that join all close sets of each region, whose members come in ``blocks``."""
-    def link(batches):
-        for group in _groups(batches):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = chain.from_iterable(zip(*(c.to_pylist() for c in batch.columns)) for batch in batches)
+        for _, group in groupby(rows, key=lambda row: row[:2]):
             nodes, sets = [], []
-            for node, digest, text in group:
+            for _, _, node, digest, text in group:
                 shingles = shingle_set(text, words)
                 if xxh3_128_digest(shingles.tobytes()) == digest:  # else another text with the same id
                     nodes.append(node)
                     sets.append(shingles)
             found = close_sets(sets, share) if len(sets) > 1 else []
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[side]] for pair in found], pa.int64()) for side in (0, 1)],
+                yield pa.RecordBatch.from_arrays([pa.array([nodes[pair[i]] for pair in found], pa.int64()) for i in (0, 1)],
                                                  names=["a", "b"])
     rows = blocks.join(texts, F.col("node") == F.col("doc_id")).select("region", "pair", "node", "shingles", "text")
-    return _in_groups(rows, link, "a bigint, b bigint")
+    return (rows.repartition("region", "pair").sortWithinPartitions("region", "pair")
+            .mapInArrow(link, "a bigint, b bigint"))
 
 
 def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_column: str = "doc_id",
@@ -260,12 +183,14 @@ def jaccard_classes(documents: DataFrame, words: int = 3, share: int = 90, id_co
     texts = documents.select(documents[id_column].cast("long").alias("doc_id"), text_bytes(documents[text_column]).alias("text"))
     _marked(texts, words, share).write.parquet(f"{folder}/marked")
     marked = spark.read.parquet(f"{folder}/marked")
-    nodes = (marked.where("doc_id is not null and n_shingles > 0").groupBy("shingles", "n_shingles")
-             .agg(F.min("doc_id").alias("node"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"))).checkpoint()
-    members = _regions(nodes, share).join(nodes.drop("keys"), "node")
-    _with_possible_partners(members, share, block).write.parquet(f"{folder}/members")
-    # Read back as a table, few members have a known size, and Spark can do without shuffling all texts.
-    _in_blocks(spark.read.parquet(f"{folder}/members"), block).write.parquet(f"{folder}/blocks")
+    (marked.where("doc_id is not null and n_shingles > 0").groupBy("shingles", "n_shingles")
+     .agg(F.min("doc_id").alias("node")).write.parquet(f"{folder}/nodes"))
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    keyed = (marked.select(F.col("doc_id").alias("node"), "shingles", "keys").join(nodes, ["node", "shingles"], "left_semi")
+             .select("node", F.explode("keys").alias("key")))
+    # Read back as tables, few members have a known size, and Spark can do without shuffling all texts.
+    _regions(keyed).write.parquet(f"{folder}/members")
+    _in_blocks(spark.read.parquet(f"{folder}/members").join(nodes, "node"), block).write.parquet(f"{folder}/blocks")
     links = _links(spark.read.parquet(f"{folder}/blocks"), texts, words, share)
     roots = connected_components(links).select(F.col("node").alias("_node"), "root")
     classes = (nodes.join(roots, F.col("node") == F.col("_node"), "left")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from soundtrail.llm.jaccard_join import _sketch, close_sets, jaccard_classes, may_have_partner, shingle_set
+from soundtrail.llm.jaccard_join import close_sets, jaccard_classes, part_keys
 
 
 def shingles(text, words=3):
@@ -54,16 +54,15 @@ def test_close_sets_equal_all_pairs(share):
     assert root == classes(sets, share)
 
 
-def test_sketches_lose_no_close_pair():
-    rng = random.Random(8)
-    sets = [shingle_set(t.encode(), 3) for t in varied(rng, 20, 6, 6)]
-    possible = may_have_partner([np.frombuffer(_sketch(s), "<u4") for s in sets], np.array([len(s) for s in sets]), 90)
-    for i, a in enumerate(sets):
-        for b in sets[:i]:
-            common = len(np.intersect1d(a, b))
-            if 100 * common >= 90 * (len(a) + len(b) - common):
-                assert possible[i]
-    assert not possible.all()
+@pytest.mark.parametrize("share", [60, 90, 100])
+def test_close_sets_share_a_key(share):
+    rng = np.random.default_rng(share)
+    for size in [1, 2, 9, 10, 11, 19, 20, 21, 57, 300, 2000] * 20:
+        universe = rng.integers(0, 2 ** 64, 3 * size, dtype=np.uint64)
+        a, changes = universe[:size], rng.integers(0, size // 4 + 1, 2)
+        b = np.concatenate([a[changes[0]:], universe[size:size + changes[1]]])
+        if 100 * len(np.intersect1d(a, b)) >= share * len(np.union1d(a, b)):
+            assert len(np.intersect1d(part_keys(np.unique(a), share), part_keys(np.unique(b), share)))
 
 
 @pytest.mark.parametrize("block", [500, 2_000_000])
