@@ -63,9 +63,9 @@ JOBS = {
     "ingest_json_events": topics.parsed_json_events,
     "json_topic_quarantine": topics.unparsable_json_records,
     "json_topic_session_stats": topics.json_topic_sessions,
-    "publish_events_avro": topics.published_avro_events,
-    "publish_events_json": topics.published_json_events,
-    "publish_events": topics.publishable_enriched_events,
+    "publish_events_avro": topics.publish_log_as_avro,
+    "publish_events_json": topics.publish_log_as_json,
+    "publish_events": topics.publish_enriched_log,
     "topic_session_stats": topics.topic_sessions,
     "topic_enrich_sql": topics.topic_sql_enrichment,
     "merge_feeds": topics.merged_feeds,

@@ -18,7 +18,7 @@ from soundtrail.plans.sessions import raw_log_sessions
 from soundtrail.runtime import new_run_dir, table_path
 from soundtrail.sources.tables import (read_avro_topic, read_enriched_events, read_json_topic,
                                        read_schema_registry, read_song_events)
-from soundtrail.sources.topics import POSITION, distinct_positions
+from soundtrail.sources.topics import POSITION, distinct_positions, write_topic
 from soundtrail.operators.partitioning import spread
 
 SONG_EVENT_SUBJECT = "SongEventAvro"
@@ -379,27 +379,54 @@ def avro_event_records(events: DataFrame) -> DataFrame:
 
 
 def published_avro_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid raw events with their framed Avro value (schema 1), as published to ``input-avro``."""
+    """Valid raw events with their framed Avro value (schema 1)."""
     return avro_event_records(spread(raw_events(spark, tables_dir))).select("songId", "timestamp", "type", "userId", "value")
 
 
 def published_json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid raw events with their compact JSON value, as published to ``input``."""
+    """Valid raw events with their compact JSON value."""
     ev = raw_events(spark, tables_dir)
     return ev.select("songId", "timestamp", "type", "userId", event_json_bytes().alias("value"))
 
 
-def publish_landed_log(spark: SparkSession, tables_dir: str, topic: str = "input-avro",
-                       bootstrap_servers: str | None = None, landing_path: str | None = None) -> None:
-    """Publish the valid log to ``topic`` as framed Avro, in arrival order, with null keys.
+def publish_log(spark: SparkSession, tables_dir: str, topic: str, address: str, as_json: bool = False,
+                writer: str | None = None) -> None:
+    """Append the valid raw log to ``topic`` in order of arrival: framed Avro or JSON values, keys null.
 
-    Records are range-partitioned and sorted by arrival time, so each
-    partition of the write holds one contiguous stretch of arrival order.
+    Each partition of the topic gets stretches of the log one after another. A
+    second call with the same ``writer`` publishes nothing.
     """
-    from soundtrail.sources.topics import write_topic
-    ev = landed_valid_events(spark, tables_dir)
-    ordered = avro_event_records(ev).repartitionByRange("ingest_ts").sortWithinPartitions("ingest_ts")
-    write_topic(ordered.select("value"), topic, bootstrap_servers, landing_path)
+    ordered = landed_valid_events(spark, tables_dir).repartitionByRange("ingest_ts").sortWithinPartitions("ingest_ts")
+    records = ordered.withColumn("value", event_json_bytes()) if as_json else avro_event_records(ordered)
+    write_topic(records.select("value", F.col("ingest_ts").alias("timestamp")), topic, address, writer)
+
+
+def publish_log_as_avro(spark: SparkSession, tables_dir: str, topic: str = "input-avro",
+                        output_dir: str | None = None) -> DataFrame:
+    """Publish the log to an Avro topic and set its invalid rows aside; returns the records with their events."""
+    folder = output_dir or new_run_dir(spark, "publish_log")
+    publish_log(spark, tables_dir, topic, f"{folder}/topics")
+    quarantine_events(read_song_events(spark, tables_dir)).write.mode("append").parquet(f"{folder}/quarantine")
+    return published_avro_events(spark, tables_dir)
+
+
+def publish_log_as_json(spark: SparkSession, tables_dir: str, topic: str = "input",
+                        output_dir: str | None = None) -> DataFrame:
+    """Publish the log to a JSON topic and set its invalid rows aside; returns the records with their events."""
+    folder = output_dir or new_run_dir(spark, "publish_log")
+    publish_log(spark, tables_dir, topic, f"{folder}/topics", as_json=True)
+    quarantine_events(read_song_events(spark, tables_dir)).write.mode("append").parquet(f"{folder}/quarantine")
+    return published_json_events(spark, tables_dir)
+
+
+def publish_enriched_log(spark: SparkSession, tables_dir: str, topic: str = "input-avro",
+                         output_dir: str | None = None) -> DataFrame:
+    """Publish enriched events as raw wire records and set those that can't be aside; returns the records."""
+    folder = output_dir or new_run_dir(spark, "publish_enriched_log")
+    records = publishable_enriched_events(spark, tables_dir)
+    write_topic(records.select("value"), topic, f"{folder}/topics")
+    unpublishable_enriched_events(spark, tables_dir).write.mode("append").parquet(f"{folder}/quarantine")
+    return records
 
 
 def event_topic_records(landed: DataFrame, topic: str = "input-avro", partitions: int = 10) -> DataFrame:

@@ -207,16 +207,17 @@ class _StreamReader(_Records, DataSourceStreamReader):
 class _Writer:
     """Writes files in tasks and commits them together."""
 
-    def __init__(self, path: str, topic: str, partitions: int, writer: str | None):
-        self.path, self.topic, self.partitions, self.writer = path, topic, partitions, writer
+    def __init__(self, path: str, topic: str, partitions: int, writer: str | None, batch: int):
+        self.path, self.topic, self.partitions, self.writer, self.batch = path, topic, partitions, writer, batch
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         return Written(TopicFolder(self.path).write(iterator, self.partitions))
 
-    def commit(self, messages: list[Written | None], batch: int = 0) -> None:
-        TopicFolder(self.path).add([file for m in messages if m for file in m.files], self.topic, self.writer, batch)
+    def commit(self, messages: list[Written | None], batch: int | None = None) -> None:
+        TopicFolder(self.path).add([file for m in messages if m for file in m.files], self.topic, self.writer,
+                                   self.batch if batch is None else batch)
 
-    def abort(self, messages: list[Written | None], batch: int = 0) -> None:
+    def abort(self, messages: list[Written | None], batch: int | None = None) -> None:
         TopicFolder(self.path).discard([file for m in messages if m for file in m.files])
 
 
@@ -233,8 +234,8 @@ class TopicLog(DataSource):
 
     Options: ``path``; for reading in streams ``startingOffsets`` (``earliest``,
     ``latest`` or JSON like ``{"0": 17}``); for writing ``topic``, the name that
-    readers see, ``partitions`` (10) and ``writer``, the name under which each batch
-    counts once. Written rows need a binary ``value`` and may have ``key``,
+    readers see, ``partitions`` (10) and ``writer``, the name under which each
+    numbered ``batch`` counts once. Written rows need a binary ``value`` and may have ``key``,
     ``timestamp`` and ``partition``; without the last, each task fills one partition.
     """
 
@@ -254,7 +255,7 @@ class TopicLog(DataSource):
     def _writer_arguments(self) -> tuple:
         path = self.options["path"]
         return (path, self.options.get("topic") or path.rstrip("/").rsplit("/", 1)[-1],
-                int(self.options.get("partitions", 10)), self.options.get("writer"))
+                int(self.options.get("partitions", 10)), self.options.get("writer"), int(self.options.get("batch", 0)))
 
     def writer(self, schema, overwrite: bool) -> DataSourceArrowWriter:
         return _BatchWriter(*self._writer_arguments())
@@ -270,11 +271,11 @@ def read_topic_log(spark: SparkSession, path: str, streaming: bool = False, star
     return reader.format("topic_log").option("path", path).load()
 
 
-def append_to_topic_log(records: DataFrame, path: str, topic: str, writer: str | None = None) -> None:
-    """Append records to the topic in ``path``. A second write under the same ``writer`` adds nothing."""
+def append_to_topic_log(records: DataFrame, path: str, topic: str, writer: str | None = None, batch: int = 0) -> None:
+    """Append records to the topic in ``path``. The same ``batch`` of a ``writer`` adds nothing a second time."""
     records.sparkSession.dataSource.register(TopicLog)
     out = records.write.format("topic_log").mode("append").option("path", path).option("topic", topic)
-    (out.option("writer", writer) if writer else out).save()
+    (out.option("writer", writer).option("batch", batch) if writer else out).save()
 
 
 def stream_to_topic_log(records: DataFrame, path: str, topic: str, checkpoint: str) -> DataStreamWriter:

@@ -1,17 +1,17 @@
-"""Landed topics: records with Kafka's columns (key, value, topic, partition,
-offset, timestamp, timestampType), read from a landing table or a broker,
-and written to a broker or to a landing folder.
+"""Topics: records with the columns of a broker (key, value, topic, partition, offset,
+timestamp, timestampType).
 
-A broker is used when ``bootstrap_servers`` is given (it needs Spark's Kafka
-connector on the cluster); otherwise records land as Parquet with the same
-columns, which is also how the landed tables arrive.
+They are read from and written to a folder of topics (see ``topic_log``) or, given
+its address and Spark's connector on the cluster, a broker.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from soundtrail.sources.topic_log import append_to_topic_log, read_topic_log
+
+BROKER = "kafka://"
 POSITION = ("topic", "partition", "offset")
 
 
@@ -26,28 +26,24 @@ def distinct_positions(records: DataFrame) -> DataFrame:
     return records.distinct()
 
 
-def read_topic(spark: SparkSession, topic: str, bootstrap_servers: str, starting_offsets: str = "earliest",
-               streaming: bool = False) -> DataFrame:
-    """Records of a broker topic, from ``starting_offsets`` (earliest by default)."""
-    reader = spark.readStream if streaming else spark.read
-    return (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-
+def read_topic(spark: SparkSession, topic: str, address: str, streaming: bool = False,
+               starting_offsets: str = "earliest") -> DataFrame:
+    """Records of ``topic`` at ``address``, a folder of topics or ``kafka://`` and the servers of a broker."""
+    if not address.startswith(BROKER):
+        return read_topic_log(spark, f"{address}/{topic}", streaming, starting_offsets)
+    reader = (spark.readStream if streaming else spark.read).format("kafka").option("startingOffsets", starting_offsets)
+    return reader.option("kafka.bootstrap.servers", address.removeprefix(BROKER)).option("subscribe", topic).load()
 
-def topic_records(values: DataFrame, topic: str, key: str | None = None) -> DataFrame:
-    """Shape ``values`` (a DataFrame with a binary ``value``) as records for ``topic``; key null unless given."""
-    key_col = F.col(key).cast("binary") if key else F.lit(None).cast("binary")
-    return values.select(key_col.alias("key"), F.col("value"), F.lit(topic).alias("topic"))
 
+def write_topic(records: DataFrame, topic: str, address: str, writer: str | None = None, batch: int = 0) -> None:
+    """Append ``records`` (a binary ``value``; optional ``key``, ``timestamp``) to ``topic`` at ``address``.
 
-def write_topic(values: DataFrame, topic: str, bootstrap_servers: str | None = None,
-                landing_path: str | None = None, key: str | None = None) -> None:
-    """Publish a batch of values to ``topic`` on a broker, or land them as Parquet records."""
-    records = topic_records(values, topic, key)
-    if bootstrap_servers:
-        (records.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    In a folder of topics, the same ``batch`` of a ``writer`` adds nothing a second
+    time; a broker has no such memory.
+    """
+    if address.startswith(BROKER):
+        columns = [c for c in ("key", "value") if c in records.columns]
+        (records.select(*columns).write.format("kafka").option("kafka.bootstrap.servers", address.removeprefix(BROKER))
          .option("topic", topic).save())
-    elif landing_path:
-        records.write.mode("append").parquet(landing_path)
     else:
-        raise ValueError("give bootstrap_servers or landing_path")
+        append_to_topic_log(records, f"{address}/{topic}", topic, writer, batch)

@@ -19,7 +19,7 @@ from soundtrail.operators.sessions import DEFAULT_GAP
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT, RAW_EVENT, SESSION_STATS
 from soundtrail.sources.tables import read_stream
 from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, refuse_closed,
-                                          run_until_drained, write_end_marker)
+                                          write_end_marker)
 from soundtrail.streaming.session_state import EVENT_FIELDS, ROCKS_DB, keep_sessions, session_rows, settings
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
@@ -51,28 +51,32 @@ class SessionStream:
 
     Open sessions stay in the run's state, so a run goes on where it stopped.
     Closing ends it for good: everything that lands later would count as late,
-    so a closed run refuses to go on.
+    so a closed run refuses to go on. ``publish`` gets the sessions of each batch
+    and its number, possibly more than once.
     """
 
     def __init__(self, spark: SparkSession, source: DataFrame, schema, run: StreamRun, gap=DEFAULT_GAP,
-                 timed: Callable[[DataFrame], DataFrame] = plain_watermark):
+                 timed: Callable[[DataFrame], DataFrame] = plain_watermark,
+                 publish: Callable[[DataFrame, int], None] | None = None):
         refuse_closed(spark, run)
-        self.spark, self.schema, self.run, self.gap_ms = spark, schema, run, to_millis(gap)
+        self.spark, self.schema, self.run, self.gap_ms, self.publish = spark, schema, run, to_millis(gap), publish
         events = source.unionByName(control_stream(spark, run, schema)).where(F.col("timestamp").isNotNull())
         song = F.col("songId") if "songId" in events.columns else F.col("song.id")
         self._kept = keep_sessions(timed(events.select(song.alias("songId"), "timestamp", "type", "userId")), self.gap_ms)
 
-    def start(self, **trigger) -> StreamingQuery:
+    def start(self) -> StreamingQuery:
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
-                write_batch(session_rows(batch, self.gap_ms), self.run.output("sessions"), batch_id)
+                sessions = session_rows(batch, self.gap_ms)
+                write_batch(sessions, self.run.output("sessions"), batch_id)
+                if self.publish:
+                    self.publish(sessions, batch_id)
                 write_batch(batch.where("late").select(*EVENT_FIELDS), self.run.output("late_events"), batch_id)
             finally:
                 batch.unpersist()
         with settings(self.spark, stateStore__providerClass=ROCKS_DB, multipleWatermarkPolicy="max"):
-            writer = self._kept.writeStream.foreachBatch(process).option("checkpointLocation", self.run.checkpoint())
-            return (writer.trigger(**trigger) if trigger else writer).start()
+            return self._kept.writeStream.foreachBatch(process).option("checkpointLocation", self.run.checkpoint()).start()
 
     def mark_end(self) -> None:
         """Let all open sessions close."""
@@ -80,10 +84,14 @@ class SessionStream:
 
     def drain(self, close: bool) -> None:
         """Process what has landed, and close the run if asked to."""
-        run_until_drained(lambda: self.start(availableNow=True))
-        if close:
-            self.mark_end()
-            run_until_drained(lambda: self.start(availableNow=True))
+        query = self.start()
+        try:
+            query.processAllAvailable()
+            if close:
+                self.mark_end()
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
     def results(self) -> tuple[DataFrame, DataFrame]:
         """Sessions closed and late events met so far."""

@@ -16,10 +16,13 @@ from pyspark.errors import AnalysisException
 
 from soundtrail.functions import avro as A
 from soundtrail.functions.jsoncodec import with_parsed_events
-from soundtrail.operators.validation import quarantine_events, valid_events
+from soundtrail.operators.validation import quarantine_events, valid_landed_events
 from soundtrail.sources.tables import read_schema_registry, read_stream
-from soundtrail.sources.topics import POSITION
-from soundtrail.streaming.bounded import StreamRun, run_until_drained
+from soundtrail.sources.topics import POSITION, read_topic, write_topic
+from soundtrail.operators.sessions import DEFAULT_GAP
+from soundtrail.schemas import RAW_EVENT
+from soundtrail.streaming.bounded import StreamRun, refuse_closed, run_until_drained
+from soundtrail.streaming.sessions import SessionStream
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
 EVENT_COLUMNS = "songId bigint, timestamp bigint, type string, userId int"
@@ -110,10 +113,10 @@ def stream_publish_avro(spark: SparkSession, tables_dir: str, topic: str = "inpu
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            framed = A.with_frame(valid_events(batch), "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1, values_of)
-            records = framed.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
-                                    "songId", "timestamp", "type", "userId")
-            write_batch(records, records_path, batch_id)
+            framed = A.with_frame(valid_landed_events(batch), "value", A.SONG_EVENT_SCHEMA_ID, A.SONG_EVENT_V1, values_of)
+            write_batch(framed.select("songId", "timestamp", "type", "userId", "value"), records_path, batch_id)
+            write_topic(framed.select("value", F.col("ingest_ts").alias("timestamp")), topic, run.output("topics"),
+                        run.checkpoint(), batch_id)
             write_batch(quarantine_events(batch), quarantine_path, batch_id)
         finally:
             batch.unpersist()
@@ -133,50 +136,50 @@ def _topic_events(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataF
             .parquet(StreamRun(f"{run.root}/ingest").output("events")))
 
 
-def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap="20 minutes", watermark: str = "5 minutes",
-                          topic: str = "output-avro", close: bool = True, run_dir: str | None = None) -> DataFrame:
+def topic_session_stream(spark: SparkSession, events: DataFrame, run: StreamRun, address: str, topic: str,
+                         gap=DEFAULT_GAP) -> SessionStream:
+    """Sessions of a stream of decoded topic events, each published to ``topic`` as a statistics record once it closes."""
+    from soundtrail.plans.topics import statistics_records
+
+    def publish(sessions: DataFrame, batch_id: int) -> None:
+        write_topic(statistics_records(sessions).select("value"), topic, address, run.checkpoint(), batch_id)
+    return SessionStream(spark, events, RAW_EVENT, run, gap, publish=publish)
+
+
+def topic_event_stream(spark: SparkSession, tables_dir: str, topic: str, address: str) -> DataFrame:
+    """Events decoded from ``topic`` at ``address`` as a stream, from its earliest offset on."""
+    schemas = A.registry_schemas(read_schema_registry(spark, tables_dir), "SongEventAvro")
+    decoded = A.decode_frames(read_topic(spark, topic, address, streaming=True).select("value"), "value", schemas)
+    return decoded.where("decoded").select(*RAW_EVENT.fieldNames())
+
+
+def stream_topic_sessions(spark: SparkSession, tables_dir: str, gap=DEFAULT_GAP, topic: str = "output-avro",
+                          close: bool = False, run_dir: str | None = None) -> DataFrame:
     """Topic to topic as one stream: decode landed Avro events, sessionise, publish framed statistics.
 
-    Each session is appended once, after it closes, to the run's ``records``
-    landing (key null, value, topic, and the statistics for inspection).
-    The query is checkpointed; a stopped run resumes without losing or
-    repeating sessions. ``close`` appends an end-of-input record that
-    closes the sessions still open.
+    Each session is published once, after it closes, to ``topic`` among the
+    run's ``topics``. A stopped run resumes without losing or repeating
+    sessions. ``close`` ends the run and closes the sessions still open.
     """
-    from soundtrail.functions.durations import interval_text, to_millis
-    from soundtrail.streaming.bounded import END_OF_INPUT_MS, control_stream, write_end_marker
+    from soundtrail.plans.topics import statistics_records
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_topic_sessions")
-    marker = spark.createDataFrame([(0, END_OF_INPUT_MS, "PLAY", -2 ** 31)], EVENT_COLUMNS)
-    events = (_topic_events(spark, tables_dir, run).unionByName(control_stream(spark, run, marker.schema))
-              .withColumn("_ts", F.timestamp_millis("timestamp")).withWatermark("_ts", watermark))
-    window = F.session_window("_ts", interval_text(to_millis(gap))).alias("_sw")
-    stats = (events.groupBy("userId", window).agg(F.count(F.lit(1)).alias("count"))
-             .select(F.col("userId").cast("long").alias("userId"), F.col("count").cast("long").alias("count"),
-                     F.col("_sw.start").alias("start"), F.col("_sw.end").alias("end"),
-                     (F.unix_millis("_sw.end") - F.unix_millis("_sw.start")).alias("duration")))
-    values = {"userId": F.col("userId"), "count": F.col("count"), "start": F.unix_millis("start"),
-              "end": F.unix_millis("end"), "duration": F.col("duration")}
-    framed = A.with_frame(stats, "value", A.USER_STATISTICS_SCHEMA_ID, A.USER_STATISTICS, values)
-    records = framed.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
-                            "userId", "count", "start", "end", "duration")
+    refuse_closed(spark, run)
+    stream = topic_session_stream(spark, _topic_events(spark, tables_dir, run), run, run.output("topics"), topic, gap)
+    stream.drain(close)
+    return statistics_records(stream.results()[0])
 
-    def start():
-        return (records.writeStream.format("parquet").outputMode("append").option("path", run.output("records"))
-                .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
 
-    run_until_drained(start)
-    if close:
-        write_end_marker(spark, run, marker)
-        run_until_drained(start)
-    return spark.read.parquet(run.output("records")).select("userId", "count", "start", "end", "duration", "value")
+def all_topic_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session of the landed Avro topic, by a stream that closes them all at the end of its input."""
+    return stream_topic_sessions(spark, tables_dir, close=True)
 
 
 def stream_topic_sql_enrichment(spark: SparkSession, tables_dir: str, topic: str = "output-sql-avro",
                                 run_dir: str | None = None) -> DataFrame:
     """The SQL enrichment job as a stream: decoded topic events joined to the catalog in SQL.
 
-    Matched rows are framed as enriched records and land in ``records``;
-    unmatched rows (title null) are kept in ``unmatched``. Both come from
+    Matched rows are framed as enriched records, which land in ``records`` and
+    are published to ``topic`` among the run's ``topics``; unmatched rows (title null) are kept in ``unmatched``. Both come from
     one read of the source per micro-batch, written under the batch id so
     a replayed batch lands once.
     """
@@ -193,8 +196,8 @@ def stream_topic_sql_enrichment(spark: SparkSession, tables_dir: str, topic: str
         batch.persist()
         try:
             matched = enriched_records(batch.where(F.col("title").isNotNull()))
-            write_batch(matched.select(F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
-                                       *batch.columns), records_path, batch_id)
+            write_batch(matched, records_path, batch_id)
+            write_topic(matched.select("value"), topic, run.output("topics"), run.checkpoint(), batch_id)
             write_batch(batch.where(F.col("title").isNull()), unmatched_path, batch_id)
         finally:
             batch.unpersist()

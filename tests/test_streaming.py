@@ -105,7 +105,7 @@ def test_avro_ingest_stream_writes_each_position_once(spark, small_tables, tmp_p
 
 
 def test_topic_to_topic_streams_equal_batch(spark, small_tables, tmp_path):
-    sessions_out = stream_topics.stream_topic_sessions(spark, small_tables, run_dir=str(tmp_path / "sessions"))
+    sessions_out = stream_topics.stream_topic_sessions(spark, small_tables, close=True, run_dir=str(tmp_path / "sessions"))
     assert _tuples(sessions_out) == _tuples(topics.topic_sessions(spark, small_tables))
     enriched_out = stream_topics.stream_topic_sql_enrichment(spark, small_tables, run_dir=str(tmp_path / "sql"))
     assert _tuples(enriched_out) == _tuples(topics.topic_sql_enrichment(spark, small_tables))
@@ -268,3 +268,18 @@ def test_an_event_joins_a_session_that_is_still_open_behind_the_watermark(spark,
     found = sorted((r["userId"], r["count"], r["duration"] // 60_000) for r in sessions.collect())
     assert found == [(1, 2, 22), (2, 3, 52), (3, 1, 20)]
     assert _tuples(late) == [event(1, 3)[:4]]
+
+
+def test_topic_sessions_go_on_after_a_stop_and_refuse_to_after_the_end(spark, small_tables, tmp_path):
+    topic = read_table(spark, small_tables, "avro_topic")
+    cut = topic.selectExpr("percentile(unix_millis(timestamp), 0.5)").first()[0]
+    early = F.unix_millis("timestamp") <= cut
+    land, run_dir = str(tmp_path / "landing"), str(tmp_path / "run")
+    read_table(spark, small_tables, "schema_registry").write.parquet(os.path.join(land, "schema_registry.parquet"))
+    for part, half in enumerate((early, ~early)):
+        _land(topic.where(half), land, "avro_topic", part)
+        out = stream_topics.stream_topic_sessions(spark, land, close=part == 1, run_dir=run_dir)
+    late = spark.read.schema(LANDED_EVENT).parquet(f"{run_dir}/out/late_events").count()
+    assert out.agg(F.sum("count")).first()[0] + late == topics.decoded_avro_events(spark, small_tables).count()
+    with pytest.raises(ValueError, match="closed"):
+        stream_topics.stream_topic_sessions(spark, land, run_dir=run_dir)
