@@ -14,16 +14,17 @@ small however many events a batch brings.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-SESSION_STATE = "firsts array<bigint>, lasts array<bigint>, counts array<bigint>, timer bigint"
+SESSION_STATE = "firsts array<bigint>, lasts array<bigint>, counts array<bigint>"
 OUTPUT = "late boolean, userId int, songId bigint, timestamp bigint, type string, count bigint, first_ms bigint, last_ms bigint"
+OUTPUT_KINDS = {"late": "boolean", "userId": "Int32", "songId": "Int64", "timestamp": "Int64", "type": "string", "count": "Int64",
+                "first_ms": "Int64", "last_ms": "Int64"}
 EVENT_FIELDS = ("songId", "timestamp", "type", "userId")
 
 
@@ -37,88 +38,68 @@ def merge_intervals(firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, g
     return firsts[order][begins], np.maximum.reduceat(lasts[order], begins), np.add.reduceat(counts[order], begins), member
 
 
-class SessionKeeper(StatefulProcessor):
-    """Returns each session once it has closed, and late events."""
-
-    def __init__(self, gap_ms: int):
-        self.gap_ms = gap_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._open = handle.getValueState("open_sessions", SESSION_STATE)
-
-    def _load(self) -> tuple[list[np.ndarray], int | None]:
-        if not self._open.exists():
-            return [np.zeros(0, np.int64)] * 3, None
-        *sessions, timer = self._open.get()
-        return [np.array(column, np.int64) for column in sessions], timer
-
-    def _close(self, key: tuple, sessions: list[np.ndarray], watermark: int) -> tuple[list[np.ndarray], pd.DataFrame]:
-        """Take the sessions that the watermark has passed out of the open ones."""
-        closed = sessions[1] + self.gap_ms <= watermark
-        firsts, lasts, counts = (column[closed] for column in sessions)
-        rows = pd.DataFrame({"late": False, "userId": pd.array([key[0]] * len(firsts), "Int32"), "songId": None, "timestamp": None,
-                             "type": None, "count": counts, "first_ms": firsts, "last_ms": lasts})
-        return [column[~closed] for column in sessions], rows
-
-    def _save(self, sessions: list[np.ndarray], timer: int | None) -> None:
-        """Store the open sessions and wake up when the first of them may close."""
-        if not len(sessions[0]):
-            self._open.clear()
-            return
-        earliest = int(sessions[1].min()) + self.gap_ms
-        if earliest != timer:
-            if timer is not None:
-                self._handle.deleteTimer(timer)
-            self._handle.registerTimer(earliest)
-        self._open.update((*[column.tolist() for column in sessions], earliest))
-
-    def _merge(self, sessions: list[np.ndarray], events: pd.DataFrame, watermark: int):
-        times = events["timestamp"].to_numpy(np.int64)
-        alone = [times, times, np.ones(len(times), np.int64)]
-        firsts, lasts, counts, member = merge_intervals(*[np.concatenate(pair) for pair in zip(sessions, alone)], self.gap_ms)
-        passed = lasts + self.gap_ms <= watermark
-        late = passed[member[len(sessions[0]):]]
-        return [column[~passed] for column in (firsts, lasts, counts)], events[late]
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        watermark = timerValues.getCurrentWatermarkInMs()
-        sessions, timer = self._load()
-        sessions, closed = self._close(key, sessions, watermark)
+def _output(rows: int, **values) -> pd.DataFrame | None:
+    """Output rows with the given columns, each an array or one value for all; the others are null."""
+    def column(name, kind):
+        value = values.get(name)
+        return pd.array(value if isinstance(value, (np.ndarray, pd.Series)) else [value] * rows, dtype=kind)
+    return pd.DataFrame({name: column(name, kind) for name, kind in OUTPUT_KINDS.items()}) if rows else None
+
+
+def _take_closed(user, sessions: list[np.ndarray], gap_ms: int, watermark: int) -> tuple[list[np.ndarray], pd.DataFrame | None]:
+    """Take the sessions that the watermark has passed out of the open ones."""
+    closed = sessions[1] + gap_ms <= watermark
+    firsts, lasts, counts = (column[closed] for column in sessions)
+    return ([column[~closed] for column in sessions],
+            _output(len(firsts), late=False, userId=user, count=counts, first_ms=firsts, last_ms=lasts))
+
+
+def _add_events(sessions: list[np.ndarray], events: pd.DataFrame, gap_ms: int,
+                watermark: int) -> tuple[list[np.ndarray], pd.DataFrame]:
+    """Merge events into the open sessions; returns those whose session would be closed already."""
+    times = events["timestamp"].to_numpy(np.int64)
+    alone = [times, times, np.ones(len(times), np.int64)]
+    firsts, lasts, counts, member = merge_intervals(*[np.concatenate(pair) for pair in zip(sessions, alone)], gap_ms)
+    passed = lasts + gap_ms <= watermark
+    return [column[~passed] for column in (firsts, lasts, counts)], events[passed[member[len(sessions[0]):]]]
+
+
+def session_keeper(gap_ms: int):
+    """The state function of a user: returns each session once it has closed, and late events."""
+    def keep(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        sessions = [np.array(column, np.int64) for column in (state.get if state.exists else ([], [], []))]
+        sessions, closed = _take_closed(key[0], sessions, gap_ms, watermark)
         held = []
-        for events in rows:
+        for events in () if state.hasTimedOut else frames:
             if len(events):
-                sessions, late = self._merge(sessions, events, watermark)
+                sessions, late = _add_events(sessions, events, gap_ms, watermark)
                 held.append(late)
         if held:
             # Events that came too early in the batch may belong to a session that others of the batch keep open.
-            sessions, late = self._merge(sessions, pd.concat(held), watermark)
+            sessions, late = _add_events(sessions, pd.concat(held), gap_ms, watermark)
             if len(late):
-                late = late[list(EVENT_FIELDS)].assign(late=True, count=None, first_ms=None, last_ms=None)
-                yield late.astype({"userId": "Int32"})[closed.columns]
-        self._save(sessions, timer)
-        if len(closed):
+                yield _output(len(late), late=True, **{name: late[name] for name in EVENT_FIELDS})
+        if len(sessions[0]):
+            state.update(tuple(column.tolist() for column in sessions))
+            state.setTimeoutTimestamp(int(sessions[1].min()) + gap_ms)  # when the first of them may close
+        elif state.exists:
+            state.remove()
+        if closed is not None:
             yield closed
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        sessions, _ = self._load()
-        sessions, closed = self._close(key, sessions, timerValues.getCurrentWatermarkInMs())
-        self._save(sessions, None)
-        if len(closed):
-            yield closed
-
-    def close(self) -> None:
-        pass
+    return keep
 
 
 def keep_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     """Closed sessions and late events of a stream of events that has a watermark.
 
-    The column with the watermark is left out of the state's input, since Spark
-    would otherwise drop rows behind it before they reach their session.
+    Spark drops rows behind the watermark before they reach a state with timeouts.
+    Their sessions may still be open, so the state gets an empty column, which is
+    never behind it, in place of the event time.
     """
-    return (timed.select(*EVENT_FIELDS).groupBy("userId")
-            .transformWithStateInPandas(SessionKeeper(gap_ms), OUTPUT, "append", "eventtime"))
+    never_late = F.lit(None).cast("timestamp").alias("_ts", metadata={"spark.watermarkDelayMs": 0})
+    return (timed.select(*EVENT_FIELDS, never_late).groupBy("userId")
+            .applyInPandasWithState(session_keeper(gap_ms), OUTPUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def session_rows(kept: DataFrame, gap_ms: int) -> DataFrame:
@@ -127,21 +108,3 @@ def session_rows(kept: DataFrame, gap_ms: int) -> DataFrame:
     return kept.where("not late").select(F.col("userId").cast("long").alias("userId"), "count",
                                          F.timestamp_millis("first_ms").alias("start"), F.timestamp_millis(end).alias("end"),
                                          (end - F.col("first_ms")).alias("duration"))
-
-
-@contextmanager
-def settings(spark: SparkSession, **values: str) -> Iterator[None]:
-    """Settings of streams that start in this block, by the last part of their names under ``spark.sql.streaming``."""
-    names = {f"spark.sql.streaming.{name.replace('__', '.')}": value for name, value in values.items()}
-    before = {name: spark.conf.get(name) for name in names}
-    for name, value in names.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
-# State with timers needs this store.
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -20,7 +20,7 @@ from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT, RAW_EVENT, SESSION_
 from soundtrail.sources.tables import read_stream
 from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, refuse_closed,
                                           write_end_marker)
-from soundtrail.streaming.session_state import EVENT_FIELDS, ROCKS_DB, keep_sessions, session_rows, settings
+from soundtrail.streaming.session_state import EVENT_FIELDS, keep_sessions, session_rows
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
 DEFAULT_WATERMARK = "5 minutes"
@@ -75,8 +75,13 @@ class SessionStream:
                 write_batch(batch.where("late").select(*EVENT_FIELDS), self.run.output("late_events"), batch_id)
             finally:
                 batch.unpersist()
-        with settings(self.spark, stateStore__providerClass=ROCKS_DB, multipleWatermarkPolicy="max"):
+        policy = "spark.sql.streaming.multipleWatermarkPolicy"  # a stream keeps the setting that it starts with
+        before = self.spark.conf.get(policy, "min")
+        self.spark.conf.set(policy, "max")
+        try:
             return self._kept.writeStream.foreachBatch(process).option("checkpointLocation", self.run.checkpoint()).start()
+        finally:
+            self.spark.conf.set(policy, before)
 
     def mark_end(self) -> None:
         """Let all open sessions close."""
