@@ -203,22 +203,23 @@ def with_secrets(documents: DataFrame, forest: RandomForestClassificationModel,
     def after(i: Column) -> Column:
         parts = (F.get("__gaps", i + 1), F.get("__found", i + 1), F.get("__gaps", i + 2))
         return F.left(F.concat(*[F.coalesce(p, F.lit("")) for p in parts]), F.lit(CONTEXT))
-    scored = held.withColumn("__features", F.transform("__found", lambda value, i: F.struct(*[
-        c.alias(n) for n, c in _features(value, F.get("__places", i)["before"], after(i)).items()])))
+    # Each step works on the elements of the one before it, so a candidate is looked at once whatever their number.
+    candidates = F.transform(
+        F.arrays_zip(F.col("__found").alias("value"), F.slice("__places", F.lit(1), F.size("__found")).alias("place")),
+        lambda c, i: F.struct(c["place"]["start"].alias("start"), c["value"].alias("value"), F.struct(*[
+            f.alias(n) for n, f in _features(c["value"], c["place"]["before"], after(i)).items()]).alias("features")))
     names = list(_features(F.lit(""), F.lit(""), F.lit("")))
-    scored = scored.withColumn("__scores", F.transform(
-        "__features", lambda f: forest_probability(forest, [f[n] for n in names])))
-    secrets = F.filter(
-        F.transform("__found", lambda value, i: F.struct(
-            F.get("__places", i)["start"].alias("start"), value.alias("value"), F.get("__scores", i).alias("probability"))),
-        lambda s: s["probability"] >= threshold)
+    scored = held.withColumn("__scored", F.transform(candidates, lambda c: F.struct(
+        c["start"].alias("start"), c["value"].alias("value"),
+        forest_probability(forest, [c["features"][n] for n in names]).alias("probability"))))
+    secrets = F.filter("__scored", lambda s: s["probability"] >= threshold)
     result = scored.withColumn(
         secrets_column, F.coalesce(secrets, F.array().cast("array<struct<start:int,value:string,probability:double>>")))
     if redacted_column:
         redacted = F.array_join(F.transform("__gaps", lambda gap, i: F.concat(gap, F.coalesce(
-            F.when(F.get("__scores", i) >= threshold, F.lit("[secret]")), F.get("__found", i), F.lit("")))), "")
+            F.when(F.get("__scored", i)["probability"] >= threshold, F.lit("[secret]")), F.get("__found", i), F.lit("")))), "")
         result = result.withColumn(redacted_column, F.when(F.size(secrets_column) > 0, redacted).otherwise(text))
-    return result.drop("__found", "__gaps", "__features", "__scores", "__places")
+    return result.drop("__found", "__gaps", "__scored", "__places")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
