@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -56,11 +57,13 @@ def unpack_ids(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.ascontiguousarray(wide).view(">u4").reshape(count).astype(np.uint32)
 
 
+@lru_cache(1)
 def word_encoder(tokenizer_json: str) -> Callable[[bytes], np.ndarray]:
     """Function from a text to its ids, for a tokenizer whose tokens never cross white space.
 
     Such a tokenizer encodes a text as it encodes its words one after another.
-    Each word is therefore encoded once and looked up afterwards.
+    Each word is therefore encoded once and looked up afterwards, also by later
+    tasks of the same Python process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task's other cores belong to other tasks
     from tokenizers import Tokenizer
