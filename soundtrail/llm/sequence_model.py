@@ -7,10 +7,12 @@ batch at once, one NumPy step for each token position.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+BATCH_TOKENS = 1 << 14  # tokens decoded at once, padding included
 OUTSIDE = 0  # the label of a token that belongs to nothing; it also surrounds every run
 
 
@@ -46,18 +48,40 @@ class ChainModel:
         padded = np.vstack([self.emission, np.zeros(len(self.labels))])
         return padded[packed].sum(axis=2)
 
-    def decode(self, runs: list[list[list[str]]]) -> list[list[str]]:
-        """The likeliest labels of every run. Runs of similar length share a batch."""
+    def decode(self, runs: list[Sequence[list[str]]]) -> list[list[str]]:
+        """The likeliest labels of every run. Runs of similar length share a batch, long ones go in pieces."""
         result: list[list[str]] = [[] for _ in runs]
-        order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
-        for at in range(0, len(order), 4096):
-            part = order[at:at + 4096]
-            encoded = [self.encode(runs[i]) for i in part]
-            packed, lengths = _pack(encoded, max(1, max(len(f) for r in encoded for f in r)))
-            for i, path in zip(part, self._viterbi(self._scores(packed), lengths)):
+        order, at = sorted(range(len(runs)), key=lambda i: len(runs[i])), 0
+        while at < len(order):
+            end = at + 1
+            while end < len(order) and (end + 1 - at) * len(runs[order[end]]) <= BATCH_TOKENS:
+                end += 1
+            if len(runs[order[at]]) > BATCH_TOKENS:
+                paths = [self._long_path(runs[order[at]])]
+            else:
+                packed, lengths = self._packed([runs[i][:] for i in order[at:end]])
+                paths = self._viterbi(self._scores(packed), lengths)
+            for i, path in zip(order[at:end], paths):
                 result[i] = [self.labels[k] for k in path]
+            at = end
         return result
 
+    def _packed(self, runs: list[list[list[str]]]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [self.encode(run) for run in runs]
+        return _pack(encoded, max(1, max(len(f) for r in encoded for f in r)))
+
+    def _long_path(self, run: Sequence[list[str]]) -> list[int]:
+        """Viterbi over one run, piece by piece: a piece starts from the best scores that the one before it reached."""
+        back, best = np.zeros((len(run), len(self.labels)), dtype=np.int8), None
+        for at in range(0, len(run), BATCH_TOKENS):
+            for t, score in enumerate(self._scores(self._packed([run[at:at + BATCH_TOKENS]])[0])[0], at):
+                through = self.transition[[OUTSIDE]] if best is None else best[:, None] + self.transition
+                back[t], best = through.argmax(axis=0), through.max(axis=0) + score
+        path = [int((best + self.transition[:, OUTSIDE]).argmax())]
+        for t in range(len(run) - 1, 0, -1):
+            path.append(int(back[t, path[-1]]))
+        return path[::-1]
+
     def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> list[list[int]]:
         best = scores[:, 0] + self.transition[OUTSIDE]
         back = np.zeros(scores.shape, dtype=np.int8)
