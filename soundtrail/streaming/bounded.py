@@ -55,6 +55,12 @@ def control_stream(spark: SparkSession, run: StreamRun, schema: StructType) -> D
     return spark.readStream.schema(schema).parquet(run.control)
 
 
+def end_marker(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An event of the far future, by a user that does not exist."""
+    values = {"timestamp": END_OF_INPUT_MS, "type": "PLAY", "userId": -2 ** 31}
+    return spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
+
+
 def write_end_marker(spark: SparkSession, run: StreamRun, marker: DataFrame) -> None:
     """Append the end-of-input marker row(s) to the run's control input."""
     marker.write.mode("append").parquet(run.control)
@@ -77,12 +83,3 @@ def run_until_drained(start: Callable[[], StreamingQuery]) -> StreamingQuery:
     if query.exception():
         raise query.exception()
     return query
-
-
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total

@@ -18,8 +18,7 @@ from soundtrail.functions.durations import interval_text, to_millis
 from soundtrail.operators.sessions import DEFAULT_GAP
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT, RAW_EVENT, SESSION_STATS
 from soundtrail.sources.tables import read_stream
-from soundtrail.streaming.bounded import (END_OF_INPUT_MS, StreamRun, control_stream, refuse_closed,
-                                          write_end_marker)
+from soundtrail.streaming.bounded import StreamRun, control_stream, end_marker, refuse_closed, write_end_marker
 from soundtrail.streaming.session_state import EVENT_FIELDS, keep_sessions, session_rows
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
@@ -85,7 +84,7 @@ class SessionStream:
 
     def mark_end(self) -> None:
         """Let all open sessions close."""
-        write_end_marker(self.spark, self.run, _end_marker_event(self.spark, self.schema))
+        write_end_marker(self.spark, self.run, end_marker(self.spark, self.schema))
 
     def drain(self, close: bool) -> None:
         """Process what has landed, and close the run if asked to."""
@@ -104,12 +103,6 @@ class SessionStream:
                 read_table_of_batches(self.spark, self.run.output("late_events"), LATE_EVENT))
 
 
-def _end_marker_event(spark: SparkSession, schema) -> DataFrame:
-    values = {"timestamp": END_OF_INPUT_MS, "type": "PLAY", "userId": -2 ** 31}
-    row = tuple(values.get(f.name) for f in schema.fields)
-    return spark.createDataFrame([row], schema)
-
-
 def stream_enriched_sessions(spark: SparkSession, tables_dir: str, run_dir: str | None = None,
                              close: bool = False) -> DataFrame:
     """Sessions of the enriched log read as a stream, each appended once when it closes.

@@ -2,99 +2,121 @@
 
 Both use ``applyInPandasWithState``: rows of one user arrive as Arrow
 batches in a Python worker together with that user's state, which Spark
-checkpoints with the query. Within a micro-batch a user's rows are put in
-order (event time for streaks, listening id for runs) before the state
-machine advances, so a stream that receives the whole log in one
-micro-batch gives exactly the batch result.
-
-Streak state is a count and the latest event time. An event-time timeout
-at the latest event plus the gap removes the state of an expired streak
-(and, in strict mode, of a lone event), so idle users hold no state.
+checkpoints with the query.
+
+Events of a streak wait in the state until the watermark has passed them, and
+are then counted in order of event time. Rows that arrive later lie behind the
+watermark and never get here, so the result is that of the batch job however
+the input is cut into micro-batches. Besides waiting events the state is a count
+and the latest event time. It is removed once the streak has expired (and, in
+strict mode, a lone event), so idle users hold no state.
+
+Runs follow the order of listening ids. Within a micro-batch a user's rows are put
+in that order; micro-batches must follow it too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from soundtrail.functions.durations import interval_text, to_millis
 from soundtrail.operators.streaks import DEFAULT_STREAK_GAP, DEFAULT_THRESHOLD
 from soundtrail.plans.common import DEFAULT_ARTIST
+from soundtrail.schemas import ENRICHED_EVENT
 from soundtrail.sources.tables import read_stream
-from soundtrail.streaming.bounded import StreamRun, run_until_drained
+from soundtrail.streaming.bounded import (StreamRun, control_stream, end_marker, refuse_closed, run_until_drained,
+                                          write_end_marker)
 
 STREAK_OUTPUT = "userId INT, songCount INT"
-STREAK_STATE = "count INT, last LONG"
+STREAK_STATE = "count INT, last LONG, waiting ARRAY<BIGINT>"
 RUN_OUTPUT = "userid INT, song STRING, fli BIGINT, lli BIGINT"
 RUN_STATE = "song STRING, ids ARRAY<BIGINT>"
 
 
+def count_streak(times: list[int], count: int, last: int, gap_ms: int, threshold: int,
+                 expire_singletons: bool) -> tuple[int, int, list[int]]:
+    """Go on counting over the next events in order; also returns the counts to report."""
+    reported = []
+    for ts in times:
+        if count and ts - last > gap_ms and (count >= 2 or expire_singletons):
+            count = 0
+        count, last = count + 1, ts
+        if count >= threshold:
+            reported.append(count)
+    return count, last, reported
+
+
 def streak_state_function(gap_ms: int, threshold: int, expire_singletons: bool):
     """The per-user streak state machine as a grouped-state function."""
 
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.hasTimedOut:
-            count, _ = state.get
-            if expire_singletons or count >= 2:
-                state.remove()
-            return
-        count, last = state.get if state.exists else (0, None)
-        frames = [b for b in batches if len(b)]
-        times = pd.concat(frames)["timestamp"].sort_values(kind="stable") if frames else pd.Series([], dtype="int64")
-        emitted = []
-        for ts in times.tolist():
-            if count == 0:
-                count, last = 1, ts
-                continue
-            if ts - last > gap_ms and (count >= 2 or expire_singletons):
-                count = 0
-            count += 1
-            if count >= threshold:
-                emitted.append(count)
-            last = max(last, ts)
-        state.update((count, last))
-        if count >= 2 or expire_singletons:
-            state.setTimeoutTimestamp(max(last + gap_ms, state.getCurrentWatermarkMs() + 1))
-        if emitted:
-            yield pd.DataFrame({"userId": [user] * len(emitted), "songCount": emitted})
+        count, last, waiting = state.get if state.exists else (0, 0, [])
+        watermark = state.getCurrentWatermarkMs()
+        waiting = np.array(waiting, np.int64)
+        for batch in () if state.hasTimedOut else batches:
+            waiting = np.concatenate([waiting, batch["timestamp"].to_numpy(np.int64)])
+        waiting.sort()
+        ready = int(np.searchsorted(waiting, watermark, side="right"))
+        count, last, reported = count_streak(waiting[:ready].tolist(), count, last, gap_ms, threshold, expire_singletons)
+        waiting = waiting[ready:]
+        mortal = count >= 2 or expire_singletons
+        if len(waiting) or count and not (mortal and last + gap_ms < watermark):
+            state.update((count, last, waiting.tolist()))
+            if len(waiting):
+                state.setTimeoutTimestamp(int(waiting[0]))
+            elif mortal:
+                state.setTimeoutTimestamp(max(last + gap_ms, watermark) + 1)
+        elif state.exists:
+            state.remove()
+        if reported:
+            yield pd.DataFrame({"userId": [key[0]] * len(reported), "songCount": reported})
 
     return advance
 
 
-def run_streak_stream(source: DataFrame, run: StreamRun, artist: str = DEFAULT_ARTIST, gap=DEFAULT_STREAK_GAP,
-                      threshold: int = DEFAULT_THRESHOLD, expire_singletons: bool = False,
-                      watermark: str = "5 minutes"):
-    """Drain an enriched-event stream into the run's ``streaks`` table; return the finished query."""
-    gap_ms = to_millis(gap)
-    timed = (source.where(F.col("timestamp").isNotNull() & F.col("song").isNotNull())
-             .withColumn("_ts", F.timestamp_millis("timestamp"))
+def run_streak_stream(spark: SparkSession, source: DataFrame, run: StreamRun, artist: str = DEFAULT_ARTIST,
+                      gap=DEFAULT_STREAK_GAP, threshold: int = DEFAULT_THRESHOLD, expire_singletons: bool = False,
+                      watermark: str = "5 minutes", close: bool = False) -> StreamingQuery:
+    """Append the streaks of an enriched-event stream to the run's ``streaks`` table; return the stopped query.
+
+    The last events wait in the run's state for the next call, unless ``close`` ends the run.
+    """
+    refuse_closed(spark, run)
+    events = source.unionByName(control_stream(spark, run, ENRICHED_EVENT))
+    timed = (events.where(F.col("timestamp").isNotNull()).withColumn("_ts", F.timestamp_millis("timestamp"))
              .withWatermark("_ts", interval_text(to_millis(watermark))))
     # Written so that it mentions the event time: the filter then stays
     # above the watermark and every event, of any artist, advances time.
     of_artist = timed.where((F.col("song.author") == F.lit(artist)) | F.col("_ts").isNull())
     streaks = of_artist.select("userId", "timestamp", "_ts").groupBy("userId").applyInPandasWithState(
-        streak_state_function(gap_ms, threshold, expire_singletons), STREAK_OUTPUT, STREAK_STATE, "append",
+        streak_state_function(to_millis(gap), threshold, expire_singletons), STREAK_OUTPUT, STREAK_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
-
-    def start():
-        return (streaks.writeStream.format("parquet").outputMode("append").option("path", run.output("streaks"))
-                .option("checkpointLocation", run.checkpoint()).trigger(availableNow=True).start())
-
-    return run_until_drained(start)
+    query = (streaks.writeStream.format("parquet").outputMode("append").option("path", run.output("streaks"))
+             .option("checkpointLocation", run.checkpoint()).start())
+    try:
+        query.processAllAvailable()
+        if close:
+            write_end_marker(spark, run, end_marker(spark, ENRICHED_EVENT))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    return query
 
 
 def stream_artist_streaks(spark: SparkSession, tables_dir: str, artist: str = DEFAULT_ARTIST,
                           gap=DEFAULT_STREAK_GAP, expire_singletons: bool = False,
-                          run_dir: str | None = None) -> DataFrame:
-    """Artist streaks of the enriched log read as a stream."""
+                          run_dir: str | None = None, close: bool = True) -> DataFrame:
+    """Artist streaks of the enriched log read as a stream; ``close`` ends the run with its last events."""
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_streaks")
-    run_streak_stream(read_stream(spark, tables_dir, "enriched_events"), run, artist, gap,
-                      expire_singletons=expire_singletons)
+    run_streak_stream(spark, read_stream(spark, tables_dir, "enriched_events"), run, artist, gap,
+                      expire_singletons=expire_singletons, close=close)
     return spark.read.schema(STREAK_OUTPUT).parquet(run.output("streaks"))
 
 

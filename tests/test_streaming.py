@@ -171,7 +171,7 @@ def test_streak_state_expires_after_the_gap(spark, tmp_path):
     spark.createDataFrame(rows, ENRICHED_EVENT).coalesce(1).write.parquet(land)
     for strict, remaining in ((False, 2), (True, 1)):
         source = spark.readStream.schema(ENRICHED_EVENT).parquet(land)
-        query = stateful.run_streak_stream(source, StreamRun(str(tmp_path / f"run{strict}")),
+        query = stateful.run_streak_stream(spark, source, StreamRun(str(tmp_path / f"run{strict}")),
                                            expire_singletons=strict)
         states = query.lastProgress["stateOperators"][0]["numRowsTotal"]
         # User 10's streak of two and, in strict mode, user 20's lone event have expired;
@@ -283,3 +283,16 @@ def test_topic_sessions_go_on_after_a_stop_and_refuse_to_after_the_end(spark, sm
     assert out.agg(F.sum("count")).first()[0] + late == topics.decoded_avro_events(spark, small_tables).count()
     with pytest.raises(ValueError, match="closed"):
         stream_topics.stream_topic_sessions(spark, land, run_dir=run_dir)
+
+
+def test_streaks_equal_batch_however_the_input_is_cut(spark, small_tables, tmp_path):
+    """Batches overlap: each holds events up to four minutes older than the latest before it."""
+    events = read_table(spark, small_tables, "enriched_events").where("song.author = 'Quiet Meridian' and timestamp is not null")
+    rows = sorted(events.collect(), key=lambda r: (r.timestamp + r.timestamp // 1000 % 240_000, r.timestamp))
+    land, run = tmp_path / "events", StreamRun(str(tmp_path / "run"))
+    for part in range(3):
+        cut = rows[len(rows) * part // 3:len(rows) * (part + 1) // 3]
+        spark.createDataFrame(cut, ENRICHED_EVENT).coalesce(1).write.parquet(str(land / f"part={part}"))
+        source = spark.readStream.schema(ENRICHED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
+        stateful.run_streak_stream(spark, source, run, close=part == 2)
+    assert _tuples(spark.read.parquet(run.output("streaks"))) == _tuples(artist_streaks(events.select("userId", "timestamp")))
