@@ -25,6 +25,7 @@ from soundtrail.llm.texts import read_documents, text_bytes
 from soundtrail.runtime import new_run_dir
 
 BLOCK_IDS = 1 << 16  # ids after which a block ends with the document at hand
+WORD_END = "</w>"  # how the vocabulary writes the end of a word
 CACHED_WORDS = 1 << 20  # about 200 MB
 
 BLOCK_SCHEMA = ("shard int, block int, first bigint, width int, n_ids bigint, "
@@ -59,7 +60,7 @@ def unpack_ids(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
 
 @lru_cache(1)
 def word_encoder(tokenizer_json: str) -> Callable[[bytes], np.ndarray]:
-    """Function from a text to its ids, for a tokenizer whose tokens never cross white space.
+    """Function from a text to its ids, for a tokenizer that lower-cases and whose tokens never cross white space.
 
     Such a tokenizer encodes a text as it encodes its words one after another.
     Each word is therefore encoded once and looked up afterwards, also by later
@@ -70,16 +71,35 @@ def word_encoder(tokenizer_json: str) -> Callable[[bytes], np.ndarray]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {}
+    vocabulary = tokenizer.get_vocab()
+    closing = np.zeros(max(vocabulary.values()) + 1, bool)
+    closing[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def encoded(words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encoded_letters(words: list[str]) -> list[bytes]:
+        """Ids of words of letters only, encoded as one text: each ends with the only token that closes a word."""
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(closing[ids]) + 1
+        if len(ends) != len(words):
+            return encoded(words)
+        packed, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
+        return [packed[a:b] for a, b in zip(edges, edges[1:])]
 
     def encode(text: bytes) -> np.ndarray:
-        words = text.split()
+        # Lower case first makes for fewer words. It could change a letter with a combining accent (of lead byte CC),
+        # and turn other text into a special token.
+        words = (text if b"\xcc" in text or b"<|" in text else text.lower()).split()
         ids = list(map(known.get, words))
         if None in ids:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = list({w for w, i in zip(words, ids) if i is None})
-            encoded = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            found = dict(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
+            new = {w: w.decode("utf-8", "replace") for w, i in zip(words, ids) if i is None}
+            letters = [w for w, text in new.items() if text.isalpha()]
+            others = [w for w, text in new.items() if not text.isalpha()]
+            found = dict(zip(letters, encoded_letters([new[w] for w in letters]))) if letters else {}
+            found.update(zip(others, encoded([new[w] for w in others])))
             known.update(found)
             ids = [found[w] if i is None else i for w, i in zip(words, ids)]
         return np.frombuffer(b"".join(ids), dtype=np.uint32)
