@@ -77,13 +77,12 @@ class TokenizerPair:
         spaced, none = " " + text, np.zeros(0, np.int32)
         if not text:
             return none, none
-        a = (self._slow.encode(spaced, add_special_tokens=False).ids if LONG_SPACE.search(text)
-             else self._fast.encode_ordinary(spaced))
+        a = np.asarray(self._slow.encode(spaced, add_special_tokens=False).ids if LONG_SPACE.search(text)
+                       else self._fast.encode_to_numpy(spaced, disallowed_special=()), np.int32)
         b = self._pieces.encode(text, num_threads=1)
         whole = spaced.encode()
         if b"".join(map(self.b_bytes.__getitem__, b)) != whole:
             return none, none
-        a = np.array(a, np.int32)
         # Byte-level tokens are stretches of the text itself: they are whole if their lengths add up.
         return (a, np.array(b, np.int32)) if self._a_lengths[a].sum() == len(whole) else (none, none)
 
