@@ -125,3 +125,12 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}
     assert roots == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
+
+
+def test_minimisers_take_less_room_than_their_texts_among_many_groups():
+    texts = [b" ".join(sha256(b"%d %d" % (i, k)).hexdigest().encode() for k in range(30)) for i in range(500)]
+    rows = np.random.default_rng(1).integers(-2 ** 62, 2 ** 62, len(texts))
+    batch = pa.RecordBatch.from_pydict({"row": rows, "text": texts})
+    sent = [r for b in repeats._minimisers(byte_windows(50), 100)(iter([batch])) for r in b.to_pylist()]
+    stream = b"".join(r["homes"] + r["keys"] for r in sent)
+    assert len(pa.compress(stream, codec="lz4", asbytes=True)) < 0.45 * sum(map(len, texts))
