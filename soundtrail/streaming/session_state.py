@@ -7,8 +7,10 @@ is late only if the session that it would join has closed by then; a windowed
 aggregation would drop it as soon as a session of its own would have, even if the
 session around it is still open. Late events are returned, not lost.
 
-Events pass through in frames and are reduced at once, so that a user's state stays
-small however many events a batch brings.
+A call of the state function costs some milliseconds however little it does, so users
+share their state in a fixed number of groups, and all users of a group are handled at
+once. Events pass through in frames and are reduced at once, so that a group's state
+stays small however many events a batch brings.
 """
 
 from __future__ import annotations
@@ -21,35 +23,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-SESSION_STATE = "firsts array<bigint>, lasts array<bigint>, counts array<bigint>"
+# A stream finds its state by the number of a user's group, so this must stay as it is while streams go on.
+USER_GROUPS = 512
+NO_USER = -2 ** 63  # stands for a missing user id
+SESSION_STATE = "users array<bigint>, firsts array<bigint>, lasts array<bigint>, counts array<bigint>"
 OUTPUT = "late boolean, userId int, songId bigint, timestamp bigint, type string, count bigint, first_ms bigint, last_ms bigint"
 OUTPUT_KINDS = {"late": "boolean", "userId": "Int32", "songId": "Int64", "timestamp": "Int64", "type": "string", "count": "Int64",
                 "first_ms": "Int64", "last_ms": "Int64"}
 EVENT_FIELDS = ("songId", "timestamp", "type", "userId")
 
 
-def merge_intervals(firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_ms: int):
-    """Join intervals no more than ``gap_ms`` apart; also returns the joined interval of each given one."""
-    order = np.argsort(firsts, kind="stable")
-    reached = np.maximum.accumulate(lasts[order])
-    begins = np.flatnonzero(np.concatenate([[True], firsts[order][1:] - reached[:-1] > gap_ms]))
+def merge_intervals(users: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_ms: int):
+    """Join intervals of one user no more than ``gap_ms`` apart; also returns the joined interval of each given one."""
+    order = np.lexsort((firsts, users))
+    users, firsts, lasts, counts = (column[order] for column in (users, firsts, lasts, counts))
+    reached = pd.Series(lasts).groupby(users).cummax().to_numpy()
+    begins = np.flatnonzero(np.concatenate([[True], (users[1:] != users[:-1]) | (firsts[1:] - reached[:-1] > gap_ms)]))
     member = np.empty(len(order), np.int64)
     member[order] = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(order))))
-    return firsts[order][begins], np.maximum.reduceat(lasts[order], begins), np.add.reduceat(counts[order], begins), member
+    return users[begins], firsts[begins], np.maximum.reduceat(lasts, begins), np.add.reduceat(counts, begins), member
 
 
-def _output(rows: int, **values) -> pd.DataFrame | None:
+def _output(rows: int, **values) -> pd.DataFrame:
     """Output rows with the given columns, each an array or one value for all; the others are null."""
     def column(name, kind):
         value = values.get(name)
         return pd.array(value if isinstance(value, (np.ndarray, pd.Series)) else [value] * rows, dtype=kind)
-    return pd.DataFrame({name: column(name, kind) for name, kind in OUTPUT_KINDS.items()}) if rows else None
+    return pd.DataFrame({name: column(name, kind) for name, kind in OUTPUT_KINDS.items()})
 
 
-def _take_closed(user, sessions: list[np.ndarray], gap_ms: int, watermark: int) -> tuple[list[np.ndarray], pd.DataFrame | None]:
+def _take_closed(sessions: list[np.ndarray], gap_ms: int, watermark: int) -> tuple[list[np.ndarray], pd.DataFrame | None]:
     """Take the sessions that the watermark has passed out of the open ones."""
-    closed = sessions[1] + gap_ms <= watermark
-    firsts, lasts, counts = (column[closed] for column in sessions)
+    closed = sessions[2] + gap_ms <= watermark
+    if not closed.any():
+        return sessions, None
+    users, firsts, lasts, counts = (column[closed] for column in sessions)
+    user = pd.Series(users, dtype="Int64").mask(users == NO_USER)
     return ([column[~closed] for column in sessions],
             _output(len(firsts), late=False, userId=user, count=counts, first_ms=firsts, last_ms=lasts))
 
@@ -57,24 +66,25 @@ def _take_closed(user, sessions: list[np.ndarray], gap_ms: int, watermark: int)
 def _add_events(sessions: list[np.ndarray], events: pd.DataFrame, gap_ms: int,
                 watermark: int) -> tuple[list[np.ndarray], pd.DataFrame]:
     """Merge events into the open sessions; returns those whose session would be closed already."""
-    times = events["timestamp"].to_numpy(np.int64)
-    alone = [times, times, np.ones(len(times), np.int64)]
-    firsts, lasts, counts, member = merge_intervals(*[np.concatenate(pair) for pair in zip(sessions, alone)], gap_ms)
-    passed = lasts + gap_ms <= watermark
-    return [column[~passed] for column in (firsts, lasts, counts)], events[passed[member[len(sessions[0]):]]]
+    times, users = events["timestamp"].to_numpy(np.int64), events["userId"].fillna(NO_USER).to_numpy(np.int64)
+    alone = [users, times, times, np.ones(len(times), np.int64)]
+    *joined, member = merge_intervals(*[np.concatenate(pair) for pair in zip(sessions, alone)], gap_ms)
+    passed = joined[2] + gap_ms <= watermark
+    return [column[~passed] for column in joined], events[passed[member[len(sessions[0]):]]]
 
 
 def session_keeper(gap_ms: int):
-    """The state function of a user: returns each session once it has closed, and late events."""
+    """The state function of a group of users: returns each session once it has closed, and late events."""
     def keep(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         watermark = state.getCurrentWatermarkMs()
-        sessions = [np.array(column, np.int64) for column in (state.get if state.exists else ([], [], []))]
-        sessions, closed = _take_closed(key[0], sessions, gap_ms, watermark)
+        sessions = [np.array(column, np.int64) for column in (state.get if state.exists else ([], [], [], []))]
+        sessions, closed = _take_closed(sessions, gap_ms, watermark)
         held = []
         for events in () if state.hasTimedOut else frames:
             if len(events):
                 sessions, late = _add_events(sessions, events, gap_ms, watermark)
-                held.append(late)
+                if len(late):
+                    held.append(late)
         if held:
             # Events that came too early in the batch may belong to a session that others of the batch keep open.
             sessions, late = _add_events(sessions, pd.concat(held), gap_ms, watermark)
@@ -82,7 +92,7 @@ def session_keeper(gap_ms: int):
                 yield _output(len(late), late=True, **{name: late[name] for name in EVENT_FIELDS})
         if len(sessions[0]):
             state.update(tuple(column.tolist() for column in sessions))
-            state.setTimeoutTimestamp(int(sessions[1].min()) + gap_ms)  # when the first of them may close
+            state.setTimeoutTimestamp(int(sessions[2].min()) + gap_ms)  # when the first of them may close
         elif state.exists:
             state.remove()
         if closed is not None:
@@ -98,7 +108,8 @@ def keep_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     never behind it, in place of the event time.
     """
     never_late = F.lit(None).cast("timestamp").alias("_ts", metadata={"spark.watermarkDelayMs": 0})
-    return (timed.select(*EVENT_FIELDS, never_late).groupBy("userId")
+    group = F.pmod(F.xxhash64("userId"), F.lit(USER_GROUPS)).cast("int").alias("_group")
+    return (timed.select(*EVENT_FIELDS, never_late, group).groupBy("_group")
             .applyInPandasWithState(session_keeper(gap_ms), OUTPUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
