@@ -30,7 +30,7 @@ def call(state, watermark, *events):
     """Late events and closed sessions that a call returns, as tuples."""
     state.watermark, state.hasTimedOut = watermark, not events
     frame = pd.DataFrame([(1, t, "PLAY", u) for u, t in events], columns=["songId", "timestamp", "type", "userId"])
-    out = pd.concat([pd.DataFrame(columns=["late"]), *session_keeper(GAP)((0,), iter([frame]), state)])
+    out = pd.concat([pd.DataFrame({"late": []}), *session_keeper(GAP)((0,), iter([frame]), state)])
     late = out[out["late"].astype(bool)]
     closed = out[~out["late"].astype(bool)]
     return (sorted(late[["userId", "timestamp"]].itertuples(index=False, name=None)) if len(late) else [],
@@ -42,3 +42,11 @@ def test_users_who_share_a_state_keep_their_own_sessions():
     assert call(state, 0, (1, 0), (2, 1000), (1, GAP), (2, 2 * GAP)) == ([], [])
     assert call(state, 10 * GAP) == ([], [(1, 2, 0, GAP), (2, 1, 1000, 1000), (2, 1, 2 * GAP, 2 * GAP)])
     assert not state.exists
+
+
+def test_an_event_is_late_by_its_own_users_sessions():
+    state = State()
+    call(state, 0, (1, 0), (2, GAP))
+    # The watermark has passed the session of user 1; that of user 2 is open and takes its event.
+    assert call(state, GAP + 5, (1, 5), (2, 5)) == ([(1, 5)], [(1, 1, 0, 0)])
+    assert call(state, 3 * GAP) == ([], [(2, 2, 5, GAP)])
