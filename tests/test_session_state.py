@@ -50,3 +50,9 @@ def test_an_event_is_late_by_its_own_users_sessions():
     # The watermark has passed the session of user 1; that of user 2 is open and takes its event.
     assert call(state, GAP + 5, (1, 5), (2, 5)) == ([(1, 5)], [(1, 1, 0, 0)])
     assert call(state, 3 * GAP) == ([], [(2, 2, 5, GAP)])
+
+
+def test_sessions_of_one_state_close_at_different_times():
+    state = State()
+    call(state, 0, *[(user, user * GAP) for user in range(5)])
+    assert [call(state, n * GAP)[1] for n in range(1, 6)] == [[(user, 1, user * GAP, user * GAP)] for user in range(5)]
