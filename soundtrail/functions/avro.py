@@ -1,13 +1,11 @@
-"""Registry-framed Avro payloads as built-in column expressions.
+"""Registry-framed Avro payloads.
 
 A frame is one zero byte, the writer schema id as four big-endian bytes,
 then one Avro binary record. The codec covers flat records of ``int``,
 ``long`` (including ``timestamp-millis``), ``string`` and nullable unions
 ``["null", T]`` of those, which are the listening-event, session-statistics
-and enriched-event records. It is written with Spark's own functions (hex
-text, bit shifts and regular expressions), so payloads are encoded and
-decoded inside the JVM, in whole-stage generated code where Spark allows,
-without a Python worker or an extra library.
+and enriched-event records. Rows pass through in Arrow batches, and each
+step handles one field of all rows of a batch.
 
 Avro writes ``int`` and ``long`` as zig-zag variable-length integers: seven
 bits per byte, least significant group first, the high bit set on every
@@ -18,14 +16,21 @@ writes its branch index, then the value.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-MAGIC_BYTE_HEX = "00"
+MAGIC_BYTE = 0
+HEADER_BYTES = 5
 # Longest varint: ten bytes for a long, five for an int.
 _MAX_VARINT_BYTES = {"long": 10, "int": 5}
+_SPARK_TYPES = {"long": LongType(), "int": IntegerType(), "string": StringType()}
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string()}
 
 
 @dataclass(frozen=True)
@@ -60,136 +65,165 @@ def _primitive(name: str, t) -> str:
     return t
 
 
-# ---------------------------------------------------------------- encoding
+def _contents(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a binary column, and where each row starts and how long it is. Nulls are empty."""
+    if not len(column):
+        return np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    _, bounds, data = column.buffers()
+    bounds = np.frombuffer(bounds, np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data or b"", np.uint8), bounds[:-1], np.diff(bounds)
 
-def _zigzag(n: Column) -> Column:
-    n = n.cast("long")
-    return F.shiftleft(n, 1).bitwiseXOR(F.shiftright(n, 63))
 
+def _positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all bytes of stretches, one stretch after another."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
-def _varint_length(z: Column) -> Column:
-    """Bytes in the varint of ``z`` (a long read as unsigned): one per started 7-bit group."""
-    n = F.lit(1)
-    for k in range(1, 10):
-        n = n + F.when(F.shiftrightunsigned(z, 7 * k) != 0, F.lit(1)).otherwise(F.lit(0))
-    return n
 
+def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary column of rows that follow each other in ``data``."""
+    bounds = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
-def _varint_from(z: Column, n: Column) -> Column:
-    """Varint bytes of ``z`` given its length ``n``, packed into longs and written as hex once."""
-    def byte(k: int) -> Column:
-        group = F.shiftrightunsigned(z, 7 * k).bitwiseAND(F.lit(127))
-        return F.when(F.lit(k) < n - 1, group.bitwiseOR(F.lit(128))).otherwise(group)
 
-    def shifted(b: Column, bits: Column) -> Column:
-        return F.call_function("shiftleft", b, bits.cast("int"))
+# ---------------------------------------------------------------- encoding
 
-    hi_len = F.least(n, F.lit(8))
-    hi = F.lit(0).cast("long")
-    for k in range(8):
-        hi = hi + F.when(F.lit(k) < hi_len, shifted(byte(k), (hi_len - 1 - k) * 8)).otherwise(F.lit(0))
-    lo = F.lit(0).cast("long")
-    for k in range(8, 10):
-        lo = lo + F.when(F.lit(k) < n, shifted(byte(k), (n - 1 - k) * 8)).otherwise(F.lit(0))
-    text = F.concat(F.lpad(F.hex(hi), (hi_len * 2).cast("int"), "0"),
-                    F.when(n > 8, F.lpad(F.hex(lo), ((n - 8) * 2).cast("int"), "0")).otherwise(F.lit("")))
-    return F.unhex(text)
+def _write_varints(numbers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Varints of the ``wanted`` numbers, one after another, and the length of each; others have none."""
+    zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
+    groups = zigzag[:, None] >> np.arange(0, 70, 7, dtype=np.uint64)
+    lengths = np.maximum(1, np.count_nonzero(groups, axis=1)) * wanted
+    place = np.arange(10)
+    more = place < lengths[:, None] - 1
+    return ((groups & np.uint64(127)).astype(np.uint8) | more.astype(np.uint8) << 7)[place < lengths[:, None]], lengths
+
+
+def _encoder(schema_id: int, fields: list[AvroField]) -> Callable[..., pa.Array]:
+    """A function that frames columns with the values of ``fields``, strings as UTF-8 bytes."""
+    header = np.frombuffer(bytes([MAGIC_BYTE]) + schema_id.to_bytes(4, "big"), np.uint8)
+
+    def encode(*columns: pa.Array) -> pa.Array:
+        rows = len(columns[0])
+        parts, complete = [(np.tile(header, rows), np.full(rows, HEADER_BYTES))], np.ones(rows, bool)
+        for field, column in zip(fields, columns):
+            present = column.is_valid().to_numpy(zero_copy_only=False)
+            if field.nullable:
+                parts.append((present.astype(np.uint8) * 2, np.ones(rows, np.int64)))
+            else:
+                complete &= present
+            if field.kind == "string":
+                data, starts, lengths = _contents(column)
+                parts += [_write_varints(lengths, present), (data[_positions(starts, lengths)], lengths)]
+            else:
+                parts.append(_write_varints(column.fill_null(0).to_numpy(), present))
+        sizes = np.sum([lengths for _, lengths in parts], axis=0)
+        frames, at = np.empty(sizes.sum(), np.uint8), np.cumsum(sizes) - sizes
+        for data, lengths in parts:
+            frames[_positions(at, lengths)] = data
+            at = at + lengths
+        whole = _binary(frames, sizes)
+        return whole if complete.all() else pa.array(whole.to_pylist(), pa.binary(), mask=~complete)
+    return encode
 
 
 def with_frame(df: DataFrame, name: str, schema_id: int, fields: list[AvroField],
                values: dict[str, Column]) -> DataFrame:
     """Add column ``name``: the values framed as one Avro record of ``schema_id``.
 
-    Each varint's zig-zag value and length are columns of their own, so the
-    final expression stays small and compiles to generated code. A null in
-    a non-nullable field gives a null frame.
+    A null in a non-nullable field gives a null frame.
     """
-    out = df
-    parts = []
-    for i, f in enumerate(fields):
-        c = values[f.name]
-        data = None
-        if f.kind == "string":
-            data = F.encode(c, "UTF-8")
-            number = F.octet_length(data)
-        else:
-            number = c
-        z, n = f"_avro_z{i}", f"_avro_n{i}"
-        out = out.withColumn(z, _zigzag(number)).withColumn(n, _varint_length(F.col(z)))
-        body = _varint_from(F.col(z), F.col(n))
-        if data is not None:
-            body = F.concat(body, data)
-        if f.nullable:
-            body = F.when(c.isNull(), F.unhex(F.lit("00"))).otherwise(F.concat(F.unhex(F.lit("02")), body))
-        parts.append(body)
-    header = F.unhex(F.lit(MAGIC_BYTE_HEX + format(schema_id, "08x")))
-    out = out.withColumn(name, F.concat(header, *parts))
-    return out.drop(*[c for c in out.columns if c.startswith("_avro_")])
+    encode = F.arrow_udf(_encoder(schema_id, fields), "binary")
+    return df.withColumn(name, encode(*[
+        F.encode(values[f.name], "UTF-8") if f.kind == "string" else values[f.name].cast("long") for f in fields]))
 
 
 # ---------------------------------------------------------------- decoding
 
-def _byte_sql(index_sql: str) -> str:
-    """SQL for the unsigned value of body byte ``index_sql`` (0-based), from the hex text ``_avro_hx``."""
-    return f"CAST(conv(substring(_avro_hx, 2 * ({index_sql}) + 1, 2), 16, 10) AS BIGINT)"
-
-
-def _varint_sql(pos_sql: str, limit: int, s: str, k: str) -> str:
-    """SQL struct (v: zig-zag decoded value, n: bytes read, ok) of the varint at byte ``pos_sql``.
-
-    ``s`` and ``k`` name the lambda variables, unique per nesting level.
-    """
-    b = _byte_sql(f"({pos_sql}) + {k}")
-    return (f"aggregate(sequence(0, {limit - 1}), named_struct('v', 0L, 'n', 0, 'done', false), "
-            f"({s}, {k}) -> CASE WHEN {s}.done OR ({pos_sql}) + {k} >= _avro_len THEN {s} "
-            f"ELSE named_struct('v', {s}.v | shiftleft({b} & 127, 7 * {k}), 'n', {k} + 1, 'done', {b} < 128) END, "
-            f"{s} -> named_struct('v', shiftrightunsigned({s}.v, 1) ^ -({s}.v & 1), 'n', {s}.n, 'ok', {s}.done))")
-
-
-def _state(pos_sql: str, ok_sql: str, vals_sql: str) -> str:
-    return f"named_struct('pos', CAST({pos_sql} AS BIGINT), 'ok', {ok_sql}, 'vals', {vals_sql})"
-
-
-def _parse_sql(fields_sql: str) -> str:
-    """SQL that walks the fields of one record and returns struct(pos, ok, vals: array<string>).
-
-    One fixed-size expression whatever the schema: the field list is data
-    (``fields_sql``, an array of structs), and each step is a lambda over
-    the running state. Single-element ``aggregate`` calls bind a decoded
-    varint to a name so it is computed once.
-    """
-    def fail(a: str) -> str:
-        return _state(f"{a}.pos", "false", f"{a}.vals")
-
-    branch = _varint_sql("acc.pos", 5, "s1", "k1")
-    value = _varint_sql("a1.pos + br.n", 10, "s2", "k2")
-    start = "a2.pos + br.n + x.n"
-    text = f"CAST(unhex(substring(_avro_hx, 2 * ({start}) + 1, CAST(2 * x.v AS INT))) AS STRING)"
-
-    def append(v: str) -> str:
-        return f"concat(a2.vals, array({v}))"
-
-    step_value = (
-        f"CASE WHEN NOT x.ok THEN {fail('a2')} "
-        f"WHEN f.kind = 'string' THEN CASE WHEN x.v < 0 OR x.v > _avro_len - ({start}) THEN {fail('a2')} "
-        f"WHEN NOT is_valid_utf8({text}) THEN {fail('a2')} "
-        f"ELSE {_state(f'{start} + x.v', 'true', append(text))} END "
-        f"WHEN f.kind = 'int' AND (x.n > 5 OR x.v < -2147483648 OR x.v > 2147483647) THEN {fail('a2')} "
-        f"ELSE {_state(start, 'true', append('CAST(x.v AS STRING)'))} END")
-    step_branch = (
-        f"CASE WHEN NOT br.ok OR br.v NOT IN (0, 1) THEN {fail('a1')} "
-        f"WHEN br.v = 0 THEN {_state('a1.pos + br.n', 'true', 'concat(a1.vals, array(CAST(NULL AS STRING)))')} "
-        f"ELSE aggregate(array({value}), a1, (a2, x) -> {step_value}) END")
-    present = "named_struct('v', 1L, 'n', 0, 'ok', true)"
-    step = (f"CASE WHEN NOT acc.ok THEN acc ELSE aggregate(array(CASE WHEN f.nullable THEN {branch} "
-            f"ELSE {present} END), acc, (a1, br) -> {step_branch}) END")
-    zero = _state("0", "true", "CAST(array() AS ARRAY<STRING>)")
-    return f"aggregate({fields_sql}, {zero}, (acc, f) -> {step})"
-
-
-def _fields_sql(fields: list[AvroField]) -> str:
-    items = ", ".join(f"named_struct('kind', '{f.kind}', 'nullable', {str(f.nullable).lower()})" for f in fields)
-    return f"array({items})"
+def _read_varints(data: np.ndarray, at: np.ndarray, ends: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
+    """The numbers written at positions ``at``, their lengths, and whether they end within the row and ``limit``."""
+    zigzag, lengths, done = np.zeros(len(at), np.uint64), np.zeros(len(at), np.int64), np.zeros(len(at), bool)
+    for k in range(limit):
+        rows = np.flatnonzero(~done & (at + k < ends))
+        if not len(rows):
+            break
+        byte = data[at[rows] + k]
+        zigzag[rows] |= (byte & 127).astype(np.uint64) << np.uint64(7 * k)
+        lengths[rows], done[rows] = k + 1, byte < 128
+    return (zigzag >> np.uint64(1)).view(np.int64) ^ -(zigzag & np.uint64(1)).view(np.int64), lengths, done
+
+
+def _is_text(value: bytes) -> bool:
+    try:
+        value.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
+
+
+def _read_strings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Strings of the given stretches, and whether each is valid UTF-8; those that are not are null."""
+    found = _binary(data[_positions(starts, lengths)], lengths)
+    try:
+        return found.cast(pa.string()), np.ones(len(found), bool)
+    except pa.ArrowInvalid:
+        valid = np.array([_is_text(v) for v in found.to_pylist()])
+        return pa.array(found.to_pylist(), pa.binary(), mask=~valid).cast(pa.string()), valid
+
+
+def _read_records(data: np.ndarray, at: np.ndarray, ends: np.ndarray,
+                  fields: list[AvroField]) -> tuple[list[pa.Array], np.ndarray]:
+    """A column for each field of the records between ``at`` and ``ends``, and whether each record is well formed."""
+    good, columns = np.ones(len(at), bool), []
+    for field in fields:
+        present = np.ones(len(at), bool)
+        if field.nullable:
+            branch, lengths, done = _read_varints(data, at, ends, _MAX_VARINT_BYTES["int"])
+            good &= done & ((branch == 0) | (branch == 1))
+            present, at = branch == 1, at + lengths
+        numbers, lengths, done = _read_varints(data, at, ends, _MAX_VARINT_BYTES["long"])
+        good &= done | ~present
+        at = at + lengths * present
+        if field.kind == "string":
+            good &= ((numbers >= 0) & (numbers <= ends - at)) | ~present
+            lengths = np.where(good & present, numbers, 0)
+            column, valid = _read_strings(data, at, lengths)
+            good &= valid
+            at = at + lengths
+        else:
+            if field.kind == "int":
+                fits = (lengths <= _MAX_VARINT_BYTES["int"]) & (numbers == numbers.astype(np.int32))
+                good &= fits | ~present
+            column = pa.array(numbers)
+        columns.append((column, present))
+    good &= at == ends
+    rows = np.arange(len(at))
+    return [column.take(pa.array(rows, mask=~(good & present))) for column, present in columns], good
+
+
+def _decoder(value: str, schemas: dict[int, list[AvroField]], kinds: dict[str, str], passed: list[str], names: list[str],
+             keep: str):
+    """A function that adds to batches of rows what their frames in column ``value`` say."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, starts, lengths = _contents(batch[value])
+            framed = lengths >= HEADER_BYTES
+            framed[framed] = data[starts[framed]] == MAGIC_BYTE
+            ids = np.zeros(len(starts), np.int64)
+            for k in range(1, HEADER_BYTES):
+                ids[framed] = ids[framed] << 8 | data[starts[framed] + k]
+            decoded, found = np.zeros(len(starts), bool), {name: [] for name in kinds}
+            place = {name: np.full(len(starts), -1) for name in kinds}  # of a row's value among those found
+            for schema_id, fields in schemas.items():
+                rows = np.flatnonzero(framed & (ids == schema_id))
+                columns, decoded[rows] = _read_records(data, starts[rows] + HEADER_BYTES, (starts + lengths)[rows], fields)
+                for field, column in zip(fields, columns):
+                    place[field.name][rows] = np.arange(len(rows)) + sum(map(len, found[field.name]))
+                    found[field.name].append(column.cast(_ARROW_TYPES[kinds[field.name]]))
+            out = pa.RecordBatch.from_arrays(
+                [*(batch[name] for name in passed), pa.array(ids, mask=~framed), pa.array(decoded),
+                 *(pa.concat_arrays(found[name]).take(pa.array(place[name], mask=place[name] < 0)) for name in kinds)], names)
+            yield out if keep == "all" else out.filter(pa.array(decoded == (keep == "decoded")))
+    return decode
 
 
 def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]],
@@ -202,48 +236,19 @@ def decode_frames(df: DataFrame, value: str, schemas: dict[int, list[AvroField]]
     any schema (null where absent or undecodable), each name preceded by
     ``prefix``.
 
-    ``keep`` selects rows: ``"all"``, ``"decoded"`` or ``"undecoded"``. The
-    selection is made by a generator over a one-element array rather than a
-    filter, so the optimizer cannot push it below the decoding and run the
-    decoder twice.
+    ``keep`` selects rows: ``"all"``, ``"decoded"`` or ``"undecoded"``.
     """
-    # The payload enters through a one-row generator. Expressions above it
-    # refer to the generated column, so a later filter on decoded fields is
-    # never rewritten in terms of however ``value`` was computed upstream.
-    df_in = df.select("*", F.inline(F.array(F.struct(F.col(value).alias("_avro_value")))))
-    v = F.col("_avro_value")
-    header_ok = (v.isNotNull() & (F.octet_length(v) >= 5)
-                 & (F.hex(F.substring(v, 1, 1)) == MAGIC_BYTE_HEX))
-    sid_col = f"{prefix}schema_id"
-    out = (df_in.withColumn(sid_col, F.when(header_ok, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")))
-           .withColumn("_avro_hx", F.when(header_ok, F.hex(F.substring(v, 6, 2 ** 30))))
-           .withColumn("_avro_len", (F.length("_avro_hx") / 2).cast("long")))
-    cases = " ".join(f"WHEN `{sid_col}` = {sid} THEN {_fields_sql(fields)}" for sid, fields in schemas.items())
-    fields_sql = f"CASE {cases} END"
-    out = out.withColumn("_avro_state", F.expr(_parse_sql(fields_sql)))
-    ok = F.coalesce(F.col("_avro_state.ok") & (F.col("_avro_state.pos") == F.col("_avro_len")), F.lit(False))
-    out = out.withColumn(f"{prefix}decoded", ok)
+    if keep not in ("all", "decoded", "undecoded"):
+        raise ValueError(f"keep is {keep!r}")
     kinds: dict[str, str] = {}
     for fields in schemas.values():
         for f in fields:
             kinds.setdefault(f.name, f.kind)
-    decoded_fields = []
-    for name, kind in kinds.items():
-        choice = None
-        for sid, fields in schemas.items():
-            idx = [i for i, f in enumerate(fields) if f.name == name]
-            if idx:
-                src = F.get(F.col("_avro_state.vals"), idx[0])
-                cond = F.col(sid_col) == F.lit(sid)
-                choice = F.when(cond, src) if choice is None else choice.when(cond, src)
-        decoded_fields.append(F.when(F.col(f"{prefix}decoded"), choice).cast(kind).alias(f"{prefix}{name}"))
-    passthrough = [c for c in df.columns if c not in {sid_col, f"{prefix}decoded", *(prefix + k for k in kinds)}]
-    result = F.struct(F.col(sid_col).alias(sid_col), F.col(f"{prefix}decoded").alias(f"{prefix}decoded"),
-                      *decoded_fields)
-    if keep == "all":
-        return out.select(*passthrough, result.alias("_avro_result")).select(*passthrough, "_avro_result.*")
-    wanted = {"decoded": lambda r: r[f"{prefix}decoded"], "undecoded": lambda r: ~r[f"{prefix}decoded"]}[keep]
-    return out.select(*passthrough, F.inline(F.filter(F.array(result), wanted)))
+    added = [StructField(f"{prefix}schema_id", LongType()), StructField(f"{prefix}decoded", BooleanType()),
+             *(StructField(prefix + name, _SPARK_TYPES[kind]) for name, kind in kinds.items())]
+    passed = [f for f in df.schema.fields if f.name not in {a.name for a in added}]
+    result = StructType([*passed, *added])
+    return df.mapInArrow(_decoder(value, schemas, kinds, [f.name for f in passed], result.names, keep), result)
 
 
 def registry_schemas(registry: DataFrame, subject: str) -> dict[int, list[AvroField]]:

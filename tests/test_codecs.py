@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,12 @@ def test_duration_text(spark, millis, text):
                                          (1000, "1970-01-01T00:00:01Z")])
 def test_instant_text(spark, millis, text):
     assert spark.range(1).select(iso_instant(F.lit(millis).cast("long"))).collect()[0][0] == text
+
+
+def test_a_batch_of_nullable_records_is_framed_and_read_at_once():
+    fields = [A.AvroField("id", "long", False), A.AvroField("title", "string", True)]
+    frames = A._encoder(4, fields)(pa.array([1, -2, 300]), pa.array([b"\xc3\xa9t\xc3\xa9", None, b""]))
+    assert [f.hex() for f in frames.to_pylist()] == ["0000000004" + x for x in ("02020ac3a974c3a9", "0300", "d8040200")]
+    data, starts, lengths = A._contents(frames)
+    columns, good = A._read_records(data, starts + 5, starts + lengths, fields)
+    assert good.all() and [c.to_pylist() for c in columns] == [[1, -2, 300], ["été", None, ""]]
