@@ -97,3 +97,12 @@ def test_a_batch_of_nullable_records_is_framed_and_read_at_once():
     data, starts, lengths = A._contents(frames)
     columns, good = A._read_records(data, starts + 5, starts + lengths, fields)
     assert good.all() and [c.to_pylist() for c in columns] == [[1, -2, 300], ["été", None, ""]]
+
+
+def test_numbers_of_every_length_share_a_batch():
+    edges = [sign * 2 ** bits + more for bits in range(63) for sign in (1, -1) for more in (-1, 0)]
+    numbers = np.array([*edges, 2 ** 63 - 1, -2 ** 63], np.int64)
+    data, lengths = A._write_varints(numbers, np.ones(len(numbers), bool))
+    ends = np.cumsum(lengths)
+    read, size, done = A._read_varints(data, ends - lengths, ends, 10)
+    assert done.all() and (read == numbers).all() and (size == lengths).all() and set(lengths) == set(range(1, 11))
