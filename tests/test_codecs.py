@@ -106,3 +106,8 @@ def test_numbers_of_every_length_share_a_batch():
     ends = np.cumsum(lengths)
     read, size, done = A._read_varints(data, ends - lengths, ends, 10)
     assert done.all() and (read == numbers).all() and (size == lengths).all() and set(lengths) == set(range(1, 11))
+
+
+def test_a_missing_required_value_leaves_the_rest_of_its_batch():
+    encode = A._encoder(1, [A.AvroField("id", "long", False)])
+    assert encode(pa.array([1, None, 2])).to_pylist() == [bytes.fromhex("000000000102"), None, bytes.fromhex("000000000104")]
