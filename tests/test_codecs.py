@@ -111,3 +111,11 @@ def test_numbers_of_every_length_share_a_batch():
 def test_a_missing_required_value_leaves_the_rest_of_its_batch():
     encode = A._encoder(1, [A.AvroField("id", "long", False)])
     assert encode(pa.array([1, None, 2])).to_pylist() == [bytes.fromhex("000000000102"), None, bytes.fromhex("000000000104")]
+
+
+def test_damaged_text_spoils_its_own_record_only():
+    # Made-up damaged text for the test.
+    bodies = pa.array([b"\x04ab", b"\x04\xff\xfe", b"\x06ab", b"\x02c"], pa.binary())
+    data, starts, lengths = A._contents(bodies)
+    (column,), good = A._read_records(data, starts, starts + lengths, [A.AvroField("type", "string", False)])
+    assert column.to_pylist() == ["ab", None, None, "c"] and good.tolist() == [True, False, False, True]
