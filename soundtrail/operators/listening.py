@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from soundtrail.functions.durations import to_millis
 from soundtrail.functions.time import utc_day
+from soundtrail.operators.partitioning import tasks_for
 from soundtrail.operators.sessions import DEFAULT_BUCKET, DEFAULT_GAP
 
 IS_PLAY = "type = 'PLAY'"
@@ -23,7 +24,7 @@ def _by_user_and_time(events: DataFrame, bucket_ms: int) -> DataFrame:
     ts = F.col("timestamp")
     bucket = ((ts - F.pmod(ts, F.lit(bucket_ms))) / F.lit(bucket_ms)).cast("long")
     return (events.select("songId", "timestamp", "type", "userId", bucket.alias("_bucket"))
-            .repartition("userId", "_bucket").distinct())
+            .repartition(tasks_for(events), "userId", "_bucket").distinct())
 
 
 def timed_plays(events: DataFrame, bucket=DEFAULT_BUCKET) -> DataFrame:
