@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from soundtrail.operators.partitioning import tasks_for
+
 NEXT_ROW = "next_row"
 PAST_LAST = "past_last"
 
@@ -46,12 +48,13 @@ def _segment(df: DataFrame, user: str, song: str, order: list[Column]) -> DataFr
         "_term", F.max(F.when(F.col("_pos") == F.col("_n"), F.col("_next_song").isNotNull())).over(in_run))
 
 
-def _chunk_rows(df: DataFrame, user: str, song: str, order: list[Column], row_id: str, chunk: Column) -> DataFrame:
+def _chunk_rows(df: DataFrame, user: str, song: str, order: list[Column], row_id: str, chunk: Column,
+                tasks: int) -> DataFrame:
     """Rows with their run fragment within (user, chunk): id, size, position, last id, termination, edge flag."""
     w = Window.partitionBy(user, "_chunk").orderBy(*order)
     prev_song = F.lag(song).over(w)
     starts = (F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)).cast("int")
-    rows = (df.withColumn("_chunk", chunk)
+    rows = (df.withColumn("_chunk", chunk).repartition(tasks, user, "_chunk")
             .withColumn("_next_song", F.lead(song).over(w))
             .withColumn("_has_next", F.lead(row_id).over(w).isNotNull())
             .withColumn("_starts", starts)
@@ -75,7 +78,7 @@ def _fragments(rows: DataFrame, user: str, song: str, row_id: str) -> DataFrame:
                  F.max(F.when(F.col("_pos") == 2, F.col(row_id))).alias("_second_id")))
 
 
-def _merged_edges(edge_fragments: DataFrame, user: str) -> DataFrame:
+def _merged_edges(edge_fragments: DataFrame, user: str, tasks: int) -> DataFrame:
     """Edge fragments with the whole run they belong to: run number, size, offset, last id, termination.
 
     A chunk's last fragment continues into the next chunk's first fragment
@@ -83,7 +86,7 @@ def _merged_edges(edge_fragments: DataFrame, user: str) -> DataFrame:
     per user and chunk) take part, so this pass is small.
     """
     seq = Window.partitionBy(user).orderBy("_chunk", "_lrun")
-    frags = (edge_fragments.withColumn("_is_last", F.col("_lrun") == F.col("_runs_in_chunk"))
+    frags = (edge_fragments.repartition(tasks, user).withColumn("_is_last", F.col("_lrun") == F.col("_runs_in_chunk"))
              .withColumn("_prev_last", F.lag("_is_last").over(seq))
              .withColumn("_prev_song", F.lag("_song").over(seq))
              .withColumn("_next_exists", F.lead("_lrun").over(seq).isNotNull())
@@ -120,14 +123,17 @@ def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[C
     per user and chunk) are joined across chunk edges in a small pass; only
     their rows are joined back to learn their position in the whole run.
     """
-    rows = _chunk_rows(df, user, song, order, row_id, chunk)
+    tasks = tasks_for(df)
+    rows = _chunk_rows(df, user, song, order, row_id, chunk, tasks)
     local = rows.where(~F.col("_edge") & F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)
                        & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
     local = local.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
     edge_rows = rows.where("_edge")
-    info = _merged_edges(_fragments(edge_rows, user, song, row_id), user).select(
+    info = _merged_edges(_fragments(edge_rows, user, song, row_id), user, tasks).select(
         user, "_chunk", "_lrun", "_g_n", "_g_last", "_offset", "_g_term")
-    joined = edge_rows.select(user, song, row_id, "_chunk", "_lrun", "_pos").join(info, [user, "_chunk", "_lrun"])
+    fragment = [user, "_chunk", "_lrun"]
+    joined = (edge_rows.select(*fragment, song, row_id, "_pos").repartition(tasks, *fragment)
+              .join(info.repartition(tasks, *fragment), fragment))
     edge_matches = joined.where(F.col(song).isNotNull() & F.col("_g_term") & (F.col("_g_n") >= min_repeats)
                                 & (F.col("_offset") + F.col("_pos") <= F.col("_g_n") - (min_repeats - 1)))
     edge_matches = edge_matches.select(user, song, F.col(row_id).alias(fli), F.col("_g_last").alias(lli))
@@ -141,11 +147,12 @@ def _runs_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_
     Rows are segmented per (user, chunk) in parallel; runs that cross chunk
     edges are assembled from their edge fragments.
     """
-    frags = _fragments(_chunk_rows(df, user, song, order, row_id, chunk), user, song, row_id)
+    tasks = tasks_for(df)
+    frags = _fragments(_chunk_rows(df, user, song, order, row_id, chunk, tasks), user, song, row_id)
     edge = (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk"))
     interior = frags.where(~edge).select(
         user, "_chunk", "_lrun", F.col("_song").alias(song), "_n", "_term", "_first_id", "_second_id", "_last_id")
-    merged = _merged_edges(frags.where(edge), user).where(F.col("_offset") == 0).select(
+    merged = _merged_edges(frags.where(edge), user, tasks).where(F.col("_offset") == 0).select(
         user, "_chunk", "_lrun", F.col("_song").alias(song), F.col("_g_n").alias("_n"),
         F.col("_g_term").alias("_term"), F.col("_g_first").alias("_first_id"),
         F.col("_g_second").alias("_second_id"), F.col("_g_last").alias("_last_id"))

@@ -1,4 +1,4 @@
-from soundtrail.operators import listening
+from soundtrail.operators import listening, runs
 from soundtrail.operators.partitioning import tasks_for
 from pyspark.sql import functions as F
 
@@ -16,3 +16,9 @@ def test_the_number_of_tasks_follows_the_rows(spark):
 def test_song_transitions_sort_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
     monkeypatch.setattr(listening, "tasks_for", lambda rows: tasks_for(rows, 10))
     assert listening._by_user_and_time(some_events(spark), 10_000).rdd.getNumPartitions() == 101
+
+
+def test_repeated_runs_sort_a_bounded_number_of_rows_in_a_task(spark):
+    rows = runs._chunk_rows(some_events(spark), "userId", "songId", [F.col("timestamp")], "timestamp",
+                            F.floor(F.col("timestamp") / 10_000), 101)
+    assert rows.rdd.getNumPartitions() == 101
