@@ -2,9 +2,10 @@
 
 The clean catalog is computed once per run and stored as a table in the
 run folder; each micro-batch joins to it (a stream-static join). One
-``foreachBatch`` writes three tables from a single read of the source:
-``enriched`` (hits as enriched events), ``dead_letters`` (misses unchanged,
-with their message line) and ``quarantine`` (invalid rows with reasons).
+``foreachBatch`` writes three tables: ``enriched`` (hits as enriched events),
+``dead_letters`` (misses unchanged, with their message line) and
+``quarantine`` (invalid rows with reasons). Each reads the files of the batch
+anew: they are much smaller than a cached copy with a song in every row.
 """
 
 from __future__ import annotations
@@ -33,22 +34,13 @@ def run_enrichment_stream(spark: SparkSession, source: DataFrame, catalog: DataF
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cat = batch.sparkSession.read.parquet(catalog_path)
-        batch.persist()
-        try:
-            split = split_lookup(valid_events(batch), cat).persist()
-            try:
-                write_batch(split.where("matched").select("song", "timestamp", "type", "userId"),
-                            enriched_path, batch_id)
-                misses = split.where(~F.col("matched")).select(
-                    "songId", "timestamp", "type", "userId",
-                    dead_letter_text(F.col("songId"), F.col("timestamp"), F.col("type"), F.col("userId"))
-                    .alias("line"))
-                write_batch(misses, dead_path, batch_id)
-            finally:
-                split.unpersist()
-            write_batch(quarantine_events(batch), quarantine_path, batch_id)
-        finally:
-            batch.unpersist()
+        split = split_lookup(valid_events(batch), cat)
+        write_batch(split.where("matched").select("song", "timestamp", "type", "userId"), enriched_path, batch_id)
+        misses = split.where(~F.col("matched")).select(
+            "songId", "timestamp", "type", "userId",
+            dead_letter_text(F.col("songId"), F.col("timestamp"), F.col("type"), F.col("userId")).alias("line"))
+        write_batch(misses, dead_path, batch_id)
+        write_batch(quarantine_events(batch), quarantine_path, batch_id)
 
     def start():
         return (source.writeStream.foreachBatch(process).option("checkpointLocation", run.checkpoint())

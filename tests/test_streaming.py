@@ -17,8 +17,9 @@ from soundtrail.sources.tables import read_table
 from soundtrail.streaming import stateful
 from soundtrail.streaming import topics as stream_topics
 from soundtrail.streaming.bounded import StreamRun
-from soundtrail.streaming.enrich import run_enrichment_stream
+from soundtrail.streaming.enrich import run_enrichment_stream, stream_enrichment_split
 from soundtrail.streaming.sessions import SessionStream, plain_watermark, user_watermark
+from soundtrail.streaming.sinks import write_batch
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
 
 
@@ -296,3 +297,14 @@ def test_streaks_equal_batch_however_the_input_is_cut(spark, small_tables, tmp_p
         source = spark.readStream.schema(ENRICHED_EVENT).option("recursiveFileLookup", "true").parquet(str(land))
         stateful.run_streak_stream(spark, source, run, close=part == 2)
     assert _tuples(spark.read.parquet(run.output("streaks"))) == _tuples(artist_streaks(events.select("userId", "timestamp")))
+
+
+def test_enrichment_stream_writes_from_the_files_of_its_batch(spark, small_tables, tmp_path, monkeypatch):
+    plans = []
+
+    def write(rows, path, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_batch(rows, path, batch_id)
+    monkeypatch.setattr("soundtrail.streaming.enrich.write_batch", write)
+    stream_enrichment_split(spark, small_tables, str(tmp_path / "run"))
+    assert len(plans) == 3 and not any("InMemoryTableScan" in plan for plan in plans)
