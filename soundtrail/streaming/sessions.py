@@ -19,7 +19,7 @@ from soundtrail.operators.sessions import DEFAULT_GAP
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT, RAW_EVENT, SESSION_STATS
 from soundtrail.sources.tables import read_stream
 from soundtrail.streaming.bounded import StreamRun, control_stream, end_marker, refuse_closed, write_end_marker
-from soundtrail.streaming.session_state import EVENT_FIELDS, keep_sessions, session_rows
+from soundtrail.streaming.session_state import EVENT_FIELDS, USER_GROUPS, keep_sessions, session_rows
 from soundtrail.streaming.sinks import read_table_of_batches, write_batch
 
 DEFAULT_WATERMARK = "5 minutes"
@@ -63,7 +63,11 @@ class SessionStream:
         song = F.col("songId") if "songId" in events.columns else F.col("song.id")
         self._kept = keep_sessions(timed(events.select(song.alias("songId"), "timestamp", "type", "userId")), self.gap_ms)
 
-    def start(self) -> StreamingQuery:
+    def start(self, idle_batches: bool = True) -> StreamingQuery:
+        """Start the stream. Without ``idle_batches`` sessions close with the next input, not in a batch of their own.
+
+        State is small, so it is kept in as many parts as tasks run at once: each costs a task and files in every batch.
+        """
         def process(batch: DataFrame, batch_id: int) -> None:
             batch.persist()
             try:
@@ -74,24 +78,28 @@ class SessionStream:
                 write_batch(batch.where("late").select(*EVENT_FIELDS), self.run.output("late_events"), batch_id)
             finally:
                 batch.unpersist()
-        policy = "spark.sql.streaming.multipleWatermarkPolicy"  # a stream keeps the setting that it starts with
-        before = self.spark.conf.get(policy, "min")
-        self.spark.conf.set(policy, "max")
+        settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max",
+                    "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
+                    "spark.sql.shuffle.partitions": str(min(self.spark.sparkContext.defaultParallelism, USER_GROUPS))}
+        before = {name: self.spark.conf.get(name) for name in settings}
+        for name, value in settings.items():  # a stream keeps the settings that it starts with
+            self.spark.conf.set(name, value)
         try:
             return self._kept.writeStream.foreachBatch(process).option("checkpointLocation", self.run.checkpoint()).start()
         finally:
-            self.spark.conf.set(policy, before)
+            for name, value in before.items():
+                self.spark.conf.set(name, value)
 
     def mark_end(self) -> None:
         """Let all open sessions close."""
         write_end_marker(self.spark, self.run, end_marker(self.spark, self.schema))
 
-    def drain(self, close: bool) -> None:
+    def drain(self, close: bool, idle_batches: bool = True) -> None:
         """Process what has landed, and close the run if asked to."""
-        query = self.start()
+        query = self.start(idle_batches)
         try:
             query.processAllAvailable()
-            if close:
+            for _ in range(2 - idle_batches if close else 0):  # a marker moves the watermark, the next batch closes sessions
                 self.mark_end()
                 query.processAllAvailable()
         finally:
@@ -140,8 +148,9 @@ def land_by_arrival(landed: DataFrame, path: str, slices: int) -> Iterator[bool]
 
 def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int, gap,
             timed: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Replay the valid raw log in order of arrival: one stream meets a slice, processes it, and meets the next.
+    """Replay the valid raw log in order of arrival: a stream processes a slice, rests while the next lands, and goes on.
 
+    A stream that ran on would meet a slice in parts, as its files appear, and take the later parts for late.
     Events dated later than their own arrival would move the watermark past
     all others, so they go to the run's ``future_events`` instead.
     """
@@ -149,16 +158,12 @@ def _replay(spark: SparkSession, tables_dir: str, run: StreamRun, slices: int, g
     landed = landed_valid_events(spark, tables_dir)
     dated_ahead = F.col("timestamp") > F.unix_millis("ingest_ts")
     write_batch(landed.where(dated_ahead), run.output("future_events"), 0)
-    path, query = f"{run.root}/replay", None
-    for _ in land_by_arrival(landed.where(~dated_ahead), path, slices):
-        if query is None:
+    path, stream = f"{run.root}/replay", None
+    for last in land_by_arrival(landed.where(~dated_ahead), path, slices):
+        if stream is None:
             source = spark.readStream.schema(LANDED_EVENT).option("recursiveFileLookup", "true").parquet(path)
             stream = SessionStream(spark, source, LANDED_EVENT, run, gap, timed)
-            query = stream.start()
-        query.processAllAvailable()
-    stream.mark_end()
-    query.processAllAvailable()
-    query.stop()
+        stream.drain(close=last, idle_batches=False)
     return stream.results()
 
 

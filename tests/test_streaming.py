@@ -14,6 +14,7 @@ from soundtrail.operators.validation import valid_events
 from soundtrail.plans import runs as run_jobs
 from soundtrail.plans import topics
 from soundtrail.sources.tables import read_table
+from soundtrail.streaming import sessions as stream_sessions
 from soundtrail.streaming import stateful
 from soundtrail.streaming import topics as stream_topics
 from soundtrail.streaming.bounded import StreamRun
@@ -308,3 +309,16 @@ def test_enrichment_stream_writes_from_the_files_of_its_batch(spark, small_table
     monkeypatch.setattr("soundtrail.streaming.enrich.write_batch", write)
     stream_enrichment_split(spark, small_tables, str(tmp_path / "run"))
     assert len(plans) == 3 and not any("InMemoryTableScan" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("replay", [stream_sessions.stream_late_event_sessions])
+def test_a_replay_takes_one_batch_a_slice_and_one_state_a_task(spark, small_tables, tmp_path, replay):
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        replay(spark, small_tables, slices=2, run_dir=str(tmp_path)).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert len(list(tmp_path.glob("out/sessions/batch_id=*"))) == 2 + 2  # two more close the last sessions
+    assert len(list(tmp_path.glob("checkpoints/query/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
