@@ -311,7 +311,7 @@ def test_enrichment_stream_writes_from_the_files_of_its_batch(spark, small_table
     assert len(plans) == 3 and not any("InMemoryTableScan" in plan for plan in plans)
 
 
-@pytest.mark.parametrize("replay", [stream_sessions.stream_late_event_sessions])
+@pytest.mark.parametrize("replay", [stream_sessions.stream_late_event_sessions, stream_sessions.stream_tiered_sessions])
 def test_a_replay_takes_one_batch_a_slice_and_one_state_a_task(spark, small_tables, tmp_path, replay):
     parts = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
