@@ -91,11 +91,18 @@ def _binary(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
 def _write_varints(numbers: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Varints of the ``wanted`` numbers, one after another, and the length of each; others have none."""
     zigzag = ((numbers << 1) ^ (numbers >> 63)).view(np.uint64)
-    groups = zigzag[:, None] >> np.arange(0, 70, 7, dtype=np.uint64)
-    lengths = np.maximum(1, np.count_nonzero(groups, axis=1)) * wanted
-    place = np.arange(10)
-    more = place < lengths[:, None] - 1
-    return ((groups & np.uint64(127)).astype(np.uint8) | more.astype(np.uint8) << 7)[place < lengths[:, None]], lengths
+    groups = -(-int(zigzag.max(initial=1)).bit_length() // 7)  # of the longest number
+    lengths = np.ones(len(zigzag), np.int64)
+    for k in range(1, groups):
+        lengths += zigzag >= np.uint64(1 << 7 * k)
+    lengths *= wanted
+    ends = np.cumsum(lengths)
+    written, starts = np.empty(ends[-1] if len(ends) else 0, np.uint8), ends - lengths
+    for k in range(groups):
+        rows = np.flatnonzero(lengths > k)
+        group = (zigzag[rows] >> np.uint64(7 * k)).astype(np.uint8) & 127
+        written[starts[rows] + k] = group | (lengths[rows] > k + 1).astype(np.uint8) << 7
+    return written, lengths
 
 
 def _encoder(schema_id: int, fields: list[AvroField]) -> Callable[..., pa.Array]:
