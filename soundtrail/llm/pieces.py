@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -73,6 +74,7 @@ class PieceEncoder:
 
     def segment(self, words: list[str]) -> Iterator[list[str]]:
         """Pieces of each of the sorted ``words``."""
+        ids, longest, known = self.ids, self.longest, self._apart.get
         last, previous = [""], ""  # last[i]: last piece of the segmentation of the first i characters
         for word in words:
             shared, most = 0, min(len(word), len(previous))
@@ -80,20 +82,26 @@ class PieceEncoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(end - 1, max(0, end - self.longest) - 1, -1):
+                for start in range(end - 1, max(0, end - longest) - 1, -1):
                     piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self._stay_apart(last[start], piece):
-                        last.append(piece)
-                        break
+                    if piece in ids or end - start == 1:
+                        apart = known((last[start], piece))
+                        if apart or apart is None and self._stay_apart(last[start], piece):
+                            last.append(piece)
+                            break
             previous, pieces, end = word, [], len(word)
             while end:
                 pieces.append(last[end])
                 end -= len(last[end])
             yield pieces[::-1]
 
-    def _piece_ids(self, piece: str) -> list[int]:
-        known = self.ids.get(piece)
-        return [known] if known is not None else [self.byte_ids[b] for b in piece.encode("utf-8", "replace")]
+    def _ids(self, pieces: list[str]) -> bytes:
+        """Ids of pieces as 32-bit numbers; a piece that the model lacks has one for each of its bytes."""
+        try:
+            return array("i", map(self.ids.__getitem__, pieces)).tobytes()
+        except KeyError:
+            return array("i", [i for p in pieces for i in (
+                [self.ids[p]] if p in self.ids else [self.byte_ids[b] for b in p.encode("utf-8", "replace")])]).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the model's own library returns them."""
@@ -104,7 +112,7 @@ class PieceEncoder:
             new = {u for us in units for u in us}
         new = sorted(new)
         for unit, pieces in zip(new, self.segment(new)):
-            self._words[unit] = np.array([i for p in pieces for i in self._piece_ids(p)], dtype=np.int32).tobytes()
+            self._words[unit] = self._ids(pieces)
         return [np.frombuffer(b"".join(map(self._words.__getitem__, us)), dtype=np.int32) for us in units]
 
 
