@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,6 +32,11 @@ OUTPUT = "late boolean, userId int, songId bigint, timestamp bigint, type string
 OUTPUT_KINDS = {"late": "boolean", "userId": "Int32", "songId": "Int64", "timestamp": "Int64", "type": "string", "count": "Int64",
                 "first_ms": "Int64", "last_ms": "Int64"}
 EVENT_FIELDS = ("songId", "timestamp", "type", "userId")
+PACKET_TYPES = pa.schema([("songId", pa.int64()), ("timestamp", pa.int64()), ("type", pa.string()), ("userId", pa.int64())])
+OUTPUT_TYPES = pa.schema([("late", pa.bool_()), ("userId", pa.int32()), ("songId", pa.int64()), ("timestamp", pa.int64()),
+                          ("type", pa.string()), ("count", pa.int64()), ("first_ms", pa.int64()), ("last_ms", pa.int64())])
+PACKET_EVENTS = 500  # at most; a frame has up to 10,000 packets
+SORTED_EVENTS = 200_000  # events that are dealt out to their groups at once
 
 
 def merge_intervals(users: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, counts: np.ndarray, gap_ms: int):
@@ -100,6 +106,45 @@ def session_keeper(gap_ms: int):
     return keep
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of about ``rows`` rows."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def pack_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets of events, each of one group."""
+    for table in _gathered(batches, SORTED_EVENTS):
+        order = np.argsort(table["_group"].to_numpy(), kind="stable")
+        table = table.take(order).combine_chunks()
+        groups, events = table["_group"].to_numpy(), table.select(PACKET_TYPES.names).cast(PACKET_TYPES).to_batches()[0]
+        begins = np.flatnonzero(np.diff(groups, prepend=-1))
+        within = np.arange(len(groups)) - np.repeat(begins, np.diff(np.append(begins, len(groups))))
+        cuts = np.flatnonzero(within % PACKET_EVENTS == 0)
+        packets = [events.slice(a, b - a).serialize().to_pybytes() for a, b in zip(cuts.tolist(), cuts[1:].tolist() + [len(groups)])]
+        yield pa.record_batch([pa.array(groups[cuts], pa.int32()), pa.array(packets, pa.binary())], names=["_group", "events"])
+
+
+def unpack_events(packets: pd.Series) -> pd.DataFrame:
+    """The events of packets."""
+    table = pa.Table.from_batches([pa.ipc.read_record_batch(pa.py_buffer(p), PACKET_TYPES) for p in packets], PACKET_TYPES)
+    return table.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype()}.get)
+
+
+def unpack_output(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sessions and late events in packets of results."""
+    for batch in batches:
+        for packet in batch["rows"]:
+            yield pa.ipc.read_record_batch(packet.as_buffer(), OUTPUT_TYPES)
+
+
 def keep_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     """Closed sessions and late events of a stream of events that has a watermark.
 
@@ -109,8 +154,16 @@ def keep_sessions(timed: DataFrame, gap_ms: int) -> DataFrame:
     """
     never_late = F.lit(None).cast("timestamp").alias("_ts", metadata={"spark.watermarkDelayMs": 0})
     group = F.pmod(F.xxhash64("userId"), F.lit(USER_GROUPS)).cast("int").alias("_group")
-    return (timed.select(*EVENT_FIELDS, never_late, group).groupBy("_group")
-            .applyInPandasWithState(session_keeper(gap_ms), OUTPUT, SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    keep_events = session_keeper(gap_ms)
+
+    def keep(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        for out in keep_events(key, (unpack_events(frame["events"]) for frame in frames), state):
+            rows = pa.RecordBatch.from_pandas(out, OUTPUT_TYPES, preserve_index=False)
+            yield pd.DataFrame({"rows": [rows.serialize().to_pybytes()]})
+    return (timed.select(*EVENT_FIELDS, group).mapInArrow(pack_events, "_group int, events binary")
+            .select("_group", "events", never_late).groupBy("_group")
+            .applyInPandasWithState(keep, "rows binary", SESSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+            .mapInArrow(unpack_output, OUTPUT))
 
 
 def session_rows(kept: DataFrame, gap_ms: int) -> DataFrame:

@@ -36,13 +36,12 @@ def user_watermark(events: DataFrame) -> DataFrame:
 
     Odd users' events arrive five minutes late, so one of their events shows
     that time has reached its event time, and an even user's event only that
-    it has reached event time minus five minutes. The stream is split into
-    the two groups, each with its own delay; the larger of the two watermarks
-    holds for both (``multipleWatermarkPolicy=max``).
+    it has reached event time minus five minutes. ``_ts`` is that time, and
+    the latest one is the watermark for all users.
     """
     odd = F.pmod(F.col("userId"), F.lit(2)) != 0
-    return (plain_watermark(events.where(odd), "0 seconds")
-            .unionByName(plain_watermark(events.where(~odd | F.col("userId").isNull()))))
+    behind = F.when(odd, F.lit(0)).otherwise(F.lit(to_millis(DEFAULT_WATERMARK)))
+    return events.withColumn("_ts", F.timestamp_millis(F.col("timestamp") - behind)).withWatermark("_ts", "0 seconds")
 
 
 class SessionStream:
@@ -78,8 +77,7 @@ class SessionStream:
                 write_batch(batch.where("late").select(*EVENT_FIELDS), self.run.output("late_events"), batch_id)
             finally:
                 batch.unpersist()
-        settings = {"spark.sql.streaming.multipleWatermarkPolicy": "max",
-                    "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
                     "spark.sql.shuffle.partitions": str(min(self.spark.sparkContext.defaultParallelism, USER_GROUPS))}
         before = {name: self.spark.conf.get(name) for name in settings}
         for name, value in settings.items():  # a stream keeps the settings that it starts with

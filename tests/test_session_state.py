@@ -1,8 +1,10 @@
 """The state function of session streams, called as Spark calls it."""
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from soundtrail.streaming.session_state import session_keeper
+from soundtrail.streaming.session_state import PACKET_TYPES, pack_events, session_keeper, unpack_events
 
 GAP = 1_200_000
 
@@ -56,3 +58,15 @@ def test_sessions_of_one_state_close_at_different_times():
     state = State()
     call(state, 0, *[(user, user * GAP) for user in range(5)])
     assert [call(state, n * GAP)[1] for n in range(1, 6)] == [[(user, 1, user * GAP, user * GAP)] for user in range(5)]
+
+
+def test_events_travel_in_packets_of_one_group():
+    """Few rows reach a state, each with events of its own group only, and no value changes on the way."""
+    events = pa.table({"songId": pa.array([None, 2 ** 60 + 1] * 900), "timestamp": range(1800), "type": ["PLAY", None, "SKIP"] * 600,
+                       "userId": pa.array([*range(1799), None], pa.int32()), "_group": pa.array([7, 0, 7] * 600, pa.int32())})
+    packets = pa.Table.from_batches(pack_events(iter(events.to_batches(max_chunksize=100)))).to_pandas()
+    assert packets["_group"].tolist() == [0, 0, 7, 7, 7]
+    for group in (0, 7):
+        found = unpack_events(packets["events"][packets["_group"] == group])
+        expected = events.filter(pc.equal(events["_group"], group)).drop_columns("_group")
+        assert pa.Table.from_pandas(found, PACKET_TYPES, preserve_index=False).to_pylist() == expected.to_pylist()

@@ -223,6 +223,13 @@ def test_per_user_watermark_rule_is_stricter_for_even_users(spark, tmp_path):
     assert results[True] == [1, 2]
 
 
+def test_per_user_watermark_reads_events_once(spark):
+    events = spark.createDataFrame([(1, 600_000, "PLAY", 1), (1, 600_000, "PLAY", 2)], "songId long, timestamp long, type string, userId int")
+    timed = user_watermark(events)
+    assert "Union" not in timed._jdf.queryExecution().analyzed().toString()
+    assert [(r.userId, r.reached) for r in timed.select("userId", F.unix_millis("_ts").alias("reached")).collect()] == [(1, 600_000), (2, 300_000)]
+
+
 def test_topic_streams_equal_batch_whichever_half_lands_first(spark, small_tables, tmp_path):
     topic = read_table(spark, small_tables, "avro_topic")
     registry = read_table(spark, small_tables, "schema_registry")
