@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from soundtrail.llm.texts import read_documents, text_bytes, text_function
 
 MARK = "▁"
 CACHED_WORDS = 1 << 18
-CACHED_PAIRS = 1 << 18
+CACHED_PAIRS = 1 << 17
 _UNITS = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
 
 
@@ -50,6 +51,7 @@ class PieceEncoder:
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._apart: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
+        self._merges: dict[str, list[tuple[float, str, str]] | None] = {}
 
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best-scored neighbours first, the leftmost of equals."""
@@ -69,9 +71,41 @@ class PieceEncoder:
         if apart is None:
             if len(self._apart) >= CACHED_PAIRS:
                 self._apart.clear()
-            apart = self._apart[key] = self.merge(before + piece) == ([before, piece] if before else [piece])
+            apart = self._apart[key] = self._merge_apart(before, piece)
         return apart
 
+    def _merges_of(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """Score of each merge that builds a piece, and the first and last part before it; null if others come first."""
+        if piece not in self._merges:
+            parts, steps = list(piece), []
+            while len(parts) > 1:
+                scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+                best = max(scores)
+                if best == -np.inf:
+                    break
+                steps.append((best, parts[0], parts[-1]))
+                at = scores.index(best)
+                parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            self._merges[piece] = steps + [(-np.inf, piece, piece)] if len(parts) == 1 else None
+        return self._merges[piece]
+
+    def _merge_apart(self, before: str, piece: str) -> bool:
+        """Whether merging both texts as one gives the two pieces: no merge across their border is ever the next."""
+        left, right = self._merges_of(before) if before else [], self._merges_of(piece)
+        if left is None or right is None:
+            return False
+        i = j = 0
+        while i < len(left) and j < len(right):
+            (score, _, last), (other, first, _) = left[i], right[j]
+            across = self.scores.get(last + first)
+            if across is not None and across > score and across >= other:
+                return False
+            if score >= other:
+                i += 1
+            else:
+                j += 1
+        return True
+
     def segment(self, words: list[str]) -> Iterator[list[str]]:
         """Pieces of each of the sorted ``words``."""
         ids, longest, known = self.ids, self.longest, self._apart.get
@@ -116,10 +150,16 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(self._words.__getitem__, us)), dtype=np.int32) for us in units]
 
 
+@lru_cache(1)
+def _encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a worker, which keeps the words and pairs that it has met from task to task."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Array of piece ids of a text column. A null or empty text has none."""
     def make():
-        encoder = PieceEncoder(model)
+        encoder = _encoder(model)
 
         def encode(texts: list[bytes]) -> pa.Array:
             ids = encoder.encode([t.decode("utf-8", "replace") for t in texts])
