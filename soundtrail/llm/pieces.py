@@ -17,19 +17,23 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from soundtrail.llm.texts import read_documents, text_bytes, text_function
+from soundtrail.llm.texts import read_documents, slices, text_bytes, text_function
 
 MARK = "▁"
 CACHED_WORDS = 1 << 18
 CACHED_PAIRS = 1 << 17
-_UNITS = re.compile(f"{MARK}+[^{MARK}\n]*|[^{MARK}\n]+|\n")
+# Bytes of text that a worker encodes at once, and piece ids that it decodes at once.
+SLICE_TEXT, SLICE_IDS = 1 << 19, 1 << 19
+_UNITS = re.compile(" +[^ \n]*|[^ \n]+|\n")
 
 
 def _processor(model: bytes):
@@ -50,9 +54,16 @@ class PieceEncoder:
         self.longest = max(map(len, self.ids))
         self.byte_ids = [processor.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self._apart: dict[tuple[str, str], bool] = {}
+        self._same = {p: p for p in self.ids}  # one string for all pairs that a piece is in
         self._words: dict[str, bytes] = {}
         self._merges: dict[str, list[tuple[float, str, str]] | None] = {}
 
+    def for_a_task(self) -> PieceEncoder:
+        """An encoder that shares what this one knows of pieces; its words are freed with it."""
+        encoder = copy(self)
+        encoder._words = {}
+        return encoder
+
     def merge(self, text: str) -> list[str]:
         """Pieces of a short text by merging: the best-scored neighbours first, the leftmost of equals."""
         parts = list(text)
@@ -71,7 +82,8 @@ class PieceEncoder:
         if apart is None:
             if len(self._apart) >= CACHED_PAIRS:
                 self._apart.clear()
-            apart = self._apart[key] = self._merge_apart(before, piece)
+            apart = self._merge_apart(before, piece)
+            self._apart[self._same.setdefault(before, before), self._same.setdefault(piece, piece)] = apart
         return apart
 
     def _merges_of(self, piece: str) -> list[tuple[float, str, str]] | None:
@@ -139,34 +151,35 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text, as the model's own library returns them."""
-        units = [_UNITS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
+        # Spaces turn into marks in new words only: with a mark, a string takes twice the room.
+        units = [_UNITS.findall(" " + t.replace(MARK, " ")) if t else [] for t in texts]
         new = {u for us in units for u in us if u not in self._words}
         if len(self._words) + len(new) > CACHED_WORDS:
             self._words.clear()
             new = {u for us in units for u in us}
         new = sorted(new)
-        for unit, pieces in zip(new, self.segment(new)):
+        for unit, pieces in zip(new, self.segment([u.replace(" ", MARK) for u in new])):
             self._words[unit] = self._ids(pieces)
         return [np.frombuffer(b"".join(map(self._words.__getitem__, us)), dtype=np.int32) for us in units]
 
 
 @lru_cache(1)
 def _encoder(model: bytes) -> PieceEncoder:
-    """The encoder of a worker, which keeps the words and pairs that it has met from task to task."""
+    """The encoder of a worker, which keeps the pairs of pieces that it has met from task to task."""
     return PieceEncoder(model)
 
 
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Array of piece ids of a text column. A null or empty text has none."""
     def make():
-        encoder = _encoder(model)
+        encoder = _encoder(model).for_a_task()
 
         def encode(texts: list[bytes]) -> pa.Array:
             ids = encoder.encode([t.decode("utf-8", "replace") for t in texts])
             ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
         return encode
-    return text_function("array<int>", make)(text_bytes(text))
+    return text_function("array<int>", make, SLICE_TEXT)(text_bytes(text))
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
@@ -182,10 +195,11 @@ def decode_pieces(ids: Column, model: bytes) -> Column:
                  else p.replace(MARK, " ").encode()
                  for i, p in ((i, processor.id_to_piece(i)) for i in range(processor.get_piece_size()))]
         for batch in batches:
-            texts = (b"".join(map(table.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else None
-                     for i in batch)
-            yield pa.array([None if t is None else t[t.startswith(b" "):].decode("utf-8", "replace") for t in texts],
-                           type=pa.string())
+            for a, b in slices(compute.list_value_length(batch).fill_null(0).to_pylist(), SLICE_IDS):
+                texts = (b"".join(map(table.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else None
+                         for i in batch.slice(a, b - a))
+                yield pa.array([None if t is None else t[t.startswith(b" "):].decode("utf-8", "replace") for t in texts],
+                               type=pa.string())
     return decode(ids)
 
 
