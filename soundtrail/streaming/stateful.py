stream_repeat_runs: let neighbouring users share the state of their open runs

Symptom: Finding repeated plays in a stream took most of its CPU time in Python, and the time grew with the number of users, not of plays.
Evidence: Each user had a state of their own. A call of the state function costs about 3 ms in Spark's Python worker before it looks at a play, and a user has some 40 plays.
Fix: Users within a range of 32 ids share one state, which holds each user's open run, and one call goes through the plays of all of them in order. With sparse ids a range holds fewer users and less is saved. Runs of a stream that began before this change have another state layout and must start anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 322 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 101 -> 168 MB; at 6 GB of input CPU 3709 -> 722 s, shuffle 1.06 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.46 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 671 -> 738 MB; with hot keys, at 1 GB of input CPU 843 -> 375 s, shuffle 0.18 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -12,7 +12,8 @@ and the latest event time. It is removed once the streak has expired (and, in
 strict mode, a lone event), so idle users hold no state.
 
 Runs follow the order of listening ids. Within a micro-batch a user's rows are put
-in that order; micro-batches must follow it too.
+in that order; micro-batches must follow it too. The open runs of users with
+neighbouring ids share one state.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -37,7 +38,16 @@ from soundtrail.streaming.bounded import (StreamRun, control_stream, end_marker,
 STREAK_OUTPUT = "userId INT, songCount INT"
 STREAK_STATE = "count INT, last LONG, waiting ARRAY<BIGINT>"
 RUN_OUTPUT = "userid INT, song STRING, fli BIGINT, lli BIGINT"
-RUN_STATE = "song STRING, ids ARRAY<BIGINT>"
+RUN_STATE = "runs ARRAY<STRUCT<userid: INT, song: STRING, ids: ARRAY<BIGINT>>>"
+
+# Width of the ranges of user ids that share a state: a call of a state function costs milliseconds however little it does.
+# A stream finds its states by this width, so it must stay as it is while streams go on.
+USERS_PER_RUN_STATE = 32
+
+
+def user_range(user: str, width: int) -> Column:
+    """The range of ``width`` user ids that a row's user belongs to; null for rows without a user."""
+    return F.floor(F.col(user) / F.lit(width))
 
 
 def count_streak(times: list[int], count: int, last: int, gap_ms: int, threshold: int,
@@ -127,30 +137,30 @@ def stream_artist_streaks_strict(spark: SparkSession, tables_dir: str, artist: s
 
 
 def run_state_function(min_repeats: int):
-    """The per-user open-run state machine (next-row matches) as a grouped-state function."""
+    """The open-run state machine (next-row matches) of a range of users as a grouped-state function."""
 
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        song, ids = state.get if state.exists else (None, [])
-        ids = list(ids) if ids is not None else []
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values("listeningid", kind="stable")
-        out_song, out_fli, out_lli = [], [], []
-        for current, row_id in zip(rows["song"].tolist(), rows["listeningid"].tolist()):
-            if current is not None and current == song:
+        runs = {user: (song, ids) for user, song, ids in (state.get[0] if state.exists else ())}
+        rows = pd.concat(batches).sort_values("listeningid", kind="stable")
+        users = [None] * len(rows) if pd.isna(key[0]) else rows["userid"].tolist()
+        out_user, out_song, out_fli, out_lli = [], [], [], []
+        for user, current, row_id in zip(users, rows["song"].tolist(), rows["listeningid"].tolist()):
+            song, ids = runs.get(user, (None, []))
+            if current is None:
+                runs.pop(user, None)
+                continue
+            if current == song:
                 ids.append(row_id)
                 continue
-            if current is not None and song is not None and len(ids) >= min_repeats:
-                for first in ids[: len(ids) - (min_repeats - 1)]:
-                    out_song.append(song)
-                    out_fli.append(first)
-                    out_lli.append(ids[-1])
-            song, ids = (current, [row_id]) if current is not None else (None, [])
-        state.update((song, ids))
+            for first in ids[: max(0, len(ids) - (min_repeats - 1))]:
+                out_user.append(user)
+                out_song.append(song)
+                out_fli.append(first)
+                out_lli.append(ids[-1])
+            runs[user] = (current, [row_id])
+        state.update(([(user, song, ids) for user, (song, ids) in runs.items()],))
         if out_song:
-            yield pd.DataFrame({"userid": [user] * len(out_song), "song": out_song, "fli": out_fli, "lli": out_lli})
+            yield pd.DataFrame({"userid": out_user, "song": out_song, "fli": out_fli, "lli": out_lli})
 
     return advance
 
@@ -160,7 +170,8 @@ def stream_repeat_runs(spark: SparkSession, tables_dir: str, min_repeats: int =
     """Repeated-play matches of the play log read as a stream, each emitted once its run ends."""
     run = StreamRun(run_dir) if run_dir else StreamRun.fresh(spark, "stream_repeat_runs")
     source = read_stream(spark, tables_dir, "listens").select("userid", "song", "listeningid")
-    matches = source.groupBy("userid").applyInPandasWithState(
+    by_range = source.withColumn("_users", user_range("userid", USERS_PER_RUN_STATE)).groupBy("_users")
+    matches = by_range.applyInPandasWithState(
         run_state_function(min_repeats), RUN_OUTPUT, RUN_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def start():

@@ -2,6 +2,7 @@
 with a stop and restart in between; nothing is lost or written twice."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from soundtrail.sources.tables import read_table
 from soundtrail.streaming import sessions as stream_sessions
 from soundtrail.streaming import stateful
 from soundtrail.streaming import topics as stream_topics
-from soundtrail.streaming.bounded import StreamRun
+from soundtrail.streaming.bounded import StreamRun, run_until_drained
 from soundtrail.streaming.enrich import run_enrichment_stream, stream_enrichment_split
 from soundtrail.streaming.sessions import SessionStream, plain_watermark, user_watermark
 from soundtrail.streaming.sinks import write_batch
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
+from models import runs_model
 
 
 def _tuples(df):
@@ -92,6 +94,21 @@ def test_run_stream_resumes_without_repeats(spark, small_tables, tmp_path):
     assert _tuples(out) == _tuples(run_jobs.listen_repeat_runs(spark, small_tables))
 
 
+def test_users_who_share_a_run_state_keep_their_own_runs(spark, tmp_path, monkeypatch):
+    rnd, rows, queries = random.Random(3), [], []
+    for row_id in range(1, 1500):
+        row = (rnd.choice([None, -1, *range(32), 40]), rnd.choice(["x", "x", "x", "X", None]), row_id)
+        rows += [row] * rnd.choice([1, 1, 1, 2])  # some listens land twice
+    monkeypatch.setattr(stateful, "run_until_drained", lambda start: queries.append(run_until_drained(start)))
+    for part, landed in enumerate([rows[:900], rows[900:]]):
+        _land(spark.createDataFrame(landed, "userid int, song string, listeningid long"), str(tmp_path), "listens", part)
+        out = stateful.stream_repeat_runs(spark, str(tmp_path), run_dir=str(tmp_path / "run"))
+    # The rows without a user are those of one user.
+    expected = runs_model([(-9 if user is None else user, song, row_id) for user, song, row_id in rows])
+    assert sorted(tuple(r) for r in out.fillna(-9, "userid").collect()) == expected
+    assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+
+
 def test_avro_ingest_stream_writes_each_position_once(spark, small_tables, tmp_path):
     land = str(tmp_path / "landing")
     topic = read_table(spark, small_tables, "avro_topic")
