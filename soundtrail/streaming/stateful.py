stream_artist_streaks: let neighbouring users share the state of their streaks

Symptom: Counting an artist's streaks in a stream took most of its CPU time in Python, and the time grew with the number of users, not of events.
Evidence: Each user had a state of their own, and Spark calls the state function again when waiting events fall due and when a streak expires. A call costs about 3 ms in Spark's Python worker before it looks at an event, and a user has some 20 events.
Fix: Users within a range of 8 ids share one state with each user's count and waiting events, so one call serves all of them. With sparse ids a range holds fewer users and less is saved. Runs of a stream that began before this change have another state layout and must start anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 658 -> 601 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1744 -> 966 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 1 GB of input CPU 621 -> 579 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -1,26 +1,25 @@
 """Stateful streams: artist streaks and repeated-play runs with per-user state.
 
-Both use ``applyInPandasWithState``: rows of one user arrive as Arrow
-batches in a Python worker together with that user's state, which Spark
-checkpoints with the query.
+Both use ``applyInPandasWithState``: rows of users with neighbouring ids arrive as
+Arrow batches in a Python worker together with the state of these users, which
+Spark checkpoints with the query.
 
 Events of a streak wait in the state until the watermark has passed them, and
 are then counted in order of event time. Rows that arrive later lie behind the
 watermark and never get here, so the result is that of the batch job however
-the input is cut into micro-batches. Besides waiting events the state is a count
+the input is cut into micro-batches. Besides waiting events a user's state is a count
 and the latest event time. It is removed once the streak has expired (and, in
 strict mode, a lone event), so idle users hold no state.
 
 Runs follow the order of listening ids. Within a micro-batch a user's rows are put
-in that order; micro-batches must follow it too. The open runs of users with
-neighbouring ids share one state.
+in that order; micro-batches must follow it too.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +35,14 @@ from soundtrail.streaming.bounded import (StreamRun, control_stream, end_marker,
                                           write_end_marker)
 
 STREAK_OUTPUT = "userId INT, songCount INT"
-STREAK_STATE = "count INT, last LONG, waiting ARRAY<BIGINT>"
+STREAK_STATE = "streaks ARRAY<STRUCT<userId: INT, count: INT, last: BIGINT, waiting: ARRAY<BIGINT>>>"
 RUN_OUTPUT = "userid INT, song STRING, fli BIGINT, lli BIGINT"
 RUN_STATE = "runs ARRAY<STRUCT<userid: INT, song: STRING, ids: ARRAY<BIGINT>>>"
 
-# Width of the ranges of user ids that share a state: a call of a state function costs milliseconds however little it does.
-# A stream finds its states by this width, so it must stay as it is while streams go on.
+# Widths of the ranges of user ids that share a state: a call of a state function costs milliseconds however little it does.
+# Streak states hold waiting events, which are written again with each change, so fewer users share one.
+# A stream finds its states by its width, so it must stay as it is while streams go on.
+USERS_PER_STREAK_STATE = 8
 USERS_PER_RUN_STATE = 32
 
 
@@ -50,6 +51,11 @@ def user_range(user: str, width: int) -> Column:
     return F.floor(F.col(user) / F.lit(width))
 
 
+def users_of(key: tuple, users: pd.Series) -> list[int | None]:
+    """The user ids of rows of the range ``key``, as numbers or None."""
+    return [None] * len(users) if pd.isna(key[0]) else users.tolist()
+
+
 def count_streak(times: list[int], count: int, last: int, gap_ms: int, threshold: int,
                  expire_singletons: bool) -> tuple[int, int, list[int]]:
     """Go on counting over the next events in order; also returns the counts to report."""
@@ -64,29 +70,37 @@ def count_streak(times: list[int], count: int, last: int, gap_ms: int, threshold
 
 
 def streak_state_function(gap_ms: int, threshold: int, expire_singletons: bool):
-    """The per-user streak state machine as a grouped-state function."""
+    """The streak state machine of a range of users as a grouped-state function."""
 
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        count, last, waiting = state.get if state.exists else (0, 0, [])
+        streaks = {user: (count, last, waiting) for user, count, last, waiting in (state.get[0] if state.exists else ())}
         watermark = state.getCurrentWatermarkMs()
-        waiting = np.array(waiting, np.int64)
         for batch in () if state.hasTimedOut else batches:
-            waiting = np.concatenate([waiting, batch["timestamp"].to_numpy(np.int64)])
-        waiting.sort()
-        ready = int(np.searchsorted(waiting, watermark, side="right"))
-        count, last, reported = count_streak(waiting[:ready].tolist(), count, last, gap_ms, threshold, expire_singletons)
-        waiting = waiting[ready:]
-        mortal = count >= 2 or expire_singletons
-        if len(waiting) or count and not (mortal and last + gap_ms < watermark):
-            state.update((count, last, waiting.tolist()))
-            if len(waiting):
-                state.setTimeoutTimestamp(int(waiting[0]))
-            elif mortal:
-                state.setTimeoutTimestamp(max(last + gap_ms, watermark) + 1)
+            for user, ts in zip(users_of(key, batch["userId"]), batch["timestamp"].tolist()):
+                streaks.setdefault(user, (0, 0, []))[2].append(ts)
+        kept, timeouts, out_user, out_count = [], [], [], []
+        for user, (count, last, waiting) in streaks.items():
+            waiting.sort()
+            ready = bisect_right(waiting, watermark)
+            count, last, reported = count_streak(waiting[:ready], count, last, gap_ms, threshold, expire_singletons)
+            out_user += [user] * len(reported)
+            out_count += reported
+            del waiting[:ready]
+            mortal = count >= 2 or expire_singletons
+            if waiting or count and not (mortal and last + gap_ms < watermark):
+                kept.append((user, count, last, waiting))
+                if waiting:
+                    timeouts.append(waiting[0])
+                elif mortal:
+                    timeouts.append(max(last + gap_ms, watermark) + 1)
+        if kept:
+            state.update((kept,))
+            if timeouts:
+                state.setTimeoutTimestamp(min(timeouts))
         elif state.exists:
             state.remove()
-        if reported:
-            yield pd.DataFrame({"userId": [key[0]] * len(reported), "songCount": reported})
+        if out_count:
+            yield pd.DataFrame({"userId": out_user, "songCount": out_count})
 
     return advance
 
@@ -105,7 +119,8 @@ def run_streak_stream(spark: SparkSession, source: DataFrame, run: StreamRun, ar
     # Written so that it mentions the event time: the filter then stays
     # above the watermark and every event, of any artist, advances time.
     of_artist = timed.where((F.col("song.author") == F.lit(artist)) | F.col("_ts").isNull())
-    streaks = of_artist.select("userId", "timestamp", "_ts").groupBy("userId").applyInPandasWithState(
+    by_range = of_artist.select(user_range("userId", USERS_PER_STREAK_STATE).alias("_users"), "userId", "timestamp", "_ts")
+    streaks = by_range.groupBy("_users").applyInPandasWithState(
         streak_state_function(to_millis(gap), threshold, expire_singletons), STREAK_OUTPUT, STREAK_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     query = (streaks.writeStream.format("parquet").outputMode("append").option("path", run.output("streaks"))
@@ -142,9 +157,8 @@ def run_state_function(min_repeats: int):
     def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         runs = {user: (song, ids) for user, song, ids in (state.get[0] if state.exists else ())}
         rows = pd.concat(batches).sort_values("listeningid", kind="stable")
-        users = [None] * len(rows) if pd.isna(key[0]) else rows["userid"].tolist()
         out_user, out_song, out_fli, out_lli = [], [], [], []
-        for user, current, row_id in zip(users, rows["song"].tolist(), rows["listeningid"].tolist()):
+        for user, current, row_id in zip(users_of(key, rows["userid"]), rows["song"].tolist(), rows["listeningid"].tolist()):
             song, ids = runs.get(user, (None, []))
             if current is None:
                 runs.pop(user, None)

@@ -23,7 +23,7 @@ from soundtrail.streaming.enrich import run_enrichment_stream, stream_enrichment
 from soundtrail.streaming.sessions import SessionStream, plain_watermark, user_watermark
 from soundtrail.streaming.sinks import write_batch
 from soundtrail.schemas import ENRICHED_EVENT, LANDED_EVENT
-from models import runs_model
+from models import runs_model, streaks_model
 
 
 def _tuples(df):
@@ -105,7 +105,7 @@ def test_users_who_share_a_run_state_keep_their_own_runs(spark, tmp_path, monkey
         out = stateful.stream_repeat_runs(spark, str(tmp_path), run_dir=str(tmp_path / "run"))
     # The rows without a user are those of one user.
     expected = runs_model([(-9 if user is None else user, song, row_id) for user, song, row_id in rows])
-    assert sorted(tuple(r) for r in out.fillna(-9, "userid").collect()) == expected
+    assert _tuples(out.fillna(-9, "userid")) == expected
     assert queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
 
@@ -198,6 +198,24 @@ def test_streak_state_expires_after_the_gap(spark, tmp_path):
         assert states == remaining
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_users_who_share_a_streak_state_keep_their_own_streaks(spark, tmp_path, strict):
+    rnd, users, minute = random.Random(8), [None, -1, *range(8), 9], 60_000
+    rows = [(rnd.choice(users), t * minute) for t in range(1, 600)] + [(user, 600 * minute) for user in users] * 2
+    run, song = StreamRun(str(tmp_path / "run")), (2, 179000, "Paint It Black", "Quiet Meridian")
+    for part, landed in enumerate([rows[:300], rows[300:]]):
+        events = [(song, ts, "PLAY", user) for user, ts in landed]
+        _land(spark.createDataFrame(events, ENRICHED_EVENT), str(tmp_path), "enriched_events", part)
+        source = spark.readStream.schema(ENRICHED_EVENT).option("recursiveFileLookup", "true").parquet(
+            str(tmp_path / "enriched_events.parquet"))
+        query = stateful.run_streak_stream(spark, source, run, expire_singletons=strict)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4  # the latest events of all users wait
+    stateful.run_streak_stream(spark, source, run, expire_singletons=strict, close=True)
+    # The rows without a user are those of one user.
+    expected = streaks_model([(-9 if user is None else user, ts) for user, ts in rows], 15 * minute, strict=strict)
+    assert _tuples(spark.read.parquet(run.output("streaks")).fillna(-9, "userId")) == expected
+
+
 def test_publish_stream_resumes_without_republishing(spark, small_tables, tmp_path):
     landed = read_table(spark, small_tables, "song_events")
     cut = landed.approxQuantile("timestamp", [0.5], 0.0)[0]
