repeat_runs_past_last: find runs once instead of for every step that needs them

Symptom: The query wrote seven times its input to shuffles and read it back nearly twice over.
Evidence: Whole runs were put together first and then used three times, to sum up each chunk, to find its last run and to decide matches. Spark ran the windows over all plays again for each use, and shuffled and joined all runs, though few can match. The plan had 23 exchanges and 80 windows.
Fix: What decides a match is now worked out next to the run, in the order in which the plays are sorted already. Only runs at the edges of chunks and runs that can match are shuffled again, and no join is left. A run's size and ids are read off its last play, which also saves repeat_runs some sorting and aggregation.
Effect: at 1 GB of input CPU 824 -> 320 s, shuffle 0.82 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 319 -> 136 MB; at 6 GB of input CPU 2659 -> 862 s, shuffle 4.90 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.37 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 642 -> 138 MB; with hot keys, at 1 GB of input CPU 768 -> 318 s, shuffle 0.84 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 320 -> 136 MB.

@@ -50,32 +50,43 @@ def _segment(df: DataFrame, user: str, song: str, order: list[Column]) -> DataFr
 
 def _chunk_rows(df: DataFrame, user: str, song: str, order: list[Column], row_id: str, chunk: Column,
                 tasks: int) -> DataFrame:
-    """Rows with their run fragment within (user, chunk): id, size, position, last id, termination, edge flag."""
+    """Rows with their run fragment within (user, chunk): its number, first and second ids, the row's place and next row.
+
+    All windows share one order, so rows are sorted once.
+    """
     w = Window.partitionBy(user, "_chunk").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     prev_song = F.lag(song).over(w)
-    starts = (F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)).cast("int")
-    rows = (df.withColumn("_chunk", chunk).repartition(tasks, user, "_chunk")
-            .withColumn("_next_song", F.lead(song).over(w))
-            .withColumn("_has_next", F.lead(row_id).over(w).isNotNull())
-            .withColumn("_starts", starts)
-            .withColumn("_lrun", F.sum("_starts").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    starts = F.col(song).isNull() | prev_song.isNull() | (F.col(song) != prev_song)
+    rows = df.withColumn("_chunk", chunk).repartition(tasks, user, "_chunk").withColumns({
+        "_starts": starts, "_next_song": F.lead(song).over(w), "_next_id": F.lead(row_id).over(w),
+        "_row": F.row_number().over(w), "_ends_chunk": F.lead(F.lit(1)).over(w).isNull()})
+    start = F.when(F.col("_starts"), F.struct(F.col(row_id).alias("id"), F.col("_next_id").alias("next_id"),
+                                              F.col("_row").alias("row")))
+    rows = rows.withColumns({"_lrun": F.sum(F.col("_starts").cast("int")).over(upto),
+                             "_start": F.last(start, ignorenulls=True).over(upto)})
+    return rows.withColumns({"_first_id": F.col("_start.id"), "_second_id": F.col("_start.next_id"),
+                             "_pos": F.col("_row") - F.col("_start.row") + 1}).drop("_start", "_row", "_starts")
+
+
+def _sized_rows(rows: DataFrame, user: str, row_id: str) -> DataFrame:
+    """Rows of chunks with their fragment's size, last id and termination, and whether it is at an edge of its chunk."""
     frag = Window.partitionBy(user, "_chunk", "_lrun")
     rows = (rows.withColumn("_n", F.count(F.lit(1)).over(frag))
-            .withColumn("_pos", F.row_number().over(frag.orderBy(*order)))
             .withColumn("_last_id", F.max(row_id).over(frag))
-            .withColumn("_term", F.max(F.when(F.col("_pos") == F.col("_n"),
-                                              F.col("_has_next") & F.col("_next_song").isNotNull())).over(frag))
+            .withColumn("_term", F.max(F.when(F.col("_pos") == F.col("_n"), F.col("_next_id").isNotNull()
+                                              & F.col("_next_song").isNotNull())).over(frag))
             .withColumn("_runs_in_chunk", F.max("_lrun").over(Window.partitionBy(user, "_chunk"))))
     return rows.withColumn("_edge", (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk")))
 
 
-def _fragments(rows: DataFrame, user: str, song: str, row_id: str) -> DataFrame:
-    """One row per run fragment: song, size, termination and its first, second and last ids."""
-    return (rows.groupBy(user, "_chunk", "_lrun")
-            .agg(F.first(song).alias("_song"), F.max("_n").alias("_n"), F.max("_last_id").alias("_last_id"),
-                 F.max("_term").alias("_term"), F.max("_runs_in_chunk").alias("_runs_in_chunk"),
-                 F.max(F.when(F.col("_pos") == 1, F.col(row_id))).alias("_first_id"),
-                 F.max(F.when(F.col("_pos") == 2, F.col(row_id))).alias("_second_id")))
+def _fragments(rows: DataFrame, song: str, row_id: str) -> DataFrame:
+    """The last row of each run fragment, with the fragment's song, size, termination and ids, in the order of the rows."""
+    goes_on = F.coalesce(F.col("_next_song") == F.col(song), F.lit(False))
+    return rows.where(~goes_on).withColumns({
+        "_song": F.col(song), "_n": F.col("_pos"), "_last_id": F.col(row_id), "_is_last": F.col("_ends_chunk"),
+        "_second_id": F.when(F.col("_pos") > 1, F.col("_second_id")),
+        "_term": F.col("_next_id").isNotNull() & F.col("_next_song").isNotNull()})
 
 
 def _merged_edges(edge_fragments: DataFrame, user: str, tasks: int) -> DataFrame:
@@ -86,7 +97,7 @@ def _merged_edges(edge_fragments: DataFrame, user: str, tasks: int) -> DataFrame
     per user and chunk) take part, so this pass is small.
     """
     seq = Window.partitionBy(user).orderBy("_chunk", "_lrun")
-    frags = (edge_fragments.repartition(tasks, user).withColumn("_is_last", F.col("_lrun") == F.col("_runs_in_chunk"))
+    frags = (edge_fragments.repartition(tasks, user)
              .withColumn("_prev_last", F.lag("_is_last").over(seq))
              .withColumn("_prev_song", F.lag("_song").over(seq))
              .withColumn("_next_exists", F.lead("_lrun").over(seq).isNotNull())
@@ -124,12 +135,12 @@ def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[C
     their rows are joined back to learn their position in the whole run.
     """
     tasks = tasks_for(df)
-    rows = _chunk_rows(df, user, song, order, row_id, chunk, tasks)
+    rows = _sized_rows(_chunk_rows(df, user, song, order, row_id, chunk, tasks), user, row_id)
     local = rows.where(~F.col("_edge") & F.col(song).isNotNull() & F.col("_term") & (F.col("_n") >= min_repeats)
                        & (F.col("_pos") <= F.col("_n") - (min_repeats - 1)))
     local = local.select(user, song, F.col(row_id).alias(fli), F.col("_last_id").alias(lli))
     edge_rows = rows.where("_edge")
-    info = _merged_edges(_fragments(edge_rows, user, song, row_id), user, tasks).select(
+    info = _merged_edges(_fragments(edge_rows, song, row_id), user, tasks).select(
         user, "_chunk", "_lrun", "_g_n", "_g_last", "_offset", "_g_term")
     fragment = [user, "_chunk", "_lrun"]
     joined = (edge_rows.select(*fragment, song, row_id, "_pos").repartition(tasks, *fragment)
@@ -140,79 +151,65 @@ def _next_row_matches_chunked(df: DataFrame, user: str, song: str, order: list[C
     return local.unionByName(edge_matches)
 
 
-def _runs_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
-                  chunk: Column) -> DataFrame:
-    """One row per whole run, in each user's order: song, size, termination, first, second and last ids.
+def _kinds(size: str, terminated: str, min_repeats: int) -> tuple[Column, Column]:
+    """Whether a run can match with exactly ``min_repeats`` rows, and whether it can with more."""
+    can_match = F.col("_song").isNotNull() & F.col(terminated)
+    return can_match & (F.col(size) == min_repeats), can_match & (F.col(size) > min_repeats)
+
 
-    Rows are segmented per (user, chunk) in parallel; runs that cross chunk
-    edges are assembled from their edge fragments.
+def _runs_chunked(df: DataFrame, user: str, song: str, order: list[Column], row_id: str,
+                  chunk: Column, min_repeats: int) -> DataFrame:
+    """Runs that can match, with what decides whether the run before them does.
+
+    That is ``_flips``, the number of exact runs (of ``min_repeats`` rows) before a run in its chunk, and ``_base``,
+    set by the last other run there; see :func:`_past_last_matches_chunked`. Both leave out the chunk's first and last
+    fragments, which may belong to runs that cross its edges. Those runs are assembled, and their chain followed,
+    over at most two fragments per user and chunk. ``_before`` is the state that a run at an edge meets, and
+    ``_after_first`` the state that the first fragment of a chunk leaves to the others.
     """
     tasks = tasks_for(df)
-    frags = _fragments(_chunk_rows(df, user, song, order, row_id, chunk, tasks), user, song, row_id)
-    edge = (F.col("_lrun") == 1) | (F.col("_lrun") == F.col("_runs_in_chunk"))
-    interior = frags.where(~edge).select(
-        user, "_chunk", "_lrun", F.col("_song").alias(song), "_n", "_term", "_first_id", "_second_id", "_last_id")
-    merged = _merged_edges(frags.where(edge), user, tasks).where(F.col("_offset") == 0).select(
-        user, "_chunk", "_lrun", F.col("_song").alias(song), F.col("_g_n").alias("_n"),
-        F.col("_g_term").alias("_term"), F.col("_g_first").alias("_first_id"),
-        F.col("_g_second").alias("_second_id"), F.col("_g_last").alias("_last_id"))
-    return interior.unionByName(merged)
-
-
-def _past_last_matches_chunked(runs: DataFrame, user: str, song: str, min_repeats: int,
-                               fli: str, lli: str) -> DataFrame:
-    """Past-last matches from whole runs ordered by (chunk, run), evaluated per (user, chunk).
-
-    A run of exactly ``min_repeats`` rows matches depending on the parity of
-    its place in the chain of such runs before it and on whether the run
-    before that chain matched. Within a chunk both come from windows; what
-    a chunk inherits from earlier chunks (exact runs since the last other
-    run, and that run's status) comes from a small pass over per-chunk
-    summaries, as does the status of the last run before each chunk.
+    frags = _fragments(_chunk_rows(df.where(F.col(user).isNotNull()), user, song, order, row_id, chunk, tasks), song, row_id)
+    edge = (F.col("_lrun") == 1) | F.col("_is_last")
+    exact, longer = _kinds("_n", "_term", min_repeats)
+    earlier = Window.partitionBy(user, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    frags = frags.withColumn("_flips", F.coalesce(F.sum((~edge & exact).cast("int")).over(earlier), F.lit(0)))
+    base = F.when(~edge & ~exact, (longer.cast("int") + F.col("_flips")) % 2)
+    frags = frags.withColumn("_base", F.last(base, ignorenulls=True).over(earlier))
+    columns = [user, "_chunk", F.col("_song").alias(song), "_flips", "_base"]
+    inner = frags.where(~edge & (exact | longer)).select(
+        *columns, longer.alias("_longer"), exact.alias("_exact"), "_first_id", "_second_id", "_last_id",
+        F.lit(None).cast("long").alias("_before"), F.lit(None).cast("long").alias("_after_first"))
+
+    begins = F.col("_offset") == 0
+    exact, longer = (begins & kind for kind in _kinds("_g_n", "_g_term", min_repeats))
+    in_order = Window.partitionBy(user).orderBy("_chunk", "_lrun")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    edges = (_merged_edges(frags.where(edge), user, tasks).withColumn("_exact", exact).withColumn("_longer", longer)
+             .withColumn("_own_flips", F.col("_flips") + F.col("_exact").cast("int"))
+             .withColumn("_all_flips", F.sum("_own_flips").over(upto)))
+    base = (F.when(begins & ~F.col("_exact"), F.col("_longer").cast("int") + F.col("_all_flips"))
+            .otherwise(F.col("_base") + F.col("_all_flips") - F.col("_own_flips")))
+    edges = (edges.withColumn("_after", (F.coalesce(F.last(base, ignorenulls=True).over(upto), F.lit(0))
+                                         + F.col("_all_flips")) % 2)
+             .withColumn("_before", F.coalesce(F.lag("_after").over(in_order), F.lit(0))))
+    edges = edges.where((F.col("_lrun") == 1) | F.col("_exact") | F.col("_longer")).select(
+        *columns, "_longer", "_exact", F.col("_g_first").alias("_first_id"), F.col("_g_second").alias("_second_id"),
+        F.col("_g_last").alias("_last_id"), "_before", F.when(F.col("_lrun") == 1, F.col("_after")).alias("_after_first"))
+    return inner.unionByName(edges)
+
+
+def _past_last_matches_chunked(runs: DataFrame, user: str, song: str, fli: str, lli: str) -> DataFrame:
+    """Past-last matches from the runs of :func:`_runs_chunked`.
+
+    A match consumes the first row of the next run. So a longer run always matches, an exact run only if the run
+    before it does not, and any other run never. Whether a run matches thus is the state (1 or 0) that the last run
+    that is not exact left, flipped by each exact run since. ``_base`` is that state plus the flips before it in the
+    chunk, so adding all flips gives the present state. Without such a run in the chunk the chunk's first fragment,
+    or for runs at an edge the edge before, has left the state.
     """
-    exact = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") == min_repeats)
-    longer = F.col(song).isNotNull() & F.col("_term") & (F.col("_n") > min_repeats)
-    in_chunk = Window.partitionBy(user, "_chunk").orderBy("_lrun")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, 0)
-    runs = (runs.withColumn("_exact", exact).withColumn("_longer", longer)
-            .withColumn("_nx_upto", F.sum((~F.col("_exact")).cast("int")).over(upto))
-            .withColumn("_ex_upto", F.sum(F.col("_exact").cast("int")).over(upto)))
-    last_other = F.max(F.when(~F.col("_exact"), F.struct(F.col("_lrun").alias("lrun"),
-                                                         F.col("_ex_upto").alias("ex"),
-                                                         F.col("_longer").alias("longer"))))
-    runs = runs.withColumn("_lx", last_other.over(upto))
-
-    chunks = (runs.groupBy(user, "_chunk")
-              .agg(F.sum(F.col("_exact").cast("int")).alias("_ex"),
-                   F.max(F.when(~F.col("_exact"), F.struct(F.col("_lrun").alias("lrun"),
-                                                           F.col("_ex_upto").alias("ex"),
-                                                           F.col("_longer").alias("longer")))).alias("_last_other")))
-    prior = Window.partitionBy(user).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_ex_before", F.coalesce(F.sum("_ex").over(prior), F.lit(0)))
-    mark = F.when(F.col("_last_other").isNotNull(), F.struct(
-        F.col("_chunk").alias("chunk"), (F.col("_ex_before") + F.col("_last_other.ex")).alias("ex"),
-        F.col("_last_other.longer").alias("longer")))
-    inherited = F.max(mark).over(prior)
-    chunks = chunks.select(user, "_chunk",
-                           (F.col("_ex_before") - F.coalesce(inherited["ex"], F.lit(0))).alias("_in_chain"),
-                           F.coalesce(inherited["longer"], F.lit(False)).alias("_in_longer"))
-    runs = runs.join(chunks, [user, "_chunk"])
-
-    has_local_base = F.col("_nx_upto") > 0
-    chain_pos = F.when(has_local_base, F.col("_ex_upto") - F.col("_lx.ex")) \
-        .otherwise(F.col("_in_chain") + F.col("_ex_upto"))
-    base_matched = F.when(has_local_base, F.col("_lx.longer")).otherwise(F.col("_in_longer"))
-    odd = F.pmod(chain_pos, F.lit(2)) == 1
-    matched = F.when(F.col("_exact"), F.when(odd, ~base_matched).otherwise(base_matched)).otherwise(F.col("_longer"))
-    runs = runs.withColumn("_matched", matched)
-
-    tails = (runs.groupBy(user, "_chunk")
-             .agg(F.max(F.struct(F.col("_lrun").alias("lrun"), F.col("_matched").alias("m"))).alias("_tail")))
-    tails = tails.select(user, "_chunk", F.lag("_tail.m").over(Window.partitionBy(user).orderBy("_chunk"))
-                         .alias("_before_chunk"))
-    runs = runs.join(tails, [user, "_chunk"])
-    consumed = F.coalesce(F.lag("_matched").over(in_chunk), F.col("_before_chunk"), F.lit(False))
-    return (runs.withColumn("_consumed", consumed).where("_matched")
+    met = F.coalesce("_base", "_before", F.max("_after_first").over(Window.partitionBy(user, "_chunk")))
+    runs = runs.withColumn("_consumed", (met + F.col("_flips")) % 2 == 1)
+    return (runs.where(F.col("_longer") | (F.col("_exact") & ~F.col("_consumed")))
             .select(user, song, F.when(F.col("_consumed"), F.col("_second_id")).otherwise(F.col("_first_id"))
                     .alias(fli), F.col("_last_id").alias(lli)))
 
@@ -227,9 +224,9 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
     run is its last row's. ``chunk``, a non-decreasing function of that
     first key (for example an arrival-range number), splits each user's rows
     over tasks: rows are segmented per chunk, and runs crossing chunk edges
-    are assembled from their edge fragments; past-last mode then evaluates
-    its chain rule per chunk, carrying state across chunk edges through
-    small per-chunk summaries.
+    are assembled from their edge fragments; past-last mode evaluates its
+    chain rule per chunk too, and carries state across chunk edges with
+    these fragments. With ``chunk`` it leaves out rows without a user.
     """
     order_cols = [F.col(c) for c in (order or [row_id])]
     columns = list(dict.fromkeys([user, song, row_id, *(order or [row_id])]))
@@ -239,8 +236,8 @@ def repeated_runs(df: DataFrame, user: str = "userid", song: str = "song", order
         if after_match == NEXT_ROW:
             return _next_row_matches_chunked(df.select(*columns), user, song, order_cols, row_id, chunk,
                                              min_repeats, fli, lli)
-        runs = _runs_chunked(df.select(*columns), user, song, order_cols, row_id, chunk)
-        return _past_last_matches_chunked(runs, user, song, min_repeats, fli, lli)
+        runs = _runs_chunked(df.select(*columns), user, song, order_cols, row_id, chunk, min_repeats)
+        return _past_last_matches_chunked(runs, user, song, fli, lli)
     seg = _segment(df.select(*columns), user, song, order_cols)
     run_last = F.max(row_id).over(Window.partitionBy(user, "_run"))
     seg = seg.withColumn("_last_id", run_last)

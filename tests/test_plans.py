@@ -1,6 +1,6 @@
 """Physical-plan properties: pushed-down scans, no single-task windows, one event-scale shuffle."""
 
-from soundtrail.plans import events, sessions, streaks
+from soundtrail.plans import events, runs, sessions, streaks
 
 
 def final_plan(df, capsys):
@@ -32,3 +32,9 @@ def test_small_catalog_is_broadcast_without_a_hint(spark, small_tables, capsys):
     from soundtrail.plans import enrichment
     text = final_plan(enrichment.lookup_songs(spark, small_tables), capsys)
     assert "BroadcastHashJoin" in text and "LeftOuter" in text
+
+
+def test_past_last_runs_shuffle_all_rows_once(spark, small_tables, capsys):
+    text = final_plan(runs.listen_repeat_runs_past_last(spark, small_tables), capsys)
+    # All rows, then the runs at the edges of chunks, then the runs that can match.
+    assert text.count("- Exchange hashpartitioning") == 3 and text.count("ReusedExchange") == 1

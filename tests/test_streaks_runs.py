@@ -127,3 +127,11 @@ def test_chains_of_exact_runs_across_chunks(spark, text):
         for mode in (NEXT_ROW, PAST_LAST):
             got = run_rows(repeated_runs(df, after_match=mode, chunk=chunk))
             assert got == runs_model(rows, past_last=(mode == PAST_LAST)), (width, mode)
+
+
+@pytest.mark.parametrize("width", [2, 100])
+def test_past_last_runs_without_a_user_are_left_out(spark, width):
+    rows = [(user, song, i + 1) for user in (None, 1) for i, song in enumerate("abbbaaaacccdddda")]
+    df = spark.createDataFrame(rows, "userid int, song string, listeningid long")
+    got = run_rows(repeated_runs(df, after_match=PAST_LAST, chunk=F.floor(F.col("listeningid") / F.lit(width))))
+    assert got == runs_model([row for row in rows if row[0]], past_last=True)
